@@ -25,22 +25,27 @@ def points_to_keep(
     """
     ring_of = np.repeat(np.arange(len(ring_sizes)), ring_sizes)
     shape_of = shape_of_ring[ring_of]
-    end = np.cumsum(ring_sizes) - 1
-    start = end - ring_sizes + 1
+    last = np.cumsum(ring_sizes) - 1
     keep = np.zeros(len(points), bool)
-    keep[start] = keep[end] = True
-    while (splittable := end - start > 1).any():
-        start, end = start[splittable], end[splittable]
-        _split(points, keep, start, end, tolerance)
-        kept = np.flatnonzero(keep & np.isin(shape_of, shape_of[start]))
+    keep[last - ring_sizes + 1] = keep[last] = True
+
+    def segments(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        kept = np.flatnonzero(keep & wanted)
         in_one_ring = ring_of[kept[:-1]] == ring_of[kept[1:]]
-        start, end = kept[:-1][in_one_ring], kept[1:][in_one_ring]
-        faulty = np.bincount(ring_of[start])[ring_of[start]] < 3
-        if not faulty.any():
-            has_length = points[start] != points[end]
-            start, end = start[has_length], end[has_length]
-            faulty = _conflicts(points, start, end, ring_of[start], shape_of[start])
-        start, end = start[faulty], end[faulty]
+        return kept[:-1][in_one_ring], kept[1:][in_one_ring]
+
+    enough = np.minimum(ring_sizes, 4)
+    while (too_few := np.bincount(ring_of[keep], minlength=len(enough)) < enough).any():
+        _split(points, keep, *segments(too_few[ring_of]), tolerance)
+
+    unchecked = np.ones(len(points), bool)
+    while unchecked.any():
+        start, end = segments(unchecked)
+        has_length = points[start] != points[end]
+        start, end = start[has_length], end[has_length]
+        faulty = _conflicts(points, start, end, ring_of[start], shape_of[start]) & (end > start + 1)
+        _split(points, keep, start[faulty], end[faulty], tolerance)
+        unchecked = np.isin(shape_of, shape_of[start[faulty]])
     return keep
 
 
@@ -49,7 +54,8 @@ def _split(
 ) -> None:
     """Split each segment at its farthest point, then its halves until all is within tolerance."""
     limit = -1.0
-    while len(start):
+    while (splittable := end > start + 1).any():
+        start, end = start[splittable], end[splittable]
         owner, inner, offsets = _ranges(start + 1, end)
         origin = points[start][owner]
         along, away = points[end][owner] - origin, points[inner] - origin
@@ -61,7 +67,7 @@ def _split(
         too_far = ~(worst <= limit)
         keep[cut[too_far]] = True
         start, end = np.r_[start[too_far], cut[too_far]], np.r_[cut[too_far], end[too_far]]
-        start, end, limit = start[end - start > 1], end[end - start > 1], tolerance
+        limit = tolerance
 
 
 def _conflicts(

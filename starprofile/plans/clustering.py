@@ -72,7 +72,7 @@ def fit_and_store(
     k: int = DEFAULT_K,
     settings: kmeans.Settings = kmeans.DEFAULTS,
 ) -> Clustering:
-    """Fit ``k`` clusters and replace the assignments, their rate profiles and their rosters.
+    """Fit ``k`` clusters and replace the assignments, the model, rate profiles and rosters.
 
     With no more than ``k`` distinct profiles there is nothing to fit, and the tables are empty.
     """
@@ -80,8 +80,10 @@ def fit_and_store(
     labelled = materialize(kmeans.label(profiles.points.drop("rates"), fits), "labelled")
     members = labelled.selectExpr("location_id", "location_name", "labels[0] AS cluster_id")
     assignments = members.selectExpr("location_id", "bigint(cluster_id) AS cluster_id")
+    centres = {int(no): c.tolist() for fit in fits for no, c in zip(fit.cluster_ids, fit.means)}
     tables = {
         ASSIGNMENTS.name: assignments,
+        MODEL: ClusterModel(profiles.scaling, centres).to_frame(warehouse.spark),
         RATE_PROFILES: clusters.rate_profiles(profiles, assignments),
         ROSTERS: clusters.rosters(assignments, profiles.points),
     }

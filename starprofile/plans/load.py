@@ -19,6 +19,7 @@ from starprofile.operators.keys import number_rows
 from starprofile.operators.star import Star, stack_ids, stored_ids
 from starprofile.runtime import concurrently, materialize, materialize_counted
 from starprofile.schema import (
+    ASSIGNMENTS,
     CELL,
     DIMENSIONS,
     EXPORT_FIELDS,
@@ -51,8 +52,8 @@ class LoadReport:
 
 
 def create_star(warehouse: Warehouse) -> None:
-    """Create those of the six dimension tables and the fact table that do not exist."""
-    for table in STAR_TABLES:
+    """Create the six dimensions, the fact table and the assignments, where they are missing."""
+    for table in (*STAR_TABLES, ASSIGNMENTS):
         warehouse.create(table.name, table.ddl)
 
 

@@ -64,20 +64,16 @@ def finished_stages(warehouse: Warehouse) -> set[str]:
 def location_outcomes(warehouse: Warehouse) -> DataFrame:
     """What the finished stages stored about each location: code, facts, map entries, cluster."""
 
-    def stored(name: str, **columns: str) -> DataFrame:
-        if warehouse.exists(name):
-            return warehouse.table(name).select(*columns)
-        return small_frame(warehouse.spark, [], **columns)
-
     def rows_per_location(name: str, count: str) -> DataFrame:
-        rows = stored(name, location_id="bigint")
+        nothing = small_frame(warehouse.spark, [], location_id="bigint")
+        rows = warehouse.table(name) if warehouse.exists(name) else nothing
         return rows.groupBy("location_id").agg(F.count("*").alias(count))
 
     return (
         warehouse.table(LOCATIONS.name)
         .join(rows_per_location(FACTS.name, "n_facts"), "location_id", "left")
         .join(rows_per_location(maps.ENTRIES, "n_map_entries"), "location_id", "left")
-        .join(stored(ASSIGNMENTS.name, **ASSIGNMENTS.columns), "location_id", "left")
+        .join(warehouse.table(ASSIGNMENTS.name), "location_id", "left")
         .selectExpr(
             "location_id",
             "location_name",

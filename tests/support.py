@@ -4,20 +4,60 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from starprofile.schema import TABLES
+from starprofile.sources.warehouse import Warehouse
+
+_ARROW_TYPES = {
+    "smallint": pa.int16(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 
 def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session options for the statements inside."""
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The warehouse as a new application sees it, with nothing in its catalog."""
+    return Warehouse(warehouse.spark, warehouse.path, f"reopened_{uuid.uuid4().hex}")
+
+
+def write_tables(folder: Path, tables: Mapping[str, list[dict]]) -> str:
+    """Write every table into the folder; those not given are empty."""
+    for name, table in TABLES.items():
+        schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in table.columns.items()})
+        rows = pa.Table.from_pylist(tables.get(name, []), schema)
+        pq.write_table(rows, folder / f"{name}.parquet")
+    return str(folder)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL on the tables of a folder."""
     with duckdb.connect() as connection:
