@@ -11,32 +11,25 @@ _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
 def split_fields(line: str) -> Column:
-    """The fields of the column ``line``, still quoted; null if a quote is left open."""
+    """The unquoted fields of the column ``line``; null if a quote is left open."""
     return F.expr(
         f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
                  WHEN (octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 0
-                 THEN regexp_extract_all({line} || ',', r'{_FIELD}') END"""
-    )
-
-
-def unquote(field: str) -> Column:
-    """The text of the column ``field`` without its quoting; null if it is empty."""
-    return F.expr(
-        f"""CASE WHEN {field} IN ('', '""') THEN NULL
-                 WHEN startswith({field}, '"') AND endswith({field}, '"')
-                 THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
-                 ELSE {field} END"""
+                 THEN transform(regexp_extract_all({line} || ',', r'{_FIELD}'), field ->
+                     IF(startswith(field, '"') AND endswith(field, '"'),
+                        replace(substr(field, 2, length(field) - 2), '""', '"'), field)) END"""
     )
 
 
 def parse_as(text: str, sql_type: str) -> Column:
-    """The column ``text`` as a string, a finite double or an integer type; null if it is not.
+    """The SQL value ``text`` as non-empty text, a finite double or an integer type, else null.
 
     A plain cast would also accept ``NaN``, ``Infinity``, ``1d``, hexadecimals and padding.
     """
     if sql_type == "string":
-        return F.col(text)
+        return F.expr(f"nullif({text}, '')")
     if sql_type == "double":
-        number = f"IF({text} RLIKE r'{_DECIMAL}', try_cast({text} AS DOUBLE), NULL)"
-        return F.expr(f"IF(abs({number}) < double('Infinity'), {number}, NULL)")
+        number = f"try_cast({text} AS DOUBLE)"
+        is_number = f"{text} RLIKE r'{_DECIMAL}' AND abs({number}) < double('Infinity')"
+        return F.expr(f"IF({is_number}, {number}, NULL)")
     return F.expr(f"IF({text} RLIKE r'{_INTEGER}', try_cast({text} AS {sql_type}), NULL)")

@@ -22,6 +22,11 @@ def squared_distance(a: Column | str, b: Column | str) -> Column:
     return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
 
+def snapped(features: Column | str) -> Column:
+    """Z-scores to twelve decimals, so that points are equal if only rounding noise parts them."""
+    return F.transform(features, lambda x: F.rint(x * 1e12) / 1e12)
+
+
 def uniform_draw(key: str, seed: int) -> Column:
     """A random number in [0, 1) that depends only on the key, so reruns and retries agree."""
     return F.expr(f"shiftrightunsigned(xxhash64({seed}L, {key}), 11) / {2**53}D")

@@ -9,6 +9,8 @@ from starprofile.operators.groups import category_array
 from starprofile.operators.star import Star
 from starprofile.schema import CELL, DALYS, STRATUM, VALUES, YLDS, YLLS
 
+_INDICATOR = ("cause_id", "measure_id", "metric_id")
+
 
 def repeated_cells(facts: DataFrame) -> DataFrame:
     """Cells stored more than once: the map shows ``last_val``, clustering uses ``mean_val``."""
@@ -32,14 +34,19 @@ def missing_cells(facts: DataFrame) -> DataFrame:
     An indicator is a combination of cause, measure and metric that occurs anywhere. Each
     location and stratum is reduced to its set of indicators, so the full grid is never formed.
     """
-    indicator = ("cause_id", "measure_id", "metric_id")
-    expected = category_array(facts.select(*indicator).distinct())
+    # Spark subtracts arrays of text by hashing, but arrays of structs by comparing all pairs.
+    indicator = F.concat_ws(",", *_INDICATOR)
+    expected = category_array(facts.select(*_INDICATOR).distinct().select(indicator.alias("text")))
+    ids = F.from_csv("indicator", ", ".join(f"{column} bigint" for column in _INDICATOR))
     return (
         facts.groupBy("location_id", *STRATUM)
-        .agg(F.collect_set(F.struct(*indicator)).alias("present"))
-        .withColumn("missing", F.array_except(expected, "present"))
-        .selectExpr("location_id", *STRATUM, "size(missing) AS n_missing", "inline(missing)")
-        .selectExpr(*CELL, "CAST(n_missing AS BIGINT) AS n_missing")
+        .agg(F.collect_set(indicator).alias("present"))
+        .withColumn("missing", F.array_except(expected.text, "present"))
+        .selectExpr("location_id", *STRATUM, "missing", "bigint(size(missing)) AS n_missing")
+        .withColumn("indicator", F.explode_outer("missing"))
+        .where("indicator IS NOT NULL")
+        .select("*", F.inline(F.array(ids)))
+        .select(*CELL, "n_missing")
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starprofile.functions.vectors import squared_distance
 from starprofile.operators.centres import ClusterModel
-from starprofile.operators.groups import for_each_category, top_per_group
+from starprofile.operators.groups import as_join_side, for_each_category, top_per_group
 from starprofile.operators.profiles import Profiles
 
 
@@ -129,7 +129,7 @@ def cluster_map(shapes: DataFrame, assignments: DataFrame, locations: DataFrame)
         )
     )
     return (
-        shapes.join(majorities, "iso3_code", "left")
+        shapes.join(as_join_side(majorities), "iso3_code", "left")
         .select("feature_id", "iso3_code", "cluster_id", "n_in_cluster", "n_locations")
         .fillna(0, ["n_in_cluster", "n_locations"])
     )
@@ -140,11 +140,10 @@ def agreement(labelled: DataFrame, baseline: int) -> DataFrame:
 
     It follows from the contingency table of the two clusterings and from its margins.
     """
-    tables = (
-        labelled.selectExpr(f"labels[{baseline}] AS base", "posexplode(labels) AS (clustering, own)")
-        .groupBy("clustering", "base", "own")
-        .agg(F.count("*").alias("n"))
+    both = labelled.selectExpr(
+        f"labels[{baseline}] AS base", "posexplode(labels) AS (clustering, own)"
     )
+    tables = both.groupBy("clustering", "base", "own").agg(F.count("*").alias("n"))
     levels = [("base", "own"), ("base",), ("own",), ()]
     return (
         tables.groupingSets([("clustering", *level) for level in levels], *tables.columns[:3])

@@ -30,7 +30,9 @@ def _pick(
     choose: Callable[[Column, Column], Column],
 ) -> DataFrame:
     others = [column for column in rows.columns if column not in key]
-    chosen = rows.groupBy(*key).agg(choose(F.struct(*others), F.struct(*order)).alias("_row"))
+    # Spark sorts to aggregate structs, and sorts fastest when the first column tells rows apart.
+    grouped = rows.groupBy(*sorted(key, key=lambda column: column != "location_id"))
+    chosen = grouped.agg(choose(F.struct(*others), F.struct(*order)).alias("_row"))
     return chosen.select(*key, "_row.*").select(*rows.columns)
 
 
@@ -49,10 +51,18 @@ def top_per_group(
 def with_group_totals(rows: DataFrame, group: Sequence[str], *totals: Column) -> DataFrame:
     """Put aggregates of each group beside its rows. The group columns must not be null.
 
-    A window would move a group into one task. A join lets adaptive execution broadcast the
-    totals once it has seen that they are small, and split large groups otherwise.
+    This is a join, because a window would move each group into one task.
     """
-    return rows.join(rows.groupBy(*group).agg(*totals), list(group))
+    return rows.join(as_join_side(rows.groupBy(*group).agg(*totals)), list(group))
+
+
+def as_join_side(aggregate: DataFrame) -> DataFrame:
+    """Finish an aggregate in a stage of its own before it is joined to rows with hot keys.
+
+    Only then does adaptive execution see its true size. It broadcasts the aggregate if that is
+    small, and otherwise may split the hot keys, which it cannot do next to an open aggregation.
+    """
+    return aggregate.hint("rebalance")
 
 
 def for_each_category(rows: DataFrame, categories: DataFrame) -> DataFrame:

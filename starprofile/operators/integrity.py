@@ -5,7 +5,7 @@ Parquet tables accept anything, so the loading jobs run these before they write.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -25,40 +25,48 @@ def require_none(violations: DataFrame, problem: str) -> None:
         raise IntegrityError(f"{problem}: {[row.asDict() for row in examples]}")
 
 
-def _violation(table: Table, column: str) -> str:
-    """SQL for the first rule that a column's value breaks, null if there is none."""
-    sql_type, rules = table.columns[column], {}
-    if column not in table.optional:
-        rules["null"] = f"{column} IS NULL"
-    if sql_type == "double":
-        rules["not_finite"] = f"isnan({column}) OR abs({column}) = double('Infinity')"
-    if sql_type == "smallint":
-        rules["out_of_range"] = f"{column} NOT BETWEEN -32768 AND 32767"
-    if column in table.max_lengths:
-        rules["too_long"] = f"length({column}) > {table.max_lengths[column]}"
-    cases = " ".join(f"WHEN {broken} THEN '{name}'" for name, broken in rules.items())
-    return f"CASE {cases} END" if rules else "CAST(NULL AS STRING)"
+def _rules(table: Table) -> Iterator[tuple[str, str, str]]:
+    """Each constraint's column, the name of its violation, and the SQL that must not be false."""
+    for column, sql_type in table.columns.items():
+        if column not in table.optional:
+            yield column, "null", f"{column} IS NOT NULL"
+        if sql_type == "double":
+            # Spark sorts NaN above infinity.
+            yield column, "not_finite", f"abs({column}) < double('Infinity')"
+        if sql_type == "smallint":
+            yield column, "out_of_range", f"{column} BETWEEN -32768 AND 32767"
+        if column in table.max_lengths:
+            yield column, "too_long", f"length({column}) <= {table.max_lengths[column]}"
 
 
 def fits(table: Table) -> Column:
     """Whether a row meets all of the table's column constraints."""
-    return F.expr(" AND ".join(f"{_violation(table, column)} IS NULL" for column in table.columns))
+    met = (
+        f"({rule}) IS NOT FALSE" if column in table.optional else rule
+        for column, _, rule in _rules(table)
+    )
+    return F.expr(" AND ".join(met))
+
+
+def _broken_rules(table: Table) -> Column:
+    verdicts = ", ".join(
+        f"struct('{column}' AS column_name, '{violation}' AS violation, {rule} AS met)"
+        for column, violation, rule in _rules(table)
+    )
+    return F.expr(f"filter(array({verdicts}), rule -> NOT rule.met)")
 
 
 def refusal_reason(table: Table) -> Column:
     """Text such as ``year: out_of_range; val: null``, or null for a row that fits."""
-    faults = ", ".join(f"'{column}: ' || {_violation(table, column)}" for column in table.columns)
-    return F.expr(f"nullif(concat_ws('; ', {faults}), '')")
+    faults = F.transform(
+        _broken_rules(table), lambda rule: F.concat_ws(": ", rule.column_name, rule.violation)
+    )
+    return F.when(~fits(table), F.array_join(faults, "; "))
 
 
 def column_violations(rows: DataFrame, table: Table, keep: Sequence[str]) -> DataFrame:
     """One row per value that the table would refuse: ``keep``, ``column_name``, ``violation``."""
-    verdicts = ", ".join(f"'{column}', {_violation(table, column)}" for column in table.columns)
-    return (
-        rows.where(~fits(table))
-        .selectExpr(*keep, f"stack({len(table.columns)}, {verdicts}) AS (column_name, violation)")
-        .where("violation IS NOT NULL")
-    )
+    return rows.where(~fits(table)).select(*keep, F.inline(_broken_rules(table))).drop("met")
 
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -73,7 +81,7 @@ def orphans(rows: DataFrame, star: Star, keep: Sequence[str]) -> DataFrame:
     The rows are read once. Each dimension in turn blanks the ids that it knows.
     """
     for name, table in DIMENSIONS.items():
-        known = star.dimension(name).selectExpr(table.key, "true AS known")
+        known = star.join_side(name).selectExpr(table.key, "true AS known")
         rows = (
             rows.join(known, table.key, "left")
             .withColumn(table.key, F.expr(f"IF(known, NULL, {table.key})"))

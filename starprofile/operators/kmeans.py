@@ -21,9 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starprofile.functions.vectors import as_matrix, squared_distance_matrix, uniform_draw
-from starprofile.operators.groups import with_group_totals
-from starprofile.runtime import cached, ship_with_tasks
+from starprofile.functions.vectors import as_matrix, snapped, squared_distance_matrix, uniform_draw
+from starprofile.runtime import cached, collect_categories, nested_literal, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -205,49 +204,58 @@ def _by_segment(
 
 
 def _nearest(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return (matrix @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
+    lengths = (centres**2).sum(axis=1)
+    apart = ((centres[:, None] - centres) ** 2).sum(axis=2)
+    if np.count_nonzero(apart <= 1e-8 * lengths) > len(centres):
+        # The much faster matrix product cannot tell centres this close from each other.
+        return np.argmin([((matrix - centre) ** 2).sum(axis=1) for centre in centres], axis=0)
+    return (matrix @ centres.T - lengths / 2).argmax(axis=1)
 
 
-def _seed(points: DataFrame, ks: Sequence[int], settings: Settings) -> list[Fit]:
-    """Choose starting centres, one task per start, on a weighted sample of the distinct points.
+def _seeding_sample(points: DataFrame, size: int, seed: int) -> DataFrame:
+    """Distinct points with a ``weight``: all of a segment's if few, else ``size`` to thrice that.
 
     Points that are frequent or far out are likelier to be drawn, and weigh less in return
     (Bachem et al., "Scalable k-Means Clustering via Lightweight Coresets", 2018).
     """
-    distinct = (
+    mass = F.expr("aggregate(features, 0D, (total, x) -> total + x * x)")
+    points = points.withColumn("features", snapped("features"))
+    totals = points.groupBy("segment").agg(
+        F.approx_count_distinct("features").alias("distinct"),
+        F.count("*").alias("copies"),
+        F.sum(mass).alias("mass"),
+    )
+    total = nested_literal(
+        {row.segment: row.asDict() for row in collect_categories(totals, "segments")},
+        "map<string, struct<distinct: bigint, copies: bigint, mass: double>>",
+    )[F.col("segment")]
+    share = F.expr(
+        "greatest(1 / total.distinct, copies / total.copies, try_divide(copies * mass, total.mass))"
+    )
+    return (
         points.groupBy("segment", "features")
         .agg(F.count("*").alias("copies"), F.min("location_id").alias("location_id"))
-        .selectExpr("*", "copies * aggregate(features, 0D, (total, x) -> total + x * x) AS mass")
+        .withColumns({"mass": mass, "total": total})
+        .withColumn("chance", F.least(F.lit(1.0), share * size))
+        .where(uniform_draw("location_id", seed) < F.col("chance"))
+        .selectExpr("segment", "location_id", "features", "copies / chance AS weight")
     )
-    share = "greatest(1 / n_distinct, copies / all_copies, try_divide(mass, all_mass))"
-    sample = (
-        with_group_totals(
-            distinct,
-            ["segment"],
-            F.count("location_id").alias("n_distinct"),
-            F.sum("copies").alias("all_copies"),
-            F.sum("mass").alias("all_mass"),
-        )
-        .selectExpr("*", f"least(1D, {settings.seeding_rows} * {share}) AS chance")
-        .where(uniform_draw("location_id", settings.seed) < F.col("chance"))
-        .selectExpr(
-            "segment",
-            f"explode(sequence(0, {settings.starts - 1})) AS start",
-            "location_id",
-            "features",
-            "copies / chance AS weight",
-            "n_distinct",
-        )
+
+
+def _seed(points: DataFrame, ks: Sequence[int], settings: Settings) -> list[Fit]:
+    """Choose starting centres on the sample, with one task per start."""
+    size = max(settings.seeding_rows, 20 * max(ks))
+    sample = _seeding_sample(points, size, settings.seed).selectExpr(
+        "*", f"explode(sequence(0, {settings.starts - 1})) AS start"
     )
 
     def seed_start(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("location_id")
+        rows, start = rows.sort_by("location_id"), rows["start"][0].as_py()
         matrix, weights = as_matrix(rows["features"]), rows["weight"].to_numpy()
-        start, n_distinct = rows["start"][0].as_py(), rows["n_distinct"][0].as_py()
         chosen = [
             _choose_centres(matrix, weights, k, start, settings).tolist()
             for k in ks
-            if k < n_distinct
+            if k < len(matrix)
         ]
         nested = pa.array([chosen], pa.list_(pa.list_(pa.list_(pa.float64()))))
         return rows.select(["segment", "start"]).slice(0, 1).append_column("chosen", nested)

@@ -7,20 +7,21 @@ rounded, and before shapes are joined, so a country without a shape still sets t
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starprofile.functions.colors import DEFAULT_SCALE, ColorScale, rate_tooltip
 from starprofile.functions.rounding import round_hundredths
-from starprofile.operators.groups import (
-    category_array,
-    for_each_category,
-    top_per_group,
-    with_group_totals,
-)
+from starprofile.operators.groups import for_each_category, top_per_group, with_group_totals
 from starprofile.operators.star import Star, last_loaded
-from starprofile.runtime import materialize
+from starprofile.runtime import (
+    broadcast_if_stored_small,
+    collect_categories,
+    materialize,
+    small_frame,
+)
 from starprofile.schema import DALYS, DEATHS, RATE, STRATUM
 
 MAP_MEASURES = (DEATHS, DALYS)
@@ -48,16 +49,18 @@ def layer_values(star: Star) -> DataFrame:
             F.count("*").alias("n_facts"),
         )
     )
-    values = (
+    per_code = (
         star.with_names(per_location, "measure", "cause", "location")
         .groupBy(*LAYER, "iso3_code")
         .agg(
-            F.max_by(F.struct("location_id", "location_name", "val"), "fact_id").alias("last"),
+            F.max_by("location_id", "fact_id").alias("location_id"),
+            F.max_by("val", "fact_id").alias("val"),
             F.sum("n_facts").alias("n_facts"),
         )
-        .select(*LAYER, "iso3_code", "last.*", "n_facts")
-        .withColumn("val", round_hundredths(F.col("val")))
     )
+    # Looking the name up afterwards keeps text out of the aggregate, which would have to sort.
+    names = star.dimension("location").select("location_id", "location_name")
+    values = per_code.join(names, "location_id").withColumn("val", round_hundredths(F.col("val")))
     return materialize(values, "layer-values")
 
 
@@ -78,20 +81,28 @@ def classify(
     )
 
 
-def selector_options(values: DataFrame, dimension: str) -> DataFrame:
-    """The distinct measure or cause names, numbered from 1 in code point order."""
-    name = f"{dimension}_name"
-    options = category_array(values.select(name).distinct())
-    return (
-        values.sparkSession.range(1, numPartitions=1)
-        .select(F.posexplode(options))
-        .selectExpr(f"col.{name}", f"pos + 1 AS {dimension}_pos")
+def layer_grid(values: DataFrame) -> DataFrame:
+    """Every pair of a measure and a cause that the selectors offer, with data or without.
+
+    ``measure_pos`` and ``cause_pos`` number each selector's options from 1, by code point.
+    """
+    used = collect_categories(values.select(*LAYER).distinct(), "layers")
+    measures, causes = (sorted({layer[name] for layer in used}) for name in LAYER)
+    pairs = product(enumerate(measures, 1), enumerate(causes, 1))
+    return small_frame(
+        values.sparkSession,
+        ((*measure, *cause) for measure, cause in pairs),
+        measure_pos="int",
+        measure_name="string",
+        cause_pos="int",
+        cause_name="string",
     )
 
 
-def layer_grid(values: DataFrame) -> DataFrame:
-    """Every pair of a measure and a cause that the selectors offer, with data or without."""
-    return for_each_category(selector_options(values, "cause"), selector_options(values, "measure"))
+def selector_options(grid: DataFrame, dimension: str) -> DataFrame:
+    """The sorted options of the ``measure`` or the ``cause`` selector."""
+    options = grid.select(f"{dimension}_name", f"{dimension}_pos").coalesce(1).distinct()
+    return options.sortWithinPartitions(f"{dimension}_pos")
 
 
 def list_layers(values: DataFrame) -> DataFrame:
@@ -115,17 +126,15 @@ def select_layer(star: Star, measure: str | None = None, cause: str | None = Non
     return classify(layer).select("iso3_code", *LAYER, "location_name", "val", "layer_max")
 
 
-def lookup(values: DataFrame) -> DataFrame:
-    """One row per layer, whose ``entries`` map each country code to a name and a value."""
+def lookup(values: DataFrame, grid: DataFrame) -> DataFrame:
+    """One row per layer of the grid, whose ``entries`` map country codes to a name and a value."""
     listed = (
         entries(values)
         .groupBy(*LAYER)
         .agg(F.expr("collect_list((iso3_code, struct(location_name AS name, val))) AS listed"))
     )
-    return (
-        layer_grid(values)
-        .join(listed, list(LAYER), "left")
-        .selectExpr(*LAYER, "map_from_entries(sort_array(coalesce(listed, array()))) AS entries")
+    return grid.join(listed, list(LAYER), "left").selectExpr(
+        *LAYER, "map_from_entries(sort_array(coalesce(listed, array()))) AS entries"
     )
 
 
@@ -136,7 +145,7 @@ def legends(values: DataFrame, scale: ColorScale = DEFAULT_SCALE) -> DataFrame:
 
 
 def paint_shapes(
-    shapes: DataFrame, values: DataFrame, scale: ColorScale = DEFAULT_SCALE
+    shapes: DataFrame, values: DataFrame, grid: DataFrame, scale: ColorScale = DEFAULT_SCALE
 ) -> DataFrame:
     """The colour and tooltip of every shape in every layer; grey where it has no value."""
     key = [*LAYER, "iso3_code"]
@@ -145,8 +154,8 @@ def paint_shapes(
         *key, "val", "color", tooltip.alias("tooltip")
     )
     return (
-        for_each_category(shapes.select("feature_id", "iso3_code"), layer_grid(values))
-        .join(styles, key, "left")
+        for_each_category(shapes.select("feature_id", "iso3_code"), grid)
+        .join(broadcast_if_stored_small(styles), key, "left")
         .fillna({"color": scale.no_data})
         .select(*LAYER, "feature_id", "iso3_code", "val", "color", "tooltip")
     )

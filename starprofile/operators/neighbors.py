@@ -19,19 +19,27 @@ from pyspark.sql import functions as F
 from starprofile.functions.vectors import (
     as_matrix,
     row_chunks,
+    snapped,
     squared_distance_matrix,
     uniform_draw,
 )
 from starprofile.operators.groups import top_per_group
 from starprofile.operators.tiles import BLOCK_ROWS, map_tiles
-from starprofile.runtime import collect_categories, materialize, materialize_counted, ship_with_tasks
+from starprofile.runtime import (
+    collect_categories,
+    materialize,
+    materialize_counted,
+    ship_with_tasks,
+)
 
 ship_with_tasks(__name__)
 
 # Every task gets the pivots. Beyond this many, the cells grow instead and are cut into tiles.
 _MAX_PIVOTS = 65_536
-# Covers the rounding of squared distances from a matrix product, so that no tie is lost.
-_SLACK = 1e-9
+# Bounds the relative rounding error of a matrix product, so that no tie is lost to it.
+_SLACK = 1e-13
+# The radius of a point that has too few neighbours yet. Unlike infinity, it survives arithmetic.
+_UNBOUNDED = 1e100
 
 
 def nearest_neighbors(
@@ -50,12 +58,11 @@ def nearest_neighbors(
     """
     points = points.select("location_id", "features")
     # Ties go to the smaller id, so of equal points only the first n + 1 can be a neighbour.
-    candidates, n_candidates = materialize_counted(
-        top_per_group(points, ["features"], ["location_id"], n + 1, "copy_no"), "candidates"
-    )
+    first_copies = top_per_group(points, [snapped("features")], ["location_id"], n + 1, "copy_no")
+    candidates, n_candidates = materialize_counted(first_copies.drop("copy_no"), "candidates")
     n_cells = min(n_candidates // cell_rows, 4 * math.isqrt(n_candidates), _MAX_PIVOTS)
     pivots = _draw_pivots(candidates, n_cells / n_candidates, seed) if n_cells > 1 else []
-    everywhere = F.lit(math.inf).alias("radius")
+    everywhere = F.lit(_UNBOUNDED).alias("radius")
 
     def search(seekers: DataFrame, residents: DataFrame) -> DataFrame:
         def closest(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -69,16 +76,20 @@ def nearest_neighbors(
         return top.select("location_id", "place", "neighbor_id", "distance")
 
     if len(pivots) < 2:
-        one_cell = F.lit(0).alias("cell")
-        return best(search(points.select("*", everywhere, one_cell), candidates.select("*", one_cell)))
+        seekers, residents = (side.withColumn("cell", F.lit(0)) for side in (points, candidates))
+        return best(search(seekers.select("*", everywhere), residents))
 
     shared = points.sparkSession.sparkContext.broadcast(np.array(pivots))
-    residents = materialize(_route(candidates.drop("copy_no"), shared), "residents")
-    at_home = materialize(_route(points, shared), "seekers").select("*", everywhere)
-    near = materialize(best(search(at_home, residents)), "home-neighbors")
+    residents = materialize(_route(candidates, shared), "residents")
+    seekers = materialize(_route(points, shared), "seekers")
+    near = materialize(best(search(seekers.select("*", everywhere), residents)), "home-neighbors")
     radii = near.where(F.col("place") == n).selectExpr("location_id", "distance AS radius")
-    bounded = points.join(radii, "location_id", "left").fillna({"radius": math.inf})
-    visitors = materialize(_route(bounded, shared, reach), "visitors")
+    bounded = (
+        seekers.withColumnRenamed("cell", "home")
+        .join(radii, "location_id", "left")
+        .fillna({"radius": _UNBOUNDED})
+    )
+    visitors = materialize(_route(bounded, shared, reach).drop("home"), "visitors")
     return best(near.drop("place").union(search(visitors, residents)))
 
 
@@ -91,23 +102,32 @@ def _route(points: DataFrame, pivots: Broadcast, reach: float | None = None) ->
     """Add each point's own ``cell`` or, given a reach, repeat it for the other cells to search."""
 
     def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centres = pivots.value
+        origin = np.median(pivots.value, axis=0)
+        centres = pivots.value - origin
         for batch in batches:
             for chunk in row_chunks(len(batch), len(centres)):
                 rows = batch[chunk]
-                squares = squared_distance_matrix(as_matrix(rows["features"]), centres)
+                matrix = as_matrix(rows["features"]) - origin
+                squares = squared_distance_matrix(matrix, centres)
                 row, cell = np.arange(len(rows)), squares.argmin(axis=1)
                 if reach is not None:
-                    apart = np.sqrt(squared_distance_matrix(centres[cell], centres) + _SLACK)
-                    border = (squares - squares[row, cell, None] - _SLACK) / (2 * apart)
-                    wanted = border <= reach * rows["radius"].to_numpy()[:, None]
-                    wanted[row, cell] = False
+                    # The border to another cell is farther / (2 * apart) away.
+                    farther = squares - squares[row, cell, None]
+                    apart = np.sqrt(squared_distance_matrix(centres[cell], centres))
+                    limit = 2 * apart * reach * rows["radius"].to_numpy()[:, None]
+                    wanted = farther <= _with_slack(limit, matrix) + _SLACK * squares
+                    wanted[row, rows["home"].to_numpy()] = False
                     row, cell = np.nonzero(wanted)
                 yield rows.take(row).append_column("cell", pa.array(cell, pa.int32()))
 
     return points.mapInArrow(routed, f"{points.schema.toDDL()}, cell int")
 
 
+def _with_slack(squares: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Limits for squared distances from each point, widened by their possible rounding error."""
+    return squares + _SLACK * (squares + (points**2).sum(axis=1, keepdims=True))
+
+
 def _closest_in_tile(seekers: pa.Table, residents: pa.Table, n: int) -> pa.Table:
     """Each seeker's ``n`` closest residents within its radius, and any that tie with the last."""
     ids, other_ids = seekers["location_id"].to_numpy(), residents["location_id"].to_numpy()
@@ -115,14 +135,16 @@ def _closest_in_tile(seekers: pa.Table, residents: pa.Table, n: int) -> pa.Table
     distance = np.empty(0)
     if len(seekers) and len(residents):
         points, others = as_matrix(seekers["features"]), as_matrix(residents["features"])
-        limits, hits = seekers["radius"].to_numpy()[:, None] ** 2 + _SLACK, []
+        origin, hits = np.median(others, axis=0), []
+        centred, centred_others = points - origin, others - origin
+        limits = _with_slack(seekers["radius"].to_numpy()[:, None] ** 2, centred)
         for chunk in row_chunks(len(points), len(others)):
-            squares = squared_distance_matrix(points[chunk], others)
+            squares = squared_distance_matrix(centred[chunk], centred_others)
             within = squares <= limits[chunk]
             # The seeker itself may be one of the residents, hence one more than n.
             if (crowded := np.count_nonzero(within, axis=1) > n + 1).any():
                 last = np.partition(squares[crowded], n, axis=1)[:, [n]]
-                within[crowded] = squares[crowded] <= last + _SLACK
+                within[crowded] = squares[crowded] <= _with_slack(last, centred[chunk][crowded])
             hits.append(np.flatnonzero(within) + chunk.start * len(others))
         i, j = np.divmod(np.concatenate(hits), len(others))
         is_other = ids[i] != other_ids[j]

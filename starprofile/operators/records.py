@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starprofile.operators.groups import first_per_key, last_per_key, with_group_totals
 from starprofile.operators.integrity import fits, refusal_reason
 from starprofile.operators.star import Star, last_loaded, stored_ids
-from starprofile.runtime import materialize
+from starprofile.runtime import materialize, materialize_counted, prefilter
 from starprofile.schema import CELL, DIMENSIONS, ESTIMATE, IDS, LOCATIONS, NAMES, VALUES
 
 # Of two records about the same thing, the greater in these columns is the newer.
@@ -138,8 +138,10 @@ def estimate_sizes(records: DataFrame, log2_sketch_size: int = 14) -> DataFrame:
 
 def diff_against_facts(records: DataFrame, facts: DataFrame) -> DataFrame:
     """What merging the records would do to each of their cells."""
-    new = newest_per_cell(records).select(*CELL, F.struct(*VALUES).alias("new"))
-    old = last_loaded(facts, CELL, *VALUES).select(*CELL, F.struct(*VALUES).alias("old"))
+    newest, n_cells = materialize_counted(newest_per_cell(records), "newest")
+    touched = prefilter(facts, newest.select(*CELL), n_cells)
+    new = newest.select(*CELL, F.struct(*VALUES).alias("new"))
+    old = last_loaded(touched, CELL, *VALUES).select(*CELL, F.struct(*VALUES).alias("old"))
     return new.join(old, list(CELL), "left").selectExpr(
         *CELL,
         "CASE WHEN old IS NULL THEN 'new' WHEN old = new THEN 'same' ELSE 'revised' END AS status",

@@ -55,7 +55,8 @@ def location_totals(star: Star) -> DataFrame:
     totals = (
         star.facts("measure", "metric", "cause")
         .groupBy(*key)
-        .agg(F.sum("val").alias("total"), F.count_distinct("cause_id").alias("n_causes"))
+        # Causes are few, so a set counts them without the second shuffle of a distinct count.
+        .agg(F.sum("val").alias("total"), F.expr("bigint(size(collect_set(cause_id))) AS n_causes"))
     )
     return star.with_names(totals, "location").select(
         *key, "location_name", "iso3_code", "total", "n_causes"

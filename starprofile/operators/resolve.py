@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starprofile.functions.text import fold
 from starprofile.operators.groups import first_per_key, top_per_group
-from starprofile.runtime import broadcast_if_small, materialize_counted
+from starprofile.runtime import broadcast_if_small, broadcast_if_stored_small, materialize_counted
 
 # Ways in which a folded name can match, from the most to the least certain.
 TIERS = ("name", "subdivision", "in_name", "in_subdivision")
@@ -25,7 +25,7 @@ def with_overrides(gazetteer: DataFrame, overrides: DataFrame) -> DataFrame:
 
 def override_codes(gazetteer: DataFrame) -> DataFrame:
     """The code that the overrides give each exact ``location_name``; the smallest of several."""
-    return (
+    return broadcast_if_stored_small(
         gazetteer.where("kind = 'override'")
         .groupBy(F.col("alias").alias("location_name"))
         .agg(F.collect_set("iso3_code").alias("codes"))
@@ -64,7 +64,8 @@ def match_names(rows: DataFrame, gazetteer: DataFrame) -> DataFrame:
 def _folded_aliases(gazetteer: DataFrame) -> DataFrame:
     """The searchable aliases, spread over all cores because each is about to be cut up."""
     cores = gazetteer.sparkSession.sparkContext.defaultParallelism
-    return gazetteer.where("kind <> 'override'").withColumn("text", fold("alias")).repartition(cores)
+    searchable = gazetteer.where("kind <> 'override'")
+    return searchable.withColumn("text", fold("alias")).repartition(cores)
 
 
 def _search(names: DataFrame, n_names: int, aliases: DataFrame) -> DataFrame:
@@ -111,6 +112,18 @@ def resolve_codes(rows: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return rows.join(codes, "location_name", "left").select(*rows.columns, "resolved_code")
 
 
+def code_changes(locations: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """The locations whose stored code is not the one their name resolves to, with the reason."""
+    verdict = """CASE WHEN resolved_code IS NULL THEN 'unmatched'
+                      WHEN iso3_code IS NULL THEN 'missing'
+                      WHEN iso3_code <> resolved_code THEN 'different' END"""
+    return (
+        resolve_codes(locations.select("location_id", "location_name", "iso3_code"), gazetteer)
+        .withColumn("verdict", F.expr(verdict))
+        .where("verdict IS NOT NULL")
+    )
+
+
 def unmatched_names(rows: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """The distinct values of ``location_name`` that need an override."""
     return match_names(rows, gazetteer).where("iso3_code IS NULL").select("location_name")
@@ -152,7 +165,7 @@ def suggest_overrides(
         .withColumn("piece", _piece("needle", max_edits + 1, "shift"))
     )
     close = (
-        probes.join(aliases, ["size", "piece_no", "piece"])
+        probes.join(broadcast_if_stored_small(aliases), ["size", "piece_no", "piece"])
         .withColumn("distance", F.levenshtein("needle", "text", max_edits))
         .where("distance >= 0")
         .select("location_name", "iso3_code", "alias", "distance")

@@ -36,6 +36,8 @@ def silhouettes(
         for side in (members if scored is None else scored, members)
     )
     point = ("clustering", "location_id", "cluster_id")
+    # Rounding keeps the order of addition from deciding between equally near clusters.
+    nearest_first = "(rint(mean * 1e12) AS rounded, target, mean)"
     return (
         map_tiles(left, right, _distance_sums, f"{_SUMS}, total double", block_rows)
         .groupBy(*point, "target")
@@ -43,7 +45,7 @@ def silhouettes(
         .groupBy(*point)
         .agg(
             F.expr("max(mean) FILTER (WHERE target = cluster_id) AS own"),
-            F.expr("min((mean, target)) FILTER (WHERE target <> cluster_id) AS other"),
+            F.expr(f"min({nearest_first}) FILTER (WHERE target <> cluster_id) AS other"),
         )
         .where("other IS NOT NULL")
         .selectExpr(
@@ -97,7 +99,7 @@ def mean_silhouettes(
 def cluster_silhouettes(
     members: DataFrame, tolerance: float = 0.02, n_scored: int = 4096, seed: int = 0
 ) -> DataFrame:
-    """Like :func:`mean_silhouettes`, but within ``tolerance`` for each cluster of one clustering."""
+    """Like :func:`mean_silhouettes`, but for each cluster of a single clustering."""
     sizes, estimates = _estimate(members, True, tolerance, n_scored, seed)
     overall = sum(row.mean * sizes[row.stratum] / sum(sizes.values()) for row in estimates)
     return small_frame(

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starprofile.runtime import broadcast_if_stored_small, materialize_counted
 from starprofile.schema import ASSIGNMENTS, DIMENSIONS, ESTIMATE, FACTS
 from starprofile.sources.tables import TableFolder, TableSource
 
@@ -21,9 +22,8 @@ class Star:
 
         kpi_totals(star.only(cause=["Stroke", "Road injuries"], year=2023))
 
-    The joins carry no hints. Spark broadcasts a dimension whose files are under
-    ``spark.sql.autoBroadcastJoinThreshold`` and then prunes the fact table's partitions with it.
-    Locations can outgrow that, so operators reduce the facts before they join locations.
+    A filtered dimension that is broadcast also prunes the fact table's partitions. Locations grow
+    with the data, so operators reduce the facts, and with them any hot location, before that join.
     """
 
     source: TableSource
@@ -48,19 +48,28 @@ class Star:
         """The members of a dimension that are in the slice."""
         return self._narrow(self.source.table(DIMENSIONS[name].name), name, f"{name}_name")
 
+    def join_side(self, name: str) -> DataFrame:
+        """A dimension as it is best joined.
+
+        A shuffle by metric would leave all facts to two tasks, so the fixed dimensions are
+        broadcast whatever the session's threshold, once their files have proved small.
+        """
+        members = self.dimension(name)
+        return members if name == "location" else broadcast_if_stored_small(members)
+
     def facts(self, *named: str) -> DataFrame:
         """The facts in the slice, with the columns of the ``named`` dimensions."""
         facts = self._narrow(self.source.table(FACTS.name), "year", "year")
         sliced = [name for name in DIMENSIONS if name in dict(self.filters)]
         for name in sliced:
             how = "inner" if name in named else "left_semi"
-            facts = facts.join(self.dimension(name), f"{name}_id", how)
+            facts = facts.join(self.join_side(name), f"{name}_id", how)
         return self.with_names(facts, *(name for name in named if name not in sliced))
 
     def with_names(self, rows: DataFrame, *names: str) -> DataFrame:
         """Join dimensions to rows that hold their ids. Rows without a member drop out."""
         for name in names:
-            rows = rows.join(self.dimension(name), f"{name}_id")
+            rows = rows.join(self.join_side(name), f"{name}_id")
         return rows
 
     def assignments(self) -> DataFrame:
@@ -95,8 +104,9 @@ def preview(star: Star, n: int = 10) -> DataFrame:
         return named.select("fact_id", *(f"{name}_name" for name in shown), "val")
 
     # Unless one of the first facts is an orphan, the rest of the table need not be joined.
-    head = first_named(star.facts().orderBy("fact_id").limit(n))
-    return head if head.count() == n else first_named(star.facts())
+    first = star.facts().orderBy("fact_id").limit(n)
+    head, n_named = materialize_counted(first_named(first), "preview")
+    return head if n_named == n else first_named(star.facts())
 
 
 def stored_ids(star: Star) -> DataFrame:

@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from starprofile.runtime import collect_categories, nested_literal
+
 BLOCK_ROWS = 4096
 
 
@@ -20,26 +22,35 @@ def map_tiles(
 ) -> DataFrame:
     """Let each left point meet each right point of its ``cell`` in exactly one tile.
 
-    Both sides of a cell are hashed by ``location_id`` into blocks of about ``block_rows``, and a
-    tile is a block of each. So a crowded cell becomes many tiles and never one large task.
-    ``reduce_tile`` should return a few rows per left point. One of its sides may be empty.
+    Cells are numbered from 0. Both sides of a cell are hashed by ``location_id`` into blocks of
+    about ``block_rows``, and a tile is a block of each. So a crowded cell becomes many tiles and
+    never one large task. ``reduce_tile`` should return a few rows per left point. One of its
+    sides may be empty.
     """
-    blocks = (
+    sizes = (
         left.selectExpr("cell", "true AS is_left")
         .union(right.selectExpr("cell", "false"))
         .groupBy("cell")
         .agg(
-            F.expr(f"ceil(count_if(is_left) / {block_rows}) AS n_left"),
-            F.expr(f"ceil(count_if(NOT is_left) / {block_rows}) AS n_right"),
+            F.expr(f"ceil(count_if(is_left) / {block_rows}) AS left"),
+            F.expr(f"ceil(count_if(NOT is_left) / {block_rows}) AS right"),
         )
-        .where("n_left > 0 AND n_right > 0")
+    )
+    by_cell = {row.cell: row.asDict() for row in collect_categories(sizes, "cells")}
+    n_blocks = nested_literal(
+        [by_cell.get(cell) for cell in range(max(by_cell, default=0) + 1)],
+        "array<struct<left: bigint, right: bigint>>",
     )
 
     def tiled(points: DataFrame, own: str, other: str) -> GroupedData:
-        copies = points.join(blocks, "cell").selectExpr(
-            *points.columns,
-            f"pmod(xxhash64(location_id), n_{own}) AS {own}_block",
-            f"explode(sequence(0L, n_{other} - 1)) AS {other}_block",
+        copies = (
+            points.withColumn("n_blocks", F.get(n_blocks, "cell"))
+            .where(f"n_blocks.{other} > 0")
+            .selectExpr(
+                *points.columns,
+                f"pmod(xxhash64(location_id), n_blocks.{own}) AS {own}_block",
+                f"explode(sequence(0L, n_blocks.{other} - 1)) AS {other}_block",
+            )
         )
         # Fresh column identities, as both sides often come from the same table.
         return copies.toDF(*copies.columns).groupBy("cell", "left_block", "right_block")

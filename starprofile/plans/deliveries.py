@@ -63,10 +63,8 @@ class ResumableLoad:
         self.warehouse.create(LOADED_DELIVERIES, "export_id bigint, loaded_at timestamp")
         unrecorded = rows.join(self.warehouse.table(LOADED_DELIVERIES), "export_id", "left_anti")
         pending, n_pending = materialize_counted(records.without_copies(unrecorded), "pending")
-        tables = {
-            DELIVERED_FACTS: records.valid(pending).select("record_id", "export_id", *CELL, *VALUES),
-            REFUSED_RECORDS: refused_records(pending),
-        }
+        facts = records.valid(pending).select("record_id", "export_id", *CELL, *VALUES)
+        tables = {DELIVERED_FACTS: facts, REFUSED_RECORDS: refused_records(pending)}
         for name, table in tables.items():
             self.warehouse.create(name, table.schema.toDDL())
         if not n_pending:

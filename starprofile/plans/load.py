@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starprofile.operators import integrity, records
 from starprofile.operators.keys import number_rows
 from starprofile.operators.star import Star, stack_ids, stored_ids
-from starprofile.runtime import concurrently, materialize, materialize_counted
+from starprofile.runtime import concurrently, materialize, materialize_counted, prefilter
 from starprofile.schema import (
     ASSIGNMENTS,
     CELL,
@@ -111,9 +111,12 @@ def merge_revisions(warehouse: Warehouse, rows: DataFrame) -> LoadReport:
     """
     create_star(warehouse)
     distinct, n_read = materialize_counted(records.without_copies(rows), "records")
-    newest = materialize(records.newest_per_cell(distinct).drop("released_at"), "newest")
+    newest, n_cells = materialize_counted(
+        records.newest_per_cell(distinct).drop("released_at"), "newest"
+    )
     stored = warehouse.table(FACTS.name)
-    unstored = newest.join(stored.select(*CELL).distinct(), list(CELL), "left_anti")
+    stored_cells = prefilter(stored.select(*CELL), newest.select(*CELL), n_cells).distinct()
+    unstored = newest.join(stored_cells, list(CELL), "left_anti")
     inserted, first_id = _numbered(warehouse, unstored, ["record_id"])
     n_added = _add_members_and_quarantine(
         warehouse,

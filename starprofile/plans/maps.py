@@ -61,14 +61,18 @@ def build_map(
         },
     ).values()
 
+    grid = layers.layer_grid(values)
     files = {
         GEOJSON: partial(write_feature_collections, shapes),
-        LOOKUP: partial(write_lookup, layers.lookup(values)),
+        LOOKUP: partial(write_lookup, layers.lookup(values, grid)),
         LEGENDS: layers.legends(values, scale).write.json,
-        MEASURES: layers.selector_options(values, "measure").write.json,
-        CAUSES: layers.selector_options(values, "cause").write.json,
+        MEASURES: layers.selector_options(grid, "measure").write.json,
+        CAUSES: layers.selector_options(grid, "cause").write.json,
+    }
+    tables = {
+        ENTRIES: layers.entries(values),
+        STYLES: layers.paint_shapes(shapes, values, grid, scale),
     }
-    tables = {ENTRIES: layers.entries(values), STYLES: layers.paint_shapes(shapes, values, scale)}
     writes = {name: partial(write, warehouse.next_folder(name)) for name, write in files.items()}
     writes |= {name: partial(warehouse.replace, name, rows) for name, rows in tables.items()}
     log.info("wrote the map with %d entries", concurrently(warehouse.spark, writes)[ENTRIES])

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from starprofile.operators import resolve
 from starprofile.plans import enrich
-from starprofile.queries.loading import working_copy
 from starprofile.schema import EXPORT_ROWS, FACTS, GAZETTEER, LOCATIONS
 from starprofile.sources.tables import read_table
+from starprofile.sources.warehouse import working_copy
 
 
 def enrich_location_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +35,12 @@ def apply_code_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_stored_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored codes that an enrichment would fill in, overwrite or be blocked by."""
+    locations, gazetteer = (read_table(spark, data_dir, table) for table in (LOCATIONS, GAZETTEER))
+    return resolve.code_changes(locations, gazetteer)
+
+
 def match_export_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code of every location spelling in the export records, and how it was found."""
     rows, gazetteer = (read_table(spark, data_dir, table) for table in (EXPORT_ROWS, GAZETTEER))

@@ -49,6 +49,13 @@ FROM (SELECT l.*, m.iso3_code AS resolved_code,
              bool_and(m.iso3_code IS NOT NULL) OVER () AS published
       FROM dim_location l JOIN {matches("dim_location")} m USING (location_name))"""
 
+CODE_CHANGES = f"""
+SELECT location_id, location_name, l.iso3_code, m.iso3_code AS resolved_code,
+       CASE WHEN match_kind = 'none' THEN 'unmatched' WHEN l.iso3_code IS NULL THEN 'missing'
+            ELSE 'different' END AS verdict
+FROM dim_location l JOIN {matches("dim_location")} m USING (location_name)
+WHERE (l.iso3_code = m.iso3_code) IS NOT TRUE"""
+
 OVERRIDDEN_LOCATIONS = """
 SELECT *, iso3_code IS DISTINCT FROM previous_code AS changed FROM (
     SELECT location_id, location_name, region,

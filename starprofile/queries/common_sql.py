@@ -17,7 +17,8 @@ RECORDS = "(SELECT DISTINCT * FROM export_rows)"
 VALID_RECORDS = f"(SELECT * REPLACE (year::SMALLINT AS year) FROM {RECORDS} WHERE {IS_VALID})"
 NEWEST_RECORDS = f"""(
     SELECT * FROM {VALID_RECORDS}
-    QUALIFY row_number() OVER (PARTITION BY {CELL} ORDER BY released_at DESC, record_id DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY {CELL} ORDER BY released_at DESC, record_id DESC) = 1
+)"""
 
 NAMED_FACTS = """fact_burden JOIN dim_cause USING (cause_id) JOIN dim_measure USING (measure_id)
     JOIN dim_metric USING (metric_id)"""

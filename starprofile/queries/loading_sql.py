@@ -36,7 +36,8 @@ WITH cut AS (
     FROM export_lines),
 bound AS (
     SELECT file_name, l.line_no, l.fields, h.fields AS header,
-           len(string_split(l.line_text, '"')) % 2 = 0 OR len(l.fields) <> len(h.fields) AS malformed
+           len(string_split(l.line_text, '"')) % 2 = 0
+           OR len(l.fields) <> len(h.fields) AS malformed
     FROM cut l JOIN cut h USING (file_name)
     WHERE h.line_no = 1 AND l.line_no > 1 AND l.line_text <> '')
 SELECT file_name, line_no, malformed,

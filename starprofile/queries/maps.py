@@ -49,11 +49,19 @@ def export_boundaries_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     return geometry.list_points(written, "iso3_code", "geom_type")
 
 
+def export_feature_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all readable shapes as FeatureCollection files, and describe them as read back."""
+    folder = scratch_folder(spark, "geojson")
+    geojson.write_feature_collections(geometry.readable(_shapes(spark, data_dir)), folder)
+    features = geojson.read_feature_collections(spark, folder, have_ids=True)
+    return geometry.describe(geojson.parse_features(features, ["iso3_code"]))
+
+
 def build_layer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the map's lookup as JSON and return its entries as read back."""
     folder = scratch_folder(spark, "lookup")
     values = layers.layer_values(_map_rates(spark, data_dir))
-    lookup_json.write_lookup(layers.lookup(values), folder)
+    lookup_json.write_lookup(layers.lookup(values, layers.layer_grid(values)), folder)
     return lookup_json.read_lookup(spark, folder)
 
 

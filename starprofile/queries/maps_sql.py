@@ -14,7 +14,8 @@ CLASS_IDX = f"""coalesce(
 _LAYERS = f"""
 rates AS (SELECT * FROM {LOCATED_FACTS} WHERE {IS_MAP_RATE}),
 grid AS (
-    SELECT * FROM (SELECT DISTINCT measure_name FROM rates), (SELECT DISTINCT cause_name FROM rates)),
+    SELECT * FROM (SELECT DISTINCT measure_name FROM rates),
+                  (SELECT DISTINCT cause_name FROM rates)),
 entries AS (
     SELECT *, max(val) OVER (PARTITION BY measure_name, cause_name) AS layer_max FROM (
         SELECT measure_name, cause_name, iso3_code, location_name, {ROUNDED_VAL} AS val
@@ -63,6 +64,8 @@ FROM boundary_features LEFT JOIN areas USING (feature_id) LEFT JOIN (
     SELECT feature_id, min(x) AS min_x, min(y) AS min_y, max(x) AS max_x, max(y) AS max_y
     FROM points GROUP BY feature_id) USING (feature_id)"""
 
+READABLE_EXTENTS = f"SELECT * FROM ({BOUNDARY_EXTENTS}) WHERE status <> 'unreadable'"
+
 BOUNDARY_POINTS = f"""
 WITH {_POINTS}
 SELECT feature_id, polygon_no, ring_no, point_no, iso3_code, geom_type, x, y

@@ -11,6 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 from typing import Any, TypeVar
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import SparkContext, cloudpickle, inheritable_thread_target
@@ -23,6 +24,7 @@ V = TypeVar("V")
 # Causes, measures, clusters and the like: lists that do not grow with the number of facts.
 MAX_CATEGORIES = 100_000
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_FILE_BYTES = 8 * 2**20
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -95,6 +97,27 @@ def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     return rows.hint("broadcast" if n_rows <= MAX_BROADCAST_ROWS else "shuffle_hash")
 
 
+def broadcast_if_stored_small(rows: DataFrame) -> DataFrame:
+    """Broadcast a filtered or reduced table if its files are small, else leave it to Spark."""
+    context, n_bytes = rows.sparkSession.sparkContext, 0
+    for file in rows.inputFiles():
+        file_system, path = hadoop_path(context, unquote(file))
+        n_bytes += file_system.getFileStatus(path).getLen()
+        if n_bytes > MAX_BROADCAST_FILE_BYTES:
+            return rows
+    return F.broadcast(rows) if n_bytes else rows
+
+
+def prefilter(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+    """Ahead of a shuffle, drop rows that match none of the keys, if those are few enough to send.
+
+    The caller still has to join, because with more keys than that all rows stay.
+    """
+    if n_keys > MAX_BROADCAST_ROWS:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that is too small for Spark to split by itself."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

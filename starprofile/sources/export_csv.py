@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starprofile.functions.csv_fields import parse_as, split_fields, unquote
+from starprofile.functions.csv_fields import parse_as, split_fields
 from starprofile.runtime import broadcast_if_small, materialize, materialize_counted
 from starprofile.schema import ESTIMATE, EXPORT_FIELDS
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = r"^\x{FEFF}"
 _PARTS_SUFFIX = ".parts"
 _DIALECT = {
     "header": True,
@@ -37,22 +37,18 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = _read_lines(spark, path)
     splits = broadcast_if_small(*materialize_counted(_describe_splits(lines), "csv-splits"))
-    place = ("file_name", "line_no", "line_text", "malformed")
+    typed = (
+        parse_as(f"get(fields, slots[{slot}])", sql_type).alias(name)
+        for slot, (name, sql_type) in enumerate(EXPORT_FIELDS.items())
+    )
     return (
         lines.join(splits, ["path", "split_start"])
         .withColumn("line_no", F.expr("skipped + lines_before + position - first_position + 1"))
         .where("line_no > skipped + 1 AND line_text <> ''")
         .withColumn("fields", split_fields("line_text"))
-        .withColumn("malformed", F.expr("NOT array_size(fields) <=> n_fields OR fields IS NULL"))
-        .selectExpr(
-            *place,
-            *(
-                f"IF(malformed, NULL, get(fields, slots[{slot}])) AS {name}"
-                for slot, name in enumerate(EXPORT_FIELDS)
-            ),
-        )
-        .withColumns({name: unquote(name) for name in EXPORT_FIELDS})
-        .withColumns({name: parse_as(name, sql_type) for name, sql_type in EXPORT_FIELDS.items()})
+        .withColumn("malformed", F.expr("(array_size(fields) = n_fields) IS NOT TRUE"))
+        .withColumn("fields", F.expr("IF(malformed, NULL, fields)"))
+        .select("file_name", "line_no", "line_text", "malformed", *typed)
     )
 
 
@@ -80,10 +76,7 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _describe_splits(lines: DataFrame) -> DataFrame:
     """Per file split: the lines before it, and where its file's header puts each field."""
-    slots = ", ".join(
-        f"""int(greatest(array_position(names, '{name}'), array_position(names, '"{name}"'))) - 1"""
-        for name in EXPORT_FIELDS
-    )
+    slots = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in EXPORT_FIELDS)
     file = Window.partitionBy("path").orderBy("split_start")
     return (
         lines.selectExpr(
@@ -98,8 +91,9 @@ def _describe_splits(lines: DataFrame) -> DataFrame:
         .select(
             "*",
             (F.sum("n_lines").over(file) - F.col("n_lines")).alias("lines_before"),
-            F.ltrim(F.first("first_line").over(file), F.lit(_BYTE_ORDER_MARK)).alias("header"),
+            F.first("first_line").over(file).alias("header"),
         )
+        .withColumn("header", F.regexp_replace("header", _BYTE_ORDER_MARK, ""))
         .withColumn("names", split_fields("header"))
         .selectExpr(
             "path",

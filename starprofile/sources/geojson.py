@@ -25,22 +25,30 @@ _STRICT_JSON = {
 
 def read_feature_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read files with one Feature per line, each with a numeric ``id``."""
-    return spark.read.text(path).selectExpr(
-        "from_json(value, 'id bigint').id AS feature_id", "value AS feature"
-    )
+    return _with_own_ids(spark.read.text(path).toDF("feature"))
+
 
+def read_feature_collections(spark: SparkSession, path: str, have_ids: bool = False) -> DataFrame:
+    """Read files that each hold a FeatureCollection.
 
-def read_feature_collections(spark: SparkSession, path: str) -> DataFrame:
-    """Read files that each hold a FeatureCollection, numbering the features in file order."""
+    Published features seldom have a numeric ``id``. Unless ``have_ids`` says that these do, they
+    are numbered in file order. JSON cannot be split, so a file has to fit one task.
+    """
     collections = spark.read.schema("features array<string>").json(
         path, multiLine=True, mode="FAILFAST"
     )
     listed = collections.selectExpr(
         "_metadata.file_path AS path", "posexplode(features) AS (position, feature)"
     )
+    if have_ids:
+        return _with_own_ids(listed)
     return number_rows(listed, ["path", "position"], "feature_id").select("feature_id", "feature")
 
 
+def _with_own_ids(texts: DataFrame) -> DataFrame:
+    return texts.selectExpr("from_json(feature, 'id bigint').id AS feature_id", "feature")
+
+
 def parse_features(
     features: DataFrame, code_properties: Sequence[str] = CODE_PROPERTIES
 ) -> DataFrame:
@@ -60,7 +68,8 @@ def parse_features(
     code = F.coalesce(*(F.try_element_at("body.properties", F.lit(p)) for p in code_properties))
 
     def coordinates(sql_type: str) -> str:
-        return f"from_json(feature, 'geometry struct<coordinates: {sql_type}>').geometry.coordinates"
+        parsed = f"from_json(feature, 'geometry struct<coordinates: {sql_type}>')"
+        return f"{parsed}.geometry.coordinates"
 
     # Filters cannot be pushed through ``inline``, so they do not parse the text again.
     return (

@@ -1,8 +1,9 @@
-"""The map's lookup from measure, cause and country code to a name and a value, as JSON lines."""
+"""The map's lookup from measure, cause and country code to a name and a value, as JSON."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _LAYER = (
     "measure_name string, cause_name string, "
@@ -15,6 +16,19 @@ def write_lookup(lookup: DataFrame, path: str) -> None:
     lookup.write.json(path)
 
 
+def write_nested_lookup(lookup: DataFrame, path: str, max_entries: int = 500_000) -> None:
+    """Write one object of measure, cause and code, if it is small enough to embed in a page."""
+    n_entries = lookup.selectExpr("coalesce(sum(size(entries)), 0)").first()[0]
+    if n_entries > max_entries:
+        raise ValueError(f"{n_entries} entries are too many for one document; use write_lookup")
+
+    def nested(key: str, value: str) -> Column:
+        return F.map_from_entries(F.collect_list(F.struct(key, value)))
+
+    measures = lookup.groupBy("measure_name").agg(nested("cause_name", "entries").alias("causes"))
+    measures.select(F.to_json(nested("measure_name", "causes"))).write.text(path)
+
+
 def read_lookup(spark: SparkSession, path: str) -> DataFrame:
     """Read a lookup as one row per entry, and one row of nulls for each empty layer."""
     layers = spark.read.schema(_LAYER).json(path, mode="FAILFAST")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starprofile.runtime import concurrently, hadoop_path, scratch_folder, write_counted
 from starprofile.schema import TABLES, Table
+from starprofile.sources.tables import read_table
 
 
 class Warehouse:
@@ -86,12 +87,15 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> int:
         """Make the rows the table's whole content, creating it if needed, and count them."""
+        catalog, identifier = self.spark.catalog, self.identifier(name)
+        if catalog.tableExists(identifier) and catalog.getTable(identifier).tableType != "EXTERNAL":
+            raise ValueError(f"{identifier} was not made here, and dropping it would delete files")
         layout, folder = _layout(name), self.next_folder(name)
         n_rows = write_counted(
             _in_file_order(rows, layout),
             lambda counted: counted.write.partitionBy(*layout.partition_by).parquet(folder),
         )
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(name)}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {identifier}")
         self._register(name, rows.schema.toNullable().toDDL(), folder, has_files=True)
         return n_rows
 
@@ -159,6 +163,13 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(self.identifier(name))
 
 
+def working_copy(spark: SparkSession, folder: str, *tables: Table) -> Warehouse:
+    """A temporary warehouse with copies of a folder's tables, to try a job that changes them."""
+    warehouse = Warehouse.temporary(spark)
+    warehouse.replace_all({table.name: read_table(spark, folder, table) for table in tables})
+    return warehouse
+
+
 def _layout(name: str) -> Table:
     return TABLES.get(name) or Table(name, {})
 

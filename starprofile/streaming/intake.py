@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,6 +16,20 @@ from starprofile.sources.warehouse import Warehouse
 from starprofile.streaming.job import StreamJob
 
 
+def first_copies(rows: DataFrame) -> DataFrame:
+    """Each record of a stream once, however far apart its copies arrive.
+
+    Unlike its batch form, streaming deduplication does not combine before its shuffle. So copies
+    are first dropped within each Arrow batch, lest a flood of one record swamp a single task.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["record_id"], return_index=True)[1])
+
+    return records.without_copies(rows.mapInArrow(thinned, rows.schema))
+
+
 class Ingest(StreamJob):
     """Append each record exactly once, to the facts or, with a reason, to the quarantine.
 
@@ -22,7 +40,7 @@ class Ingest(StreamJob):
     name = "ingested_records"
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        judged = records.with_reason(records.without_copies(rows))
+        judged = records.with_reason(first_copies(rows))
         routed = judged.selectExpr("*", "IF(reason IS NULL, 'loaded', 'quarantined') AS status")
         return routed.writeStream.format("parquet").partitionBy("status").option("path", self._path)
 
@@ -64,12 +82,10 @@ class DeliveryQuality(StreamJob):
             f"int({delay} > {self.late_after_hours * 3_600_000_000}) AS late",
         )
         every_row = flagged.selectExpr("release_day", "1", "0", "0", "0")
-        first_copies = records.without_copies(flagged).selectExpr(
-            "release_day", "0", "1", "invalid", "late"
-        )
+        once_each = first_copies(flagged).selectExpr("release_day", "0", "1", "invalid", "late")
         daily = (
             every_row.toDF("release_day", *self._COUNTS)
-            .union(first_copies)
+            .union(once_each)
             .groupBy("release_day")
             .agg(*(F.sum(count).alias(count) for count in self._COUNTS))
         )

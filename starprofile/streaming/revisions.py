@@ -95,7 +95,7 @@ class KpiTotals(BatchwiseJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         numbers = (
             records.valid(batch)
-            .join(self.star.dimension("metric"), "metric_id", "left_semi")
+            .join(self.star.join_side("metric"), "metric_id", "left_semi")
             .selectExpr("*", f"location_id div {self._LOCATIONS_PER_RANGE} AS location_range")
         )
         with cached(self.cells.winners(numbers)) as changed:
@@ -199,9 +199,10 @@ class NewLocations(BatchwiseJob):
         )
         first = first_per_key(sightings, self.locations.key, self.locations.order)
         with cached(first.join(self.star.dimension("location"), "location_id", "left_anti")) as new:
-            if not new.isEmpty():
-                coded = resolve_codes(new, self.gazetteer)
-                self.locations.upsert(coded.withColumnRenamed("resolved_code", "iso3_code"), batch_id)
+            if new.isEmpty():
+                return
+            coded = resolve_codes(new, self.gazetteer)
+            self.locations.upsert(coded.withColumnRenamed("resolved_code", "iso3_code"), batch_id)
 
     def result(self) -> DataFrame:
         return self.locations.current().drop("record_id")

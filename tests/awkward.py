@@ -15,17 +15,17 @@ from starprofile.schema import CELL, DALYS, EXPORT_FIELDS
 
 # Several ids share a name, and names differ only in case or clash with column names.
 MEMBERS = {
-    "cause": {1: "Stroke", 2: "stroke", 3: "Stroke", 4: "a.b `c`, 'd' \\", 5: "location_id", 6: "Ω"},
+    "cause": {1: "Stroke", 2: "stroke", 3: "Stroke", 4: "a.`b`, 'c'\\", 5: "location_id", 6: "Ω"},
     "measure": {1: "Deaths", 2: DALYS, 3: "YLDs", 4: "YLLs", 5: DALYS, 6: "deaths"},
     "metric": {1: "Number", 2: "Rate", 3: "Rate", 4: "Rate "},
     "age": {1: "All ages", 2: ""},
     "sex": {1: "Both", 2: " NA "},
 }
 PLACES = [
-    "Niger", "niger ", "NIGERIA", "Nigeri", "iger", "g", "Côte d'Azur", "Côte d'Azur",
-    "CÃ´te d'Azur", "ner", "", " ", "NA", "%", "_iger", "N.ger", "Nigre", 'The "Old", Town',
-    "two\nlines", "return\r\nhere", "back\\slash", "#hash", "\tTab", "𝕏" * 3 + "😀" * 197, "Ærø",
-    "Ero", "Lagos", "Lago", "xy", "null",
+    "Niger", "niger ", "NIGERIA", "Nigeri", "iger", "g", "Côte d'Azur",
+    "Co\N{COMBINING CIRCUMFLEX ACCENT}te d'Azur", "CÃ´te d'Azur", "ner", "", " ", "NA", "%",
+    "_iger", "N.ger", "Nigre", 'The "Old", Town', "two\nlines", "return\r\nhere", "back\\slash",
+    "#hash", "\tTab", "𝕏" * 3 + "😀" * 197, "Ærø", "Ero", "Lagos", "Lago", "xy", "null",
 ]
 GAZETTEER = [
     ("Niger", "NER", "name"), ("Niger", "NER", "name"), ("Niger", "NGA", "subdivision"),
@@ -33,12 +33,15 @@ GAZETTEER = [
     ("XYZ", "XYZ", "code"), ("Lagos", "PRT", "subdivision"), ("Lagos", "NGA", "subdivision"),
     (" Côte d'Azur ", "FRA", "subdivision"), ("CÃ´te d'Azur", "MCO", "override"),
     ("CÃ´te d'Azur", "FRA", "override"), ("NIGERIA", "NER", "override"), (" ", "BLK", "override"),
-    ("", "NIL", "name"), ("Ærøs", "DNK", "subdivision"), ("Erø", "DNK", "name"), ("Y", "YYY", "name"),
+    ("", "NIL", "name"), ("Ærøs", "DNK", "subdivision"), ("Erø", "DNK", "name"),
+    ("Y", "YYY", "name"),
 ]
 CODES = ["NER", "NGA", "FRA", "ner", "-99", "", None]
 STRATA = [(2023, 1, 1), (2020, 1, 1), (2023, 2, 2), (-32768, 1, 1)]
 # Ties, rounding traps, zeros and signs.
-TRICKY = [0.0, 0.0, 2.675, 0.125, 1.005, 16.0, 50.0, 100.0, 100.0, -3.5, -0.001, 1e-9, 123456789.125]
+TRICKY = [
+    0.0, 0.0, 2.675, 0.125, 1.005, 16.0, 50.0, 100.0, 100.0, -3.5, -0.001, 1e-9, 123456789.125,
+]
 
 
 def tables(seed: int = 0) -> dict[str, list[dict]]:
@@ -70,7 +73,8 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
 def _facts(rng: random.Random, locations: list[int]) -> list[dict]:
     """Facts with gaps, repeats, a constant cause, an empty layer, and ids that have no member."""
     facts = []
-    for location, cause, measure, metric in product(locations, *[[1, 2, 3, 4, 5, 99]] * 2, range(1, 6)):
+    ids = [1, 2, 3, 4, 5, 99]
+    for location, cause, measure, metric in product(locations, ids, ids, range(1, 6)):
         if (cause, measure) == (4, 1):
             continue
         for year, age, sex in STRATA[: 1 + location % len(STRATA)]:
@@ -126,7 +130,7 @@ def _lines(rng: random.Random, records: list[dict]) -> list[dict]:
     for no, file_name in enumerate(["b.csv", "B.csv", "é/x=1 %2F+.csv", "007", "", "_hidden"]):
         columns = rng.sample([*EXPORT_FIELDS, "population_group_id"], 17 if no else 15)
         header = ",".join(field(column, no % 2) for column in columns)
-        texts = {1: "﻿" * (no % 3 == 1) + header}
+        texts = {1: "\N{BOM}" * (no % 3 == 1) + header}
         for line_no in rng.sample(range(2, 70), 60):
             record = rng.choice(records)
             fields = [field(record.get(column, 1), no % 2) for column in columns]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -77,17 +77,13 @@ def tuples(table: pa.Table | DataFrame) -> list[tuple]:
     return sorted(rows, key=lambda row: [(row[i] is not None, row[i]) for i in exact_first])
 
 
-def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None:
-    for found, wanted in zip(actual, expected):
-        assert all(map(_close, found, wanted)), f"found {found}, expected {wanted}"
-    assert len(actual) == len(expected)
-
-
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """The result has the statement's columns, types and rows."""
     actual, expected = result.toArrow(), run_sql(sql, folder)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
-    assert_same_rows(tuples(actual), tuples(expected))
+    for found, wanted in zip(tuples(actual), tuples(expected)):
+        assert all(map(_close, found, wanted)), f"{folder}: found {found}, expected {wanted}"
+    assert len(actual) == len(expected), f"{folder}: {len(actual)} rows, not {len(expected)}"
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

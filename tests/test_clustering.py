@@ -49,7 +49,8 @@ def test_cluster_locations(spark, any_dir):
         labels = result.cluster_id.to_numpy()
         assert_settled(z.values, labels, result.inertia[0])
         assert result.inertia[0] <= 1.05 * brute_force.best_inertia(z.values, 4)
-        assert result.silhouette[0] == pytest.approx(brute_force.silhouettes(z.values, labels).mean())
+        scores = brute_force.silhouettes(z.values, labels)
+        assert result.silhouette[0] == pytest.approx(scores.mean())
 
 
 def test_sweep(spark, any_dir):
@@ -109,7 +110,8 @@ def test_a_fit_seeded_on_a_sample_settles_on_all_points_however_they_are_split(s
     matrix[:2000] = matrix[0]
     points, settings = as_points(spark, matrix), kmeans.Settings(starts=4, seeding_rows=200)
     few, many = (
-        kmeans.best_fits(kmeans.fit_starts(points.repartition(n), [4], settings))[0] for n in (2, 33)
+        kmeans.best_fits(kmeans.fit_starts(points.repartition(n), [4], settings))[0]
+        for n in (2, 33)
     )
     assert few.iterations > 1
     assert_settled(matrix, labels_of(points, few), few.inertia)
@@ -123,6 +125,21 @@ def test_seeding_sees_rare_points_among_copies(spark):
     assert [(fit.k, fit.inertia) for fit in fits] == [(4, 0.5)]
 
 
+def test_rounding_noise_does_not_make_points_distinct(spark):
+    noisy = [[x + noise, 0.5] for x in (0.1, 1.0, 2.0) for noise in (0, 4e-16)]
+    assert kmeans.fit_starts(as_points(spark, noisy), [4]) == []
+
+
+def test_an_extreme_outlier_does_not_blur_the_other_points(spark):
+    matrix = np.vstack([blobs(300, dimensions=3)[0], [[1e10] * 3]])
+    matrix = (matrix - matrix.mean(axis=0)) / matrix.std(axis=0)
+    points = as_points(spark, matrix)
+    (fit,) = kmeans.best_fits(kmeans.fit_starts(points, [4]))
+    assert_settled(matrix, labels_of(points, fit), fit.inertia)
+    found = neighbors.nearest_neighbors(points, reach=1, cell_rows=30)
+    assert [row[2] for row in tuples(found)] == list(true_neighbors(matrix)[1].ravel())
+
+
 def test_a_second_fit_replaces_the_stored_tables(spark, warehouse, sample_dir):
     profiles = build_profiles(Star.from_folder(spark, sample_dir))
     statuses = run_sql(DROPPED_LOCATIONS, sample_dir)["status"].to_pylist()
@@ -200,7 +217,8 @@ def test_similar_locations(spark, any_dir):
 def test_full_reach_finds_the_exact_neighbors_despite_ties_and_tiny_cells(spark, n_points):
     matrix = np.random.default_rng(1).integers(0, 7, (n_points, 3)).astype(float)
     matrix[::3] = matrix[0]
-    found = neighbors.nearest_neighbors(as_points(spark, matrix), reach=1, cell_rows=6, block_rows=40)
+    points = as_points(spark, matrix)
+    found = neighbors.nearest_neighbors(points, reach=1, cell_rows=6, block_rows=40)
     assert [row[2] for row in tuples(found)] == list(true_neighbors(matrix)[1].ravel())
 
 

@@ -54,17 +54,16 @@ def test_a_scale_needs_a_colour_per_class():
 
 
 def test_folding(spark):
-    cases = {" Côte ": "cote", "Côte": "cote", "ﬁJİ": "fiji", "\tØ": "\tø", "": "", None: None}
-    assert_gives(spark, fold("x"), cases, "string")
+    cases = {" Côte ": "cote", "e\N{COMBINING TILDE}": "e", "ﬁJİ": "fiji", "\tØ": "\tø"}
+    assert_gives(spark, fold("x"), cases | {"": "", None: None}, "string")
 
 
 def test_splitting_csv_lines(spark):
-    long_field = '"' + 'a"",' * 50_000 + '"'
     cases = {
         "a,,b,": ["a", "", "b", ""],
-        '"a,""b""",,c': ['"a,""b"""', "", "c"],
+        '"a,""b""",,c': ['a,"b"', "", "c"],
         'a,"open': None,
-        long_field: [long_field],
+        '"' + 'a"",' * 50_000 + '"': ['a",' * 50_000],
     }
     assert_gives(spark, split_fields("x"), cases, "string")
 

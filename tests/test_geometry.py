@@ -103,7 +103,11 @@ def test_an_island_in_a_shallow_bay_is_not_swallowed():
 
 @pytest.mark.parametrize(
     "ring",
-    [[[1, 1]] * 500, [[x, 0] for x in (0, 1, 2, 3, 2, 1, 0)], [[0, 0], [1, 1], [1, 0], [0, 1], [0, 0]]],
+    [
+        [[1, 1]] * 500,
+        [[x, 0] for x in (0, 1, 2, 3, 2, 1, 0)],
+        [[0, 0], [1, 1], [1, 0], [0, 1], [0, 0]],
+    ],
     ids=["one point", "no area", "bow tie"],
 )
 def test_degenerate_rings_keep_four_points(ring):
@@ -124,7 +128,8 @@ def test_random_crowded_shapes():
         hole = ring(size * rng.uniform(0.5, 0.8), size * rng.uniform(0.01, 0.15))
         polygons = [[ring(0, size), hole], [ring(1.4j * size, size / 2)]]
         result = assert_well_simplified(polygons, simplify(polygons))
-        rescued += brute_force.is_valid(result) > brute_force.is_valid(plain_simplification(polygons))
+        plain = plain_simplification(polygons)
+        rescued += brute_force.is_valid(result) and not brute_force.is_valid(plain)
     assert rescued > 10
 
 

@@ -30,8 +30,8 @@ from starprofile.schema import (
 )
 from starprofile.sources.geojson import read_feature_collections
 from starprofile.sources.tables import read_table
-from starprofile.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, reopened, run_sql, tuples
+from starprofile.sources.warehouse import Warehouse, working_copy
+from tests.support import assert_matches_sql, reopened, tuples
 
 
 def write_export(path, locations, year=2023):
@@ -92,7 +92,8 @@ def test_a_file_is_loaded_once_and_later_files_continue_the_numbering(warehouse,
         load.load_csv(warehouse, str(tmp_path))
     assert load.load_csv(warehouse, str(tmp_path), skip_loaded=True).first_fact_id == 5
     assert tuples(warehouse.table(FACTS.name).select("fact_id")) == [(n,) for n in range(1, 9)]
-    assert tuples(warehouse.table("dim_location")) == [(n, f"Land {n}", None, None) for n in (1, 2, 3)]
+    lands = [(n, f"Land {n}", None, None) for n in (1, 2, 3)]
+    assert tuples(warehouse.table("dim_location")) == lands
     refused = warehouse.table(load.REFUSED_LINES).drop("line_text")
     assert tuples(refused) == [("bad.csv", line, "year: out_of_range") for line in (2, 3)]
 
@@ -117,7 +118,7 @@ def test_nothing_is_loaded_onto_a_broken_key(spark, warehouse, tmp_path):
 
 
 def test_merging_twice_changes_nothing_more(spark, sample_dir):
-    warehouse = loading.working_copy(spark, sample_dir, *STAR_TABLES)
+    warehouse = working_copy(spark, sample_dir, *STAR_TABLES)
     rows = read_table(spark, sample_dir, EXPORT_ROWS)
     load.merge_revisions(warehouse, rows)
     merged = tuples(warehouse.table(FACTS.name).select(*FACT_COLUMNS))
@@ -127,13 +128,16 @@ def test_merging_twice_changes_nothing_more(spark, sample_dir):
     unchanged = warehouse.table(FACTS.name).where("merge_action = 'unchanged'")
     assert tuples(unchanged.select(*FACT_COLUMNS)) == merged
     invalid = f"SELECT DISTINCT record_id FROM export_rows WHERE NOT {IS_VALID}"
-    assert_matches_sql(warehouse.table(load.REFUSED_RECORDS).select("record_id"), invalid, sample_dir)
+    quarantined = warehouse.table(load.REFUSED_RECORDS).select("record_id")
+    assert_matches_sql(quarantined, invalid, sample_dir)
 
 
 @pytest.mark.parametrize(
     "table", [deliveries.DELIVERED_FACTS, load.REFUSED_RECORDS, deliveries.LOADED_DELIVERIES]
 )
-def test_a_delivery_load_resumes_wherever_it_stopped(spark, warehouse, awkward_dir, monkeypatch, table):
+def test_a_delivery_load_resumes_wherever_it_stopped(
+    spark, warehouse, awkward_dir, monkeypatch, table
+):
     rows = read_table(spark, awkward_dir, EXPORT_ROWS)
     assert deliveries.ResumableLoad(warehouse).run(rows.where("export_id IN (0, 4)")) == 2
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -165,7 +169,8 @@ def test_codes_are_published_only_when_all_names_resolve(spark, warehouse):
     overrides = small_frame(spark, [("Atlantis", "ATL")], alias="string", iso3_code="string")
     for _ in range(2):
         assert enrich.enrich_codes(warehouse, with_overrides(gazetteer, overrides)).n_updated == 2
-        assert tuples(warehouse.table(LOCATIONS.name)) == [(1, "Niger", "NER"), (2, "Atlantis", "ATL")]
+        stored = tuples(warehouse.table(LOCATIONS.name))
+        assert stored == [(1, "Niger", "NER"), (2, "Atlantis", "ATL")]
 
 
 def test_a_second_refresh_replaces_the_dashboard(spark, warehouse, awkward_dir):
@@ -180,11 +185,13 @@ def test_all_stages(spark, any_dir):
     expected = f"""
         WITH facts AS MATERIALIZED ({FACTS_FROM_CSV}),
         coded AS (
-            SELECT facts.*, CASE WHEN bool_and(iso3_code IS NOT NULL) OVER () THEN iso3_code END code
+            SELECT facts.*,
+                   CASE WHEN bool_and(iso3_code IS NOT NULL) OVER () THEN iso3_code END AS code
             FROM facts JOIN {matches("facts")} USING (location_name)),
         marked AS (
             SELECT *, code IS NOT NULL AND {IS_MAP_RATE} AS mapped,
-                   max(fact_id) OVER (PARTITION BY measure_name, metric_name, cause_name, code) last,
+                   max(fact_id) OVER (PARTITION BY measure_name, metric_name, cause_name, code)
+                       AS last,
                    CASE WHEN mapped AND measure_name <> 'Deaths' THEN cause_name END AS profiled
             FROM coded)
         SELECT location_id, location_name, code AS iso3_code, count(*) AS n_facts,

@@ -37,7 +37,11 @@ def best_match(name):
         "in_subdivision": (str.__contains__, ("subdivision",)),
     }
     for tier, (test, kinds) in searches.items():
-        hits = [(a.find(name), code) for a, code, kind in ALIASES if kind in kinds and test(a, name)]
+        hits = [
+            (alias.find(name), code)
+            for alias, code, kind in ALIASES
+            if kind in kinds and test(alias, name)
+        ]
         if name and hits:
             return name, min(hits)[1], tier, len({code for _, code in hits})
     return name, None, "none", 0

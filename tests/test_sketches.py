@@ -27,7 +27,8 @@ def test_small_deliveries_are_counted_exactly(spark, any_dir):
     sql = f"""SELECT export_id, count(*), count(DISTINCT location_id), {cells},
                      (SELECT {cells} FROM export_rows)
               FROM export_rows GROUP BY export_id"""
-    assert tuples(checks.approx_export_cardinalities(spark, any_dir)) == tuples(run_sql(sql, any_dir))
+    estimates = checks.approx_export_cardinalities(spark, any_dir)
+    assert tuples(estimates) == tuples(run_sql(sql, any_dir))
 
 
 def test_large_estimates_are_close_and_ignore_repeats(spark):

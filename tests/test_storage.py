@@ -1,18 +1,23 @@
 import gzip
+import json
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from starprofile.operators import layers
 from starprofile.operators.groups import for_each_category
 from starprofile.operators.keys import number_rows
+from starprofile.operators.star import Star
+from starprofile.queries.maps_sql import LAYER_LOOKUP
 from starprofile.runtime import scratch_folder, small_frame
 from starprofile.schema import EXPORT_LINES, FACTS
 from starprofile.sources.export_csv import read_export, write_lines
 from starprofile.sources.jdbc import Database
+from starprofile.sources.lookup_json import write_nested_lookup
 from starprofile.sources.tables import read_table
 from starprofile.sources.warehouse import Warehouse
-from tests.support import reopened, settings, tuples
+from tests.support import reopened, run_sql, settings, tuples
 
 FAILURES = (PySparkException, Py4JJavaError)
 
@@ -47,6 +52,13 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, warehouse):
     assert reopened(warehouse).table("things").count() == 3
 
 
+def test_a_managed_table_is_never_dropped(spark, warehouse):
+    spark.range(2).write.saveAsTable(warehouse.identifier("theirs"))
+    with pytest.raises(ValueError, match="would delete files"):
+        warehouse.replace("theirs", spark.range(3))
+    assert warehouse.table("theirs").count() == 2
+
+
 def test_a_new_catalog_finds_partitioned_tables_under_any_path(spark, awkward_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "it's a (new) 100% path"))
     facts = read_table(spark, awkward_dir, FACTS)
@@ -99,6 +111,21 @@ def test_cutting_files_into_parts_changes_nothing(spark, awkward_dir, tmp_path):
     assert whole and cut == whole
 
 
+def test_the_nested_lookup_keeps_empty_layers_and_has_a_size_limit(spark, awkward_dir, tmp_path):
+    values = layers.layer_values(layers.map_slice(Star.from_folder(spark, awkward_dir)))
+    lookup = layers.lookup(values, layers.layer_grid(values))
+    write_nested_lookup(lookup, str(tmp_path / "small"))
+    expected = {}
+    for measure, cause, code, name, val in tuples(run_sql(LAYER_LOOKUP, awkward_dir)):
+        entries = expected.setdefault(measure, {}).setdefault(cause, {})
+        if code is not None:
+            entries[code] = {"name": name, "val": val}
+    (file,) = (tmp_path / "small").glob("part-*")
+    assert json.loads(file.read_text()) == expected
+    with pytest.raises(ValueError, match="too many"):
+        write_nested_lookup(lookup, str(tmp_path / "large"), max_entries=3)
+
+
 def test_database_tables_get_a_primary_key(spark):
     database = Database.in_memory(spark)
     database.append("things", pairs(spark, (1, " é ")), "id")
