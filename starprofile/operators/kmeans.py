@@ -28,6 +28,8 @@ ship_with_tasks(__name__)
 
 # The totals of this many partitions are fetched directly; more are first added up by Spark.
 _DIRECT_PARTITIONS = 32
+_TOTALS = "fit bigint, slot bigint, total double, first_id bigint, n_partitions bigint"
+_COMBINE = {"total": "sum", "first_id": "min", "n_partitions": "sum"}
 
 
 @dataclass(frozen=True)
@@ -127,19 +129,15 @@ def _essentials(points: DataFrame) -> DataFrame:
 def _iterate(
     points: DataFrame, fits: Sequence[Fit], finished: Callable[[Fit], bool], max_iterations: int
 ) -> list[Fit]:
-    results, running = list(fits), dict(enumerate(fits))
-    many_partitions = points.rdd.getNumPartitions() > _DIRECT_PARTITIONS
+    results, running, n_partitions = list(fits), dict(enumerate(fits)), np.inf
     while running:
-        totals = points.mapInArrow(
-            partial(_partition_totals, running),
-            "fit bigint, slot bigint, total double, first_id bigint",
-        )
-        if many_partitions:
+        totals = points.mapInArrow(partial(_partition_totals, running), _TOTALS)
+        if n_partitions > _DIRECT_PARTITIONS:
             totals = totals.groupBy("fit", "slot").agg(
-                F.sum("total").alias("total"), F.min("first_id").alias("first_id")
+                *(F.expr(f"{how}({column}) AS {column}") for column, how in _COMBINE.items())
             )
-        fetched = totals.toArrow().to_pandas().groupby(["fit", "slot"])
-        combined = fetched.agg({"total": "sum", "first_id": "min"})
+        combined = totals.toArrow().to_pandas().groupby(["fit", "slot"]).agg(_COMBINE)
+        n_partitions = combined.n_partitions.max()
         for number, fit in running.items():
             own = combined.loc[number]
             results[number] = _measured(fit, own.total.to_numpy(), own.first_id.to_numpy())
@@ -172,6 +170,7 @@ def _partition_totals(
                 "slot": np.arange(table.size),
                 "total": table.ravel(),
                 "first_id": np.repeat(first_ids[n], table.shape[1]),
+                "n_partitions": np.full(table.size, 1),
             }
         )
 

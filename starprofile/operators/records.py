@@ -37,6 +37,12 @@ def with_reason(records: DataFrame) -> DataFrame:
     return records.withColumn("reason", refusal_reason(ESTIMATE))
 
 
+def refused(records: DataFrame) -> DataFrame:
+    """Each invalid record once, as the quarantine stores it."""
+    invalid = with_reason(without_copies(records.where(~is_valid())))
+    return invalid.select("record_id", "export_id", "reason", *ESTIMATE.columns)
+
+
 def newest_per_cell(records: DataFrame) -> DataFrame:
     """The valid record of each cell that was released last."""
     estimates = valid(records).select(*CELL, "record_id", "released_at", *VALUES)
@@ -52,13 +58,14 @@ def spellings(records: DataFrame, *by: str) -> DataFrame:
     return stacked.groupBy(*stacked.columns).agg(F.count("*").alias("n_records"))
 
 
-def _distinct_spellings(records: DataFrame) -> DataFrame:
-    return spellings(records.select("record_id", *IDS, *NAMES).distinct())
+def ids_and_names(records: DataFrame) -> DataFrame:
+    """The dimension columns of each record, once per record."""
+    return records.select("record_id", *IDS, *NAMES).distinct()
 
 
 def extract_members(records: DataFrame) -> DataFrame:
     """Every distinct id and name of each dimension, flagging ids that have several names."""
-    pairs = _distinct_spellings(records).where("member_id IS NOT NULL AND member_name IS NOT NULL")
+    pairs = spellings(ids_and_names(records)).dropna()
     totals = with_group_totals(pairs, ["dimension", "member_id"], F.sum("n_records").alias("total"))
     return totals.selectExpr(*pairs.columns, "n_records < total AS conflicting")
 
@@ -77,7 +84,7 @@ def member_key_conflicts(records: DataFrame, star: Star) -> DataFrame:
                           IF(member_id IS NOT NULL AND n_names > 1, 'several_names', NULL),
                           IF(stored, 'already_stored', NULL))"""
     return (
-        _distinct_spellings(records)
+        spellings(ids_and_names(records))
         .groupBy(*member)
         .agg(F.count("member_name").alias("n_names"), F.sum("n_records").alias("n_records"))
         .join(stored_ids(star).withColumn("stored", F.lit(True)), member, "left")

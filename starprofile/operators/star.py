@@ -13,6 +13,9 @@ from starprofile.runtime import broadcast_if_stored_small, materialize_counted
 from starprofile.schema import ASSIGNMENTS, DIMENSIONS, ESTIMATE, FACTS
 from starprofile.sources.tables import TableFolder, TableSource
 
+# One name or year, several of them, or ``None`` for all.
+Members = str | int | Collection[str] | Collection[int] | None
+
 
 @dataclass(frozen=True)
 class Star:
@@ -33,8 +36,8 @@ class Star:
     def from_folder(cls, spark: SparkSession, path: str) -> Star:
         return cls(TableFolder(spark, path))
 
-    def only(self, **wanted: str | int | Collection | None) -> Star:
-        """Narrow the slice to exact member names, or to ``year`` values. ``None`` keeps all."""
+    def only(self, **wanted: Members) -> Star:
+        """Narrow the slice to exact member names, or to ``year`` values."""
         if unknown := wanted.keys() - {*DIMENSIONS, "year"}:
             raise ValueError(f"cannot slice by {', '.join(sorted(unknown))}")
         added = tuple(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starprofile.operators import records
-from starprofile.plans.load import REFUSED_RECORDS, refused_records
+from starprofile.plans.load import REFUSED_RECORDS
 from starprofile.runtime import concurrently, materialize, materialize_counted
 from starprofile.schema import CELL, VALUES
 from starprofile.sources.warehouse import Warehouse
@@ -64,7 +64,7 @@ class ResumableLoad:
         unrecorded = rows.join(self.warehouse.table(LOADED_DELIVERIES), "export_id", "left_anti")
         pending, n_pending = materialize_counted(records.without_copies(unrecorded), "pending")
         facts = records.valid(pending).select("record_id", "export_id", *CELL, *VALUES)
-        tables = {DELIVERED_FACTS: facts, REFUSED_RECORDS: refused_records(pending)}
+        tables = {DELIVERED_FACTS: facts, REFUSED_RECORDS: records.refused(pending)}
         for name, table in tables.items():
             self.warehouse.create(name, table.schema.toDDL())
         if not n_pending:

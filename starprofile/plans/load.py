@@ -17,17 +17,14 @@ from pyspark.sql import functions as F
 from starprofile.operators import integrity, records
 from starprofile.operators.keys import number_rows
 from starprofile.operators.star import Star, stack_ids, stored_ids
-from starprofile.runtime import concurrently, materialize, materialize_counted, prefilter
-from starprofile.schema import (
-    ASSIGNMENTS,
-    CELL,
-    DIMENSIONS,
-    EXPORT_FIELDS,
-    FACTS,
-    LOCATIONS,
-    STAR_TABLES,
-    VALUES,
+from starprofile.runtime import (
+    broadcast_if_small,
+    concurrently,
+    materialize,
+    materialize_counted,
+    prefilter,
 )
+from starprofile.schema import ASSIGNMENTS, CELL, DIMENSIONS, FACTS, LOCATIONS, STAR_TABLES, VALUES
 from starprofile.sources.export_csv import read_export
 from starprofile.sources.warehouse import Warehouse
 
@@ -35,6 +32,7 @@ log = logging.getLogger(__name__)
 
 REFUSED_LINES = "quarantined_lines"
 REFUSED_RECORDS = "quarantined_records"
+_QUARANTINE_KEYS = {REFUSED_LINES: ("file_name", "line_no"), REFUSED_RECORDS: ("record_id",)}
 _MEMBER = ["dimension", "member_id"]
 
 
@@ -51,6 +49,15 @@ class LoadReport:
     first_fact_id: int
 
 
+@dataclass(frozen=True)
+class _Additions:
+    """Rows that are known to keep the star's keys intact."""
+
+    facts: DataFrame
+    first_fact_id: int
+    members: DataFrame
+
+
 def create_star(warehouse: Warehouse) -> None:
     """Create the six dimensions, the fact table and the assignments, where they are missing."""
     for table in (*STAR_TABLES, ASSIGNMENTS):
@@ -78,59 +85,45 @@ def load_csv(warehouse: Warehouse, path: str, skip_loaded: bool = False) -> Load
     elif again := lines.select("file_name").distinct().join(loaded, "file_name").take(5):
         raise AlreadyLoaded(f"loaded before: {', '.join(row.file_name for row in again)}")
 
-    place = ["file_name", "line_no"]
-    refused = lines.where("reason IS NOT NULL").select(*place, "reason", "line_text")
     accepted = records.valid(lines)
     facts = accepted.selectExpr(*CELL, *VALUES, "file_name AS source_file", "line_no")
-    facts, first_id = _numbered(warehouse, facts, ["source_file", "line_no"])
-    n_added = _add_members_and_quarantine(warehouse, accepted, facts, REFUSED_LINES, refused, place)
-    n_added[FACTS.name] = warehouse.append(FACTS.name, facts.drop("line_no"))
-    return _reported(LoadReport(n_read, n_added, first_id))
+    new = _checked_additions(warehouse, accepted, facts, ["source_file", "line_no"])
+    refused = lines.select("file_name", "line_no", "reason", "line_text").dropna(subset="reason")
+    n_added = _write_ahead_of_facts(warehouse, new, REFUSED_LINES, refused)
+    n_added[FACTS.name] = warehouse.append(FACTS.name, new.facts)
+    return _reported(LoadReport(n_read, n_added, new.first_fact_id))
 
 
 def append_records(warehouse: Warehouse, rows: DataFrame) -> LoadReport:
     """Add every valid record as a new fact, in ``record_id`` order. Stored rows never change."""
     create_star(warehouse)
-    distinct, n_read = materialize_counted(records.without_copies(rows), "records")
-    accepted = records.valid(distinct)
-    facts, first_id = _numbered(
-        warehouse, accepted.select("record_id", *CELL, *VALUES), ["record_id"]
-    )
-    n_added = _add_members_and_quarantine(
-        warehouse, accepted, facts, REFUSED_RECORDS, refused_records(distinct), ["record_id"]
-    )
-    n_added[FACTS.name] = warehouse.append(FACTS.name, facts.drop("record_id"))
-    return _reported(LoadReport(n_read, n_added, first_id))
+    facts = records.without_copies(records.valid(rows).select("record_id", *CELL, *VALUES))
+    new = _checked_additions(warehouse, _named_records(rows), facts, ["record_id"])
+    n_added = _write_ahead_of_facts(warehouse, new, REFUSED_RECORDS, records.refused(rows))
+    n_added[FACTS.name] = warehouse.append(FACTS.name, new.facts)
+    return _reported(LoadReport(rows.count(), n_added, new.first_fact_id))
 
 
 def merge_revisions(warehouse: Warehouse, rows: DataFrame) -> LoadReport:
     """Give each cell the values of its newest valid record, inserting cells that are not stored.
 
     The fact table is replaced as a whole, with ``merge_action`` telling what happened to each
-    fact. Merging the same records again changes no value.
+    fact. It is shuffled only if the revised cells are too many to broadcast. Merging the same
+    records again changes no value.
     """
     create_star(warehouse)
-    distinct, n_read = materialize_counted(records.without_copies(rows), "records")
-    newest, n_cells = materialize_counted(
-        records.newest_per_cell(distinct).drop("released_at"), "newest"
-    )
+    newest, n_cells = materialize_counted(records.newest_per_cell(rows), "newest")
     stored = warehouse.table(FACTS.name)
     stored_cells = prefilter(stored.select(*CELL), newest.select(*CELL), n_cells).distinct()
     unstored = newest.join(stored_cells, list(CELL), "left_anti")
-    inserted, first_id = _numbered(warehouse, unstored, ["record_id"])
-    n_added = _add_members_and_quarantine(
-        warehouse,
-        records.valid(distinct),
-        inserted,
-        REFUSED_RECORDS,
-        refused_records(distinct),
-        ["record_id"],
-    )
-    inserted = inserted.drop("record_id").withColumn("merge_action", F.lit("inserted"))
-    merged = records.revise_facts(stored, newest).unionByName(inserted, allowMissingColumns=True)
-    warehouse.replace(FACTS.name, merged)
+    new = _checked_additions(warehouse, _named_records(rows), unstored, ["record_id"])
+    n_added = _write_ahead_of_facts(warehouse, new, REFUSED_RECORDS, records.refused(rows))
+
+    revised = records.revise_facts(stored, broadcast_if_small(newest, n_cells))
+    inserted = new.facts.withColumn("merge_action", F.lit("inserted"))
+    warehouse.replace(FACTS.name, revised.unionByName(inserted, allowMissingColumns=True))
     n_added[FACTS.name] = inserted.count()
-    return _reported(LoadReport(n_read, n_added, first_id))
+    return _reported(LoadReport(rows.count(), n_added, new.first_fact_id))
 
 
 def merge_locations(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
@@ -143,31 +136,26 @@ def merge_locations(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     return merged.select("location_id", "action")
 
 
-def refused_records(distinct: DataFrame) -> DataFrame:
-    """The invalid records, as the quarantine stores them."""
-    refused = records.with_reason(distinct.where(~records.is_valid()))
-    return refused.select("record_id", "export_id", "reason", *EXPORT_FIELDS)
+def _named_records(rows: DataFrame) -> DataFrame:
+    return records.ids_and_names(records.valid(rows))
 
 
-def _numbered(
-    warehouse: Warehouse, facts: DataFrame, order: Sequence[str]
-) -> tuple[DataFrame, int]:
+def _checked_additions(
+    warehouse: Warehouse, named: DataFrame, facts: DataFrame, order: Sequence[str]
+) -> _Additions:
+    """Number the facts, find the new members among ``named``, and check all resulting keys."""
     first_id = (warehouse.table(FACTS.name).agg(F.max("fact_id")).first()[0] or 0) + 1
-    return number_rows(facts, order, "fact_id", first_id), first_id
-
-
-def _add_members_and_quarantine(
-    warehouse: Warehouse,
-    accepted: DataFrame,
-    facts: DataFrame,
-    quarantine: str,
-    refused: DataFrame,
-    refused_key: list[str],
-) -> dict[str, int]:
-    """Check the keys that the star will have, then write all that comes before the facts."""
     known = stored_ids(Star(warehouse))
-    new = materialize(records.usual_names(accepted).join(known, _MEMBER, "left_anti"), "members")
-    members = known.union(new.select(*_MEMBER))
+    unknown = records.usual_names(named).join(known, _MEMBER, "left_anti")
+    facts, unknown = concurrently(
+        warehouse.spark,
+        {
+            "facts": partial(number_rows, facts, order, "fact_id", first_id),
+            "members": partial(materialize, unknown, "members"),
+        },
+    ).values()
+
+    members = known.union(unknown.select(*_MEMBER))
     violations = {
         "bad dimension keys": integrity.key_violations(members, _MEMBER),
         "bad fact ids": integrity.key_violations(facts, [FACTS.key]),
@@ -177,10 +165,18 @@ def _add_members_and_quarantine(
         warehouse.spark,
         {what: partial(integrity.require_none, rows, what) for what, rows in violations.items()},
     )
+    kept = (column for column in facts.columns if column in FACTS.columns)
+    return _Additions(facts.select(*kept), first_id, unknown)
 
-    writes = {quarantine: partial(warehouse.append_missing, quarantine, refused, refused_key)}
-    for (name,) in new.select("dimension").distinct().collect():
-        rows = new.where(F.col("dimension") == name).selectExpr(
+
+def _write_ahead_of_facts(
+    warehouse: Warehouse, new: _Additions, quarantine: str, refused: DataFrame
+) -> dict[str, int]:
+    """Append the new members and the refused rows, and count the rows added per table."""
+    key = _QUARANTINE_KEYS[quarantine]
+    writes = {quarantine: partial(warehouse.append_missing, quarantine, refused, key)}
+    for (name,) in new.members.select("dimension").distinct().collect():
+        rows = new.members.where(F.col("dimension") == name).selectExpr(
             f"member_id AS {name}_id", f"member_name AS {name}_name"
         )
         writes[DIMENSIONS[name].name] = partial(warehouse.append, DIMENSIONS[name].name, rows)
@@ -189,5 +185,5 @@ def _add_members_and_quarantine(
 
 
 def _reported(report: LoadReport) -> LoadReport:
-    log.info("read %d records, added %s", report.n_read, report.n_added)
+    log.info("read %d rows, added %s", report.n_read, report.n_added)
     return report

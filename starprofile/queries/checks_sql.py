@@ -25,7 +25,9 @@ SELECT 'country_cluster', count(*),
 FROM country_cluster
 UNION ALL {_DIMENSION_SIZES}"""
 
-_ORPHANS = per_dimension("count(*) FILTER ({dim}_id NOT IN (SELECT {dim}_id FROM dim_{dim}))", "+")
+_ORPHANS = per_dimension(
+    "count({dim}_id) - count(*) FILTER ({dim}_id IN (SELECT {dim}_id FROM dim_{dim}))", " + "
+)
 _DIMENSION_CONSTRAINTS = per_dimension("""
     SELECT 'dim_{dim}', 'primary_key', count(*)
     FROM (SELECT 1 FROM dim_{dim} GROUP BY {dim}_id HAVING count({dim}_id) <> 1)

@@ -1,4 +1,4 @@
-"""Dashboard reports over the whole star."""
+"""Dashboard reports. They cover the whole star unless filters such as ``cause=`` narrow it."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from starprofile.operators import reports
-from starprofile.operators.star import Star
+from starprofile.operators.star import Members, Star
 from starprofile.plans.dashboard import refresh_dashboard
 from starprofile.sources.warehouse import Warehouse
 
@@ -35,19 +35,19 @@ def refresh_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, summaries)
 
 
-def kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_totals(spark: SparkSession, data_dir: str, **only: Members) -> DataFrame:
     """The headline total of each measure, year, age and sex."""
-    return reports.kpi_totals(Star.from_folder(spark, data_dir))
+    return reports.kpi_totals(Star.from_folder(spark, data_dir).only(**only))
 
 
-def rank_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_causes(spark: SparkSession, data_dir: str, **only: Members) -> DataFrame:
     """Causes ranked by their total number."""
-    return reports.rank_causes(Star.from_folder(spark, data_dir))
+    return reports.rank_causes(Star.from_folder(spark, data_dir).only(**only))
 
 
-def location_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_totals(spark: SparkSession, data_dir: str, **only: Members) -> DataFrame:
     """The sum over causes for each location."""
-    return reports.location_totals(Star.from_folder(spark, data_dir))
+    return reports.location_totals(Star.from_folder(spark, data_dir).only(**only))
 
 
 def cluster_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +55,9 @@ def cluster_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.cluster_lookup(Star.from_folder(spark, data_dir))
 
 
-def cluster_cause_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_cause_matrix(spark: SparkSession, data_dir: str, **only: Members) -> DataFrame:
     """The mean rate per measure, cluster and cause."""
-    return reports.cluster_cause_matrix(Star.from_folder(spark, data_dir))
+    return reports.cluster_cause_matrix(Star.from_folder(spark, data_dir).only(**only))
 
 
 def compare_to_global_average(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,8 @@ V = TypeVar("V")
 MAX_CATEGORIES = 100_000
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_FILE_BYTES = 8 * 2**20
+# By default Spark cuts files into no smaller pieces than this.
+_MIN_SPLIT_BYTES = 4 * 2**20
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -93,19 +95,24 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Make narrow rows the hashed side of a join: broadcast if they are few, else shuffled."""
-    return rows.hint("broadcast" if n_rows <= MAX_BROADCAST_ROWS else "shuffle_hash")
+    """Have narrow rows broadcast in a join if they are few, and sort-merge joined if not."""
+    return rows.hint("broadcast" if n_rows <= MAX_BROADCAST_ROWS else "merge")
 
 
 def broadcast_if_stored_small(rows: DataFrame) -> DataFrame:
-    """Broadcast a filtered or reduced table if its files are small, else leave it to Spark."""
+    """Broadcast what derives from a table if its files are small, else leave it to Spark."""
+    return F.broadcast(rows) if _is_stored_within(rows, MAX_BROADCAST_FILE_BYTES) else rows
+
+
+def _is_stored_within(rows: DataFrame, max_bytes: int) -> bool:
+    """Whether the rows come from files, and from no more bytes than this."""
     context, n_bytes = rows.sparkSession.sparkContext, 0
     for file in rows.inputFiles():
         file_system, path = hadoop_path(context, unquote(file))
         n_bytes += file_system.getFileStatus(path).getLen()
-        if n_bytes > MAX_BROADCAST_FILE_BYTES:
-            return rows
-    return F.broadcast(rows) if n_bytes else rows
+        if n_bytes > max_bytes:
+            return False
+    return n_bytes > 0
 
 
 def prefilter(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
@@ -121,7 +128,7 @@ def prefilter(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that is too small for Spark to split by itself."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if _is_stored_within(rows, cores * _MIN_SPLIT_BYTES) else rows
 
 
 def collect_categories(rows: DataFrame, what: str) -> list[Row]:

@@ -13,6 +13,8 @@ from starprofile.runtime import concurrently, hadoop_path, scratch_folder, write
 from starprofile.schema import TABLES, Table
 from starprofile.sources.tables import read_table
 
+_VERSION_DIGITS = 8
+
 
 class Warehouse:
     """The tables and exported files under one folder, registered as a catalog database.
@@ -129,21 +131,23 @@ class Warehouse:
 
     def current_folder(self, name: str) -> str | None:
         """The newest finished version of a table or of exported files."""
-        finished = self._versions(name, "/_SUCCESS")
-        return self._folder(name, max(finished)) if finished else None
+        finished = self._last_version(name, "/_SUCCESS")
+        return self._folder(name, finished) if finished else None
 
     def next_folder(self, name: str) -> str:
         """Where to write the next version. It is current once Spark has committed the write."""
-        return self._folder(name, max(self._versions(name), default=0) + 1)
+        return self._folder(name, self._last_version(name) + 1)
 
     def _folder(self, name: str, version: int) -> str:
-        return f"{self.path}/{name}/v{version:06d}"
+        return f"{self.path}/{name}/v{version:0{_VERSION_DIGITS}}"
 
-    def _versions(self, name: str, marker: str = "") -> list[int]:
-        pattern = f"{self.path}/{name}/v[0-9]*{marker}"
+    def _last_version(self, name: str, marker: str = "") -> int:
+        """The highest version whose folder holds ``marker``, or 0. Hadoop sorts its matches."""
+        pattern = f"{self.path}/{name}/v{'[0-9]' * _VERSION_DIGITS}{marker}"
         file_system, path = hadoop_path(self.spark.sparkContext, pattern)
-        found = (status.getPath().toString() for status in file_system.globStatus(path) or ())
-        return [int(path.removesuffix(marker).rpartition("/v")[2]) for path in found]
+        if not (found := file_system.globStatus(path)):
+            return 0
+        return int(found[-1].getPath().toString().removesuffix(marker)[-_VERSION_DIGITS:])
 
     def _stored_columns(self, name: str, folder: str) -> str:
         """The columns of a version's files. Folder names carry no type, so declared ones count."""
