@@ -55,6 +55,16 @@ def distance_matrix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(squares, out=squares)
 
 
+def nearest_centre(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each row, the index of the nearest centre; the first of several."""
+    lengths = (centres**2).sum(axis=1)
+    apart = ((centres[:, None] - centres) ** 2).sum(axis=2)
+    if np.count_nonzero(apart <= 1e-8 * lengths) > len(centres):
+        # The much faster matrix product cannot tell centres this close from each other.
+        return np.argmin([((matrix - centre) ** 2).sum(axis=1) for centre in centres], axis=0)
+    return (matrix @ centres.T - lengths / 2).argmax(axis=1)
+
+
 def row_chunks(n_rows: int, n_columns: int) -> Iterator[slice]:
     """Slices of rows whose distances to ``n_columns`` others fit the processor's cache."""
     step = max(16, _DISTANCES_AT_ONCE // n_columns)

@@ -11,7 +11,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starprofile.operators.groups import as_join_side
 from starprofile.operators.star import Star, stack_ids
+from starprofile.runtime import broadcast_if_stored_small
 from starprofile.schema import ASSIGNMENTS, DIMENSIONS, FACTS, STAR_TABLES, Table
 
 
@@ -81,7 +83,9 @@ def orphans(rows: DataFrame, star: Star, keep: Sequence[str]) -> DataFrame:
     The rows are read once. Each dimension in turn blanks the ids that it knows.
     """
     for name, table in DIMENSIONS.items():
-        known = star.join_side(name).selectExpr(table.key, "true AS known")
+        # A dimension under audit may repeat a key, which must not multiply the rows.
+        ids = star.dimension(name).select(table.key).distinct()
+        known = broadcast_if_stored_small(as_join_side(ids)).withColumn("known", F.lit(True))
         rows = (
             rows.join(known, table.key, "left")
             .withColumn(table.key, F.expr(f"IF(known, NULL, {table.key})"))

@@ -1,9 +1,9 @@
 """K-Means for many starts, cluster counts and data sets in the same passes over the points.
 
-MLlib fits one start per call and cannot begin at given centres, so a sweep of nine cluster
-counts with ten starts each would read the points ninety times per iteration. Here each step of
-Lloyd's algorithm is one Spark job that advances every unfinished fit: tasks add up their points
-per cluster, and only those totals are fetched.
+``pyspark.ml`` fits one start per call and cannot begin at given centres, so a sweep of nine
+cluster counts with ten starts each would read the points ninety times per iteration. Here each
+step of Lloyd's algorithm is one Spark job that advances every unfinished fit: tasks add up their
+points per cluster, and only those totals are fetched.
 
 Points have ``location_id`` and ``features``. An optional ``segment`` column separates data sets
 that are clustered independently.
@@ -21,8 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starprofile.functions.vectors import as_matrix, snapped, squared_distance_matrix, uniform_draw
-from starprofile.runtime import cached, collect_categories, nested_literal, ship_with_tasks
+from starprofile.functions.vectors import as_matrix, nearest_centre
+from starprofile.operators.seeding import starting_centres
+from starprofile.runtime import cached, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -72,7 +73,7 @@ class Fit:
         return float(((self.means - self.centres) ** 2).sum())
 
 
-def fit_starts(points: DataFrame, ks: Iterable[int], settings: Settings = DEFAULTS) -> list[Fit]:
+def fit_starts(points: DataFrame, ks: Sequence[int], settings: Settings = DEFAULTS) -> list[Fit]:
     """Fit every start for each segment and each k below its number of distinct points."""
 
     def finished(fit: Fit) -> bool:
@@ -82,7 +83,9 @@ def fit_starts(points: DataFrame, ks: Iterable[int], settings: Settings = DEFAUL
         return fit.movement <= settings.tolerance and gain <= 1e-5 * fit.inertia
 
     with cached(_essentials(points)) as kept:
-        return _iterate(kept, _seed(kept, sorted(ks), settings), finished, settings.max_iterations)
+        seeds = starting_centres(kept, ks, settings.starts, settings.seed, settings.seeding_rows)
+        fits = [Fit(centres, segment, start) for segment, start, centres in seeds]
+        return _iterate(kept, fits, finished, settings.max_iterations)
 
 
 def best_fits(fits: Iterable[Fit]) -> list[Fit]:
@@ -108,7 +111,7 @@ def label(points: DataFrame, fits: Sequence[Fit]) -> DataFrame:
 
     def with_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, matrix, own in _by_segment(batches, dict(enumerate(fits))):
-            labels = [fit.cluster_ids[_nearest(matrix, fit.centres)] for fit in own.values()]
+            labels = [fit.cluster_ids[nearest_centre(matrix, fit.centres)] for fit in own.values()]
             flat = pa.array(np.column_stack(labels).ravel(), pa.int32())
             offsets = np.arange(len(matrix) + 1) * len(own)
             yield rows.append_column("labels", pa.ListArray.from_arrays(offsets, flat))
@@ -157,7 +160,7 @@ def _partition_totals(
     first_ids = {n: np.full(fit.k, np.iinfo(np.int64).max) for n, fit in fits.items()}
     for rows, matrix, own in _by_segment(batches, fits):
         for n, fit in own.items():
-            nearest = _nearest(matrix, fit.centres)
+            nearest = nearest_centre(matrix, fit.centres)
             offsets = matrix - fit.centres[nearest]
             squares = np.einsum("ij,ij->i", offsets, offsets)
             terms = np.column_stack([np.ones(len(matrix)), squares, offsets])
@@ -176,6 +179,7 @@ def _partition_totals(
 
 
 def _measured(fit: Fit, totals: np.ndarray, first_ids: np.ndarray) -> Fit:
+    """The fit with what one pass found out. Inertia is taken around the means, not the centres."""
     table = totals.reshape(fit.k, -1)
     sizes, squares = table[:, 0], table[:, 1]
     shifts = table[:, 2:] / np.maximum(sizes, 1)[:, None]
@@ -200,98 +204,3 @@ def _by_segment(
             if own := {n: fit for n, fit in fits.items() if fit.segment == segment}:
                 rows = batch.filter(pc.equal(batch["segment"], segment))
                 yield rows, as_matrix(rows["features"]), own
-
-
-def _nearest(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    lengths = (centres**2).sum(axis=1)
-    apart = ((centres[:, None] - centres) ** 2).sum(axis=2)
-    if np.count_nonzero(apart <= 1e-8 * lengths) > len(centres):
-        # The much faster matrix product cannot tell centres this close from each other.
-        return np.argmin([((matrix - centre) ** 2).sum(axis=1) for centre in centres], axis=0)
-    return (matrix @ centres.T - lengths / 2).argmax(axis=1)
-
-
-def _seeding_sample(points: DataFrame, size: int, seed: int) -> DataFrame:
-    """Distinct points with a ``weight``: all of a segment's if few, else ``size`` to thrice that.
-
-    Points that are frequent or far out are likelier to be drawn, and weigh less in return
-    (Bachem et al., "Scalable k-Means Clustering via Lightweight Coresets", 2018).
-    """
-    mass = F.expr("aggregate(features, 0D, (total, x) -> total + x * x)")
-    points = points.withColumn("features", snapped("features"))
-    totals = points.groupBy("segment").agg(
-        F.approx_count_distinct("features").alias("distinct"),
-        F.count("*").alias("copies"),
-        F.sum(mass).alias("mass"),
-    )
-    total = nested_literal(
-        {row.segment: row.asDict() for row in collect_categories(totals, "segments")},
-        "map<string, struct<distinct: bigint, copies: bigint, mass: double>>",
-    )[F.col("segment")]
-    share = F.expr(
-        "greatest(1 / total.distinct, copies / total.copies, try_divide(copies * mass, total.mass))"
-    )
-    return (
-        points.groupBy("segment", "features")
-        .agg(F.count("*").alias("copies"), F.min("location_id").alias("location_id"))
-        .withColumns({"mass": mass, "total": total})
-        .withColumn("chance", F.least(F.lit(1.0), share * size))
-        .where(uniform_draw("location_id", seed) < F.col("chance"))
-        .selectExpr("segment", "location_id", "features", "copies / chance AS weight")
-    )
-
-
-def _seed(points: DataFrame, ks: Sequence[int], settings: Settings) -> list[Fit]:
-    """Choose starting centres on the sample, with one task per start."""
-    size = max(settings.seeding_rows, 20 * max(ks))
-    sample = _seeding_sample(points, size, settings.seed).selectExpr(
-        "*", f"explode(sequence(0, {settings.starts - 1})) AS start"
-    )
-
-    def seed_start(rows: pa.Table) -> pa.Table:
-        rows, start = rows.sort_by("location_id"), rows["start"][0].as_py()
-        matrix, weights = as_matrix(rows["features"]), rows["weight"].to_numpy()
-        chosen = [
-            _choose_centres(matrix, weights, k, start, settings).tolist()
-            for k in ks
-            if k < len(matrix)
-        ]
-        nested = pa.array([chosen], pa.list_(pa.list_(pa.list_(pa.float64()))))
-        return rows.select(["segment", "start"]).slice(0, 1).append_column("chosen", nested)
-
-    seeds = (
-        sample.repartitionById(settings.starts, "start")
-        .groupBy("segment", "start")
-        .applyInArrow(seed_start, "segment string, start int, chosen array<array<array<double>>>")
-    )
-    return [
-        Fit(np.array(centres), segment, start)
-        for segment, start, chosen in sorted(seeds.collect())
-        for centres in chosen
-    ]
-
-
-def _choose_centres(
-    matrix: np.ndarray, weights: np.ndarray, k: int, start: int, settings: Settings
-) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007), settled on the sample."""
-    random = np.random.default_rng([settings.seed, k, start])
-    picked = [random.choice(len(matrix), p=weights / weights.sum())]
-    gaps = ((matrix - matrix[picked]) ** 2).sum(axis=1)
-    for _ in range(1, k):
-        odds = weights * gaps + np.finfo(float).tiny
-        drawn = random.choice(len(matrix), size=2 + int(np.log(k)), p=odds / odds.sum())
-        left = np.minimum(gaps, squared_distance_matrix(matrix[drawn], matrix))
-        picked.append(drawn[(left @ weights).argmin()])
-        gaps = np.minimum(gaps, ((matrix - matrix[picked[-1]]) ** 2).sum(axis=1))
-
-    centres, previous = matrix[picked], None
-    weighted = np.column_stack([weights, matrix * weights[:, None]])
-    for _ in range(settings.max_iterations):
-        nearest = _nearest(matrix, centres)
-        if np.array_equal(nearest, previous):
-            break
-        sums = np.eye(k)[nearest].T @ weighted
-        np.divide(sums[:, 1:], sums[:, :1], out=centres, where=sums[:, :1] > 0)
-        previous = nearest
-    return centres

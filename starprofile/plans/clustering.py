@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -49,7 +49,7 @@ class Refinement:
 
 def sweep(
     profiles: Profiles,
-    ks: Iterable[int] = range(2, 11),
+    ks: Sequence[int] = range(2, 11),
     settings: kmeans.Settings = kmeans.DEFAULTS,
 ) -> DataFrame:
     """The inertia and silhouette of the best fit for each k, so that a person can choose one."""
