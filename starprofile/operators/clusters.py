@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starprofile.functions.vectors import squared_distance
 from starprofile.operators.centres import ClusterModel
-from starprofile.operators.groups import as_join_side, for_each_category, top_per_group
+from starprofile.operators.groups import for_each_category, top_per_group
+from starprofile.operators.joins import as_join_side
 from starprofile.operators.profiles import Profiles
 
 

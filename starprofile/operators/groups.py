@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starprofile.operators.joins import as_join_side
 from starprofile.runtime import MAX_CATEGORIES
 
 
@@ -56,15 +57,6 @@ def with_group_totals(rows: DataFrame, group: Sequence[str], *totals: Column) ->
     return rows.join(as_join_side(rows.groupBy(*group).agg(*totals)), list(group))
 
 
-def as_join_side(aggregate: DataFrame) -> DataFrame:
-    """Finish an aggregate in a stage of its own before it is joined to rows with hot keys.
-
-    Only then does adaptive execution see its true size. It broadcasts the aggregate if that is
-    small, and otherwise may split the hot keys, which it cannot do next to an open aggregation.
-    """
-    return aggregate.hint("rebalance")
-
-
 def for_each_category(rows: DataFrame, categories: DataFrame) -> DataFrame:
     """Repeat each row once per category, to complete a grid. The rows are not shuffled."""
     return rows.select("*", F.inline(category_array(categories)))

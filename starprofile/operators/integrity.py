@@ -11,9 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starprofile.operators.groups import as_join_side
+from starprofile.operators.joins import look_up
 from starprofile.operators.star import Star, stack_ids
-from starprofile.runtime import broadcast_if_stored_small
 from starprofile.schema import ASSIGNMENTS, DIMENSIONS, FACTS, STAR_TABLES, Table
 
 
@@ -77,21 +76,20 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("n_rows")).where(f"n_rows > 1 OR {is_null}")
 
 
-def orphans(rows: DataFrame, star: Star, keep: Sequence[str]) -> DataFrame:
-    """One row per id that its dimension lacks: ``keep``, ``dimension``, ``member_id``.
+def orphans(rows: DataFrame, star: Star, row_id: str, *keep: str) -> DataFrame:
+    """One row per id that its dimension lacks: ``row_id``, ``dimension``, ``member_id``, ``keep``.
 
-    The rows are read once. Each dimension in turn blanks the ids that it knows.
+    Each dimension in turn blanks the ids that it knows, so one pass checks all six.
     """
-    for name, table in DIMENSIONS.items():
+    # Locations go first: only they can be too many to broadcast.
+    for name in sorted(DIMENSIONS, key=lambda name: name != "location"):
+        key = DIMENSIONS[name].key
         # A dimension under audit may repeat a key, which must not multiply the rows.
-        ids = star.dimension(name).select(table.key).distinct()
-        known = broadcast_if_stored_small(as_join_side(ids)).withColumn("known", F.lit(True))
-        rows = (
-            rows.join(known, table.key, "left")
-            .withColumn(table.key, F.expr(f"IF(known, NULL, {table.key})"))
-            .drop("known")
-        )
-    return stack_ids(rows, *keep).where("member_id IS NOT NULL")
+        known = star.dimension(name).select(key).distinct().withColumn("known", F.lit(True))
+        rows = look_up(rows, known, [key], salt_by=row_id, how="left")
+        rows = rows.withColumn(key, F.expr(f"IF(known, NULL, {key})")).drop("known")
+    unknown = stack_ids(rows, row_id, *keep).where("member_id IS NOT NULL")
+    return unknown.select(row_id, "dimension", "member_id", *keep)
 
 
 def audit_star(star: Star) -> DataFrame:
@@ -104,7 +102,7 @@ def audit_star(star: Star) -> DataFrame:
             "count(1) AS n_violations",
         )
 
-    tallies = [tally(FACTS, "foreign_keys", orphans(star.facts(), star, []))]
+    tallies = [tally(FACTS, "foreign_keys", orphans(star.facts(), star, FACTS.key))]
     for table in (*STAR_TABLES, ASSIGNMENTS):
         rows = star.source.table(table.name)
         tallies.append(tally(table, "primary_key", key_violations(rows, [table.key])))

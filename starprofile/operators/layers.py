@@ -15,13 +15,9 @@ from pyspark.sql import functions as F
 from starprofile.functions.colors import DEFAULT_SCALE, ColorScale, rate_tooltip
 from starprofile.functions.rounding import round_hundredths
 from starprofile.operators.groups import for_each_category, top_per_group, with_group_totals
+from starprofile.operators.joins import broadcast_if_small
 from starprofile.operators.star import Star, last_loaded
-from starprofile.runtime import (
-    broadcast_if_stored_small,
-    collect_categories,
-    materialize,
-    small_frame,
-)
+from starprofile.runtime import collect_categories, materialize, small_frame
 from starprofile.schema import DALYS, DEATHS, RATE, STRATUM
 
 MAP_MEASURES = (DEATHS, DALYS)
@@ -155,7 +151,7 @@ def paint_shapes(
     )
     return (
         for_each_category(shapes.select("feature_id", "iso3_code"), grid)
-        .join(broadcast_if_stored_small(styles), key, "left")
+        .join(broadcast_if_small(styles), key, "left")
         .fillna({"color": scale.no_data})
         .select(*LAYER, "feature_id", "iso3_code", "val", "color", "tooltip")
     )

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from starprofile.operators.groups import first_per_key, last_per_key, with_group_totals
 from starprofile.operators.integrity import fits, refusal_reason
+from starprofile.operators.joins import look_up, prefilter
 from starprofile.operators.star import Star, last_loaded, stored_ids
-from starprofile.runtime import materialize, materialize_counted, prefilter
+from starprofile.runtime import materialize, materialize_counted
 from starprofile.schema import CELL, DIMENSIONS, ESTIMATE, IDS, LOCATIONS, NAMES, VALUES
 
 # Of two records about the same thing, the greater in these columns is the newer.
@@ -163,7 +164,7 @@ def revise_facts(facts: DataFrame, newest: DataFrame) -> DataFrame:
     new = newest.select(*CELL, F.struct(*VALUES).alias("new"))
     changed = " OR ".join(f"new.{column} <> {column}" for column in VALUES)
     return (
-        facts.join(new, list(CELL), "left")
+        look_up(facts, new, CELL, salt_by="fact_id", how="left")
         .withColumn("merge_action", F.expr(f"IF({changed}, 'updated', 'unchanged')"))
         .withColumns({column: F.coalesce(f"new.{column}", column) for column in VALUES})
         .select(*facts.columns)

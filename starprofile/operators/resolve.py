@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from starprofile.functions.text import fold
 from starprofile.operators.groups import first_per_key, top_per_group
-from starprofile.runtime import broadcast_if_small, broadcast_if_stored_small, materialize_counted
+from starprofile.operators.joins import broadcast_if_few, broadcast_if_small, look_up
+from starprofile.runtime import materialize_counted
 
 # Ways in which a folded name can match, from the most to the least certain.
 TIERS = ("name", "subdivision", "in_name", "in_subdivision")
@@ -25,7 +26,7 @@ def with_overrides(gazetteer: DataFrame, overrides: DataFrame) -> DataFrame:
 
 def override_codes(gazetteer: DataFrame) -> DataFrame:
     """The code that the overrides give each exact ``location_name``; the smallest of several."""
-    return broadcast_if_stored_small(
+    return broadcast_if_small(
         gazetteer.where("kind = 'override'")
         .groupBy(F.col("alias").alias("location_name"))
         .agg(F.collect_set("iso3_code").alias("codes"))
@@ -92,7 +93,7 @@ def _search(names: DataFrame, n_names: int, aliases: DataFrame) -> DataFrame:
                    WHEN text = needle AND kind = 'subdivision' THEN 1
                    WHEN kind = 'name' THEN 2 WHEN kind = 'subdivision' THEN 3 END"""
     per_tier = (
-        anchors.join(broadcast_if_small(needles, n_names), "anchor")
+        anchors.join(broadcast_if_few(needles, n_names), "anchor")
         .where("instr(text, needle) = position")
         .withColumn("tier", F.expr(tier))
         .where("tier IS NOT NULL")
@@ -107,9 +108,10 @@ def _search(names: DataFrame, n_names: int, aliases: DataFrame) -> DataFrame:
 
 
 def resolve_codes(rows: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Add the code of each row's ``location_name`` as ``resolved_code``, null without a match."""
+    """Add the code of each location's name as ``resolved_code``, null without a match."""
     codes = match_names(rows, gazetteer).selectExpr("location_name", "iso3_code AS resolved_code")
-    return rows.join(codes, "location_name", "left").select(*rows.columns, "resolved_code")
+    coded = look_up(rows, codes, ["location_name"], salt_by="location_id", how="left")
+    return coded.select(*rows.columns, "resolved_code")
 
 
 def code_changes(locations: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -165,7 +167,7 @@ def suggest_overrides(
         .withColumn("piece", _piece("needle", max_edits + 1, "shift"))
     )
     close = (
-        probes.join(broadcast_if_stored_small(aliases), ["size", "piece_no", "piece"])
+        probes.join(broadcast_if_small(aliases), ["size", "piece_no", "piece"])
         .withColumn("distance", F.levenshtein("needle", "text", max_edits))
         .where("distance >= 0")
         .select("location_name", "iso3_code", "alias", "distance")

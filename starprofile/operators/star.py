@@ -9,7 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starprofile.runtime import broadcast_if_stored_small, materialize_counted
+from starprofile.operators.joins import broadcast_if_small, look_up
+from starprofile.runtime import materialize_counted
 from starprofile.schema import ASSIGNMENTS, DIMENSIONS, ESTIMATE, FACTS
 from starprofile.sources.tables import TableFolder, TableSource
 
@@ -58,7 +59,7 @@ class Star:
         broadcast whatever the session's threshold, once their files have proved small.
         """
         members = self.dimension(name)
-        return members if name == "location" else broadcast_if_stored_small(members)
+        return members if name == "location" else broadcast_if_small(members)
 
     def facts(self, *named: str) -> DataFrame:
         """The facts in the slice, with the columns of the ``named`` dimensions."""
@@ -91,11 +92,13 @@ def last_loaded(facts: DataFrame, key: Sequence[str], *columns: str) -> DataFram
     return facts.groupBy(*key).agg(*(F.max_by(c, "fact_id").alias(c) for c in columns))
 
 
-def flatten(star: Star) -> DataFrame:
-    """The facts in the layout of an export: ``fact_id`` and the sixteen fields of a record."""
+def flatten(star: Star, facts: DataFrame | None = None) -> DataFrame:
+    """The star's facts, or the given ones, as ``fact_id`` and the sixteen fields of an export."""
+    facts = star.facts() if facts is None else facts
     # Only the location join can need a shuffle, so it goes first, while the rows are narrow.
-    small = (name for name in DIMENSIONS if name != "location")
-    return star.facts("location", *small).select("fact_id", *ESTIMATE.columns)
+    located = look_up(facts, star.dimension("location"), ["location_id"], salt_by="fact_id")
+    named = star.with_names(located, *(name for name in DIMENSIONS if name != "location"))
+    return named.select("fact_id", *ESTIMATE.columns)
 
 
 def preview(star: Star, n: int = 10) -> DataFrame:

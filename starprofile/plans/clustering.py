@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from starprofile.operators import clusters, kmeans
 from starprofile.operators.centres import ClusterModel
+from starprofile.operators.joins import broadcast_if_few
 from starprofile.operators.profiles import Profiles, profiles_per_measure
 from starprofile.operators.silhouette import mean_silhouettes
 from starprofile.operators.star import Star
-from starprofile.runtime import broadcast_if_small, concurrently, materialize, small_frame
+from starprofile.runtime import concurrently, materialize, small_frame
 from starprofile.schema import ASSIGNMENTS
 from starprofile.sources.warehouse import Warehouse
 
@@ -159,7 +160,7 @@ def compare_starts(
     )
     return (
         labelled.selectExpr("location_id", "posexplode(labels) AS (clustering, cluster_id)")
-        .join(broadcast_if_small(scores, len(fits)), "clustering")
+        .join(broadcast_if_few(scores, len(fits)), "clustering")
         .select("start_no", "location_id", "cluster_id", "inertia", "agreement")
     )
 
@@ -183,6 +184,6 @@ def fit_each_measure(
     )
     return (
         kmeans.label(points, fits)
-        .join(broadcast_if_small(scores, len(fits)), "segment")
+        .join(broadcast_if_few(scores, len(fits)), "segment")
         .selectExpr("segment AS measure_name", "location_id", "labels[0] AS cluster_id", "inertia")
     )

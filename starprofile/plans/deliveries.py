@@ -6,10 +6,10 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starprofile.operators import records
+from starprofile.operators import joins, records
 from starprofile.plans.load import REFUSED_RECORDS
 from starprofile.runtime import concurrently, materialize, materialize_counted
 from starprofile.schema import CELL, VALUES
@@ -29,10 +29,8 @@ def gate_deliveries(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     ``refused_deliveries`` says why the others of this run were turned away.
     """
     verdicts = materialize(records.judge_deliveries(rows), "verdicts")
-    accepted = rows.join(verdicts.where("accepted"), "export_id", "left_semi")
-    n_stored = warehouse.append_missing(
-        ACCEPTED_RECORDS, records.without_copies(accepted), ["record_id"]
-    )
+    accepted = _by_delivery(rows, verdicts.where("accepted"), "left_semi")
+    n_stored = warehouse.append_missing(ACCEPTED_RECORDS, accepted, ["record_id"], _span(verdicts))
     reason = """concat_ws('; ',
         IF(n_invalid > 0, 'invalid records: ' || n_invalid, NULL),
         IF(n_conflicts > 0, 'ids with several names: ' || n_conflicts, NULL)) AS reason"""
@@ -61,15 +59,15 @@ class ResumableLoad:
     def write_pending(self, rows: DataFrame) -> DataFrame | None:
         """Write the unrecorded deliveries and return their ids, or ``None`` if there are none."""
         self.warehouse.create(LOADED_DELIVERIES, "export_id bigint, loaded_at timestamp")
-        unrecorded = rows.join(self.warehouse.table(LOADED_DELIVERIES), "export_id", "left_anti")
-        pending, n_pending = materialize_counted(records.without_copies(unrecorded), "pending")
+        unrecorded = _by_delivery(rows, self.warehouse.table(LOADED_DELIVERIES), "left_anti")
+        pending, n_pending = materialize_counted(unrecorded, "pending")
         facts = records.valid(pending).select("record_id", "export_id", *CELL, *VALUES)
         tables = {DELIVERED_FACTS: facts, REFUSED_RECORDS: records.refused(pending)}
         for name, table in tables.items():
             self.warehouse.create(name, table.schema.toDDL())
         if not n_pending:
             return None
-        append = partial(self.warehouse.append_missing, key=["record_id"])
+        append = partial(self.warehouse.append_missing, key=["record_id"], among=_span(pending))
         n_added = concurrently(
             self.warehouse.spark,
             {name: partial(append, name, table) for name, table in tables.items()},
@@ -94,3 +92,18 @@ class ResumableLoad:
                 F.sum("val").alias("val_sum"),
             )
         )
+
+
+def _span(rows: DataFrame) -> Column:
+    """The range of the rows' deliveries, a condition by which Parquet skips older files."""
+    first, last = rows.agg(F.min("export_id"), F.max("export_id")).first()
+    return F.col("export_id").between(first, last)
+
+
+def _by_delivery(rows: DataFrame, deliveries: DataFrame, how: str) -> DataFrame:
+    """Each record once, of the given deliveries (``left_semi``) or the others (``left_anti``)."""
+    ids = deliveries.select("export_id")
+    if ids.count() <= joins.MAX_BROADCAST_ROWS:
+        # Filtering first spares the shuffle the deliveries that are not wanted.
+        return records.without_copies(rows.join(F.broadcast(ids), "export_id", how))
+    return joins.look_up(records.without_copies(rows), ids, ["export_id"], "record_id", how)

@@ -15,15 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starprofile.operators import integrity, records
+from starprofile.operators.joins import look_up, prefilter
 from starprofile.operators.keys import number_rows
 from starprofile.operators.star import Star, stack_ids, stored_ids
-from starprofile.runtime import (
-    broadcast_if_small,
-    concurrently,
-    materialize,
-    materialize_counted,
-    prefilter,
-)
+from starprofile.runtime import concurrently, materialize, materialize_counted
 from starprofile.schema import ASSIGNMENTS, CELL, DIMENSIONS, FACTS, LOCATIONS, STAR_TABLES, VALUES
 from starprofile.sources.export_csv import read_export
 from starprofile.sources.warehouse import Warehouse
@@ -80,10 +75,12 @@ def load_csv(warehouse: Warehouse, path: str, skip_loaded: bool = False) -> Load
     lines, n_read = materialize_counted(judged, "csv-records")
 
     loaded = warehouse.table(FACTS.name).selectExpr("source_file AS file_name").distinct()
-    if skip_loaded:
-        lines = lines.join(materialize(loaded, "loaded-files"), "file_name", "left_anti")
-    elif again := lines.select("file_name").distinct().join(loaded, "file_name").take(5):
-        raise AlreadyLoaded(f"loaded before: {', '.join(row.file_name for row in again)}")
+    again = lines.select("file_name").distinct().join(loaded, "file_name")
+    if examples := again.take(5):
+        if not skip_loaded:
+            raise AlreadyLoaded(f"loaded before: {', '.join(row.file_name for row in examples)}")
+        again = materialize(again, "loaded-files")
+        lines = look_up(lines, again, ["file_name"], salt_by="line_no", how="left_anti")
 
     accepted = records.valid(lines)
     facts = accepted.selectExpr(*CELL, *VALUES, "file_name AS source_file", "line_no")
@@ -119,7 +116,7 @@ def merge_revisions(warehouse: Warehouse, rows: DataFrame) -> LoadReport:
     new = _checked_additions(warehouse, _named_records(rows), unstored, ["record_id"])
     n_added = _write_ahead_of_facts(warehouse, new, REFUSED_RECORDS, records.refused(rows))
 
-    revised = records.revise_facts(stored, broadcast_if_small(newest, n_cells))
+    revised = records.revise_facts(stored, newest)
     inserted = new.facts.withColumn("merge_action", F.lit("inserted"))
     warehouse.replace(FACTS.name, revised.unionByName(inserted, allowMissingColumns=True))
     n_added[FACTS.name] = inserted.count()

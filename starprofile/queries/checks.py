@@ -38,10 +38,9 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each id of an export record that its stored dimension lacks."""
-    keep = ("record_id", "export_id")
-    rows = read_table(spark, data_dir, EXPORT_ROWS).select(*keep, *IDS)
-    orphans = integrity.orphans(rows, Star.from_folder(spark, data_dir), keep)
-    return orphans.select("record_id", "dimension", "member_id", "export_id").distinct()
+    rows = read_table(spark, data_dir, EXPORT_ROWS).select("record_id", "export_id", *IDS)
+    star = Star.from_folder(spark, data_dir)
+    return integrity.orphans(records.without_copies(rows), star, "record_id", "export_id")
 
 
 def check_column_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

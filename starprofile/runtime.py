@@ -23,8 +23,6 @@ V = TypeVar("V")
 
 # Causes, measures, clusters and the like: lists that do not grow with the number of facts.
 MAX_CATEGORIES = 100_000
-MAX_BROADCAST_ROWS = 500_000
-MAX_BROADCAST_FILE_BYTES = 8 * 2**20
 # By default Spark cuts files into no smaller pieces than this.
 _MIN_SPLIT_BYTES = 4 * 2**20
 
@@ -94,17 +92,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Have narrow rows broadcast in a join if they are few, and sort-merge joined if not."""
-    return rows.hint("broadcast" if n_rows <= MAX_BROADCAST_ROWS else "merge")
-
-
-def broadcast_if_stored_small(rows: DataFrame) -> DataFrame:
-    """Broadcast what derives from a table if its files are small, else leave it to Spark."""
-    return F.broadcast(rows) if _is_stored_within(rows, MAX_BROADCAST_FILE_BYTES) else rows
-
-
-def _is_stored_within(rows: DataFrame, max_bytes: int) -> bool:
+def is_stored_within(rows: DataFrame, max_bytes: int) -> bool:
     """Whether the rows come from files, and from no more bytes than this."""
     context, n_bytes = rows.sparkSession.sparkContext, 0
     for file in rows.inputFiles():
@@ -115,20 +103,10 @@ def _is_stored_within(rows: DataFrame, max_bytes: int) -> bool:
     return n_bytes > 0
 
 
-def prefilter(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
-    """Ahead of a shuffle, drop rows that match none of the keys, if those are few enough to send.
-
-    The caller still has to join, because with more keys than that all rows stay.
-    """
-    if n_keys > MAX_BROADCAST_ROWS:
-        return rows
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that is too small for Spark to split by itself."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _is_stored_within(rows, cores * _MIN_SPLIT_BYTES) else rows
+    return rows.repartition(cores) if is_stored_within(rows, cores * _MIN_SPLIT_BYTES) else rows
 
 
 def collect_categories(rows: DataFrame, what: str) -> list[Row]:

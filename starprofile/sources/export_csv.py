@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starprofile.functions.csv_fields import parse_as, split_fields
-from starprofile.runtime import broadcast_if_small, materialize, materialize_counted
+from starprofile.operators.joins import broadcast_if_few
+from starprofile.runtime import materialize, materialize_counted
 from starprofile.schema import ESTIMATE, EXPORT_FIELDS
 
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
@@ -36,7 +37,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     Large files are read in parallel splits.
     """
     lines = _read_lines(spark, path)
-    splits = broadcast_if_small(*materialize_counted(_describe_splits(lines), "csv-splits"))
+    splits = broadcast_if_few(*materialize_counted(_describe_splits(lines), "csv-splits"))
     typed = (
         parse_as(f"get(fields, slots[{slot}])", sql_type).alias(name)
         for slot, (name, sql_type) in enumerate(EXPORT_FIELDS.items())

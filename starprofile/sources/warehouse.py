@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Mapping, Sequence
 from functools import partial
+from string import Formatter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starprofile.runtime import concurrently, hadoop_path, scratch_folder, write_counted
@@ -56,6 +57,11 @@ class Warehouse:
             raise LookupError(f"no table {name} in {self.path}")
         return self.spark.table(self.identifier(name))
 
+    def sql(self, query: str) -> DataFrame:
+        """Run a query that names its tables in braces, as in ``SELECT * FROM {dim_age}``."""
+        names = {name for _, name, _, _ in Formatter().parse(query) if name}
+        return self.spark.sql(query, **{name: self.table(name) for name in names})
+
     def create(self, name: str, columns: str) -> None:
         """Create an empty table from a DDL column list, unless the table exists."""
         if not self.exists(name):
@@ -81,10 +87,15 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.identifier(name))
         return n_rows
 
-    def append_missing(self, name: str, rows: DataFrame, key: Sequence[str]) -> int:
-        """Append only the rows whose key is not stored yet, which makes a retry harmless."""
+    def append_missing(
+        self, name: str, rows: DataFrame, key: Sequence[str], among: Column | str = "true"
+    ) -> int:
+        """Append only the rows whose key is not stored yet, which makes a retry harmless.
+
+        ``among`` may say which stored rows could have those keys, so that the rest is not read.
+        """
         if self.exists(name):
-            rows = rows.join(self.table(name), list(key), "left_anti")
+            rows = rows.join(self.table(name).where(among), list(key), "left_anti")
         return self.append(name, rows)
 
     def replace(self, name: str, rows: DataFrame) -> int:

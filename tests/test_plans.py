@@ -7,12 +7,21 @@ from pyspark.sql import functions as F
 
 from starprofile.operators import layers, reports
 from starprofile.operators.groups import with_group_totals
+from starprofile.operators.joins import look_up, prefilter
 from starprofile.operators.star import Star
-from starprofile.queries import checks, clusters, maps
-from starprofile.runtime import prefilter
+from starprofile.queries import (
+    checks,
+    checks_sql,
+    clusters,
+    codes,
+    codes_sql,
+    loading,
+    loading_sql,
+    maps,
+)
 from starprofile.schema import STAR_TABLES
 from starprofile.sources.warehouse import working_copy
-from tests.support import settings
+from tests.support import assert_matches_sql, settings, tuples
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -78,7 +87,7 @@ def test_fixed_dimensions_are_broadcast_only_while_small(spark, sample_dir, plan
     with settings(spark, NO_AUTOMATIC_BROADCAST):
         assert "BroadcastHashJoin" in plan_of(star.facts("metric"))
         assert "BroadcastHashJoin" not in plan_of(star.facts("location"))
-        monkeypatch.setattr("starprofile.runtime.MAX_BROADCAST_FILE_BYTES", 100)
+        monkeypatch.setattr("starprofile.operators.joins.MAX_BROADCAST_FILE_BYTES", 100)
         assert "BroadcastHashJoin" not in plan_of(star.facts("metric"))
 
 
@@ -88,6 +97,41 @@ def test_many_keys_are_not_broadcast_as_a_filter(spark):
     assert prefilter(rows, keys, n_keys=10**9) is rows
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_hot_key_is_salted_without_changing_the_join(spark, how):
+    rows = spark.range(9000).selectExpr("int(nullif(IF(id % 3 = 0, 2, id % 500), 7)) AS key", "id")
+    table = spark.range(0, 600, 2).selectExpr("id AS key", "-id AS found")
+    unmerged = {**NO_AUTOMATIC_BROADCAST, "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, unmerged):
+        joined = look_up(rows, table, ["key"], salt_by="id", how=how)
+        assert tuples(joined) == tuples(rows.join(table, "key", how))
+        sizes = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 2000
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (loading.upsert_revised_estimates, loading_sql.MERGED_FACTS),
+        (loading.gate_export_deliveries, loading_sql.DELIVERY_VERDICTS),
+        (loading.resume_interrupted_load, loading_sql.LOADED_DELIVERIES),
+        (loading.export_star_csv, loading_sql.FLAT_FACTS),
+        (loading.read_export_csv, loading_sql.CSV_RECORDS),
+        (checks.check_foreign_keys, checks_sql.ORPHANED_IDS),
+        (checks.diff_export_against_star, checks_sql.EXPORT_DIFFERENCES),
+        (codes.audit_stored_codes, codes_sql.CODE_CHANGES),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_results_hold_when_nothing_is_small_enough_to_broadcast(
+    spark, awkward_dir, monkeypatch, query, sql
+):
+    monkeypatch.setattr("starprofile.operators.joins.MAX_BROADCAST_FILE_BYTES", 0)
+    monkeypatch.setattr("starprofile.operators.joins.MAX_BROADCAST_ROWS", 0)
+    with settings(spark, NO_AUTOMATIC_BROADCAST):
+        assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+
+
 def test_a_hot_group_is_split_when_its_totals_are_not_broadcast(spark, plan_of):
     rows = spark.range(60_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS val")
     as_if_large = {

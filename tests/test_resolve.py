@@ -49,7 +49,7 @@ def best_match(name):
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
 def test_matching_finds_the_best_hit(inputs, monkeypatch, broadcast_limit):
-    monkeypatch.setattr("starprofile.runtime.MAX_BROADCAST_ROWS", broadcast_limit)
+    monkeypatch.setattr("starprofile.operators.joins.MAX_BROADCAST_ROWS", broadcast_limit)
     assert tuples(resolve.match_names(*inputs)) == [best_match(name) for name in NAMES]
 
 

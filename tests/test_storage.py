@@ -64,6 +64,7 @@ def test_a_new_catalog_finds_partitioned_tables_under_any_path(spark, awkward_di
     facts = read_table(spark, awkward_dir, FACTS)
     warehouse.append(FACTS.name, facts)
     assert tuples(reopened(warehouse).table(FACTS.name).select(*FACTS.columns)) == tuples(facts)
+    assert reopened(warehouse).sql("SELECT * FROM {fact_burden}").count() == facts.count()
     with pytest.raises(LookupError):
         warehouse.table("other")
 
