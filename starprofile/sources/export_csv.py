@@ -135,6 +135,8 @@ def write_lines(lines: DataFrame, path: str, lines_per_part: int = 250_000) -> N
         .sortWithinPartitions("export", "skipped", "line_no")
         .selectExpr("export", "skipped", r"repeat('\n', int(coalesce(gap, 0))) || line_text")
         .write.partitionBy("export", "skipped")
+        # A part that spilled into a second file would lack its header there.
+        .option("maxRecordsPerFile", 0)
         .text(path)
     )
 

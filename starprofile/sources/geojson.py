@@ -110,13 +110,14 @@ def write_feature_lines(shapes: DataFrame, path: str) -> None:
     shapes.select(feature_json()).write.text(path)
 
 
-def write_feature_collections(shapes: DataFrame, path: str, ids_per_file: int = 1000) -> None:
+def write_feature_collections(shapes: DataFrame, path: str, shapes_per_file: int = 1000) -> None:
     """Write files that a web map loads as they are, each one FeatureCollection.
 
-    A file covers one range of ``ids_per_file`` ids, so a world map of countries is one file.
+    A file holds about ``shapes_per_file`` features, so a world map of countries is one file.
     """
+    n_files = shapes.count() // shapes_per_file + 1
     collections = (
-        shapes.groupBy(F.floor(F.col("feature_id") / ids_per_file))
+        shapes.groupBy(F.pmod(F.xxhash64("feature_id"), F.lit(n_files)))
         .agg(F.collect_list(F.struct("feature_id", feature_json().alias("json"))).alias("listed"))
         .selectExpr(
             """concat('{"type":"FeatureCollection","features":[',

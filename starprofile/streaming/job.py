@@ -19,13 +19,15 @@ from starprofile.runtime import scratch_folder
 from starprofile.schema import EXPORT_ROWS
 from starprofile.sources.warehouse import Warehouse
 
-# State that never expires belongs on disk, and a batch should save only its changes to it.
-_STATE_STORE = {
+_STREAM_SETTINGS = {
+    # State that never expires belongs on disk, and a batch should save only its changes to it.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Without this, a small cached batch is written as one file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
@@ -48,7 +50,7 @@ class StreamJob(ABC):
     def start(self, rows: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume the job. Without a trigger, it stops after the available records."""
         writer = self.writer(rows).trigger(**(trigger or {"availableNow": True}))
-        with _state_on_disk(rows.sparkSession):
+        with _stream_settings(rows.sparkSession):
             return writer.start(checkpointLocation=f"{self.warehouse.path}/progress/{self.name}")
 
 
@@ -77,11 +79,11 @@ def replay(job: StreamJob, history: DataFrame, waves: int = 3) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Choose the state store for queries started inside, unless the session has chosen one."""
-    unset = [key for key in _STATE_STORE if spark.conf.get(key, None) is None]
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Give the queries started inside those settings that the session has not made itself."""
+    unset = [key for key in _STREAM_SETTINGS if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_STORE[key])
+        spark.conf.set(key, _STREAM_SETTINGS[key])
     try:
         yield
     finally:

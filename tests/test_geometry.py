@@ -136,7 +136,7 @@ def test_random_crowded_shapes():
 def test_feature_collections_keep_every_geometry(spark, awkward_dir, tmp_path):
     shapes = geojson.parse_features(read_table(spark, awkward_dir, FEATURES))
     shapes = shapes.where("status <> 'unreadable'")
-    geojson.write_feature_collections(shapes, str(tmp_path / "out"))
+    geojson.write_feature_collections(shapes, str(tmp_path / "out"), shapes_per_file=4)
 
     documents = [json.loads(file.read_text()) for file in (tmp_path / "out").glob("part-*")]
     assert len(documents) > 1
