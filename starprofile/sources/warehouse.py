@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import secrets
 from collections.abc import Mapping, Sequence
 from functools import partial
 from string import Formatter
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,11 @@ class Warehouse:
         self.path = file_system.makeQualified(root).toString()
         self.database = database or f"star_{hashlib.sha256(self.path.encode()).hexdigest()[:16]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quote(self.path)}")
+        if database:
+            location = unquote(spark.catalog.getDatabase(database).locationUri)
+            if location != self.path:
+                raise ValueError(f"the database {database} already lies in {location}")
+        self._listed: set[str] = set()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -45,11 +52,15 @@ class Warehouse:
         return f"`{self.database}`.`{name}`"
 
     def exists(self, name: str) -> bool:
+        """Whether the table is stored. If only its files know of it, the catalog learns it too."""
         if self.spark.catalog.tableExists(self.identifier(name)):
+            if name not in self._listed:
+                # An earlier job may have stopped between writing files and telling the catalog.
+                self._list_files(name)
             return True
         folder = self.current_folder(name)
         if folder is not None:
-            self._register(name, self._stored_columns(name, folder), folder, has_files=True)
+            self._register(name, self._stored_columns(name, folder), folder)
         return folder is not None
 
     def table(self, name: str) -> DataFrame:
@@ -68,23 +79,20 @@ class Warehouse:
             folder = self.next_folder(name)
             file_system, path = hadoop_path(self.spark.sparkContext, folder)
             file_system.mkdirs(path)
-            self._register(name, columns, folder, has_files=False)
+            self._register(name, columns, folder)
 
     def append(self, name: str, rows: DataFrame) -> int:
         """Add rows by column name and count them. Columns that they omit become null."""
-        self.create(name, rows.schema.toDDL())
+        self.create(name, rows.schema.toNullable().toDDL())
         stored, given = self.table(name).dtypes, set(rows.columns)
         if unknown := given - dict(stored).keys():
             raise ValueError(f"{name} has no column {', '.join(sorted(unknown))}")
+        values = {column: f"`{column}`" for column in given}
         aligned = rows.selectExpr(
-            *(f"CAST({f'`{c}`' if c in given else 'NULL'} AS {t}) AS `{c}`" for c, t in stored)
+            *(f"CAST({values.get(column, 'NULL')} AS {kind}) `{column}`" for column, kind in stored)
         )
-        n_rows = write_counted(
-            _in_file_order(aligned, _layout(name)),
-            lambda counted: counted.write.insertInto(self.identifier(name)),
-        )
-        # The rows of a streaming batch belong to another session, whose writes ours does not see.
-        self.spark.catalog.refreshTable(self.identifier(name))
+        n_rows = _write(aligned, _layout(name), self._location(name), "append")
+        self._list_files(name)
         return n_rows
 
     def append_missing(
@@ -103,13 +111,10 @@ class Warehouse:
         catalog, identifier = self.spark.catalog, self.identifier(name)
         if catalog.tableExists(identifier) and catalog.getTable(identifier).tableType != "EXTERNAL":
             raise ValueError(f"{identifier} was not made here, and dropping it would delete files")
-        layout, folder = _layout(name), self.next_folder(name)
-        n_rows = write_counted(
-            _in_file_order(rows, layout),
-            lambda counted: counted.write.partitionBy(*layout.partition_by).parquet(folder),
-        )
+        folder = self.next_folder(name)
+        n_rows = _write(rows, _layout(name), folder, "errorifexists")
         self.spark.sql(f"DROP TABLE IF EXISTS {identifier}")
-        self._register(name, rows.schema.toNullable().toDDL(), folder, has_files=True)
+        self._register(name, rows.schema.toNullable().toDDL(), folder)
         return n_rows
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
@@ -167,15 +172,25 @@ class Warehouse:
             return layout.ddl
         return self.spark.read.option("mergeSchema", True).parquet(folder).schema.toDDL()
 
-    def _register(self, name: str, columns: str, folder: str, has_files: bool) -> None:
+    def _register(self, name: str, columns: str, folder: str) -> None:
         partitions = ", ".join(_layout(name).partition_by)
         partitioning = f"PARTITIONED BY ({partitions})" if partitions else ""
         self.spark.sql(
             f"CREATE TABLE {self.identifier(name)} ({columns}) "
             f"USING parquet {partitioning} LOCATION {_quote(folder)}"
         )
-        if partitions and has_files:
+        self._list_files(name)
+
+    def _list_files(self, name: str) -> None:
+        """Have the catalog notice the partitions and files that are in the table's folder now."""
+        if _layout(name).partition_by:
             self.spark.catalog.recoverPartitions(self.identifier(name))
+        self.spark.catalog.refreshTable(self.identifier(name))
+        self._listed.add(name)
+
+    def _location(self, name: str) -> str:
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier(name)}")
+        return dict(row[:2] for row in described.collect())["Location"]
 
 
 def working_copy(spark: SparkSession, folder: str, *tables: Table) -> Warehouse:
@@ -189,9 +204,17 @@ def _layout(name: str) -> Table:
     return TABLES.get(name) or Table(name, {})
 
 
-def _in_file_order(rows: DataFrame, layout: Table) -> DataFrame:
+def _write(rows: DataFrame, layout: Table, folder: str, mode: str) -> int:
+    """Write rows in the table's file layout and count them."""
+    # Hadoop commits all finished task files under one attempt number, which is 0 by default.
+    # With a number of its own, a write cannot adopt the files of one that was killed.
+    options = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**31 - 1)}
+
+    def write(counted: DataFrame) -> None:
+        counted.write.options(**options).parquet(folder, mode, list(layout.partition_by))
+
     order = (*layout.partition_by, *layout.sort_by)
-    return rows.sortWithinPartitions(*order) if order else rows
+    return write_counted(rows.sortWithinPartitions(*order) if order else rows, write)
 
 
 def _quote(text: str) -> str:

@@ -52,6 +52,21 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, warehouse):
     assert reopened(warehouse).table("things").count() == 3
 
 
+def test_files_of_a_killed_append_are_not_committed_with_the_next(spark, warehouse):
+    warehouse.append("things", spark.range(2))
+    # What a job leaves behind if it is killed after one of its tasks has finished.
+    left_behind = f"{warehouse.current_folder('things')}/_temporary/0/task_1_0001_m_000000"
+    spark.range(2, 4).write.parquet(left_behind)
+    warehouse.append("things", spark.range(2, 4))
+    assert tuples(warehouse.table("things")) == [(0,), (1,), (2,), (3,)]
+
+
+def test_a_database_belongs_to_one_folder(spark, warehouse, tmp_path):
+    assert Warehouse(spark, warehouse.path, warehouse.database).path == warehouse.path
+    with pytest.raises(ValueError, match="already lies in"):
+        Warehouse(spark, str(tmp_path), warehouse.database)
+
+
 def test_a_managed_table_is_never_dropped(spark, warehouse):
     spark.range(2).write.saveAsTable(warehouse.identifier("theirs"))
     with pytest.raises(ValueError, match="would delete files"):
