@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starprofile.operators.groups import category_array
+from starprofile.operators.joins import broadcast_if_few
 from starprofile.operators.star import Star
+from starprofile.runtime import collect_categories, nested_literal, small_frame
 from starprofile.schema import CELL, DALYS, STRATUM, VALUES, YLDS, YLLS
 
 _INDICATOR = ("cause_id", "measure_id", "metric_id")
@@ -32,20 +33,30 @@ def missing_cells(facts: DataFrame) -> DataFrame:
     """The indicators that a location lacks in a stratum for which it has other facts.
 
     An indicator is a combination of cause, measure and metric that occurs anywhere. Each
-    location and stratum is reduced to its set of indicators, so the full grid is never formed.
+    location and stratum is reduced to one bit per indicator, so the full grid is never formed.
     """
-    # Spark subtracts arrays of text by hashing, but arrays of structs by comparing all pairs.
-    indicator = F.concat_ws(",", *_INDICATOR)
-    expected = category_array(facts.select(*_INDICATOR).distinct().select(indicator.alias("text")))
-    ids = F.from_csv("indicator", ", ".join(f"{column} bigint" for column in _INDICATOR))
+    indicators = sorted(collect_categories(facts.select(*_INDICATOR).distinct(), "indicators"))
+    numbers = small_frame(
+        facts.sparkSession,
+        ((*ids, *divmod(number, 64)) for number, ids in enumerate(indicators)),
+        **dict.fromkeys(_INDICATOR, "bigint"),
+        word="int",
+        bit="int",
+    )
+    words = (
+        f"bit_or(IF(word = {word}, shiftleft(1L, bit), 0L))"
+        for word in range(len(indicators) // 64 + 1)
+    )
+    missing = "filter(expected, (ids, number) -> getbit(seen[number div 64], number % 64) = 0)"
     return (
-        facts.groupBy("location_id", *STRATUM)
-        .agg(F.collect_set(indicator).alias("present"))
-        .withColumn("missing", F.array_except(expected.text, "present"))
-        .selectExpr("location_id", *STRATUM, "missing", "bigint(size(missing)) AS n_missing")
-        .withColumn("indicator", F.explode_outer("missing"))
-        .where("indicator IS NOT NULL")
-        .select("*", F.inline(F.array(ids)))
+        facts.join(broadcast_if_few(numbers, len(indicators)), list(_INDICATOR))
+        .groupBy("location_id", *STRATUM)
+        .agg(F.expr(f"array({', '.join(words)}) AS seen"))
+        .withColumn("expected", nested_literal(indicators, "array<array<bigint>>"))
+        .selectExpr("location_id", *STRATUM, f"{missing} AS missing")
+        .selectExpr("*", "bigint(size(missing)) AS n_missing", "explode_outer(missing) AS ids")
+        .where("ids IS NOT NULL")
+        .withColumns({column: F.col("ids")[no] for no, column in enumerate(_INDICATOR)})
         .select(*CELL, "n_missing")
     )
 

@@ -11,7 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starprofile.operators.joins import as_join_side
-from starprofile.runtime import MAX_CATEGORIES
+from starprofile.runtime import MAX_CATEGORIES, nested_literal
+
+# Spark generates code for at most 100 fields at once, and most aggregates keep two.
+_MAX_SINGLE_STEP_CATEGORIES = 40
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -57,6 +60,28 @@ def with_group_totals(rows: DataFrame, group: Sequence[str], *totals: Column) ->
     return rows.join(as_join_side(rows.groupBy(*group).agg(*totals)), list(group))
 
 
+def pivot_to_array(
+    rows: DataFrame, index: Sequence[str], column: str, categories: Sequence[str], aggregate: str
+) -> DataFrame:
+    """Per ``index``, the array ``values``: a numeric SQL ``aggregate`` of each category's rows.
+
+    Positions stand in for the names, which may hold any character or differ only in case.
+    """
+    slots = range(1, len(categories) + 1)
+    position = F.array_position(nested_literal(list(categories), "array<string>"), F.col(column))
+    grouped = rows.withColumn("slot", position).groupBy(*index)
+
+    def listed(template: str) -> str:
+        return f"CAST(array({', '.join(map(template.format, slots))}) AS array<double>) AS values"
+
+    # One filtered aggregate per category needs a single, smaller shuffle, but tests each row
+    # against every category. Spark's pivot shuffles twice and does not.
+    if len(categories) <= _MAX_SINGLE_STEP_CATEGORIES:
+        return grouped.agg(F.expr(listed(aggregate + " FILTER (WHERE slot = {})")))
+    wide = grouped.pivot("slot", list(slots)).agg(F.expr(aggregate))
+    return wide.selectExpr(*index, listed("`{}`"))
+
+
 def for_each_category(rows: DataFrame, categories: DataFrame) -> DataFrame:
     """Repeat each row once per category, to complete a grid. The rows are not shuffled."""
     return rows.select("*", F.inline(category_array(categories)))

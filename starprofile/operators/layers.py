@@ -124,6 +124,7 @@ def select_layer(star: Star, measure: str | None = None, cause: str | None = Non
 
 def lookup(values: DataFrame, grid: DataFrame) -> DataFrame:
     """One row per layer of the grid, whose ``entries`` map country codes to a name and a value."""
+    # A layer has one entry per country code, however many locations and facts there are.
     listed = (
         entries(values)
         .groupBy(*LAYER)

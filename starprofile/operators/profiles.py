@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starprofile.operators.groups import category_array
+from starprofile.operators.groups import category_array, pivot_to_array
 from starprofile.operators.star import Star
 from starprofile.runtime import collect_categories, concurrently, materialize, nested_literal
 from starprofile.schema import DALYS, RATE
@@ -77,12 +77,8 @@ class Profiles:
 
 def pivot_rates(rows: DataFrame, index: Sequence[str], causes: Sequence[str]) -> DataFrame:
     """Per ``index``, the array ``rates``: the mean ``val`` of each cause, null if it has none."""
-    # Positions stand in for the names, which may hold any character or differ only in case.
-    slots = range(1, len(causes) + 1)
-    slot = F.array_position(nested_literal(list(causes), "array<string>"), F.col("cause_name"))
-    wide = rows.withColumn("slot", slot).groupBy(*index).pivot("slot", list(slots)).avg("val")
-    rates = ", ".join(f"`{slot}`" for slot in slots)
-    return wide.selectExpr(*index, f"CAST(array({rates}) AS array<double>) AS rates")
+    pivoted = pivot_to_array(rows, index, "cause_name", causes, "avg(val)")
+    return pivoted.withColumnRenamed("values", "rates")
 
 
 def complete_only(pivoted: DataFrame) -> DataFrame:
@@ -111,19 +107,14 @@ def profiles_per_measure(star: Star) -> dict[str, Profiles]:
         pivoted.sparkSession,
         {
             name: partial(_standardized, pivoted.where(F.col("measure_name") == name), causes)
-            for name in _member_names(star, "measure")
+            for name in star.member_names("measure")
         },
     )
 
 
-def _member_names(star: Star, dimension: str) -> list[str]:
-    names = star.dimension(dimension).select(f"{dimension}_name")
-    return sorted({name for (name,) in collect_categories(names, f"{dimension}s")})
-
-
 def _coded_rates(star: Star, *apart: str) -> tuple[DataFrame, list[str]]:
     """Pivot over all known causes, separately for the members of the dimensions ``apart``."""
-    causes, names = _member_names(star, "cause"), [f"{name}_name" for name in apart]
+    causes, names = star.member_names("cause"), [f"{name}_name" for name in apart]
     facts = star.only(metric=RATE).facts("cause", *apart)
     pivoted = star.with_names(pivot_rates(facts, ["location_id", *names], causes), "location")
     coded = pivoted.where("iso3_code IS NOT NULL").select(*LOCATION_COLUMNS, *names, "rates")

@@ -11,8 +11,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starprofile.operators.groups import with_group_totals
+from starprofile.operators.groups import pivot_to_array, with_group_totals
 from starprofile.operators.star import Star, last_loaded
+from starprofile.runtime import nested_literal
 from starprofile.schema import DALYS, NUMBER, RATE, STRATUM
 
 PEOPLE_PER_RATE = 100_000
@@ -181,19 +182,21 @@ def leading_causes(star: Star) -> DataFrame:
     """Each location's largest cause by number, its share and the runner-up."""
     key = ("location_id", *_TOTAL)
     numbers = star.only(metric=NUMBER).facts("measure", "cause")
-    # Repeats are gone before the window, so it holds one row per cause.
-    causes = Window.partitionBy(*key)
-    ranking = causes.orderBy(F.desc("val"), "cause_name")
+    causes = star.member_names("cause")
+    # The causes are sorted, so their position breaks ties by name.
+    ranking = """sort_array(filter(
+        transform(values, (val, pos) -> (-val AS negated, pos AS pos, val AS val)),
+        cause -> cause.val IS NOT NULL))"""
     return (
-        last_loaded(numbers, (*key, "cause_name"), "val")
-        .select(
-            "*",
-            F.row_number().over(ranking).alias("place"),
-            F.lead("cause_name").over(ranking).alias("runner_up"),
-            F.try_divide("val", F.sum("val").over(causes)).alias("share"),
+        pivot_to_array(numbers, key, "cause_name", causes, "max_by(val, fact_id)")
+        .withColumns({"ranking": F.expr(ranking), "names": nested_literal(causes, "array<string>")})
+        .selectExpr(
+            *key,
+            "names[ranking[0].pos] AS cause_name",
+            "ranking[0].val AS val",
+            "names[get(ranking, 1).pos] AS runner_up",
+            "try_divide(ranking[0].val, aggregate(ranking.val, 0D, (sum, x) -> sum + x)) AS share",
         )
-        .where("place = 1")
-        .drop("place")
     )
 
 

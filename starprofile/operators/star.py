@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starprofile.operators.joins import broadcast_if_small, look_up
-from starprofile.runtime import materialize_counted
+from starprofile.runtime import collect_categories, materialize_counted
 from starprofile.schema import ASSIGNMENTS, DIMENSIONS, ESTIMATE, FACTS
 from starprofile.sources.tables import TableFolder, TableSource
 
@@ -52,6 +52,11 @@ class Star:
         """The members of a dimension that are in the slice."""
         return self._narrow(self.source.table(DIMENSIONS[name].name), name, f"{name}_name")
 
+    def member_names(self, name: str) -> list[str]:
+        """The distinct names of a fixed dimension in the slice, sorted by code point."""
+        names = self.dimension(name).select(f"{name}_name")
+        return sorted({text for (text,) in collect_categories(names, f"members of {name}")})
+
     def join_side(self, name: str) -> DataFrame:
         """A dimension as it is best joined.
 
