@@ -91,34 +91,37 @@ def compare_to_global(
 
     ``locations`` names those to show. The average covers all of them either way.
     """
-    group = ("cause_name", *STRATUM)
-    rates = (
-        star.only(metric=RATE, measure=measure)
-        .facts("cause")
-        .groupBy("location_id", *group)
-        .agg(F.avg("val").alias("rate"))
-    )
-    compared = with_group_totals(
-        star.with_names(rates, "location"),
-        group,
-        F.avg("rate").alias("global_rate"),
-        F.count("*").alias("n_locations"),
-    ).select(
-        "location_id",
-        *group,
-        "location_name",
-        "rate",
-        "global_rate",
-        "n_locations",
-        F.try_divide("rate", "global_rate").alias("ratio"),
-    )
+    compared = _beside_average(_cause_rates(star, measure), "global_rate")
     if locations is None:
         return compared
     return compared.where(F.col("location_name").isin(*locations))
 
 
-def weighted_global_rates(star: Star) -> DataFrame:
-    """Global rates weighted by population, which follows from each number and its rate."""
+def compare_to_cluster(star: Star, measure: str = DALYS) -> DataFrame:
+    """Each clustered location's rates beside the plain average of its own cluster."""
+    rates = _cause_rates(star, measure).join(star.assignments(), "location_id")
+    return _beside_average(rates, "cluster_rate", "cluster_id")
+
+
+def _cause_rates(star: Star, measure: str) -> DataFrame:
+    key = ("location_id", "cause_name", *STRATUM)
+    facts = star.only(metric=RATE, measure=measure).facts("cause")
+    rates = facts.groupBy(*key).agg(F.avg("val").alias("rate"))
+    return star.with_names(rates, "location").select(*key, "location_name", "rate")
+
+
+def _beside_average(rates: DataFrame, average: str, *peers: str) -> DataFrame:
+    totals = (F.avg("rate").alias(average), F.count("*").alias("n_locations"))
+    compared = with_group_totals(rates, ("cause_name", *STRATUM, *peers), *totals)
+    ratio = F.try_divide("rate", average).alias("ratio")
+    return compared.select(*rates.columns, average, "n_locations", ratio)
+
+
+def weighted_rates(star: Star, per: str | None = None) -> DataFrame:
+    """Rates weighted by population, which follows from each number and its rate.
+
+    They cover the world, or each value of the location column ``per``, such as ``iso3_code``.
+    """
     group = ("cause_id", "measure_id", *STRATUM)
     pairs = (
         star.only(metric=(NUMBER, RATE))
@@ -132,19 +135,19 @@ def weighted_global_rates(star: Star) -> DataFrame:
     )
     # At most one row per cause and measure is left in each of these windows.
     place = Window.partitionBy("location_id", *STRATUM)
-    return (
-        pairs.withColumns(
-            {"numbers": F.sum("number").over(place), "rates": F.sum("rate").over(place)}
-        )
+    weighted = (
+        pairs.withColumn("numbers", F.sum("number").over(place))
+        .withColumn("rates", F.sum("rate").over(place))
         .where("numbers > 0 AND rates > 0")
         .withColumn("people", F.expr(f"{PEOPLE_PER_RATE} * numbers / rates"))
-        .groupBy(*group)
-        .agg(
-            F.count("*").alias("n_locations"),
-            F.sum("people").alias("population"),
-            F.expr("try_divide(sum(people * rate), sum(people)) AS weighted_rate"),
-            F.avg("rate").alias("plain_rate"),
-        )
+    )
+    if per is not None:
+        weighted, group = star.with_names(weighted, "location").dropna(subset=per), (per, *group)
+    return weighted.groupBy(*group).agg(
+        F.count("*").alias("n_locations"),
+        F.sum("people").alias("population"),
+        F.expr("try_divide(sum(people * rate), sum(people)) AS weighted_rate"),
+        F.avg("rate").alias("plain_rate"),
     )
 
 

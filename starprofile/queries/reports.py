@@ -65,9 +65,19 @@ def compare_to_global_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.compare_to_global(Star.from_folder(spark, data_dir))
 
 
+def compare_to_cluster_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's DALYs rates beside the average of its stored cluster."""
+    return reports.compare_to_cluster(Star.from_folder(spark, data_dir))
+
+
 def weighted_global_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global rates weighted by population, beside the plain average."""
-    return reports.weighted_global_rates(Star.from_folder(spark, data_dir))
+    return reports.weighted_rates(Star.from_folder(spark, data_dir))
+
+
+def weighted_country_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One rate per country from all its locations, where the map shows the last one loaded."""
+    return reports.weighted_rates(Star.from_folder(spark, data_dir), per="iso3_code")
 
 
 def region_cause_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,13 @@ FROM (SELECT location_id, cause_name, {STRATUM}, location_name, avg(val) AS rate
       FROM {LOCATED_FACTS} WHERE metric_name = 'Rate' AND measure_name = {DALYS} GROUP BY ALL)
 WINDOW peers AS (PARTITION BY cause_name, {STRATUM})"""
 
+RATES_AGAINST_CLUSTER = f"""
+SELECT location_id, cause_name, {STRATUM}, location_name, rate, cluster_id,
+       avg(rate) OVER peers AS cluster_rate, count(*) OVER peers AS n_locations,
+       rate / nullif(cluster_rate, 0) AS ratio
+FROM ({RATES_AGAINST_GLOBAL}) JOIN country_cluster USING (location_id)
+WINDOW peers AS (PARTITION BY cluster_id, cause_name, {STRATUM})"""
+
 DASHBOARD_CONTROL_TOTALS = f"""
 SELECT 'kpi_totals' AS table_name, count(*) AS n_rows, sum(total) AS value_sum FROM ({KPI_TOTALS})
 UNION ALL SELECT 'rank_causes', count(*), sum(total) FROM ({CAUSE_RANKS})
@@ -42,7 +49,7 @@ UNION ALL SELECT 'cluster_lookup', count(*), NULL FROM ({LOCATION_CLUSTERS})
 UNION ALL SELECT 'cluster_cause_matrix', count(*), sum(mean_rate) FROM ({CLUSTER_CAUSE_MATRIX})
 UNION ALL SELECT 'compare_to_global_average', count(*), sum(rate) FROM ({RATES_AGAINST_GLOBAL})"""
 
-WEIGHTED_RATES = f"""
+_WEIGHTED = f"""
 WITH pairs AS (
     SELECT location_id, cause_id, measure_id, {STRATUM},
            arg_max(val, fact_id) FILTER (metric_name = 'Number') AS number,
@@ -52,9 +59,15 @@ WITH pairs AS (
 populations AS (
     SELECT location_id, {STRATUM}, 100000 * sum(number) / sum(rate) AS people
     FROM pairs GROUP BY ALL HAVING sum(number) > 0 AND sum(rate) > 0)
-SELECT cause_id, measure_id, {STRATUM}, count(*) AS n_locations, sum(people) AS population,
-       sum(people * rate) / sum(people) AS weighted_rate, avg(rate) AS plain_rate
-FROM pairs JOIN populations USING (location_id, {STRATUM}) GROUP BY ALL"""
+SELECT * FROM pairs JOIN populations USING (location_id, {STRATUM})"""
+_MEANS = f"""cause_id, measure_id, {STRATUM}, count(*) AS n_locations, sum(people) AS population,
+    sum(people * rate) / sum(people) AS weighted_rate, avg(rate) AS plain_rate"""
+
+WEIGHTED_RATES = f"SELECT {_MEANS} FROM ({_WEIGHTED}) GROUP BY ALL"
+
+WEIGHTED_COUNTRY_RATES = f"""
+SELECT iso3_code, {_MEANS} FROM ({_WEIGHTED}) JOIN dim_location USING (location_id)
+WHERE iso3_code IS NOT NULL GROUP BY ALL"""
 
 REGION_CAUSE_TOTALS = " UNION ALL ".join(
     f"""SELECT measure_name, {STRATUM}, '{level}' AS level, {region} AS region,
