@@ -19,7 +19,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
 
     A window without partitions would sort everything in one task. Instead each range of the
     order numbers its own rows, and only the size of each range is fetched to offset the next.
-    The ranges are stored first, so no retried task can give a row another number.
+    The ranges are stored first, so no retried task can give a row another number. Spark reads
+    ``rows`` twice, the first time to choose the ranges.
     """
     ranged = materialize(
         rows.repartitionByRange(*order)

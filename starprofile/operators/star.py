@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starprofile.operators.joins import broadcast_if_small, look_up
 from starprofile.runtime import collect_categories, materialize_counted
-from starprofile.schema import ASSIGNMENTS, DIMENSIONS, ESTIMATE, FACTS
+from starprofile.schema import ASSIGNMENTS, DIMENSIONS, ESTIMATE, FACTS, IDS
 from starprofile.sources.tables import TableFolder, TableSource
 
 # One name or year, several of them, or ``None`` for all.
@@ -135,6 +135,14 @@ def stack_ids(rows: DataFrame, *kept: str) -> DataFrame:
     return rows.selectExpr(*kept, f"stack({len(DIMENSIONS)}, {pairs}) AS (dimension, member_id)")
 
 
+def used_ids(facts: DataFrame) -> DataFrame:
+    """``dimension, member_id`` of every member that the facts refer to, once each."""
+    # The other five ids have few combinations, so only those need to be stacked.
+    combinations = facts.withColumn("location_id", F.lit(None).cast("bigint")).select(*IDS)
+    fixed = stack_ids(combinations.distinct()).where("dimension <> 'location'")
+    return fixed.union(facts.selectExpr("'location'", "location_id")).distinct()
+
+
 def row_counts(star: Star) -> DataFrame:
     """Each table's number of rows, and how many of them no fact refers to."""
     keyed = [(table, name) for name, table in DIMENSIONS.items()] + [(ASSIGNMENTS, "location")]
@@ -149,7 +157,7 @@ def row_counts(star: Star) -> DataFrame:
             for table, dimension in keyed
         ),
     )
-    used = stack_ids(star.facts()).distinct().withColumn("used", F.lit(True))
+    used = used_ids(star.facts()).withColumn("used", F.lit(True))
     counted = members.join(used, ["dimension", "member_id"], "left").selectExpr(
         "table_name", "1L AS n_rows", "IF(used, 0L, 1L) AS n_unused"
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starprofile.operators import integrity, records
 from starprofile.operators.joins import look_up, prefilter
 from starprofile.operators.keys import number_rows
-from starprofile.operators.star import Star, stack_ids, stored_ids
+from starprofile.operators.star import Star, stored_ids, used_ids
 from starprofile.runtime import concurrently, materialize, materialize_counted
 from starprofile.schema import ASSIGNMENTS, CELL, DIMENSIONS, FACTS, LOCATIONS, STAR_TABLES, VALUES
 from starprofile.sources.export_csv import read_export
@@ -112,7 +112,7 @@ def merge_revisions(warehouse: Warehouse, rows: DataFrame) -> LoadReport:
     newest, n_cells = materialize_counted(records.newest_per_cell(rows), "newest")
     stored = warehouse.table(FACTS.name)
     stored_cells = prefilter(stored.select(*CELL), newest.select(*CELL), n_cells).distinct()
-    unstored = newest.join(stored_cells, list(CELL), "left_anti")
+    unstored = materialize(newest.join(stored_cells, list(CELL), "left_anti"), "unstored")
     new = _checked_additions(warehouse, _named_records(rows), unstored, ["record_id"])
     n_added = _write_ahead_of_facts(warehouse, new, REFUSED_RECORDS, records.refused(rows))
 
@@ -156,7 +156,7 @@ def _checked_additions(
     violations = {
         "bad dimension keys": integrity.key_violations(members, _MEMBER),
         "bad fact ids": integrity.key_violations(facts, [FACTS.key]),
-        "facts without a member": stack_ids(facts).distinct().join(members, _MEMBER, "left_anti"),
+        "facts without a member": used_ids(facts).join(members, _MEMBER, "left_anti"),
     }
     concurrently(
         warehouse.spark,
