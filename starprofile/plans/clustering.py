@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from starprofile.operators import clusters, kmeans
 from starprofile.operators.centres import ClusterModel
 from starprofile.operators.joins import broadcast_if_few
-from starprofile.operators.profiles import Profiles, profiles_per_measure
+from starprofile.operators.profiles import (
+    LOCATION_COLUMNS,
+    Profiles,
+    cause_matrix,
+    profiles_per_measure,
+    wide_table,
+)
 from starprofile.operators.silhouette import mean_silhouettes
 from starprofile.operators.star import Star
 from starprofile.runtime import concurrently, materialize, small_frame
@@ -24,6 +30,8 @@ from starprofile.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 DEFAULT_K = 4
+CAUSE_MATRIX = "cause_matrix"
+CAUSE_MATRIX_COLUMNS = "cause_matrix_columns"
 MODEL = "cluster_model"
 RATE_PROFILES = "cluster_rate_profiles"
 ROSTERS = "cluster_rosters"
@@ -48,6 +56,23 @@ class Refinement:
     n_moved: int
 
 
+def store_cause_matrix(warehouse: Warehouse, star: Star) -> list[str]:
+    """Store the rates with one column per cause, and return the causes in column order.
+
+    Column names cannot hold every character, so a second table gives each column's exact cause.
+    """
+    matrix, causes = cause_matrix(star)
+    wide = wide_table(matrix, causes)
+    legend = small_frame(
+        warehouse.spark,
+        zip(wide.drop(*LOCATION_COLUMNS).columns, causes),
+        column_name="string",
+        cause_name="string",
+    )
+    warehouse.replace_all({CAUSE_MATRIX: wide, CAUSE_MATRIX_COLUMNS: legend})
+    return causes
+
+
 def sweep(
     profiles: Profiles,
     ks: Sequence[int] = range(2, 11),

@@ -35,10 +35,9 @@ def _labelled_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_cause_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rates with one column per cause, and return that table cell by cell."""
-    matrix, causes = profiles.cause_matrix(Star.from_folder(spark, data_dir))
     warehouse = Warehouse.temporary(spark)
-    warehouse.replace("cause_profiles", profiles.wide_table(matrix, causes))
-    return profiles.wide_table_cells(warehouse.table("cause_profiles"), causes)
+    causes = clustering.store_cause_matrix(warehouse, Star.from_folder(spark, data_dir))
+    return profiles.wide_table_cells(warehouse.table(clustering.CAUSE_MATRIX), causes)
 
 
 def report_dropped_locations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -173,6 +173,18 @@ def test_codes_are_published_only_when_all_names_resolve(spark, warehouse):
         assert stored == [(1, "Niger", "NER"), (2, "Atlantis", "ATL")]
 
 
+def test_location_merges_and_overrides_can_be_repeated(spark, awkward_dir):
+    warehouse = working_copy(spark, awkward_dir, LOCATIONS)
+    rows, gazetteer = (read_table(spark, awkward_dir, table) for table in (EXPORT_ROWS, GAZETTEER))
+    actions, stored = [], []
+    for _ in range(2):
+        actions.append({action for _, action in tuples(load.merge_locations(warehouse, rows))})
+        assert enrich.apply_overrides(warehouse, gazetteer) > 0
+        stored.append(tuples(warehouse.table(LOCATIONS.name)))
+    assert "inserted" in actions[0] and actions[1] == {"unchanged"}
+    assert stored[0] == stored[1]
+
+
 def test_a_second_refresh_replaces_the_dashboard(spark, warehouse, awkward_dir):
     star = Star.from_folder(spark, awkward_dir)
     everything = dashboard.refresh_dashboard(warehouse, star)

@@ -50,6 +50,14 @@ def test_old_releases_may_come_last_and_twice(spark, warehouse, awkward_dir, mak
     assert_matches_sql(restarted.result(), BATCHWISE[make_job], awkward_dir)
 
 
+def test_unmatched_new_locations_are_kept(spark, warehouse, awkward_dir):
+    job = new_locations(warehouse, Star.from_folder(spark, awkward_dir))
+    job.apply(read_table(spark, awkward_dir, EXPORT_ROWS), 0)
+    assert not job.unmatched().isEmpty()
+    uncoded = f"FROM ({streams_sql.NEW_LOCATIONS}) WHERE iso3_code IS NULL"
+    assert_matches_sql(job.unmatched(), uncoded, awkward_dir)
+
+
 def test_copies_are_recognized_after_a_restart(spark, warehouse, awkward_dir, tmp_path):
     rows, landing = read_table(spark, awkward_dir, EXPORT_ROWS), str(tmp_path)
     for arriving in (rows.where(F.col("export_id") > 3), rows):
