@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from starprofile.operators.groups import last_per_key
 from starprofile.sources.warehouse import Warehouse
 
+# A batch that touches more values than this will hit most files anyway.
+_MAX_LISTED_VALUES = 10_000
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -17,7 +20,8 @@ class KeyedTable:
 
     An upsert appends, and reading picks among a key's rows. The choice depends on the rows
     alone, so late, repeated and replayed batches need no care. Every ``compact_every`` batches
-    the table is rewritten without the rows that have lost.
+    the table is rewritten without the rows that have lost, sorted by the integer column
+    ``sorted_by`` so that reading a few keys can skip most of it.
     """
 
     warehouse: Warehouse
@@ -25,6 +29,7 @@ class KeyedTable:
     columns: str
     key: Sequence[str]
     order: Sequence[str]
+    sorted_by: str = "location_id"
     pick: Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame] = last_per_key
     compact_every: int = 50
 
@@ -39,11 +44,17 @@ class KeyedTable:
     def upsert(self, winners: DataFrame, batch_id: int) -> None:
         self.warehouse.append(self.name, winners)
         if (batch_id + 1) % self.compact_every == 0:
-            self.warehouse.replace(self.name, self.current())
+            ranges = self.current().repartitionByRange(self.sorted_by, *self.key)
+            self.warehouse.replace(self.name, ranges.sortWithinPartitions(self.sorted_by))
+
+    def current(self) -> DataFrame:
+        return self.winners(self.warehouse.table(self.name))
 
-    def current(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match ``among`` on its columns, part of the key."""
+    def current_among(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that match ``wanted`` on its columns, which include ``sorted_by``."""
         rows = self.warehouse.table(self.name)
-        if among is not None:
-            rows = rows.join(among.distinct(), among.columns, "left_semi")
-        return self.winners(rows)
+        values = wanted.select(self.sorted_by).distinct().take(_MAX_LISTED_VALUES + 1)
+        if 0 < len(values) <= _MAX_LISTED_VALUES:
+            listed = ", ".join(str(value) for (value,) in values)
+            rows = rows.where(f"{self.sorted_by} IN ({listed})")
+        return self.winners(rows.join(wanted.distinct(), wanted.columns, "left_semi"))

@@ -7,6 +7,7 @@ one row per key, so a hot location or cell never reaches a join or a single task
 from __future__ import annotations
 
 from abc import abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,8 +89,9 @@ class KpiTotals(BatchwiseJob):
         cell = f"{_typed(*CELL, 'val')}, {_RELEASE}, location_range bigint"
         total = f"{_typed(*self._GROUP)}, total double, n_cells bigint"
         part = f"{total}, location_range bigint, batch_id bigint"
-        self.cells = KeyedTable(warehouse, f"{self.name}_cells", cell, CELL, RELEASE_ORDER)
-        self.parts = KeyedTable(warehouse, f"{self.name}_parts", part, self._PART, ["batch_id"])
+        by_range = partial(KeyedTable, warehouse, sorted_by="location_range")
+        self.cells = by_range(f"{self.name}_cells", cell, CELL, RELEASE_ORDER)
+        self.parts = by_range(f"{self.name}_parts", part, self._PART, ["batch_id"])
         warehouse.create(self.name, total)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -101,7 +103,7 @@ class KpiTotals(BatchwiseJob):
         with cached(self.cells.winners(numbers)) as changed:
             self.cells.upsert(changed, batch_id)
             parts = (
-                self.cells.current(among=changed.select(*self._PART))
+                self.cells.current_among(changed.select(*self._PART))
                 .groupBy(*self._PART)
                 .agg(F.sum("val").alias("total"), F.count("*").alias("n_cells"))
             )
@@ -166,7 +168,7 @@ class ClusterScoring(BatchwiseJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self.rates.winners(_newest_rates(batch, self.star))) as changed:
             self.rates.upsert(changed, batch_id)
-            rates = self.rates.current(among=changed.select("location_id"))
+            rates = self.rates.current_among(changed.select("location_id"))
             profiles = complete_only(pivot_rates(rates, ["location_id"], self.model.scaling.causes))
             scores = self.model.place(profiles).select("location_id", "cluster_id", "distance")
             self.scores.upsert(scores.withColumn("batch_id", F.lit(batch_id)), batch_id)

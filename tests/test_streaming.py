@@ -79,11 +79,25 @@ def test_release_days_do_not_depend_on_the_time_zone(spark, warehouse, awkward_d
     assert_matches_sql(daily, streams_sql.DAILY_QUALITY, awkward_dir)
 
 
-def test_compaction_keeps_only_current_rows(spark, warehouse):
-    table = KeyedTable(warehouse, "t", "id int, version int", ["id"], ["version"], compact_every=3)
+@pytest.fixture
+def versions(warehouse):
+    columns = "id bigint, version int"
+    return KeyedTable(warehouse, "versions", columns, ["id"], ["version"], "id", compact_every=3)
+
+
+def test_compaction_keeps_only_current_rows(spark, warehouse, versions):
     stored = []
     for batch_id, version in enumerate([5, 9, 7]):
-        table.upsert(small_frame(spark, [(1, version)], id="int", version="int"), batch_id)
-        stored.append(warehouse.table("t").count())
+        versions.upsert(small_frame(spark, [(1, version)], id="bigint", version="int"), batch_id)
+        stored.append(warehouse.table("versions").count())
     assert stored == [1, 2, 1]
-    assert tuples(table.current()) == [(1, 9)]
+    assert tuples(versions.current()) == [(1, 9)]
+
+
+@pytest.mark.parametrize(("n_wanted", "is_pushed_down"), [(0, False), (20, True), (10_001, False)])
+def test_a_few_keys_are_looked_for_in_the_files(spark, versions, capsys, n_wanted, is_pushed_down):
+    versions.upsert(spark.range(12_000).withColumn("version", F.lit(1)), 0)
+    found = versions.current_among(spark.range(n_wanted))
+    found.explain("formatted")
+    assert ("In(id, [" in capsys.readouterr().out) == is_pushed_down
+    assert found.count() == n_wanted
