@@ -18,16 +18,14 @@ ship_with_tasks(__name__)
 def points_to_keep(
     points: np.ndarray, ring_sizes: np.ndarray, shape_of_ring: np.ndarray, tolerance: float
 ) -> np.ndarray:
-    """Mark the points that stay.
+    """Mark the points that stay, among them the first and last of every ring.
 
     After plain Douglas-Peucker (1973), a segment is split further while its ring has under four
     points, it meets another segment of its shape, or it has jumped over another ring.
     """
     ring_of = np.repeat(np.arange(len(ring_sizes)), ring_sizes)
     shape_of = shape_of_ring[ring_of]
-    last = np.cumsum(ring_sizes) - 1
-    keep = np.zeros(len(points), bool)
-    keep[last - ring_sizes + 1] = keep[last] = True
+    keep = (np.diff(ring_of, prepend=-1) != 0) | (np.diff(ring_of, append=-1) != 0)
 
     def segments(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         kept = np.flatnonzero(keep & wanted)

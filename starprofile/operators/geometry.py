@@ -2,7 +2,6 @@
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,27 +47,35 @@ def simplify(shapes: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     Shapes are simplified where they are read, without a shuffle.
     """
 
-    def kept_positions(batch: pa.Array) -> pa.Array:
-        return _kept_positions(batch, tolerance)
+    def kept_positions(x: pa.Array, y: pa.Array, rings: pa.Array, polygons: pa.Array) -> pa.Array:
+        return _kept_positions(x, y, rings, polygons, tolerance)
 
-    kept = F.arrow_udf(kept_positions, "array<array<array<int>>>")("polygons")
+    # Python gets flat lists only. For a nested list whose inner levels are all empty, the JVM
+    # sends no offsets, and PyArrow then reads memory that is not its own.
+    flat = (
+        "transform(flatten(flatten(polygons)), point -> point[0])",
+        "transform(flatten(flatten(polygons)), point -> point[1])",
+        "transform(flatten(polygons), ring -> size(ring))",
+        "transform(polygons, rings -> size(rings))",
+    )
+    kept = F.arrow_udf(kept_positions, "array<array<array<int>>>")(*map(F.expr, flat))
     thinned = """zip_with(polygons, kept, (rings, kept_in_rings) ->
                  zip_with(rings, kept_in_rings, (ring, nos) -> transform(nos, no -> ring[no])))"""
     return shapes.withColumn("kept", kept).withColumn("polygons", F.expr(thinned))
 
 
-def _kept_positions(shapes: pa.Array, tolerance: float) -> pa.Array:
-    polygons = shapes.flatten()
-    rings = polygons.flatten()
-    x, y = (pc.list_element(rings.flatten(), axis).to_numpy() for axis in (0, 1))
-    n_polygons, n_rings, n_points = (
-        level.value_lengths().fill_null(0).to_numpy() for level in (shapes, polygons, rings)
-    )
-    shape_of_ring = np.repeat(np.repeat(np.arange(len(shapes)), n_polygons), n_rings)
-    kept = np.flatnonzero(points_to_keep(x + 1j * y, n_points, shape_of_ring, tolerance))
-    ring = np.repeat(np.arange(len(rings)), n_points)[kept]
+def _kept_positions(
+    x: pa.Array, y: pa.Array, ring_sizes: pa.Array, polygon_sizes: pa.Array, tolerance: float
+) -> pa.Array:
+    """From one list per shape, the positions that stay in each of its polygons and rings."""
+    points = x.flatten().to_numpy() + 1j * y.flatten().to_numpy()
+    n_points, n_rings = ring_sizes.flatten().to_numpy(), polygon_sizes.flatten().to_numpy()
+    n_polygons = polygon_sizes.value_lengths().fill_null(0).to_numpy()
+    shape_of_ring = ring_sizes.value_parent_indices().to_numpy()
+    kept = np.flatnonzero(points_to_keep(points, n_points, shape_of_ring, tolerance))
+    ring = np.repeat(np.arange(len(n_points)), n_points)[kept]
     nested = pa.array(kept - (np.cumsum(n_points) - n_points)[ring], pa.int32())
-    for sizes in (np.bincount(ring, minlength=len(rings)), n_rings, n_polygons):
+    for sizes in (np.bincount(ring, minlength=len(n_points)), n_rings, n_polygons):
         nested = pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)], nested)
     return nested
 

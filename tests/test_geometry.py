@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from starprofile.functions.rings import points_to_keep
+from starprofile.operators import geometry
 from starprofile.queries import maps
 from starprofile.schema import FEATURES
 from starprofile.sources import geojson
@@ -114,6 +115,13 @@ def test_degenerate_rings_keep_four_points(ring):
     assert len(simplify([[ring]])[0][0]) >= 4
 
 
+@pytest.mark.parametrize("polygons", ["NULL", "array()", "array(array())", "array(array(array()))"])
+def test_a_batch_without_any_point_passes_through(spark, polygons):
+    nested = "array<array<array<array<double>>>>"
+    shapes = spark.range(16).selectExpr(f"CAST({polygons} AS {nested}) AS polygons")
+    assert geometry.simplify(shapes).select("polygons").collect() == shapes.collect()
+
+
 def test_random_crowded_shapes():
     rng = np.random.default_rng(3)
 
