@@ -17,6 +17,7 @@ from pathlib import Path
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,8 +69,9 @@ class Codec:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
-        self._bytes = {rank: token for token, rank in ranks.items()}
-        self._split = regex.compile(pattern).findall
+        by_id = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
+        self._pattern = regex.compile(pattern)
         self._automaton = ahocorasick.Automaton()
         for token in self._ranks:
             self._automaton.add_word(token, (len(token) - 1, token))
@@ -80,11 +82,16 @@ class Codec:
 
     def encode(self, text: bytes) -> bytes:
         """The packed ids of a UTF-8 text. Broken bytes count as the replacement character."""
-        return b"".join(map(self._pieces.__getitem__, self._split(text.decode(errors="replace"))))
+        pieces = self._pattern.findall(text.decode(errors="replace"), concurrent=False)
+        return b"".join(map(self._pieces.__getitem__, pieces))
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed ids stand for."""
-        return b"".join(map(self._bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        tokens = self._tokens.take(np.frombuffer(ids, "<u4"))
+        if tokens.null_count:
+            raise IndexError("an id is not in the vocabulary")
+        _, _, content = tokens.buffers()
+        return content[: tokens.total_values_length].to_pybytes()
 
     def _encode_piece(self, piece: str) -> bytes:
         piece = piece.encode().decode("latin-1")
