@@ -2,19 +2,59 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starprofile.llm import bpe, secret_scan, warc
+from starprofile.llm import (
+    bpe,
+    embeddings,
+    packing,
+    pii,
+    quality,
+    secret_scan,
+    simhash,
+    suffixes,
+    toxicity,
+    warc,
+)
 from starprofile.llm.vocabulary import tokenizer_file
 from starprofile.runtime import scratch_folder, spread
 
+log = logging.getLogger(__name__)
+
+PACKING_TOKENIZER = "word_bpe_49k.json"
+PSEUDONYM_KEY_SETTING = "spark.starprofile.pseudonym.secret"
+_TRIAL_KEY = "for trials only"
+_TOXIC_FROM = 0.7
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A corpus table, in at least as many parts as there are cores."""
     return spread(spark.read.parquet(f"{data_dir}/{name}.parquet"))
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The session's key for pseudonyms. Without one, a public key lets trials be repeated."""
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
+    if not key:
+        log.warning("%s is not set, so anyone can undo these pseudonyms", PSEUDONYM_KEY_SETTING)
+    return key or _TRIAL_KEY
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and the smallest id among its near duplicates."""
+    return simhash.near_duplicates(read_table(spark, data_dir)).select(
+        "doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id"
+    )
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates with its label, and the smallest id among them."""
+    return embeddings.near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     ranks_file = tokenizer_file("byte_bpe_multi_50k.tiktoken")
@@ -26,6 +66,36 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document an earlier one already has, and a digest of the rest."""
+    return suffixes.find_repeats(read_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        F.expr("aggregate(spans, 0L, (n, span) -> n + span.end - span.start)").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measurements, the boilerplate it loses, and whether it is kept."""
+    return quality.assess(read_table(spark, data_dir)).drop("clean_text")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, and its checksum."""
+    pieces = packing.pack(read_table(spark, data_dir), tokenizer_file(PACKING_TOKENIZER))
+    return pieces.select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("token_ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages to WARC files, and describe each record as it is read back."""
     folder = scratch_folder(spark, "archives")
@@ -40,6 +110,30 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with pseudonyms for its personal data, and what was replaced."""
+    return pii.pseudonymize(read_table(spark, data_dir), pseudonym_key(spark)).select(
+        "doc_id",
+        "text",
+        F.size("pii_kinds").cast("long").alias("n_replaced"),
+        F.array_join("pii_kinds", ",").alias("kinds"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A third of the labels is held out to judge the model by."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    docs, labels = read_table(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    model = toxicity.train(docs.where(~held_out), labels.where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= _TOXIC_FROM).cast("int").alias("predicted"),
+        "n_terms",
+    )
+
+
 def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of the shaped."""
 
