@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import heapq
 import math
-import struct
 from collections import Counter
 from collections.abc import Mapping
 from pathlib import Path
@@ -17,18 +16,17 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from starprofile.llm.columns import utf8
 from starprofile.llm.storage import settle, shuffle_partitions
-from starprofile.llm.tasks import Memo, PerWorker, map_values
+from starprofile.llm.tasks import PerWorker, map_values
+from starprofile.llm.word_encoder import WordEncoder, packed
 from starprofile.operators.joins import broadcast_if_few
 from starprofile.runtime import nested_literal, ship_with_tasks, small_frame
 
 ship_with_tasks(__name__)
 
 _ID_BYTES = 4
-_WHITE_SPACE_PROBE = b" One  two,\tthree's\r\n\n4 \x0b\x0c five "
 
 
 class Placement(NamedTuple):
@@ -97,7 +95,7 @@ def sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataF
     n_tokens = F.col("n_tokens")
     n_padding = F.when(F.bit_count(n_tokens) == 1, 0).otherwise(capacity - n_tokens)
     ids = F.aggregate("pieces.token_ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
-    padded = F.rpad(ids, ((n_tokens + n_padding) * _ID_BYTES).cast("int"), F.lit(_packed([pad_id])))
+    padded = F.rpad(ids, ((n_tokens + n_padding) * _ID_BYTES).cast("int"), F.lit(packed([pad_id])))
     return (
         pieces.repartition("sequence_id")
         .groupBy("sequence_id")
@@ -150,34 +148,11 @@ def shortest_pack_first(
     return plan
 
 
-class Encoder:
-    """A tokenizer that remembers the ids of words, if white space makes no difference to it."""
-
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._words = Memo(self._as_a_whole)
-        by_word = self._word_by_word(_WHITE_SPACE_PROBE) == self._as_a_whole(_WHITE_SPACE_PROBE)
-        self.encode = self._word_by_word if by_word else self._as_a_whole
-
-    def _word_by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self._words.__getitem__, text.split()))
-
-    def _as_a_whole(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return _packed(encoding.ids)
-
-
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 def _cut(docs: DataFrame, tokenizer_file: str | Path, capacity: int, end_id: int) -> DataFrame:
-    encoder = PerWorker(docs.sparkSession, Encoder, Path(tokenizer_file).read_text("utf-8"))
+    encoder = PerWorker(docs.sparkSession, WordEncoder, Path(tokenizer_file).read_text("utf-8"))
 
     def pieces_of(text: bytes) -> tuple[int, list[bytes]]:
-        ids, step = encoder.get().encode(text) + _packed([end_id]), capacity * _ID_BYTES
+        ids, step = encoder.get().encode(text) + packed([end_id]), capacity * _ID_BYTES
         return len(ids) // _ID_BYTES, [ids[at : at + step] for at in range(0, len(ids), step)]
 
     texts = docs.select("doc_id", utf8().alias("text"))

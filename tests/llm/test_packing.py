@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from starprofile.llm import packing
 from starprofile.llm.vocabulary import tokenizer_file
+from starprofile.llm.word_encoder import WordEncoder
 from tests.llm.corpus import ODD_TEXTS, frame, numbered, prose, sample_rows
 
 WORDS = "word_bpe_49k.json"
@@ -62,8 +63,9 @@ def test_empty_table(spark):
 @pytest.mark.parametrize("name", [WORDS, "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_ids(name):
     definition = tokenizer_file(name).read_text("utf-8")
-    encoder, tokenizer = packing.Encoder(definition), Tokenizer.from_str(definition)
-    for text in filter(None, ODD_TEXTS):
+    encoder, tokenizer = WordEncoder(definition), Tokenizer.from_str(definition)
+    every_letter = " ".join(f"{c} {c}a{c}. A{c}{c}?!" for c in map(chr, range(0x400)))
+    for text in filter(None, [*ODD_TEXTS, every_letter]):
         ids = tokenizer.encode(text, add_special_tokens=False).ids
         assert unpacked(encoder.encode(text.encode())) == ids
 
