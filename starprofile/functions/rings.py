@@ -14,6 +14,11 @@ from starprofile.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# On a sawtooth every split peels off a single point, which takes quadratic time. So after this
+# many levels, a stretch that is still this long is cut in its middle half.
+_PLAIN_LEVELS = _LONG_STRETCH = 64
+_PAIRS_AT_ONCE = 2**16
+
 
 def points_to_keep(
     points: np.ndarray, ring_sizes: np.ndarray, shape_of_ring: np.ndarray, tolerance: float
@@ -21,7 +26,8 @@ def points_to_keep(
     """Mark the points that stay, among them the first and last of every ring.
 
     After plain Douglas-Peucker (1973), a segment is split further while its ring has under four
-    points, it meets another segment of its shape, or it has jumped over another ring.
+    points, it meets another segment of its shape, or it has jumped over another ring. Rings may go
+    on touching where they touched before.
     """
     ring_of = np.repeat(np.arange(len(ring_sizes)), ring_sizes)
     shape_of = shape_of_ring[ring_of]
@@ -51,7 +57,7 @@ def _split(
     points: np.ndarray, keep: np.ndarray, start: np.ndarray, end: np.ndarray, tolerance: float
 ) -> None:
     """Split each segment at its farthest point, then its halves until all is within tolerance."""
-    limit = -1.0
+    limit, level = -1.0, 0
     while (splittable := end > start + 1).any():
         start, end = start[splittable], end[splittable]
         owner, inner, offsets = _ranges(start + 1, end)
@@ -60,18 +66,23 @@ def _split(
         reach = (away * along.conj()).real / np.maximum((along * along.conj()).real, 1e-300)
         distance = np.abs(away - np.clip(reach, 0, 1) * along)
         worst = np.maximum.reduceat(distance, offsets)
-        cut = np.minimum.reduceat(np.where(distance == worst[owner], inner, len(points)), offsets)
+        if level >= _PLAIN_LEVELS:
+            length = (end - start)[owner]
+            is_outer = np.abs(2 * inner - (start + end)[owner]) > length // 2
+            distance[is_outer & (length > _LONG_STRETCH)] = -1
+        is_farthest = distance == np.maximum.reduceat(distance, offsets)[owner]
+        cut = np.minimum.reduceat(np.where(is_farthest, inner, len(points)), offsets)
         cut = np.where(worst > 0, cut, (start + end) // 2)
         too_far = ~(worst <= limit)
         keep[cut[too_far]] = True
         start, end = np.r_[start[too_far], cut[too_far]], np.r_[cut[too_far], end[too_far]]
-        limit = tolerance
+        limit, level = tolerance, level + 1
 
 
 def _conflicts(
     points: np.ndarray, start: np.ndarray, end: np.ndarray, ring: np.ndarray, shape: np.ndarray
 ) -> np.ndarray:
-    """Mark segments that meet one that is not next to them, or that have jumped over a ring."""
+    """Mark segments that cross or newly touch another, or that have jumped over a ring."""
     a, b = points[start], points[end]
     first = np.searchsorted(ring, ring)
     following = np.where(np.diff(ring, append=-1) == 0, np.arange(len(ring)) + 1, first)
@@ -80,35 +91,54 @@ def _conflicts(
     faulty[following[faulty]] = True
     for i, j in _nearby_pairs(points, start, end, shape):
         meet = _meet(a[i], b[i], a[j], b[j]) & (following[i] != j) & (following[j] != i)
-        faulty[i[meet]] = faulty[j[meet]] = True
-        # A ring that crosses nothing changes sides as a whole, so its first point stands for it.
-        i, j = np.r_[i, j], np.r_[j, i]
-        tested = (first[j] == j) & (ring[i] != ring[j])
-        i, j = i[tested], j[tested]
-        faulty[i[_jumped_over(points, start[i], end[i], a[j])]] = True
+        cross = _cross(a[i], b[i], a[j], b[j])
+        faulty[i[cross]] = faulty[j[cross]] = True
+        # A ring that crosses nothing changes sides only as a whole or between two contacts, so its
+        # first segment and those at the contacts stand for it.
+        i, j, meet = np.r_[i, j], np.r_[j, i], np.r_[meet, meet]
+        tested = (meet | (first[j] == j) & (ring[i] != ring[j])) & ~faulty[i]
+        i, j = np.tile(i[tested], 2), j[tested]
+        faulty[i[_displaced(points, start[i], end[i], np.r_[a[j], b[j]])]] = True
     return faulty
 
 
 def _nearby_pairs(
     points: np.ndarray, start: np.ndarray, end: np.ndarray, shape: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Sweep each shape from west to east for segments whose original stretches' boxes overlap."""
-    limits = np.column_stack([start, end]).ravel()
-    west, east, south, north = (
-        extreme(extreme.reduceat(axis, limits)[::2], axis[end])
-        for axis in (points.real, points.imag)
+    """The pairs of a shape's segments whose original stretches have overlapping boxes.
+
+    Segments that follow each other lie close together, so pairing up their boxes again and again
+    gives a tree. Only the children of boxes that overlap are compared.
+    """
+    limits, axes = np.column_stack([start, end]).ravel(), (points.real, points.imag)
+    low, high = (
+        np.stack([shape, *(extreme(extreme.reduceat(x, limits)[::2], x[end]) for x in axes)])
         for extreme in (np.minimum, np.maximum)
     )
-    order = np.lexsort((west, shape))
-    active, step = np.arange(len(order) - 1), 1
-    while len(active):
-        i, j = order[active], order[active + step]
-        reached = (shape[i] == shape[j]) & (west[j] <= east[i])
-        overlap = reached & (south[i] <= north[j]) & (south[j] <= north[i])
-        if overlap.any():
-            yield i[overlap], j[overlap]
-        step += 1
-        active = active[reached & (active + step < len(order))]
+    levels, pending = [], []
+    while (n_boxes := low.shape[1]) > 1:
+        pending.append((len(levels), np.arange(0, n_boxes - 1, 2), np.arange(1, n_boxes, 2)))
+        levels.append((low, high))
+        pairs = np.arange(0, n_boxes, 2)
+        low, high = np.minimum.reduceat(low, pairs, 1), np.maximum.reduceat(high, pairs, 1)
+    while pending:
+        level, i, j = pending.pop()
+        low, high = levels[level]
+        i, j = i[j < low.shape[1]], j[j < low.shape[1]]
+        overlap = ((low[:, i] <= high[:, j]) & (low[:, j] <= high[:, i])).all(axis=0)
+        i, j = i[overlap], j[overlap]
+        for first in range(0, len(i), _PAIRS_AT_ONCE):
+            some = slice(first, first + _PAIRS_AT_ONCE)
+            if level == 0:
+                yield i[some], j[some]
+            else:
+                left, right = 2 * i[some, None] + [0, 0, 1, 1], 2 * j[some, None] + [0, 1, 0, 1]
+                pending.append((level - 1, left.ravel(), right.ravel()))
+
+
+def _cross(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray) -> np.ndarray:
+    """Whether the segments ``ab`` and ``cd`` pass through each other."""
+    return (_side(a, b, c) * _side(a, b, d) < 0) & (_side(c, d, a) * _side(c, d, b) < 0)
 
 
 def _meet(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray) -> np.ndarray:
@@ -118,19 +148,25 @@ def _meet(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray) -> np.ndar
     return straddle & (np.abs(a - c + b - d) <= (np.abs(b - a) + np.abs(d - c)) * (1 + 1e-9))
 
 
-def _jumped_over(
+def _displaced(
     points: np.ndarray, start: np.ndarray, end: np.ndarray, spot: np.ndarray
 ) -> np.ndarray:
-    """Whether each ``spot`` lies between a segment and the stretch of ring that it replaces."""
+    """Whether a segment has moved onto or past each ``spot`` that its stretch did not touch."""
+
+    def touches(a: np.ndarray, b: np.ndarray, point: np.ndarray) -> np.ndarray:
+        return (_side(a, b, point) == 0) & (((a - point) * (b - point).conj()).real <= 0)
 
     def crosses_ray(a: np.ndarray, b: np.ndarray, origin: np.ndarray) -> np.ndarray:
         spans = (a.imag > origin.imag) != (b.imag > origin.imag)
         return spans & (_side(a, b, origin) == np.sign(b.imag - a.imag))
 
     owner, edge, _ = _ranges(start, end)
-    original = crosses_ray(points[edge], points[edge + 1], spot[owner])
-    crossings = np.bincount(owner[original], minlength=len(spot))
-    return crossings % 2 != crosses_ray(points[start], points[end], spot)
+    crossings, contacts = (
+        np.bincount(owner[test(points[edge], points[edge + 1], spot[owner])], minlength=len(spot))
+        for test in (crosses_ray, touches)
+    )
+    shortcut = points[start], points[end], spot
+    return (contacts == 0) & (touches(*shortcut) | (crossings % 2 != crosses_ray(*shortcut)))
 
 
 def _side(a: np.ndarray, b: np.ndarray, point: np.ndarray) -> np.ndarray:

@@ -5,12 +5,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starprofile.operators.keys import number_rows
+from starprofile.runtime import collect_categories
 
 # The properties that published boundaries keep their country code in, by priority.
 CODE_PROPERTIES = ("ISO_A3", "iso_a3")
@@ -29,20 +31,36 @@ def read_feature_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_feature_collections(spark: SparkSession, path: str, have_ids: bool = False) -> DataFrame:
-    """Read files that each hold a FeatureCollection.
+    """Read files that each hold a FeatureCollection or one Feature per line; others are an error.
 
     Published features seldom have a numeric ``id``. Unless ``have_ids`` says that these do, they
-    are numbered in file order. JSON cannot be split, so a file has to fit one task.
+    are numbered in file order. JSON cannot be split, so a FeatureCollection has to fit one task.
     """
-    collections = spark.read.schema("features array<string>").json(
-        path, multiLine=True, mode="FAILFAST"
+    file = F.col("_metadata.file_path")
+    lines = spark.read.text(path).where(F.col("value").rlike(r"\S"))
+    first_lines = (
+        lines.where("_metadata.file_block_start = 0")
+        .select(file, "value", F.monotonically_increasing_id().alias("line"))
+        .groupBy("file_path")
+        .agg(F.get_json_object(F.min_by("value", "line"), "$.type").alias("type"))
     )
-    listed = collections.selectExpr(
-        "_metadata.file_path AS path", "posexplode(features) AS (position, feature)"
+    line_files = collect_categories(first_lines.where("type = 'Feature'"), "boundary files")
+    is_by_line = file.isin([row.file_path for row in line_files])
+
+    refusal = F.concat(file, F.lit(" has neither a FeatureCollection nor one Feature per line"))
+    in_collections = (
+        spark.read.json(path, "features array<string>", multiLine=True, mode="FAILFAST")
+        .where(~is_by_line)
+        .select(file, F.lit(0), F.posexplode(F.coalesce("features", F.raise_error(refusal))))
     )
+    in_lines = lines.where(is_by_line).select(
+        file, "_metadata.file_block_start", F.monotonically_increasing_id(), "value"
+    )
+    order = ["path", "split", "position"]
+    listed = in_collections.union(in_lines).toDF(*order, "feature")
     if have_ids:
         return _with_own_ids(listed)
-    return number_rows(listed, ["path", "position"], "feature_id").select("feature_id", "feature")
+    return number_rows(listed, order, "feature_id").select("feature_id", "feature")
 
 
 def _with_own_ids(texts: DataFrame) -> DataFrame:
@@ -58,13 +76,16 @@ def parse_features(
     (polygon, ring, point, axis). It is ``no_area`` for other geometries, which stay JSON text in
     ``other_geometry``, and ``unreadable`` for text that is not JSON.
     """
-    # Spark stops reading after the first JSON value. A member behind it exposes trailing text.
+    # Spark stops reading after the first JSON value. So the text is put in an array, where only
+    # a single whole value can come right before an end mark that no text is able to imitate.
+    mark = F.xxhash64("feature").cast("string")
     wrapped = F.from_json(
-        F.concat(F.lit('{"body":'), "feature", F.lit(',"whole":true}')),
-        "body struct<properties: map<string, string>, geometry: struct<type: string>>, "
-        "whole boolean, corrupt string",
+        F.concat(F.lit('{"items":['), "feature", F.lit(',{"mark":'), mark, F.lit("}]}")),
+        "items array<struct<properties: map<string, string>, geometry: struct<type: string>, "
+        "mark: string>>, corrupt string",
         _STRICT_JSON,
     )
+    is_whole = F.col("corrupt").isNull() & (F.get("items", 1)["mark"] == mark)
     code = F.coalesce(*(F.try_element_at("body.properties", F.lit(p)) for p in code_properties))
 
     def coordinates(sql_type: str) -> str:
@@ -74,7 +95,7 @@ def parse_features(
     # Filters cannot be pushed through ``inline``, so they do not parse the text again.
     return (
         features.select("feature_id", "feature", F.inline(F.array(wrapped)))
-        .withColumn("body", F.expr("IF(whole AND corrupt IS NULL, body, NULL)"))
+        .withColumn("body", F.when(is_whole, F.get("items", 0)))
         .withColumns({"iso3_code": code, "geom_type": F.col("body.geometry.type")})
         .selectExpr(
             "feature_id",
@@ -95,7 +116,7 @@ def feature_json() -> Column:
     """A shape as a GeoJSON Feature with its id and the single property ``iso3_code``."""
     return F.expr(
         """concat(
-            '{"type":"Feature","id":', feature_id,
+            '{"type":"Feature","id":', coalesce(string(feature_id), 'null'),
             ',"properties":', to_json(struct(iso3_code), map('ignoreNullFields', 'false')),
             ',"geometry":', CASE geom_type
                 WHEN 'Polygon' THEN to_json(struct(geom_type AS type, polygons[0] AS coordinates))
@@ -110,18 +131,27 @@ def write_feature_lines(shapes: DataFrame, path: str) -> None:
     shapes.select(feature_json()).write.text(path)
 
 
-def write_feature_collections(shapes: DataFrame, path: str, shapes_per_file: int = 1000) -> None:
+def write_feature_collections(shapes: DataFrame, path: str, max_bytes: int = 16 * 2**20) -> None:
     """Write files that a web map loads as they are, each one FeatureCollection.
 
-    A file holds about ``shapes_per_file`` features, so a world map of countries is one file.
+    Each task packs its own shapes. The features of a file take at most ``max_bytes``, unless it
+    is a single one that is larger.
     """
-    n_files = shapes.count() // shapes_per_file + 1
-    collections = (
-        shapes.groupBy(F.pmod(F.xxhash64("feature_id"), F.lit(n_files)))
-        .agg(F.collect_list(F.struct("feature_id", feature_json().alias("json"))).alias("listed"))
-        .selectExpr(
-            """concat('{"type":"FeatureCollection","features":[',
-                      array_join(sort_array(listed).json, ','), ']}')"""
-        )
-    )
-    collections.write.option("maxRecordsPerFile", 1).text(path)
+
+    def collection(features: list[bytes]) -> pa.RecordBatch:
+        text = b'{"type":"FeatureCollection","features":[' + b",".join(features) + b"]}"
+        return pa.record_batch({"value": pa.array([text], pa.string())})
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features, n_bytes = [], 0
+        for feature in (feature for batch in batches for feature in batch[0].to_pylist()):
+            if features and n_bytes + len(feature) > max_bytes:
+                yield collection(features)
+                features, n_bytes = [], 0
+            features.append(feature)
+            n_bytes += len(feature) + 1
+        if features:
+            yield collection(features)
+
+    texts = shapes.select(feature_json().cast("binary").alias("feature"))
+    texts.mapInArrow(pack, "value string").write.option("maxRecordsPerFile", 1).text(path)

@@ -113,13 +113,22 @@ def is_inside(point: list, ring: list) -> bool:
     return sum((_turn(a, b, point) > 0) == (b[1] > a[1]) for a, b in passing) % 2 == 1
 
 
+def _sides(ring: list, other: list) -> set[bool]:
+    """Whether a ring has points inside another, outside it, or both. Shared points don't count."""
+    free = (p for p in ring if not any(_touch(p, p, *edge) for edge in pairwise(other)))
+    return {is_inside(point, other) for point in free}
+
+
 def is_valid(polygons: list) -> bool:
-    """No ring crosses or touches itself or another, and holes lie inside their outline."""
-    edges = []
-    for ring_no, ring in enumerate(ring for rings in polygons for ring in rings):
-        own = [(a, b) for a, b in pairwise(ring) if a != b]
-        edges += [(ring_no, no, len(own), edge) for no, edge in enumerate(own)]
-    for (ring, i, size, edge), (other_ring, j, _, other) in combinations(edges, 2):
-        if not (ring == other_ring and j - i in (1, size - 1)) and _touch(*edge, *other):
-            return False
-    return all(is_inside(hole[0], outline) for outline, *holes in polygons for hole in holes)
+    """No ring crosses itself or another, and holes lie inside their outline. Rings may touch."""
+    rings = [ring for rings in polygons for ring in rings]
+    edges = [(no, a, b) for no, ring in enumerate(rings) for a, b in pairwise(ring) if a != b]
+    touching = set()
+    for (i, a, b), (j, c, d) in combinations(edges, 2):
+        if _touch(a, b, c, d):
+            if _turn(a, b, c) * _turn(a, b, d) < 0 and _turn(c, d, a) * _turn(c, d, b) < 0:
+                return False
+            touching.add((i, j))
+    if any(len(_sides(rings[j], rings[i])) > 1 for i, j in touching if i != j):
+        return False
+    return all(False not in _sides(hole, outline) for outline, *holes in polygons for hole in holes)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -15,7 +14,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from starprofile.schema import TABLES
-from starprofile.sources.warehouse import Warehouse
 
 _ARROW_TYPES = {
     "smallint": pa.int16(),
@@ -28,6 +26,8 @@ _ARROW_TYPES = {
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -44,9 +44,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
-def reopened(warehouse: Warehouse) -> Warehouse:
-    """The warehouse as a new application sees it, with nothing in its catalog."""
-    return Warehouse(warehouse.spark, warehouse.path, f"reopened_{uuid.uuid4().hex}")
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, on leaving, holds the physical plans of the queries that ran inside."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList()
+
+    spark.range(1).collect()
+    last_before = executions().last().executionId()
+    yield plans
+    newest_first = executions().reverseIterator()
+    while (execution := newest_first.next()).executionId() > last_before:
+        plans.append(execution.physicalPlanDescription())
 
 
 def write_tables(folder: Path, tables: Mapping[str, list[dict]]) -> str:
@@ -61,10 +73,9 @@ def write_tables(folder: Path, tables: Mapping[str, list[dict]]) -> str:
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL on the tables of a folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(folder) / f"{name}.parquet"
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 

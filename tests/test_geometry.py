@@ -1,4 +1,5 @@
 import json
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -7,11 +8,12 @@ import pytest
 from starprofile.functions.rings import points_to_keep
 from starprofile.operators import geometry
 from starprofile.queries import maps
+from starprofile.runtime import small_frame
 from starprofile.schema import FEATURES
 from starprofile.sources import geojson
 from starprofile.sources.tables import read_table
 from tests import brute_force
-from tests.support import run_sql, tuples
+from tests.support import executed_plans, run_sql, tuples
 
 TOLERANCE = 0.05
 
@@ -96,6 +98,41 @@ def test_a_point_stays_if_removing_it_would_break_the_shape(polygons):
     assert [0.5, -0.04] in result[0][0] and [0.5, 1.01] not in result[0][0]
 
 
+def traced(*corners):
+    """A ring with 200 points along each of its sides."""
+    sides = (np.linspace(a, b, 200, endpoint=False) for a, b in zip(corners, corners[1:] + corners))
+    return [*np.vstack(list(sides)).tolist(), list(corners[0])]
+
+
+SQUARE = traced((0, 0), (1, 0), (1, 1), (0, 1))
+
+
+@pytest.mark.parametrize(
+    "polygons",
+    [
+        [[SQUARE], [traced((1, 1), (2, 1), (2, 2), (1, 2))]],
+        [[SQUARE], [traced((1, 0), (2, 0), (2, 1), (1, 1))]],
+        [[SQUARE, traced((0.5, 0), (0.75, 0.25), (0.5, 0.5), (0.25, 0.25))]],
+    ],
+    ids=["islands at a corner", "islands along a side", "hole at the outline"],
+)
+def test_rings_that_touch_keep_only_their_corners(polygons):
+    assert n_points(simplify(polygons)) == 10
+
+
+def test_a_hole_that_touches_the_outline_is_not_left_outside():
+    polygons = [[BULGING, [[0, 0], [0.5, -0.03], [0.5, -0.01], [0, 0]]]]
+    assert brute_force.is_valid(polygons)
+    assert [0.5, -0.04] in assert_well_simplified(polygons, simplify(polygons))[0][0]
+
+
+def test_a_long_sawtooth_from_south_to_north_takes_seconds():
+    coast = [[0.2 * (no % 2), no / 10] for no in range(100_000)]
+    started = time.process_time()
+    assert n_points(simplify([[[*coast, [9, 10_000], [9, 0], coast[0]]]])) >= len(coast)
+    assert time.process_time() - started < 20
+
+
 def test_an_island_in_a_shallow_bay_is_not_swallowed():
     coast = [[0, 0], [0.5, 0.04], [1, 0], [1, 1], [0, 1], [0, 0]]
     island = [[0.45, 0.01], [0.55, 0.01], [0.5, 0.02], [0.45, 0.01]]
@@ -144,12 +181,38 @@ def test_random_crowded_shapes():
 def test_feature_collections_keep_every_geometry(spark, awkward_dir, tmp_path):
     shapes = geojson.parse_features(read_table(spark, awkward_dir, FEATURES))
     shapes = shapes.where("status <> 'unreadable'")
-    geojson.write_feature_collections(shapes, str(tmp_path / "out"), shapes_per_file=4)
+    with executed_plans(spark) as plans:
+        geojson.write_feature_collections(shapes, str(tmp_path / "out"), max_bytes=600)
+    assert "Exchange" not in "".join(plans)
 
-    documents = [json.loads(file.read_text()) for file in (tmp_path / "out").glob("part-*")]
+    texts = [file.read_bytes() for file in (tmp_path / "out").glob("part-*")]
+    documents = list(map(json.loads, texts))
+    assert all(len(text) < 650 or len(json.loads(text)["features"]) == 1 for text in texts)
     assert len(documents) > 1
     assert {document["type"] for document in documents} == {"FeatureCollection"}
     features = geojson.read_feature_collections(spark, str(tmp_path / "out"))
     again = geojson.parse_features(features, ["iso3_code"])
     assert tuples(again.drop("feature_id")) == tuples(shapes.drop("feature_id"))
     assert tuples(again.select("feature_id")) == [(no + 1,) for no in range(shapes.count())]
+
+
+POINT = '{"type":"Feature","properties":{},"geometry":{"type":"Point","coordinates":[%d,0]}}'
+
+
+def test_text_after_a_feature_makes_it_unreadable(spark):
+    # The endings are made up to slip past the parser.
+    endings = [" \n", ',"x":1', ",{}", "]", '],"x":[1', "}", ',{"mark":0}]} ', " 1"]
+    rows = enumerate(POINT % 0 + ending for ending in endings)
+    shapes = geojson.parse_features(small_frame(spark, rows, **FEATURES.columns))
+    assert tuples(shapes.where("status <> 'unreadable'").select("feature_id")) == [(0,)]
+
+
+def test_features_may_stand_one_per_line_but_in_no_other_layout(spark, tmp_path):
+    (tmp_path / "a.geojsonl").write_text(f"\n{POINT % 1}\n{POINT % 2}\n")
+    collection = f'{{"type":"FeatureCollection","features":[\n{POINT % 3}\n]}}'
+    (tmp_path / "b.geojson").write_text(collection)
+    features = geojson.read_feature_collections(spark, str(tmp_path))
+    assert tuples(features) == [(no, POINT % no) for no in (1, 2, 3)]
+    (tmp_path / "c.json").write_text('{"type":"Topology","objects":{}}')
+    with pytest.raises(Exception, match="neither a FeatureCollection"):
+        geojson.read_feature_collections(spark, str(tmp_path))
