@@ -14,15 +14,15 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starprofile.functions.vectors import as_matrix, nearest_centre
-from starprofile.operators.seeding import starting_centres
+from starprofile.operators.seeding import choose_centres, draw_candidates, split_segments
 from starprofile.runtime import cached, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -40,8 +40,6 @@ class Settings:
     max_iterations: int = 300
     # A fit is finished when the squared movements of its centres add up to no more than this.
     tolerance: float = 1e-4
-    # Starting centres are chosen on a weighted sample of about this size, three times at most.
-    seeding_rows: int = 10_000
 
 
 DEFAULTS = Settings()
@@ -83,9 +81,7 @@ def fit_starts(points: DataFrame, ks: Sequence[int], settings: Settings = DEFAUL
         return fit.movement <= settings.tolerance and gain <= 1e-5 * fit.inertia
 
     with cached(_essentials(points)) as kept:
-        seeds = starting_centres(kept, ks, settings.starts, settings.seed, settings.seeding_rows)
-        fits = [Fit(centres, segment, start) for segment, start, centres in seeds]
-        return _iterate(kept, fits, finished, settings.max_iterations)
+        return _iterate(kept, list(_starts(kept, ks, settings)), finished, settings.max_iterations)
 
 
 def best_fits(fits: Iterable[Fit]) -> list[Fit]:
@@ -129,6 +125,17 @@ def _essentials(points: DataFrame) -> DataFrame:
     return _with_segment(points).select("segment", "location_id", "features")
 
 
+def _starts(points: DataFrame, ks: Sequence[int], settings: Settings) -> Iterator[Fit]:
+    drawn = draw_candidates(points, max(ks), settings.seed)
+    # One pass weighs each candidate by the points nearest to it, and moves it to their mean.
+    pools = [Fit(candidates, segment) for segment, candidates in sorted(drawn.items())]
+    for pool in _iterate(points, pools, lambda fit: True, max_iterations=1):
+        for start, k in product(range(settings.starts), ks):
+            if k < pool.k:
+                random = np.random.default_rng([settings.seed, k, start])
+                yield Fit(choose_centres(pool.means, pool.sizes, k, random), pool.segment, start)
+
+
 def _iterate(
     points: DataFrame, fits: Sequence[Fit], finished: Callable[[Fit], bool], max_iterations: int
 ) -> list[Fit]:
@@ -166,16 +173,14 @@ def _partition_totals(
             terms = np.column_stack([np.ones(len(matrix)), squares, offsets])
             totals[n] += np.eye(fit.k)[nearest].T @ terms
             np.minimum.at(first_ids[n], nearest, rows["location_id"].to_numpy())
-    for n, table in totals.items():
-        yield pa.record_batch(
-            {
-                "fit": np.full(table.size, n),
-                "slot": np.arange(table.size),
-                "total": table.ravel(),
-                "first_id": np.repeat(first_ids[n], table.shape[1]),
-                "n_partitions": np.full(table.size, 1),
-            }
-        )
+    parts = {
+        "fit": [np.full(table.size, n) for n, table in totals.items()],
+        "slot": [np.arange(table.size) for table in totals.values()],
+        "total": [table.ravel() for table in totals.values()],
+        "first_id": [np.repeat(first_ids[n], table.shape[1]) for n, table in totals.items()],
+        "n_partitions": [np.full(table.size, 1) for table in totals.values()],
+    }
+    yield pa.record_batch({name: np.concatenate(values) for name, values in parts.items()})
 
 
 def _measured(fit: Fit, totals: np.ndarray, first_ids: np.ndarray) -> Fit:
@@ -199,8 +204,6 @@ def _by_segment(
     batches: Iterator[pa.RecordBatch], fits: Mapping[int, Fit]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, dict[int, Fit]]]:
     """Cut batches by segment, giving the rows, their features and the fits that apply to them."""
-    for batch in batches:
-        for segment in batch["segment"].unique().to_pylist():
-            if own := {n: fit for n, fit in fits.items() if fit.segment == segment}:
-                rows = batch.filter(pc.equal(batch["segment"], segment))
-                yield rows, as_matrix(rows["features"]), own
+    for segment, rows in split_segments(batches):
+        if own := {n: fit for n, fit in fits.items() if fit.segment == segment}:
+            yield rows, as_matrix(rows["features"]), own

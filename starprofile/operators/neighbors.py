@@ -25,17 +25,10 @@ from starprofile.functions.vectors import (
 )
 from starprofile.operators.groups import top_per_group
 from starprofile.operators.tiles import BLOCK_ROWS, map_tiles
-from starprofile.runtime import (
-    collect_categories,
-    materialize,
-    materialize_counted,
-    ship_with_tasks,
-)
+from starprofile.runtime import materialize, materialize_counted, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Every task gets the pivots. Beyond this many, the cells grow instead and are cut into tiles.
-_MAX_PIVOTS = 65_536
 # Bounds the relative rounding error of a matrix product, so that no tie is lost to it.
 _SLACK = 1e-13
 # The radius of a point that has too few neighbours yet. Unlike infinity, it survives arithmetic.
@@ -46,7 +39,7 @@ def nearest_neighbors(
     points: DataFrame,
     n: int = 5,
     reach: float = 0.5,
-    cell_rows: int = 2048,
+    cell_rows: int | None = None,
     block_rows: int = BLOCK_ROWS,
     seed: int = 0,
 ) -> DataFrame:
@@ -55,13 +48,17 @@ def nearest_neighbors(
     Another cell is searched if its border is within ``reach`` times the distance of the n-th
     neighbour found at home. A reach of 1 is exact. A smaller one searches far fewer cells and
     misses little, since hardly any of a ball's volume lies beyond a plane near its surface.
+
+    Cells have about ``cell_rows`` points, by default twice the square root of their number. Then
+    neither the cells nor the pivots, which every task gets, grow in proportion to the data.
     """
     points = points.select("location_id", "features")
     # Ties go to the smaller id, so of equal points only the first n + 1 can be a neighbour.
     first_copies = top_per_group(points, [snapped("features")], ["location_id"], n + 1, "copy_no")
     candidates, n_candidates = materialize_counted(first_copies.drop("copy_no"), "candidates")
-    n_cells = min(n_candidates // cell_rows, 4 * math.isqrt(n_candidates), _MAX_PIVOTS)
-    pivots = _draw_pivots(candidates, n_cells / n_candidates, seed) if n_cells > 1 else []
+    n_cells = math.ceil(n_candidates / cell_rows if cell_rows else math.sqrt(n_candidates) / 2)
+    drawn = candidates.orderBy(uniform_draw("location_id", seed)).take(n_cells)
+    shared = points.sparkSession.sparkContext.broadcast(np.array([row.features for row in drawn]))
     everywhere = F.lit(_UNBOUNDED).alias("radius")
 
     def search(seekers: DataFrame, residents: DataFrame) -> DataFrame:
@@ -75,11 +72,6 @@ def nearest_neighbors(
         top = top_per_group(found, ["location_id"], ["distance", "neighbor_id"], n, "place")
         return top.select("location_id", "place", "neighbor_id", "distance")
 
-    if len(pivots) < 2:
-        seekers, residents = (side.withColumn("cell", F.lit(0)) for side in (points, candidates))
-        return best(search(seekers.select("*", everywhere), residents))
-
-    shared = points.sparkSession.sparkContext.broadcast(np.array(pivots))
     residents = materialize(_route(candidates, shared), "residents")
     seekers = materialize(_route(points, shared), "seekers")
     near = materialize(best(search(seekers.select("*", everywhere), residents)), "home-neighbors")
@@ -93,18 +85,13 @@ def nearest_neighbors(
     return best(near.drop("place").union(search(visitors, residents)))
 
 
-def _draw_pivots(candidates: DataFrame, chance: float, seed: int) -> list[tuple[float, ...]]:
-    drawn = candidates.where(uniform_draw("location_id", seed) < chance).select("features")
-    return sorted({tuple(row.features) for row in collect_categories(drawn, "pivots")})
-
-
 def _route(points: DataFrame, pivots: Broadcast, reach: float | None = None) -> DataFrame:
     """Add each point's own ``cell`` or, given a reach, repeat it for the other cells to search."""
 
     def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        origin = np.median(pivots.value, axis=0)
-        centres = pivots.value - origin
         for batch in batches:
+            origin = np.median(pivots.value, axis=0)
+            centres = pivots.value - origin
             for chunk in row_chunks(len(batch), len(centres)):
                 rows = batch[chunk]
                 matrix = as_matrix(rows["features"]) - origin

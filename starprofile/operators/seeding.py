@@ -1,118 +1,103 @@
-"""Starting centres for K-Means, chosen on a sample whose size does not grow with the data.
+"""Starting centres for K-Means, by k-means|| (Bahmani et al., 2012).
 
-Good starts save most passes over the points. The sample decides nothing but where they begin.
+A few passes over all points draw candidates, favouring points that lie far from those drawn so
+far. Every start and every cluster count then picks its centres from the same candidates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starprofile.functions.vectors import (
-    as_matrix,
-    nearest_centre,
-    snapped,
-    squared_distance_matrix,
-    uniform_draw,
-)
-from starprofile.runtime import collect_categories, nested_literal, ship_with_tasks
+from starprofile.functions.vectors import as_matrix, distance_matrix, snapped, uniform_draw
+from starprofile.operators.groups import top_per_group
+from starprofile.runtime import collect_categories, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_MAX_SETTLING_STEPS = 300
+_PASSES = 4
+_DRAWS_PER_CLUSTER = 8
+_TRIES = 3
+
+
+def draw_candidates(points: DataFrame, k: int, seed: int) -> dict[str, np.ndarray]:
+    """Distinct candidates for each segment: more than ``k``, or else all its distinct points."""
+    drawn: dict[str, set[tuple]] = defaultdict(set)
+    candidates: dict[str, np.ndarray] = {}
+    n_draws = _DRAWS_PER_CLUSTER * k
+    for number in count(1):
+        luck = uniform_draw("location_id", seed * 1000 + number).alias("luck")
+        entered = points.select("segment", snapped("features").alias("features"), luck)
+        leaders = entered.mapInArrow(partial(_leaders, candidates, n_draws), entered.schema)
+        winners = top_per_group(leaders, ["segment"], ["luck"], n_draws, "place")
+        rows = collect_categories(winners, "candidates")
+        for row in rows:
+            drawn[row.segment].add(tuple(row.features))
+        candidates = {segment: np.array(sorted(own)) for segment, own in drawn.items()}
+        if not any(number < _PASSES or len(drawn[row.segment]) <= k for row in rows):
+            return candidates
+
+
+def choose_centres(
+    candidates: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
+    """The tightest of a few clusterings of the weighted candidates."""
+    tries = [_cluster(candidates, weights, k, random) for _ in range(_TRIES)]
+    return min(tries, key=lambda own: weights @ distance_matrix(candidates, own).min(axis=1) ** 2)
 
 
-def starting_centres(
-    points: DataFrame, ks: Sequence[int], starts: int, seed: int, sample_rows: int
-) -> list[tuple[str, int, np.ndarray]]:
-    """``(segment, start, centres)`` for each k below the segment's number of distinct points.
+def split_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Cut batches into the rows of each segment."""
+    for batch in batches:
+        for segment in batch["segment"].unique().to_pylist():
+            yield segment, batch.filter(pc.equal(batch["segment"], segment))
 
-    Each start is a task of its own.
-    """
 
-    def seed_start(rows: pa.Table) -> pa.Table:
-        rows, start = rows.sort_by("location_id"), rows["start"][0].as_py()
-        matrix, weights = as_matrix(rows["features"]), rows["weight"].to_numpy()
-        drawn = (
-            _spread_out(matrix, weights, k, np.random.default_rng([seed, k, start]))
-            for k in ks
-            if k < len(matrix)
-        )
-        chosen = [_settled(matrix, weights, centres).tolist() for centres in drawn]
-        nested = pa.array([chosen], pa.list_(pa.list_(pa.list_(pa.float64()))))
-        return rows.select(["segment", "start"]).slice(0, 1).append_column("chosen", nested)
-
-    seeds = (
-        _weighted_sample(points, max(sample_rows, 20 * max(ks)), seed)
-        .selectExpr("*", f"explode(sequence(0, {starts - 1})) AS start")
-        .repartitionById(starts, "start")
-        .groupBy("segment", "start")
-        .applyInArrow(seed_start, "segment string, start int, chosen array<array<array<double>>>")
-    )
-    return [
-        (segment, start, np.array(centres))
-        for segment, start, chosen in sorted(seeds.collect())
-        for centres in chosen
-    ]
-
-
-def _weighted_sample(points: DataFrame, size: int, seed: int) -> DataFrame:
-    """Distinct points with a ``weight``: all of a segment's if few, else ``size`` to thrice that.
-
-    Points that are frequent or far out are likelier to be drawn, and weigh less in return
-    (Bachem et al., "Scalable k-Means Clustering via Lightweight Coresets", 2018).
-    """
-    mass = F.expr("aggregate(features, 0D, (total, x) -> total + x * x)")
-    points = points.withColumn("features", snapped("features"))
-    totals = points.groupBy("segment").agg(
-        F.approx_count_distinct("features").alias("distinct"),
-        F.count("*").alias("copies"),
-        F.sum(mass).alias("mass"),
-    )
-    total = nested_literal(
-        {row.segment: row.asDict() for row in collect_categories(totals, "segments")},
-        "map<string, struct<distinct: bigint, copies: bigint, mass: double>>",
-    )[F.col("segment")]
-    share = F.expr(
-        "greatest(1 / total.distinct, copies / total.copies, try_divide(copies * mass, total.mass))"
-    )
-    return (
-        points.groupBy("segment", "features")
-        .agg(F.count("*").alias("copies"), F.min("location_id").alias("location_id"))
-        .withColumns({"mass": mass, "total": total})
-        .withColumn("chance", F.least(F.lit(1.0), share * size))
-        .where(uniform_draw("location_id", seed) < F.col("chance"))
-        .selectExpr("segment", "location_id", "features", "copies / chance AS weight")
-    )
-
-
-def _spread_out(
-    matrix: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+def _cluster(
+    candidates: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> np.ndarray:
-    """``k`` points that lie far apart, by greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
-    picked = [random.choice(len(matrix), p=weights / weights.sum())]
-    gaps = ((matrix - matrix[picked]) ** 2).sum(axis=1)
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007), then Lloyd's algorithm."""
+    picked = [random.choice(len(candidates), p=weights / weights.sum())]
+    gaps = distance_matrix(candidates[picked], candidates)[0] ** 2
     for _ in range(1, k):
         odds = weights * gaps
-        drawn = random.choice(len(matrix), size=2 + int(np.log(k)), p=odds / odds.sum())
-        remaining = np.minimum(gaps, squared_distance_matrix(matrix[drawn], matrix))
-        picked.append(drawn[(remaining @ weights).argmin()])
-        gaps = np.minimum(gaps, ((matrix - matrix[picked[-1]]) ** 2).sum(axis=1))
-    return matrix[picked]
-
-
-def _settled(matrix: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Move the centres to the weighted means of their sample points until none changes sides."""
-    weighted, previous = np.column_stack([weights, matrix * weights[:, None]]), None
-    for _ in range(_MAX_SETTLING_STEPS):
-        nearest = nearest_centre(matrix, centres)
+        tried = random.choice(len(candidates), size=2 + int(np.log(k)), p=odds / odds.sum())
+        remaining = np.minimum(gaps, distance_matrix(candidates[tried], candidates) ** 2)
+        best = (remaining @ weights).argmin()
+        picked.append(tried[best])
+        gaps = remaining[best]
+
+    centres, previous = candidates[picked], None
+    weighted = np.column_stack([weights, candidates * weights[:, None]])
+    for _ in candidates:
+        nearest = distance_matrix(candidates, centres).argmin(axis=1)
         if np.array_equal(nearest, previous):
             break
-        sums = np.eye(len(centres))[nearest].T @ weighted
+        sums, previous = np.eye(k)[nearest].T @ weighted, nearest
         np.divide(sums[:, 1:], sums[:, :1], out=centres, where=sums[:, :1] > 0)
-        previous = nearest
     return centres
+
+
+def _leaders(
+    candidates: Mapping[str, np.ndarray], n: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A batch's entries in a draw weighted by squared distance, which the lowest ``luck`` wins.
+
+    Dividing exponential numbers by the weights needs no pass to add the weights up first
+    (Efraimidis and Spirakis, 2006).
+    """
+    for segment, rows in split_segments(batches):
+        weights = np.ones(len(rows))
+        if segment in candidates:
+            weights = distance_matrix(as_matrix(rows["features"]), candidates[segment]).min(1) ** 2
+        new = np.flatnonzero(weights)
+        luck = -np.log1p(-rows["luck"].to_numpy()[new]) / weights[new]
+        best = np.argsort(luck)[:n]
+        yield rows.drop_columns("luck").take(new[best]).append_column("luck", pa.array(luck[best]))

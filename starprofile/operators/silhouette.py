@@ -8,39 +8,150 @@ clusterings. Each distance is computed once for all clusterings.
 
 from __future__ import annotations
 
+import logging
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from typing import Literal, NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starprofile.functions.vectors import as_matrix, distance_matrix, row_chunks, uniform_draw
-from starprofile.operators.tiles import BLOCK_ROWS, map_tiles
 from starprofile.runtime import collect_categories, ship_with_tasks, small_frame
 
 ship_with_tasks(__name__)
 
-_SUMS = "clustering bigint, location_id bigint, cluster_id bigint, target bigint, n bigint"
+log = logging.getLogger(__name__)
+
+# Scoring every member costs arithmetic quadratic in their number; scoring a sample is linear.
+Method = Literal["exact", "sampled"]
+
+BLOCK_BYTES = 4 * 2**20
+_SUMS = (
+    "clustering bigint, location_id bigint, cluster_id bigint, "
+    "target bigint, n bigint, total double"
+)
 _STANDARD_ERRORS = 4
 
 
-def silhouettes(
-    members: DataFrame, scored: DataFrame | None = None, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """The exact silhouette of each member, or of those in ``scored``, in each ``clustering``.
+def silhouettes(members: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The exact silhouette of each member in each ``clustering``.
 
-    A lone member scores 0, and a clustering with one cluster gives no rows. The arithmetic
-    grows with the product of both sizes, but a tile returns only one sum per point and cluster.
+    A lone member scores 0, and a clustering with one cluster gives no rows. Members are packed
+    into blocks of at most about ``block_bytes``. A task compares two blocks at a time and returns
+    only one sum per point and cluster.
     """
+    n_bytes = members.agg(F.sum(8 * (F.size("features") + F.size("labels") + 1))).first()[0] or 0
+    n_cores = members.sparkSession.sparkContext.defaultParallelism
+    n_blocks = math.ceil(max(n_bytes / block_bytes, math.sqrt(n_cores)))
+    blocks = (
+        members.groupBy(F.pmod(F.xxhash64("location_id"), n_blocks).alias("own"))
+        .agg(F.collect_list(F.struct("location_id", "features", "labels")).alias("rows"))
+        .selectExpr("own", "rows.location_id", "flatten(rows.features)", "flatten(rows.labels)")
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1))))
+    )
+    n_tasks = min(n_blocks**2, 16 * max(n_blocks, n_cores))
     left, right = (
-        side.selectExpr("0 AS cell", "location_id", "features", "labels")
-        for side in (members if scored is None else scored, members)
+        blocks.toDF(own, *(f"{own}_{field}" for field in _Block._fields), other)
+        for own, other in (("left", "right"), ("right", "left"))
     )
+    tiles = left.repartition(n_tasks, "left", "right").join(right.hint("merge"), ["left", "right"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in (tile for batch in batches for tile in zip(*batch.columns)):
+            yield _distance_sums(_Block.unpacked(*tile[:3]), [_Block.unpacked(*tile[3:])])
+
+    return _scores(tiles.drop("left", "right").mapInArrow(compare, _SUMS))
+
+
+def mean_silhouettes(
+    members: DataFrame,
+    method: Method = "exact",
+    tolerance: float = 0.02,
+    n_scored: int = 4096,
+    seed: int = 0,
+) -> dict[int, float]:
+    """The mean silhouette of each clustering.
+
+    If ``sampled``, about ``n_scored`` random members are scored exactly, against all members.
+    More are drawn if their scores vary too much for the mean to be within ``tolerance``.
+    """
+    if method == "sampled":
+        _, means = _estimate(members, False, tolerance, n_scored, seed)
+    elif method == "exact":
+        means = _summarize(silhouettes(members), per_cluster=False)
+        log.info("silhouette: scored all %d members exactly", max((r.n for r in means), default=0))
+    else:
+        raise ValueError(f"the silhouette is 'exact' or 'sampled', not {method!r}")
+    return {row.clustering: row.mean for row in means}
+
+
+def cluster_silhouettes(
+    members: DataFrame, tolerance: float = 0.02, n_scored: int = 4096, seed: int = 0
+) -> DataFrame:
+    """Like the sampled :func:`mean_silhouettes`, but for each cluster of a single clustering."""
+    sizes, estimates = _estimate(members, True, tolerance, n_scored, seed)
+    overall = sum(row.mean * sizes[row.stratum] / sum(sizes.values()) for row in estimates)
+    return small_frame(
+        members.sparkSession,
+        ((row.stratum, sizes[row.stratum], row.mean, overall) for row in estimates),
+        cluster_id="bigint",
+        n_members="bigint",
+        silhouette="double",
+        overall_silhouette="double",
+    )
+
+
+class _Block(NamedTuple):
+    ids: np.ndarray
+    features: np.ndarray
+    labels: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table | pa.RecordBatch) -> _Block:
+        ids = rows["location_id"].to_numpy()
+        return cls(ids, as_matrix(rows["features"]), as_matrix(rows["labels"]))
+
+    @classmethod
+    def unpacked(cls, ids: pa.ListScalar, *matrices: pa.ListScalar) -> _Block:
+        shaped = (flat.values.to_numpy().reshape(len(ids), -1) for flat in matrices)
+        return cls(ids.values.to_numpy(), *shaped)
+
+
+def _distance_sums(scored: _Block, blocks: Iterable[_Block]) -> pa.RecordBatch:
+    """For each scored point and ``target`` cluster, its members here and the distance to them."""
+    sizes, totals = defaultdict(int), defaultdict(float)
+    for members in blocks:
+        targets = [(no, c) for no, labels in enumerate(members.labels.T) for c in np.unique(labels)]
+        belongs = np.column_stack([members.labels[:, no] == c for no, c in targets]).astype(float)
+        sums = [
+            distance_matrix(scored.features[chunk], members.features) @ belongs
+            for chunk in row_chunks(len(scored.ids), len(members.ids))
+        ]
+        for target, size, total in zip(targets, belongs.sum(axis=0), np.vstack(sums).T):
+            sizes[target] += size
+            totals[target] += total
+    clustering, target = np.array(list(sizes), np.int64).reshape(-1, 2).T
+    integers = {
+        "clustering": np.repeat(clustering, len(scored.ids)),
+        "location_id": np.tile(scored.ids, len(target)),
+        "cluster_id": scored.labels.T[clustering].ravel(),
+        "target": np.repeat(target, len(scored.ids)),
+        "n": np.repeat(list(sizes.values()), len(scored.ids)),
+    }
+    columns = {name: values.astype(np.int64) for name, values in integers.items()}
+    return pa.record_batch({**columns, "total": np.ravel(list(totals.values()))})
+
+
+def _scores(sums: DataFrame) -> DataFrame:
     point = ("clustering", "location_id", "cluster_id")
     # Rounding keeps the order of addition from deciding between equally near clusters.
     nearest_first = "(rint(mean * 1e12) AS rounded, target, mean)"
     return (
-        map_tiles(left, right, _distance_sums, f"{_SUMS}, total double", block_rows)
-        .groupBy(*point, "target")
+        sums.groupBy(*point, "target")
         .agg(F.expr("try_divide(sum(total), sum(n) - int(target = cluster_id)) AS mean"))
         .groupBy(*point)
         .agg(
@@ -58,83 +169,44 @@ def silhouettes(
     )
 
 
-def _distance_sums(scored: pa.Table, members: pa.Table) -> pa.Table:
-    """For each scored point and ``target`` cluster, its members here and the distance to them."""
-    names = ["clustering", "location_id", "cluster_id", "target", "n", "total"]
-    if not (len(scored) and len(members)):
-        return pa.table([np.empty(0, np.int64)] * 5 + [np.empty(0)], names)
-    labels = as_matrix(members["labels"]).astype(np.int64)
-    clustering, target = np.array(
-        [(no, cluster) for no, column in enumerate(labels.T) for cluster in np.unique(column)]
-    ).T
-    belongs = (labels[:, clustering] == target).astype(float)
-    points, others = as_matrix(scored["features"]), as_matrix(members["features"])
-    totals = [
-        distance_matrix(points[chunk], others) @ belongs
-        for chunk in row_chunks(len(points), len(others))
-    ]
-    columns = [
-        np.tile(clustering, len(points)),
-        np.repeat(scored["location_id"].to_numpy(), len(target)),
-        as_matrix(scored["labels"]).astype(np.int64)[:, clustering].ravel(),
-        np.tile(target, len(points)),
-        np.tile(belongs.sum(axis=0).astype(np.int64), len(points)),
-        np.vstack(totals).ravel(),
-    ]
-    return pa.table(columns, names)
+def _sample_scores(members: DataFrame, sample: pa.Table) -> DataFrame:
+    """Send the sample to the members, which stay where they are."""
+    shared = members.sparkSession.sparkContext.broadcast(sample)
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if len(shared.value):
+            yield _distance_sums(_Block.of(shared.value), map(_Block.of, filter(len, batches)))
 
-def mean_silhouettes(
-    members: DataFrame, tolerance: float = 0.02, n_scored: int = 4096, seed: int = 0
-) -> dict[int, float]:
-    """The mean silhouette of each clustering within ``tolerance``, at a cost linear in the members.
+    return _scores(members.mapInArrow(compare, _SUMS))
 
-    About ``n_scored`` random members are scored exactly, against all members. More are drawn if
-    their scores vary too much for the tolerance. With no more members than that it is exact.
-    """
-    _, estimates = _estimate(members, False, tolerance, n_scored, seed)
-    return {row.clustering: row.mean for row in estimates}
 
-
-def cluster_silhouettes(
-    members: DataFrame, tolerance: float = 0.02, n_scored: int = 4096, seed: int = 0
-) -> DataFrame:
-    """Like :func:`mean_silhouettes`, but for each cluster of a single clustering."""
-    sizes, estimates = _estimate(members, True, tolerance, n_scored, seed)
-    overall = sum(row.mean * sizes[row.stratum] / sum(sizes.values()) for row in estimates)
-    return small_frame(
-        members.sparkSession,
-        ((row.stratum, sizes[row.stratum], row.mean, overall) for row in estimates),
-        cluster_id="bigint",
-        n_members="bigint",
-        silhouette="double",
-        overall_silhouette="double",
-    )
+def _summarize(scores: DataFrame, per_cluster: bool) -> list[Row]:
+    strata = scores.groupBy("clustering", "cluster_id" if per_cluster else F.lit(0).alias("all"))
+    summary = strata.agg(F.count("*"), F.avg("silhouette"), F.var_pop("silhouette"))
+    named = summary.toDF("clustering", "stratum", "n", "mean", "variance")
+    return sorted(collect_categories(named, "clusters"))
 
 
 def _estimate(
     members: DataFrame, per_cluster: bool, tolerance: float, n_scored: int, seed: int
 ) -> tuple[dict[int, int], list[Row]]:
-    """The size of each stratum, which is a cluster or everything, and its mean per clustering."""
-    stratified = members.selectExpr("*", f"bigint({'labels[0]' if per_cluster else 0}) AS stratum")
-    sizes = dict(collect_categories(stratified.groupBy("stratum").count(), "clusters"))
+    """The size of each stratum, which is a cluster or everything, and its mean per clustering.
+
+    Scores vary by 1 at most, so the sample that a tolerance needs is bounded whatever the data.
+    """
+    members = members.select("location_id", "features", "labels")
+    stratum = F.expr(f"bigint({'labels[0]' if per_cluster else 0})")
+    sizes = dict(collect_categories(members.groupBy(stratum.alias("stratum")).count(), "clusters"))
     if not sizes:
         return sizes, []
-    size = F.expr(f"map({', '.join(f'{s}L, {n}L' for s, n in sizes.items())})[stratum]")
+    size = F.expr(f"map({', '.join(f'{s}L, {n}L' for s, n in sizes.items())})")[stratum]
     while True:
-        drawn = stratified.where(uniform_draw("location_id", seed) * size < n_scored)
-        estimates = collect_categories(
-            silhouettes(members, drawn)
-            .selectExpr("*", f"{'cluster_id' if per_cluster else '0L'} AS stratum")
-            .groupBy("clustering", "stratum")
-            .agg(F.avg("silhouette").alias("mean"), F.var_pop("silhouette").alias("variance")),
-            "clusters",
-        )
-        wanted = (
-            min(sizes[row.stratum], row.variance * (_STANDARD_ERRORS / tolerance) ** 2)
-            for row in estimates
-        )
-        needed = max(wanted, default=0)
-        if needed <= n_scored:
-            return sizes, sorted(estimates)
-        n_scored = int(1.25 * needed) + 1
+        sample = members.where(uniform_draw("location_id", seed) * size < n_scored).toArrow()
+        estimates = _summarize(_sample_scores(members, sample), per_cluster)
+        incomplete = [row for row in estimates if row.n < sizes[row.stratum]]
+        error = _STANDARD_ERRORS * max((math.sqrt(r.variance / r.n) for r in incomplete), default=0)
+        if error <= tolerance:
+            scored = len(sample), sum(sizes.values()), error
+            log.info("silhouette: scored %d of %d members, good to %.4f", *scored)
+            return sizes, estimates
+        n_scored = math.ceil(1.25 * n_scored * (error / tolerance) ** 2)

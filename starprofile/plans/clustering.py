@@ -21,7 +21,7 @@ from starprofile.operators.profiles import (
     profiles_per_measure,
     wide_table,
 )
-from starprofile.operators.silhouette import mean_silhouettes
+from starprofile.operators.silhouette import Method, mean_silhouettes
 from starprofile.operators.star import Star
 from starprofile.runtime import concurrently, materialize, small_frame
 from starprofile.schema import ASSIGNMENTS
@@ -77,11 +77,15 @@ def sweep(
     profiles: Profiles,
     ks: Sequence[int] = range(2, 11),
     settings: kmeans.Settings = kmeans.DEFAULTS,
+    silhouette: Method = "exact",
 ) -> DataFrame:
-    """The inertia and silhouette of the best fit for each k, so that a person can choose one."""
+    """The inertia and silhouette of the best fit for each k, so that a person can choose one.
+
+    The exact silhouette compares all locations with each other. A sampled one is good to 0.02.
+    """
     fits = kmeans.best_fits(kmeans.fit_starts(profiles.points, ks, settings))
     labelled = kmeans.label(profiles.points.select("location_id", "features"), fits)
-    scores = mean_silhouettes(materialize(labelled, "labelled"))
+    scores = mean_silhouettes(materialize(labelled, "labelled"), silhouette)
     return small_frame(
         profiles.points.sparkSession,
         ((fit.k, profiles.n_kept, fit.inertia, scores.get(no)) for no, fit in enumerate(fits)),
@@ -97,6 +101,7 @@ def fit_and_store(
     profiles: Profiles,
     k: int = DEFAULT_K,
     settings: kmeans.Settings = kmeans.DEFAULTS,
+    silhouette: Method = "exact",
 ) -> Clustering:
     """Fit ``k`` clusters and replace the assignments, the model, rate profiles and rosters.
 
@@ -117,7 +122,7 @@ def fit_and_store(
         warehouse.spark,
         {
             "tables": partial(warehouse.replace_all, tables),
-            "scores": partial(mean_silhouettes, labelled),
+            "scores": partial(mean_silhouettes, labelled, silhouette),
         },
     ).values()
     inertia = fits[0].inertia if fits else None
@@ -194,7 +199,7 @@ def fit_each_measure(
     star: Star, k: int = DEFAULT_K, settings: kmeans.Settings = kmeans.DEFAULTS
 ) -> DataFrame:
     """Cluster the locations once per measure. All measures share each pass over the points."""
-    spark = star.facts().sparkSession
+    spark = star.dimension("measure").sparkSession
     points = reduce(
         DataFrame.union,
         (

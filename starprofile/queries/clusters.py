@@ -51,13 +51,14 @@ def standardize_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sweep_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inertia and silhouette for two to ten clusters."""
-    return clustering.sweep(_profiles(spark, data_dir))
+    """Inertia and silhouette (good to 0.02) for two to ten clusters."""
+    return clustering.sweep(_profiles(spark, data_dir), silhouette="sampled")
 
 
 def cluster_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store four clusters, and return each location's with the clustering's scores."""
-    fitted = clustering.fit_and_store(Warehouse.temporary(spark), _profiles(spark, data_dir))
+    warehouse = Warehouse.temporary(spark)
+    fitted = clustering.fit_and_store(warehouse, _profiles(spark, data_dir), silhouette="sampled")
     scores = {"inertia": fitted.inertia, "silhouette": fitted.silhouette}
     return fitted.members.withColumns({n: F.lit(v).cast("double") for n, v in scores.items()})
 

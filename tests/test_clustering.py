@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,7 +13,7 @@ from starprofile.queries import clusters
 from starprofile.queries.clusters_sql import DROPPED_LOCATIONS, MEMBER_SILHOUETTES
 from starprofile.runtime import small_frame
 from tests import brute_force
-from tests.support import run_sql, tuples
+from tests.support import executed_plans, run_sql, tuples
 
 
 def as_points(spark, matrix, *clusterings):
@@ -105,10 +107,10 @@ def test_an_empty_cluster_keeps_its_centre(spark):
     assert fit.means.tolist() == [[1], [99], [10]]
 
 
-def test_a_fit_seeded_on_a_sample_settles_on_all_points_however_they_are_split(spark):
+def test_a_fit_settles_on_all_points_however_they_are_split(spark):
     matrix, _ = blobs(6000)
     matrix[:2000] = matrix[0]
-    points, settings = as_points(spark, matrix), kmeans.Settings(starts=4, seeding_rows=200)
+    points, settings = as_points(spark, matrix), kmeans.Settings(starts=4)
     few, many = (
         kmeans.best_fits(kmeans.fit_starts(points.repartition(n), [4], settings))[0]
         for n in (2, 33)
@@ -121,7 +123,7 @@ def test_a_fit_seeded_on_a_sample_settles_on_all_points_however_they_are_split(s
 
 def test_seeding_sees_rare_points_among_copies(spark):
     points = as_points(spark, [[0, 1]] * 3000 + [[1, 1], [2, 1], [3, 1], [50, 1]])
-    fits = kmeans.best_fits(kmeans.fit_starts(points, [4, 5], kmeans.Settings(seeding_rows=20)))
+    fits = kmeans.best_fits(kmeans.fit_starts(points, [4, 5]))
     assert [(fit.k, fit.inertia) for fit in fits] == [(4, 0.5)]
 
 
@@ -167,14 +169,21 @@ def test_a_second_fit_replaces_the_stored_tables(spark, warehouse, sample_dir):
 )
 def test_small_silhouettes(spark, values, labels, mean):
     members = as_points(spark, [[value, 0.1] for value in values], labels)
-    assert silhouette.mean_silhouettes(members).get(0) == pytest.approx(mean, abs=1e-6)
+    for method in ("exact", "sampled"):
+        assert silhouette.mean_silhouettes(members, method).get(0) == pytest.approx(mean, abs=1e-6)
+
+
+def test_the_sampled_silhouette_shuffles_no_members(spark):
+    with executed_plans(spark) as plans:
+        silhouette.mean_silhouettes(as_points(spark, *blobs(200)), "sampled")
+    assert not re.search(r"Exchange\nInput .*features", "".join(plans))
 
 
 def test_silhouettes_are_exact_across_tiles(spark):
     matrix, labels = blobs(150)
     matrix[:50] = matrix[0]
     clusterings = (labels, np.arange(150) // 149)
-    scores = silhouette.silhouettes(as_points(spark, matrix, *clusterings), block_rows=16)
+    scores = silhouette.silhouettes(as_points(spark, matrix, *clusterings), block_bytes=1600)
     found = [row.silhouette for row in scores.orderBy("clustering", "location_id").collect()]
     expected = np.concatenate([brute_force.silhouettes(matrix, own) for own in clusterings])
     assert found == pytest.approx(expected, abs=1e-11)
@@ -209,8 +218,12 @@ def test_similar_locations(spark, any_dir):
     assert [row[:2] for row in rows] == [(key, place) for key in z.index for place in range(1, 6)]
     if len(z):
         gaps, nearest = true_neighbors(z.values)
-        assert [row[2] for row in rows] == list(z.index[nearest.ravel()])
-        assert [row[3] for row in rows] == pytest.approx(np.sort(gaps)[:, :5].ravel())
+        found = np.reshape([row[3] for row in rows], (-1, 5))
+        assert (found <= np.sort(gaps)[:, [4]] + 1e-9).mean() > 0.95
+        points = build_profiles(Star.from_folder(spark, any_dir)).points
+        exact = tuples(neighbors.nearest_neighbors(points, reach=1))
+        assert [row[2] for row in exact] == list(z.index[nearest.ravel()])
+        assert [row[3] for row in exact] == pytest.approx(np.sort(gaps)[:, :5].ravel())
 
 
 @pytest.mark.parametrize("n_points", [1, 3, 400])
