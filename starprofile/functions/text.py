@@ -11,21 +11,23 @@ from starprofile.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 
-def fold(text: Column | str) -> Column:
+def fold(column: str) -> Column:
     """Trim spaces, lower the case and drop accents (NFKD without its marks).
 
-    Spark has no Unicode normalization, so this runs in Python: apply it to distinct names.
+    Spark has no Unicode normalization, so texts that are not plain ASCII are sent to Python.
     """
-    return F.arrow_udf(_fold_batch, "string")(text)
+    text = F.col(column)
+    is_ascii = F.octet_length(text) == F.length(text)
+    others = F.arrow_udf(_fold_batch, "string")(F.when(~is_ascii, text))
+    return F.when(is_ascii, F.lower(F.trim(text))).otherwise(others)
 
 
 def _fold_batch(texts: pa.Array) -> pa.Array:
-    return pa.array([text and _fold_one(text) for text in texts.to_pylist()], pa.string())
+    distinct = texts.dictionary_encode()
+    folded = pa.array(map(_fold_one, distinct.dictionary.to_pylist()), pa.string())
+    return folded.take(distinct.indices)
 
 
 def _fold_one(text: str) -> str:
-    lowered = text.strip(" ").lower()
-    if lowered.isascii():
-        return lowered
-    decomposed = unicodedata.normalize("NFKD", lowered)
+    decomposed = unicodedata.normalize("NFKD", text.strip(" ").lower())
     return "".join(char for char in decomposed if unicodedata.category(char)[0] != "M")

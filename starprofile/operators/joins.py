@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starprofile.runtime import is_stored_within
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_BROADCAST_FILE_BYTES = 8 * 2**20
 # Lesser keys hold under a thousandth of the rows each, and are left to adaptive execution.
 _MAX_HOT_KEYS = 1000
@@ -20,6 +21,11 @@ def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
     return rows.hint("broadcast" if n_rows <= MAX_BROADCAST_ROWS else "merge")
 
 
+def broadcast_if_light(rows: DataFrame, n_bytes: int) -> DataFrame:
+    """Like :func:`broadcast_if_few`, for rows of any width that take ``n_bytes`` in memory."""
+    return rows.hint("broadcast" if n_bytes <= MAX_BROADCAST_BYTES else "merge")
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Broadcast what derives from stored tables if their files are small, else let Spark choose."""
     return F.broadcast(rows) if is_stored_within(rows, MAX_BROADCAST_FILE_BYTES) else rows

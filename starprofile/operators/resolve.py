@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from starprofile.functions.text import fold
 from starprofile.operators.groups import first_per_key, top_per_group
-from starprofile.operators.joins import broadcast_if_few, broadcast_if_small, look_up
-from starprofile.runtime import materialize_counted
+from starprofile.operators.joins import broadcast_if_light, broadcast_if_small, look_up
+from starprofile.runtime import materialize, nested_literal
 
 # Ways in which a folded name can match, from the most to the least certain.
 TIERS = ("name", "subdivision", "in_name", "in_subdivision")
+# What a broadcast hash table needs for a row besides its text.
+_BYTES_PER_ENTRY = 64
 
 
 def with_overrides(gazetteer: DataFrame, overrides: DataFrame) -> DataFrame:
@@ -44,13 +46,11 @@ def match_names(rows: DataFrame, gazetteer: DataFrame) -> DataFrame:
     ``n_candidates`` counts the codes in that tier, so more than 1 means an ambiguous match.
     """
     distinct = rows.select("location_name").where("location_name IS NOT NULL").distinct()
-    names, n_names = materialize_counted(
-        distinct.withColumn("needle", fold("location_name")), "names"
-    )
+    names = materialize(distinct.withColumn("needle", fold("location_name")), "names")
     overrides = override_codes(gazetteer).selectExpr(
         "location_name", "struct(iso3_code, 'override' AS match_kind, n_candidates) AS by_hand"
     )
-    searched = _search(names, n_names, _folded_aliases(gazetteer)).selectExpr(
+    searched = _search(names, _folded_aliases(gazetteer)).selectExpr(
         "needle", "struct(iso3_code, match_kind, n_candidates) AS found"
     )
     nothing = "struct(string(NULL) AS iso3_code, 'none' AS match_kind, 0L AS n_candidates)"
@@ -69,32 +69,30 @@ def _folded_aliases(gazetteer: DataFrame) -> DataFrame:
     return searchable.withColumn("text", fold("alias")).repartition(cores)
 
 
-def _search(names: DataFrame, n_names: int, aliases: DataFrame) -> DataFrame:
+def _search(names: DataFrame, aliases: DataFrame) -> DataFrame:
     """The best hit of each folded name.
 
-    A name's anchor is its longest beginning whose length is a power of two. An alias can only
-    contain the name if it contains the anchor, and it has few substrings of such lengths.
+    The gazetteer does not grow with the names, so it is the side that is cut up: into its
+    substrings of every length that a name has. Names are joined whole and are distinct, so no
+    key is hot on their side.
     """
-    needles = (
-        names.where("needle <> ''")
-        .select("needle")
-        .distinct()
-        .selectExpr("*", "left(needle, shiftleft(1, length(bin(length(needle))) - 1)) AS anchor")
-    )
-    anchors = (
-        aliases.selectExpr("*", "explode(sequence(0, length(bin(length(text))) - 1)) AS power")
-        .selectExpr("*", "shiftleft(1, power) AS width")
+    needles = names.where("needle <> ''").select("needle")
+    lengths, n_bytes = needles.agg(
+        F.collect_set(F.length("needle")), F.sum(F.octet_length("needle") + _BYTES_PER_ENTRY)
+    ).first()
+    substrings = (
+        aliases.withColumn("lengths", nested_literal(lengths, "array<int>"))
+        .selectExpr("*", "explode(filter(lengths, n -> n <= length(text))) AS width")
         .selectExpr("*", "explode(sequence(1, length(text) - width + 1)) AS position")
         .selectExpr(
-            "text", "kind", "iso3_code", "position", "substr(text, position, width) AS anchor"
+            "text", "kind", "iso3_code", "position", "substr(text, position, width) AS needle"
         )
     )
     tier = """CASE WHEN text = needle AND kind IN ('code', 'name') THEN 0
                    WHEN text = needle AND kind = 'subdivision' THEN 1
                    WHEN kind = 'name' THEN 2 WHEN kind = 'subdivision' THEN 3 END"""
     per_tier = (
-        anchors.join(broadcast_if_few(needles, n_names), "anchor")
-        .where("instr(text, needle) = position")
+        substrings.join(broadcast_if_light(needles.distinct(), n_bytes or 0), "needle")
         .withColumn("tier", F.expr(tier))
         .where("tier IS NOT NULL")
         .groupBy("needle", "tier")

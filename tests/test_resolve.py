@@ -47,9 +47,9 @@ def best_match(name):
     return name, None, "none", 0
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+@pytest.mark.parametrize("broadcast_limit", [0, 10**6])
 def test_matching_finds_the_best_hit(inputs, monkeypatch, broadcast_limit):
-    monkeypatch.setattr("starprofile.operators.joins.MAX_BROADCAST_ROWS", broadcast_limit)
+    monkeypatch.setattr("starprofile.operators.joins.MAX_BROADCAST_BYTES", broadcast_limit)
     assert tuples(resolve.match_names(*inputs)) == [best_match(name) for name in NAMES]
 
 
