@@ -3,20 +3,34 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import secrets
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import closing
 from functools import partial
 from string import Formatter
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starprofile.runtime import concurrently, hadoop_path, scratch_folder, write_counted
 from starprofile.schema import TABLES, Table
 from starprofile.sources.tables import read_table
 
 _VERSION_DIGITS = 8
+_NUMBER = "[0-9]" * _VERSION_DIGITS
+_FINISHED = "/_SUCCESS"
+_LAYOUT_FILE = "/_layout.json"
+
+
+class _Layout(NamedTuple):
+    columns: str
+    partition_by: Sequence[str]
+    sort_by: Sequence[str]
 
 
 class Warehouse:
@@ -24,44 +38,54 @@ class Warehouse:
 
     Each table lives in ``<path>/<name>/v<number>``. Replacing it writes the next version and
     only then points the catalog at it. So a job may read the table that it replaces, and a job
-    that stops midway leaves the old rows in use. Older versions are never deleted here.
+    that stops midway leaves the old rows in use. Replacing only some partitions works the same
+    way, with a *patch* folder ``v<number>.p<number>``.
 
     A session whose catalog does not know a table yet picks up its newest finished version.
     One job at a time may write to a table.
+
+    Superseded folders stay, unless ``keep_superseded`` says how many to keep per table. Even then
+    only folders that this very object wrote are deleted, which is what a long-running job needs.
     """
 
-    def __init__(self, spark: SparkSession, path: str, database: str | None = None) -> None:
-        self.spark = spark
-        file_system, root = hadoop_path(spark.sparkContext, path)
-        self.path = file_system.makeQualified(root).toString()
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        database: str | None = None,
+        keep_superseded: int | None = None,
+    ) -> None:
+        self.spark, self.keep_superseded = spark, keep_superseded
+        self._files, root = hadoop_path(spark.sparkContext, path)
+        self.path = self._files.makeQualified(root).toString()
         self.database = database or f"star_{hashlib.sha256(self.path.encode()).hexdigest()[:16]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quote(self.path)}")
         if database:
             location = unquote(spark.catalog.getDatabase(database).locationUri)
             if location != self.path:
                 raise ValueError(f"the database {database} already lies in {location}")
-        self._listed: set[str] = set()
+        self._layouts: dict[str, _Layout] = {}
+        self._own_folders: dict[str, list[str]] = defaultdict(list)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in shared scratch space, which lasts until the application ends."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    def reopened(self) -> Warehouse:
+        """The same folder as a new application sees it, with nothing in its catalog."""
+        return Warehouse(self.spark, self.path, f"star_{secrets.token_hex(8)}")
+
     def identifier(self, name: str) -> str:
         """The table's name for use in ``spark.sql``."""
         return f"`{self.database}`.`{name}`"
 
     def exists(self, name: str) -> bool:
         """Whether the table is stored. If only its files know of it, the catalog learns it too."""
-        if self.spark.catalog.tableExists(self.identifier(name)):
-            if name not in self._listed:
-                # An earlier job may have stopped between writing files and telling the catalog.
-                self._list_files(name)
-            return True
-        folder = self.current_folder(name)
-        if folder is not None:
-            self._register(name, self._stored_columns(name, folder), folder)
-        return folder is not None
+        # An earlier job may also have stopped between writing files and telling the catalog.
+        if name not in self._layouts and (folder := self.current_folder(name)):
+            self._register(name, self._stored_layout(name, folder), folder)
+        return name in self._layouts or self.spark.catalog.tableExists(self.identifier(name))
 
     def table(self, name: str) -> DataFrame:
         if not self.exists(name):
@@ -73,26 +97,27 @@ class Warehouse:
         names = {name for _, name, _, _ in Formatter().parse(query) if name}
         return self.spark.sql(query, **{name: self.table(name) for name in names})
 
-    def create(self, name: str, columns: str) -> None:
-        """Create an empty table from a DDL column list, unless the table exists."""
+    def create(self, name: str, columns: str, **arrangement: Sequence[str]) -> None:
+        """Create an empty table from a DDL column list, unless the table exists.
+
+        Integer columns to ``partition_by`` and columns to ``sort_by`` default to the schema's.
+        """
         if not self.exists(name):
-            folder = self.next_folder(name)
-            file_system, path = hadoop_path(self.spark.sparkContext, folder)
-            file_system.mkdirs(path)
-            self._register(name, columns, folder)
+            layout = _declared_layout(name, columns)._replace(**arrangement)
+            folder = self._begin_version(name, layout)
+            self._write_text(folder + _FINISHED, "")
+            self._register(name, layout, folder)
 
     def append(self, name: str, rows: DataFrame) -> int:
         """Add rows by column name and count them. Columns that they omit become null."""
         self.create(name, rows.schema.toNullable().toDDL())
-        stored, given = self.table(name).dtypes, set(rows.columns)
-        if unknown := given - dict(stored).keys():
-            raise ValueError(f"{name} has no column {', '.join(sorted(unknown))}")
-        values = {column: f"`{column}`" for column in given}
-        aligned = rows.selectExpr(
-            *(f"CAST({values.get(column, 'NULL')} AS {kind}) `{column}`" for column, kind in stored)
-        )
-        n_rows = _write(aligned, _layout(name), self._location(name), "append")
-        self._list_files(name)
+        # Hadoop commits all finished task files under one attempt number, which is 0 by default.
+        # With a number of its own, a write cannot adopt the files of one that was killed.
+        attempt = f"'mapreduce.job.application.attempt.id' = '{1 + secrets.randbelow(2**31 - 1)}'"
+        insert = f"INSERT INTO {self.identifier(name)} WITH ({attempt}) SELECT * FROM {{rows}}"
+        arranged = _arranged(self._aligned(name, rows), self._layout(name))
+        n_rows = write_counted(arranged, lambda new: rows.sparkSession.sql(insert, rows=new))
+        self.spark.catalog.refreshTable(self.identifier(name))
         return n_rows
 
     def append_missing(
@@ -108,13 +133,31 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> int:
         """Make the rows the table's whole content, creating it if needed, and count them."""
-        catalog, identifier = self.spark.catalog, self.identifier(name)
-        if catalog.tableExists(identifier) and catalog.getTable(identifier).tableType != "EXTERNAL":
-            raise ValueError(f"{identifier} was not made here, and dropping it would delete files")
-        folder = self.next_folder(name)
-        n_rows = _write(rows, _layout(name), folder, "errorifexists")
-        self.spark.sql(f"DROP TABLE IF EXISTS {identifier}")
-        self._register(name, rows.schema.toNullable().toDDL(), folder)
+        self._refuse_managed(name)
+        layout = self._layout(name)._replace(columns=rows.schema.toNullable().toDDL())
+        folder = self._begin_version(name, layout)
+        n_rows = _write(rows, layout, folder)
+        self._register(name, layout, folder)
+        self._drop_superseded(name)
+        return n_rows
+
+    def replace_partitions(
+        self, name: str, rows: DataFrame, partitions: Iterable[Sequence[int]]
+    ) -> int:
+        """Make the rows the whole content of some partitions. Other files are left alone."""
+        rows, layout = self._aligned(name, rows), self._layout(name)
+        if not (partitions := list(partitions)):
+            return 0
+        version = self.current_folder(name)
+        patch = self._next_numbered(f"{version}.p")
+        self._own_folders[name].append(patch)
+        for values in partitions:
+            # A partition that is left without rows still has to hide its earlier files.
+            levels = (f"{column}={value}" for column, value in zip(layout.partition_by, values))
+            self._files.mkdirs(self._path("/".join([patch, *levels])))
+        n_rows = _write(rows.where(in_partitions(layout.partition_by, partitions)), layout, patch)
+        self._point_partitions_at(name, self._partition_folders(layout, [patch]))
+        self._drop_superseded(name)
         return n_rows
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
@@ -127,6 +170,9 @@ class Warehouse:
         missing = column not in self.table(name).columns
         if missing:
             self.spark.sql(f"ALTER TABLE {self.identifier(name)} ADD COLUMN `{column}` {sql_type}")
+            if folder := self.current_folder(name):
+                layout = self._layout(name)._replace(columns=self.table(name).schema.toDDL())
+                self._write_text(folder + _LAYOUT_FILE, json.dumps(layout))
         return missing
 
     def update(self, name: str, updates: DataFrame, key: Sequence[str]) -> int:
@@ -147,50 +193,112 @@ class Warehouse:
 
     def current_folder(self, name: str) -> str | None:
         """The newest finished version of a table or of exported files."""
-        finished = self._last_version(name, "/_SUCCESS")
-        return self._folder(name, finished) if finished else None
+        return max(self._finished(f"{self.path}/{name}/v"), default=None)
 
     def next_folder(self, name: str) -> str:
         """Where to write the next version. It is current once Spark has committed the write."""
-        return self._folder(name, self._last_version(name) + 1)
+        return self._next_numbered(f"{self.path}/{name}/v")
 
-    def _folder(self, name: str, version: int) -> str:
-        return f"{self.path}/{name}/v{version:0{_VERSION_DIGITS}}"
+    def _aligned(self, name: str, rows: DataFrame) -> DataFrame:
+        stored, given = self.table(name).dtypes, set(rows.columns)
+        if unknown := given - dict(stored).keys():
+            raise ValueError(f"{name} has no column {', '.join(sorted(unknown))}")
+        values = {column: f"`{column}`" for column in given}
+        return rows.selectExpr(
+            *(f"CAST({values.get(column, 'NULL')} AS {kind}) `{column}`" for column, kind in stored)
+        )
 
-    def _last_version(self, name: str, marker: str = "") -> int:
-        """The highest version whose folder holds ``marker``, or 0. Hadoop sorts its matches."""
-        pattern = f"{self.path}/{name}/v{'[0-9]' * _VERSION_DIGITS}{marker}"
-        file_system, path = hadoop_path(self.spark.sparkContext, pattern)
-        if not (found := file_system.globStatus(path)):
-            return 0
-        return int(found[-1].getPath().toString().removesuffix(marker)[-_VERSION_DIGITS:])
+    def _layout(self, name: str) -> _Layout:
+        return self._layouts.get(name) or _declared_layout(name, "")
 
-    def _stored_columns(self, name: str, folder: str) -> str:
-        """The columns of a version's files. Folder names carry no type, so declared ones count."""
-        layout = _layout(name)
-        if layout.partition_by:
-            return layout.ddl
-        return self.spark.read.option("mergeSchema", True).parquet(folder).schema.toDDL()
-
-    def _register(self, name: str, columns: str, folder: str) -> None:
-        partitions = ", ".join(_layout(name).partition_by)
-        partitioning = f"PARTITIONED BY ({partitions})" if partitions else ""
-        self.spark.sql(
-            f"CREATE TABLE {self.identifier(name)} ({columns}) "
-            f"USING parquet {partitioning} LOCATION {_quote(folder)}"
-        )
-        self._list_files(name)
+    def _stored_layout(self, name: str, folder: str) -> _Layout:
+        """What a version says of itself or, if it was written by other means, what its files do."""
+        if self._files.exists(path := self._path(folder + _LAYOUT_FILE)):
+            with closing(self._files.open(path)) as stream:
+                return _Layout(*json.loads(stream.readAllBytes()))
+        if self._layout(name).partition_by:
+            return _declared_layout(name, TABLES[name].ddl)
+        stored = self.spark.read.option("mergeSchema", True).parquet(folder)
+        return _declared_layout(name, stored.schema.toDDL())
 
-    def _list_files(self, name: str) -> None:
-        """Have the catalog notice the partitions and files that are in the table's folder now."""
-        if _layout(name).partition_by:
-            self.spark.catalog.recoverPartitions(self.identifier(name))
-        self.spark.catalog.refreshTable(self.identifier(name))
-        self._listed.add(name)
+    def _begin_version(self, name: str, layout: _Layout) -> str:
+        folder = self.next_folder(name)
+        self._own_folders[name].append(folder)
+        self._write_text(folder + _LAYOUT_FILE, json.dumps(layout))
+        return folder
 
-    def _location(self, name: str) -> str:
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier(name)}")
-        return dict(row[:2] for row in described.collect())["Location"]
+    def _refuse_managed(self, name: str) -> None:
+        catalog, identifier = self.spark.catalog, self.identifier(name)
+        if catalog.tableExists(identifier) and catalog.getTable(identifier).tableType != "EXTERNAL":
+            raise ValueError(f"{identifier} was not made here, and dropping it would delete files")
+
+    def _register(self, name: str, layout: _Layout, folder: str) -> None:
+        """Point the catalog at a version. Its entry is made anew only if the columns differ."""
+        identifier, location = self.identifier(name), f"LOCATION {_quote(folder)}"
+        is_known = self.spark.catalog.tableExists(identifier)
+        if is_known:
+            self._refuse_managed(name)
+        if is_known and _has_columns(self.spark.table(identifier), layout):
+            self.spark.sql(f"ALTER TABLE {identifier} SET {location}")
+        else:
+            if is_known:
+                self.spark.sql(f"DROP TABLE {identifier}")
+            if layout.partition_by:
+                location += f" PARTITIONED BY ({', '.join(layout.partition_by)})"
+            self.spark.sql(f"CREATE TABLE {identifier} ({layout.columns}) USING parquet {location}")
+        if layout.partition_by:
+            folders = self._partition_folders(layout, [folder, *self._finished(f"{folder}.p")])
+            self._point_partitions_at(name, folders, drop_others=True)
+        self._layouts[name] = layout
+
+    def _partition_folders(self, layout: _Layout, roots: Sequence[str]) -> dict[str, str]:
+        """Each partition, as in ``a=1/b=2``, with its folder in the last root that has it."""
+        levels = "/".join(f"{column}=*" for column in layout.partition_by)
+        found = ((root, folder) for root in roots for folder in self._glob(f"{root}/{levels}"))
+        return {folder.removeprefix(f"{root}/"): folder for root, folder in found}
+
+    def _point_partitions_at(
+        self, name: str, folders: Mapping[str, str], drop_others: bool = False
+    ) -> None:
+        identifier = self.identifier(name)
+        known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {identifier}").collect()}
+        location = {key: f"LOCATION {_quote(folder)}" for key, folder in folders.items()}
+        changes = [f"{_partition(key)} SET {location[key]}" for key in folders.keys() & known]
+        if added := [f"{_partition(key)} {location[key]}" for key in folders.keys() - known]:
+            changes.append(f"ADD {' '.join(added)}")
+        if drop_others:
+            changes += [f"DROP {_partition(key)}" for key in known - folders.keys()]
+        for change in changes:
+            self.spark.sql(f"ALTER TABLE {identifier} {change}")
+
+    def _drop_superseded(self, name: str) -> None:
+        if self.keep_superseded is None:
+            return
+        version, layout = self.current_folder(name), self._layout(name)
+        patched = self._partition_folders(layout, self._finished(f"{version}.p"))
+        in_use = {version, *(folder.removesuffix(f"/{key}") for key, folder in patched.items())}
+        superseded = [folder for folder in self._own_folders[name] if folder not in in_use]
+        for folder in superseded[::-1][self.keep_superseded :]:
+            self._files.delete(self._path(folder), True)
+            self._own_folders[name].remove(folder)
+
+    def _finished(self, prefix: str) -> list[str]:
+        return [path.removesuffix(_FINISHED) for path in self._glob(prefix + _NUMBER + _FINISHED)]
+
+    def _next_numbered(self, prefix: str) -> str:
+        last = max(self._glob(prefix + _NUMBER), default="0")
+        return f"{prefix}{int(last[-_VERSION_DIGITS:]) + 1:0{_VERSION_DIGITS}}"
+
+    def _glob(self, pattern: str) -> list[str]:
+        found = self._files.globStatus(self._path(pattern)) or []
+        return sorted(status.getPath().toString() for status in found)
+
+    def _write_text(self, file: str, text: str) -> None:
+        with closing(self._files.create(self._path(file))) as stream:
+            stream.write(text.encode())
+
+    def _path(self, text: str) -> Any:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(text)
 
 
 def working_copy(spark: SparkSession, folder: str, *tables: Table) -> Warehouse:
@@ -200,21 +308,41 @@ def working_copy(spark: SparkSession, folder: str, *tables: Table) -> Warehouse:
     return warehouse
 
 
-def _layout(name: str) -> Table:
-    return TABLES.get(name) or Table(name, {})
+def in_partitions(columns: Sequence[str], partitions: Iterable[Sequence[int]]) -> Column:
+    """Whether a row is in one of the partitions, in a form that lets Spark skip the others."""
+    tests = (" AND ".join(map("{} = {}".format, columns, values)) for values in partitions)
+    return F.expr(" OR ".join(tests) or "false")
 
 
-def _write(rows: DataFrame, layout: Table, folder: str, mode: str) -> int:
-    """Write rows in the table's file layout and count them."""
-    # Hadoop commits all finished task files under one attempt number, which is 0 by default.
-    # With a number of its own, a write cannot adopt the files of one that was killed.
-    options = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**31 - 1)}
+def _declared_layout(name: str, columns: str) -> _Layout:
+    table = TABLES.get(name) or Table(name, {})
+    return _Layout(columns, table.partition_by, table.sort_by)
 
-    def write(counted: DataFrame) -> None:
-        counted.write.options(**options).parquet(folder, mode, list(layout.partition_by))
 
+def _has_columns(table: DataFrame, layout: _Layout) -> bool:
+    wanted = StructType.fromDDL(layout.columns)
+    partitions_last = sorted(wanted, key=lambda column: column.name in layout.partition_by)
+    return table.schema.simpleString() == StructType(partitions_last).simpleString()
+
+
+def _arranged(rows: DataFrame, layout: _Layout) -> DataFrame:
+    """Give each file a range of the layout's order, so that a lookup can skip the other files."""
     order = (*layout.partition_by, *layout.sort_by)
-    return write_counted(rows.sortWithinPartitions(*order) if order else rows, write)
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
+
+
+def _write(rows: DataFrame, layout: _Layout, folder: str) -> int:
+    """Fill a folder that was begun for these rows, and count them."""
+
+    def write(counted: DataFrame) -> None:
+        counted.write.parquet(folder, "append", list(layout.partition_by))
+
+    return write_counted(_arranged(rows, layout), write)
+
+
+def _partition(key: str) -> str:
+    levels = (level.partition("=") for level in key.split("/"))
+    return f"PARTITION ({', '.join(f'{column} = {_quote(value)}' for column, _, value in levels)})"
 
 
 def _quote(text: str) -> str:

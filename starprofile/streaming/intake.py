@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,19 +11,17 @@ from starprofile.schema import CELL, EXPORT_ROWS, VALUES
 from starprofile.sources.warehouse import Warehouse
 from starprofile.streaming.job import StreamJob
 
+_SHARES = 1024
+
 
 def first_copies(rows: DataFrame) -> DataFrame:
     """Each record of a stream once, however far apart its copies arrive.
 
     Unlike its batch form, streaming deduplication does not combine before its shuffle. So copies
-    are first dropped within each Arrow batch, lest a flood of one record swamp a single task.
+    are first dropped among a share of the input each, lest a flood of one record swamp one task.
     """
-
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["record_id"], return_index=True)[1])
-
-    return records.without_copies(rows.mapInArrow(thinned, rows.schema))
+    shares = rows.withColumn("_share", F.spark_partition_id() % _SHARES)
+    return records.without_copies(shares.dropDuplicates(["record_id", "_share"]).drop("_share"))
 
 
 class Ingest(StreamJob):

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starprofile.operators.groups import last_per_key
-from starprofile.sources.warehouse import Warehouse
+from starprofile.sources.warehouse import Warehouse, in_partitions
 
-# A batch that touches more values than this will hit most files anyway.
+# A batch that touches more values than this will hit most files of its buckets anyway.
 _MAX_LISTED_VALUES = 10_000
+# Spark names all files of one write with the same UUID.
+_BUCKET_AND_WRITE = re.compile(r"/bucket=(\d+)/part-\d+-([0-9a-f-]{36})")
 
 
 @dataclass(frozen=True)
@@ -19,9 +24,12 @@ class KeyedTable:
     """A table with one current row per ``key``: the one that ``pick`` chooses by ``order``.
 
     An upsert appends, and reading picks among a key's rows. The choice depends on the rows
-    alone, so late, repeated and replayed batches need no care. Every ``compact_every`` batches
-    the table is rewritten without the rows that have lost, sorted by the integer column
-    ``sorted_by`` so that reading a few keys can skip most of it.
+    alone, so late, repeated and replayed batches need no care.
+
+    The integer key column ``sorted_by`` deals the rows into ``n_buckets`` partitions and orders
+    their files, so reading some keys skips most of the table. A bucket that has been written to
+    ``compact_every`` times is rewritten without the rows that have lost. The number of buckets
+    must not change once the table exists.
     """
 
     warehouse: Warehouse
@@ -32,20 +40,27 @@ class KeyedTable:
     sorted_by: str = "location_id"
     pick: Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame] = last_per_key
     compact_every: int = 50
+    n_buckets: int = 16
 
     def __post_init__(self) -> None:
-        self.warehouse.create(self.name, self.columns)
+        self.warehouse.create(
+            self.name,
+            f"{self.columns}, bucket int",
+            partition_by=["bucket"],
+            sort_by=list(dict.fromkeys([self.sorted_by, *self.key])),
+        )
 
     def winners(self, rows: DataFrame) -> DataFrame:
         """Reduce rows to the table's columns and to one per key."""
-        columns = self.warehouse.table(self.name).columns
+        columns = self.warehouse.table(self.name).drop("bucket").columns
         return self.pick(rows.select(*columns), self.key, self.order)
 
-    def upsert(self, winners: DataFrame, batch_id: int) -> None:
-        self.warehouse.append(self.name, winners)
-        if (batch_id + 1) % self.compact_every == 0:
-            ranges = self.current().repartitionByRange(self.sorted_by, *self.key)
-            self.warehouse.replace(self.name, ranges.sortWithinPartitions(self.sorted_by))
+    def upsert(self, winners: DataFrame) -> None:
+        self.warehouse.append(self.name, self._with_bucket(winners))
+        if worn := [(bucket,) for bucket, n in self._n_writes().items() if n >= self.compact_every]:
+            rows = self.warehouse.table(self.name).where(in_partitions(["bucket"], worn))
+            compacted = self._with_bucket(self.winners(rows))
+            self.warehouse.replace_partitions(self.name, compacted, worn)
 
     def current(self) -> DataFrame:
         return self.winners(self.warehouse.table(self.name))
@@ -57,4 +72,16 @@ class KeyedTable:
         if 0 < len(values) <= _MAX_LISTED_VALUES:
             listed = ", ".join(str(value) for (value,) in values)
             rows = rows.where(f"{self.sorted_by} IN ({listed})")
-        return self.winners(rows.join(wanted.distinct(), wanted.columns, "left_semi"))
+            buckets = {(value % self.n_buckets,) for (value,) in values}
+        else:
+            buckets = self._with_bucket(wanted).select("bucket").distinct().collect()
+        touched = rows.where(in_partitions(["bucket"], buckets))
+        return self.winners(touched.join(wanted.distinct(), wanted.columns, "left_semi"))
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(self.sorted_by, self.n_buckets))
+
+    def _n_writes(self) -> Counter[int]:
+        files = self.warehouse.table(self.name).inputFiles()
+        writes = {_BUCKET_AND_WRITE.search(file).groups() for file in files}
+        return Counter(int(bucket) for bucket, _ in writes)

@@ -65,7 +65,7 @@ class LatestEstimates(BatchwiseJob):
         self.cells = KeyedTable(warehouse, self.name, columns, CELL, RELEASE_ORDER)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.cells.upsert(records.newest_per_cell(batch), batch_id)
+        self.cells.upsert(records.newest_per_cell(batch))
 
     def result(self) -> DataFrame:
         return self.cells.current()
@@ -101,13 +101,13 @@ class KpiTotals(BatchwiseJob):
             .selectExpr("*", f"location_id div {self._LOCATIONS_PER_RANGE} AS location_range")
         )
         with cached(self.cells.winners(numbers)) as changed:
-            self.cells.upsert(changed, batch_id)
+            self.cells.upsert(changed)
             parts = (
                 self.cells.current_among(changed.select(*self._PART))
                 .groupBy(*self._PART)
                 .agg(F.sum("val").alias("total"), F.count("*").alias("n_cells"))
             )
-            self.parts.upsert(parts.withColumn("batch_id", F.lit(batch_id)), batch_id)
+            self.parts.upsert(parts.withColumn("batch_id", F.lit(batch_id)))
         totals = (
             self.parts.current()
             .groupBy(*self._GROUP)
@@ -167,11 +167,11 @@ class ClusterScoring(BatchwiseJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self.rates.winners(_newest_rates(batch, self.star))) as changed:
-            self.rates.upsert(changed, batch_id)
+            self.rates.upsert(changed)
             rates = self.rates.current_among(changed.select("location_id"))
             profiles = complete_only(pivot_rates(rates, ["location_id"], self.model.scaling.causes))
             scores = self.model.place(profiles).select("location_id", "cluster_id", "distance")
-            self.scores.upsert(scores.withColumn("batch_id", F.lit(batch_id)), batch_id)
+            self.scores.upsert(scores.withColumn("batch_id", F.lit(batch_id)))
 
     def result(self) -> DataFrame:
         return self.scores.current().drop("batch_id")
@@ -204,7 +204,7 @@ class NewLocations(BatchwiseJob):
             if new.isEmpty():
                 return
             coded = resolve_codes(new, self.gazetteer)
-            self.locations.upsert(coded.withColumnRenamed("resolved_code", "iso3_code"), batch_id)
+            self.locations.upsert(coded.withColumnRenamed("resolved_code", "iso3_code"))
 
     def result(self) -> DataFrame:
         return self.locations.current().drop("record_id")

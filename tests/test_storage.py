@@ -1,5 +1,6 @@
 import gzip
 import json
+import os
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -17,7 +18,7 @@ from starprofile.sources.jdbc import Database
 from starprofile.sources.lookup_json import write_nested_lookup
 from starprofile.sources.tables import read_table
 from starprofile.sources.warehouse import Warehouse
-from tests.support import reopened, run_sql, settings, tuples
+from tests.support import executed_plans, run_sql, settings, tuples
 
 FAILURES = (PySparkException, Py4JJavaError)
 
@@ -47,9 +48,9 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, warehouse):
     with pytest.raises(FAILURES):
         warehouse.replace("things", spark.range(9).where("assert_true(id < 8) IS NULL"))
     assert warehouse.table("things").count() == 2
-    assert reopened(warehouse).table("things").count() == 2
+    assert warehouse.reopened().table("things").count() == 2
     warehouse.replace("things", spark.range(3))
-    assert reopened(warehouse).table("things").count() == 3
+    assert warehouse.reopened().table("things").count() == 3
 
 
 def test_files_of_a_killed_append_are_not_committed_with_the_next(spark, warehouse):
@@ -61,6 +62,36 @@ def test_files_of_a_killed_append_are_not_committed_with_the_next(spark, warehou
     assert tuples(warehouse.table("things")) == [(0,), (1,), (2,), (3,)]
 
 
+def test_an_empty_table_and_an_added_column_survive_a_new_catalog(warehouse):
+    warehouse.create("things", "id bigint")
+    warehouse.ensure_column("things", "note", "string")
+    assert warehouse.reopened().table("things").dtypes == [("id", "bigint"), ("note", "string")]
+
+
+def test_replacing_rows_never_takes_the_table_out_of_the_catalog(spark, warehouse):
+    warehouse.replace("things", spark.range(2))
+    with executed_plans(spark) as plans:
+        warehouse.replace("things", spark.range(3))
+    assert "DropTable" not in "".join(plans) and warehouse.table("things").count() == 3
+
+
+def test_retention_deletes_only_superseded_folders_of_this_run(spark, warehouse):
+    warehouse.create("things", "id bigint, part int", partition_by=["part"])
+    tidy = Warehouse(spark, warehouse.path, keep_superseded=1)
+    for turn, part in enumerate([0, 1, 1, 1]):
+        rows = spark.range(turn, turn + 1).selectExpr("id", f"{part} AS part")
+        tidy.replace_partitions("things", rows, [[part]])
+    folders = sorted(os.listdir(f"{tidy.path.removeprefix('file:')}/things"))
+    assert folders == ["v00000001", *(f"v00000001.p0000000{no}" for no in (1, 3, 4))]
+    assert tuples(warehouse.reopened().table("things")) == [(0, 0), (3, 1)]
+
+
+def test_an_unreachable_database_is_not_taken_for_an_empty_one(spark):
+    Database.in_memory(spark)
+    with pytest.raises(Py4JJavaError):
+        Database(spark, "jdbc:derby:memory:never_created").exists("things")
+
+
 def test_a_database_belongs_to_one_folder(spark, warehouse, tmp_path):
     assert Warehouse(spark, warehouse.path, warehouse.database).path == warehouse.path
     with pytest.raises(ValueError, match="already lies in"):
@@ -78,8 +109,8 @@ def test_a_new_catalog_finds_partitioned_tables_under_any_path(spark, awkward_di
     warehouse = Warehouse(spark, str(tmp_path / "it's a (new) 100% path"))
     facts = read_table(spark, awkward_dir, FACTS)
     warehouse.append(FACTS.name, facts)
-    assert tuples(reopened(warehouse).table(FACTS.name).select(*FACTS.columns)) == tuples(facts)
-    assert reopened(warehouse).sql("SELECT * FROM {fact_burden}").count() == facts.count()
+    assert tuples(warehouse.reopened().table(FACTS.name).select(*FACTS.columns)) == tuples(facts)
+    assert warehouse.reopened().sql("SELECT * FROM {fact_burden}").count() == facts.count()
     with pytest.raises(LookupError):
         warehouse.table("other")
 
@@ -123,7 +154,8 @@ def test_cutting_files_into_parts_changes_nothing(spark, awkward_dir, tmp_path):
     lines = read_table(spark, awkward_dir, EXPORT_LINES)
     write_lines(lines, str(tmp_path / "whole"))
     write_lines(lines, str(tmp_path / "cut"), lines_per_part=16)
-    whole, cut = (tuples(read_export(spark, str(tmp_path / name))) for name in ("whole", "cut"))
+    records = (read_export(spark, str(tmp_path / name)) for name in ("whole", "cut"))
+    whole, cut = (tuples(rows.drop("source_file")) for rows in records)
     assert whole and cut == whole
 
 

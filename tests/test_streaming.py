@@ -14,7 +14,7 @@ from starprofile.sources.tables import read_table
 from starprofile.streaming import intake, revisions
 from starprofile.streaming.job import read_landing, replay
 from starprofile.streaming.keyed_table import KeyedTable
-from tests.support import assert_matches_sql, reopened, settings, tuples
+from tests.support import assert_matches_sql, settings, tuples
 
 
 def cluster_scoring(warehouse, star):
@@ -45,7 +45,7 @@ def test_old_releases_may_come_last_and_twice(spark, warehouse, awkward_dir, mak
     job = make_job(warehouse, star)
     job.apply(rows.where("export_id >= 3"), 0)
     job.apply(rows.where("export_id <= 3"), 1)
-    restarted = make_job(reopened(warehouse), star)
+    restarted = make_job(warehouse.reopened(), star)
     restarted.apply(rows.where("export_id <= 3"), 1)
     assert_matches_sql(restarted.result(), BATCHWISE[make_job], awkward_dir)
 
@@ -62,7 +62,7 @@ def test_copies_are_recognized_after_a_restart(spark, warehouse, awkward_dir, tm
     rows, landing = read_table(spark, awkward_dir, EXPORT_ROWS), str(tmp_path)
     for arriving in (rows.where(F.col("export_id") > 3), rows):
         arriving.write.mode("append").parquet(landing)
-        job = intake.Ingest(reopened(warehouse))
+        job = intake.Ingest(warehouse.reopened())
         query = job.start(read_landing(spark, landing))
         query.awaitTermination()
         assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
@@ -85,18 +85,20 @@ def versions(warehouse):
     return KeyedTable(warehouse, "versions", columns, ["id"], ["version"], "id", compact_every=3)
 
 
-def test_compaction_keeps_only_current_rows(spark, warehouse, versions):
-    stored = []
-    for batch_id, version in enumerate([5, 9, 7]):
-        versions.upsert(small_frame(spark, [(1, version)], id="bigint", version="int"), batch_id)
+def test_compaction_keeps_current_rows_and_spares_other_buckets(spark, warehouse, versions):
+    stored, files = [], []
+    for row in [(2, 1), (1, 5), (1, 9), (1, 7), (1, 8)]:
+        versions.upsert(small_frame(spark, [row], id="bigint", version="int"))
         stored.append(warehouse.table("versions").count())
-    assert stored == [1, 2, 1]
-    assert tuples(versions.current()) == [(1, 9)]
+        files.append(set(warehouse.table("versions").inputFiles()))
+    assert stored == [1, 2, 3, 2, 3]
+    assert files[0] < files[-1] == set(warehouse.reopened().table("versions").inputFiles())
+    assert tuples(versions.current()) == [(1, 9), (2, 1)]
 
 
 @pytest.mark.parametrize(("n_wanted", "is_pushed_down"), [(0, False), (20, True), (10_001, False)])
 def test_a_few_keys_are_looked_for_in_the_files(spark, versions, capsys, n_wanted, is_pushed_down):
-    versions.upsert(spark.range(12_000).withColumn("version", F.lit(1)), 0)
+    versions.upsert(spark.range(12_000).withColumn("version", F.lit(1)))
     found = versions.current_among(spark.range(n_wanted))
     found.explain("formatted")
     assert ("In(id, [" in capsys.readouterr().out) == is_pushed_down
