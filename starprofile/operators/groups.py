@@ -10,8 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starprofile.operators.joins import as_join_side
-from starprofile.runtime import MAX_CATEGORIES, nested_literal
+from starprofile.operators.joins import as_join_side, look_up
+from starprofile.runtime import MAX_CATEGORIES, materialize, nested_literal
 
 # Spark generates code for at most 100 fields at once, and most aggregates keep two.
 _MAX_SINGLE_STEP_CATEGORIES = 40
@@ -60,6 +60,17 @@ def with_group_totals(rows: DataFrame, group: Sequence[str], *totals: Column) ->
     return rows.join(as_join_side(rows.groupBy(*group).agg(*totals)), list(group))
 
 
+def with_category_totals(rows: DataFrame, group: Sequence[str], *totals: Column) -> DataFrame:
+    """Like :func:`with_group_totals`, for rows per location in groups of fixed categories.
+
+    Such groups are few and huge, so the rows stay where they are and the totals are broadcast.
+    Should those prove too large after all, the hot groups are salted.
+    """
+    rows = materialize(rows, "group-members")
+    stored_totals = materialize(rows.groupBy(*group).agg(*totals), "group-totals")
+    return look_up(rows, stored_totals, group, salt_by="location_id")
+
+
 def pivot_to_array(
     rows: DataFrame, index: Sequence[str], column: str, categories: Sequence[str], aggregate: str
 ) -> DataFrame:

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from starprofile.functions.colors import DEFAULT_SCALE, ColorScale, rate_tooltip
 from starprofile.functions.rounding import round_hundredths
-from starprofile.operators.groups import for_each_category, top_per_group, with_group_totals
+from starprofile.operators.groups import (
+    for_each_category,
+    top_per_group,
+    with_category_totals,
+    with_group_totals,
+)
 from starprofile.operators.joins import broadcast_if_small
 from starprofile.operators.star import Star, last_loaded
 from starprofile.runtime import collect_categories, materialize, small_frame
@@ -65,13 +70,14 @@ def entries(values: DataFrame) -> DataFrame:
     return values.where("iso3_code IS NOT NULL")
 
 
-def classify(
-    rows: DataFrame, layer: Sequence[str] = LAYER, scale: ColorScale = DEFAULT_SCALE
-) -> DataFrame:
+def classify(rows: DataFrame, scale: ColorScale = DEFAULT_SCALE) -> DataFrame:
     """Add ``layer_max``, each ``val``'s ``share`` of it, and its ``class_idx`` and ``color``."""
+    return _with_colors(with_group_totals(rows, LAYER, F.max("val").alias("layer_max")), scale)
+
+
+def _with_colors(rows: DataFrame, scale: ColorScale) -> DataFrame:
     return (
-        with_group_totals(rows, layer, F.max("val").alias("layer_max"))
-        .withColumn("share", F.try_divide("val", "layer_max"))
+        rows.withColumn("share", F.try_divide("val", "layer_max"))
         .withColumn("class_idx", scale.class_of(F.col("share")))
         .withColumn("color", scale.color_of(F.col("class_idx")))
     )
@@ -116,8 +122,11 @@ def list_layers(values: DataFrame) -> DataFrame:
 
 def select_layer(star: Star, measure: str | None = None, cause: str | None = None) -> DataFrame:
     """The entries of one layer. A measure or cause left open is its selector's first option."""
-    values = layer_values(star.only(measure=measure, cause=cause))
-    chosen = values.agg(*(F.min(name).alias(name) for name in LAYER))
+    # A selector offers the same options whatever is chosen in the other.
+    is_open = measure is None or cause is None
+    values = layer_values(star if is_open else star.only(measure=measure, cause=cause))
+    choices = zip(LAYER, (measure, cause))
+    chosen = values.agg(*(F.coalesce(F.lit(own), F.min(name)).alias(name) for name, own in choices))
     layer = entries(values).join(chosen, list(LAYER), "left_semi")
     return classify(layer).select("iso3_code", *LAYER, "location_name", "val", "layer_max")
 
@@ -168,7 +177,8 @@ def _location_rates(star: Star) -> DataFrame:
 def classify_locations(star: Star, scale: ColorScale = DEFAULT_SCALE) -> DataFrame:
     """Colour classes per location instead of per country, with each stratum scaled apart."""
     rounded = _location_rates(star).withColumn("val", round_hundredths(F.col("val")))
-    return classify(rounded, (*LAYER, *STRATUM), scale)
+    layer_max = F.max("val").alias("layer_max")
+    return _with_colors(with_category_totals(rounded, (*LAYER, *STRATUM), layer_max), scale)
 
 
 def top_locations(star: Star, n: int = 10) -> DataFrame:

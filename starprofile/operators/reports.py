@@ -11,7 +11,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starprofile.operators.groups import pivot_to_array, with_group_totals
+from starprofile.operators.groups import pivot_to_array, with_category_totals
 from starprofile.operators.star import Star, last_loaded
 from starprofile.runtime import nested_literal
 from starprofile.schema import DALYS, NUMBER, RATE, STRATUM
@@ -22,14 +22,21 @@ _TOTAL = ("measure_name", *STRATUM)
 
 def kpi_totals(star: Star) -> DataFrame:
     """The headline total of each measure and stratum, and how much data is behind it."""
+    # Two distinct counts in one step would send every fact through it three times. So locations
+    # are counted first, each under the first of its causes, and then the causes.
     return (
         star.only(metric=NUMBER)
         .facts("measure", "cause")
+        .groupBy("location_id", *_TOTAL)
+        .agg(F.sum("val").alias("total"), F.collect_set("cause_id").alias("causes"))
+        .selectExpr("*", "posexplode(sort_array(causes)) AS (nth, cause_id)")
+        .groupBy(*_TOTAL, "cause_id")
+        .agg(F.expr("sum(IF(nth = 0, total, 0)) AS total"), F.expr("count_if(nth = 0) AS n_first"))
         .groupBy(*_TOTAL)
         .agg(
-            F.sum("val").alias("total"),
-            F.count_distinct("location_id").alias("n_locations"),
-            F.count_distinct("cause_id").alias("n_causes"),
+            F.sum("total").alias("total"),
+            F.sum("n_first").alias("n_locations"),
+            F.count("*").alias("n_causes"),
         )
     )
 
@@ -71,12 +78,8 @@ def cluster_lookup(star: Star) -> DataFrame:
 
 def cluster_cause_matrix(star: Star) -> DataFrame:
     """The mean rate per measure, cluster and cause, each location weighing the same."""
-    rates = (
-        star.only(metric=RATE)
-        .facts("measure", "cause")
-        .groupBy("measure_name", "cause_name", "location_id")
-        .agg(F.avg("val").alias("rate"))
-    )
+    facts = star.only(metric=RATE).facts("measure", "cause")
+    rates = _mean_rates(facts, "measure_name", "cause_name", "location_id")
     return (
         rates.join(star.assignments(), "location_id")
         .groupBy("measure_name", "cluster_id", "cause_name")
@@ -103,16 +106,22 @@ def compare_to_cluster(star: Star, measure: str = DALYS) -> DataFrame:
     return _beside_average(rates, "cluster_rate", "cluster_id")
 
 
+def _mean_rates(facts: DataFrame, *key: str) -> DataFrame:
+    """The mean ``rate`` per key, of single facts or of those that ``Star.summed`` added up."""
+    n_facts = F.sum("n_facts") if "n_facts" in facts.columns else F.count("val")
+    return facts.groupBy(*key).agg(F.try_divide(F.sum("val"), n_facts).alias("rate"))
+
+
 def _cause_rates(star: Star, measure: str) -> DataFrame:
     key = ("location_id", "cause_name", *STRATUM)
     facts = star.only(metric=RATE, measure=measure).facts("cause")
-    rates = facts.groupBy(*key).agg(F.avg("val").alias("rate"))
+    rates = _mean_rates(facts, *key)
     return star.with_names(rates, "location").select(*key, "location_name", "rate")
 
 
 def _beside_average(rates: DataFrame, average: str, *peers: str) -> DataFrame:
     totals = (F.avg("rate").alias(average), F.count("*").alias("n_locations"))
-    compared = with_group_totals(rates, ("cause_name", *STRATUM, *peers), *totals)
+    compared = with_category_totals(rates, ("cause_name", *STRATUM, *peers), *totals)
     ratio = F.try_divide("rate", average).alias("ratio")
     return compared.select(*rates.columns, average, "n_locations", ratio)
 

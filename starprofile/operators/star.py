@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starprofile.operators.joins import broadcast_if_small, look_up
-from starprofile.runtime import collect_categories, materialize_counted
-from starprofile.schema import ASSIGNMENTS, DIMENSIONS, ESTIMATE, FACTS, IDS
-from starprofile.sources.tables import TableFolder, TableSource
+from starprofile.runtime import collect_categories, materialize, materialize_counted
+from starprofile.schema import ASSIGNMENTS, CELL, DIMENSIONS, ESTIMATE, FACTS, IDS
+from starprofile.sources.tables import TableFolder, TableSource, WithTable
 
 # One name or year, several of them, or ``None`` for all.
 Members = str | int | Collection[str] | Collection[int] | None
@@ -26,8 +26,9 @@ class Star:
 
         kpi_totals(star.only(cause=["Stroke", "Road injuries"], year=2023))
 
-    A filtered dimension that is broadcast also prunes the fact table's partitions. Locations grow
-    with the data, so operators reduce the facts, and with them any hot location, before that join.
+    The ids of a slice's members are looked up first, so that the scan skips other partitions and
+    files. Locations grow with the data and are joined instead, after operators have reduced the
+    facts, and with them any hot location.
     """
 
     source: TableSource
@@ -70,10 +71,31 @@ class Star:
         """The facts in the slice, with the columns of the ``named`` dimensions."""
         facts = self._narrow(self.source.table(FACTS.name), "year", "year")
         sliced = [name for name in DIMENSIONS if name in dict(self.filters)]
-        for name in sliced:
-            how = "inner" if name in named else "left_semi"
-            facts = facts.join(self.join_side(name), f"{name}_id", how)
-        return self.with_names(facts, *(name for name in named if name not in sliced))
+        if fixed := [name for name in sliced if name != "location"]:
+            members = collect_categories(stored_ids(self, fixed).coalesce(1), "members")
+            for name in fixed:
+                ids = [member_id for dimension, member_id in members if dimension == name]
+                facts = facts.where(F.col(f"{name}_id").isin(ids))
+        if "location" in sliced and "location" not in named:
+            facts = facts.join(self.join_side("location"), "location_id", "left_semi")
+        return self.with_names(facts, *named)
+
+    def fetch(self, cause_id: int | None = None, location_id: int | None = None) -> DataFrame:
+        """The facts of a cause, a location or both. A warehouse skips the data of the others."""
+        facts = self.facts()
+        for column, wanted in {"cause_id": cause_id, "location_id": location_id}.items():
+            if wanted is not None:
+                facts = facts.where(F.col(column) == wanted)
+        return facts
+
+    def summed(self) -> Star:
+        """The slice with one stored row per cell: the sum of its ``n_facts`` values as ``val``.
+
+        Any number of reports on sums and means can follow without reading the facts again.
+        """
+        cells = self.facts().groupBy(*CELL).agg(F.sum("val"), F.count("*"))
+        stored = materialize(cells.toDF(*CELL, "val", "n_facts"), "cell-sums")
+        return replace(self, source=WithTable(self.source, FACTS.name, stored))
 
     def with_names(self, rows: DataFrame, *names: str) -> DataFrame:
         """Join dimensions to rows that hold their ids. Rows without a member drop out."""
@@ -120,11 +142,11 @@ def preview(star: Star, n: int = 10) -> DataFrame:
     return head if n_named == n else first_named(star.facts())
 
 
-def stored_ids(star: Star) -> DataFrame:
-    """``dimension, member_id`` of every member of the six dimensions."""
+def stored_ids(star: Star, dimensions: Collection[str] = DIMENSIONS) -> DataFrame:
+    """``dimension, member_id`` of every member of the dimensions."""
     members = (
         star.dimension(name).selectExpr(f"'{name}' AS dimension", f"{name}_id AS member_id")
-        for name in DIMENSIONS
+        for name in dimensions
     )
     return reduce(DataFrame.union, members)
 

@@ -3,25 +3,35 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from starprofile.operators import reports
 from starprofile.operators.star import Star
+from starprofile.runtime import concurrently
 from starprofile.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+REPORTS = {
+    "kpi_totals": reports.kpi_totals,
+    "rank_causes": reports.rank_causes,
+    "location_totals": reports.location_totals,
+    "cluster_lookup": reports.cluster_lookup,
+    "cluster_cause_matrix": reports.cluster_cause_matrix,
+    "compare_to_global_average": reports.compare_to_global,
+}
+
 
 def refresh_dashboard(warehouse: Warehouse, star: Star) -> dict[str, int]:
-    """Replace the six tables of the overview, cluster and country pages, and count their rows."""
-    n_rows = warehouse.replace_all(
-        {
-            "kpi_totals": reports.kpi_totals(star),
-            "rank_causes": reports.rank_causes(star),
-            "location_totals": reports.location_totals(star),
-            "cluster_lookup": reports.cluster_lookup(star),
-            "cluster_cause_matrix": reports.cluster_cause_matrix(star),
-            "compare_to_global_average": reports.compare_to_global(star),
-        }
-    )
+    """Replace the six tables of the overview, cluster and country pages, and count their rows.
+
+    The facts are read once, so all tables also show the same state of them.
+    """
+    summed = star.summed()
+
+    def refresh(name: str) -> int:
+        return warehouse.replace(name, REPORTS[name](summed))
+
+    n_rows = concurrently(warehouse.spark, {name: partial(refresh, name) for name in REPORTS})
     log.info("refreshed the dashboard: %s", n_rows)
     return n_rows

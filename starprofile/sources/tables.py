@@ -30,3 +30,15 @@ class TableFolder:
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path, TABLES[name])
+
+
+@dataclass(frozen=True, eq=False)
+class WithTable:
+    """The tables of another source, with ``rows`` standing in for one of them."""
+
+    others: TableSource
+    name: str
+    rows: DataFrame
+
+    def table(self, name: str) -> DataFrame:
+        return self.rows if name == self.name else self.others.table(name)

@@ -9,6 +9,7 @@ from starprofile.operators import layers, reports
 from starprofile.operators.groups import with_group_totals
 from starprofile.operators.joins import look_up, prefilter
 from starprofile.operators.star import Star
+from starprofile.plans.dashboard import refresh_dashboard
 from starprofile.queries import (
     checks,
     checks_sql,
@@ -21,7 +22,7 @@ from starprofile.queries import (
 )
 from starprofile.schema import STAR_TABLES
 from starprofile.sources.warehouse import working_copy
-from tests.support import assert_matches_sql, settings, tuples
+from tests.support import assert_matches_sql, executed_plans, settings, tuples
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -60,7 +61,7 @@ def test_no_product_no_single_task_and_no_python_per_row(spark, sample_dir, plan
 
 def test_a_report_reads_only_its_columns_and_partitions(spark, sample_dir, plan_of):
     plan = plan_of(reports.rank_causes(Star(working_copy(spark, sample_dir, *STAR_TABLES))))
-    assert re.search(r"PartitionFilters: .*dynamicpruningexpression\(metric_id", plan)
+    assert re.search(r"PartitionFilters: .*\(metric_id#\d+L = \d+\)", plan)
     assert "struct<cause_id:bigint,age_id:bigint,sex_id:bigint,year:smallint,val:double>" in plan
 
 
@@ -74,12 +75,27 @@ def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, plan_of):
 
 
 @pytest.mark.parametrize("report", [layers.classify_locations, reports.compare_to_global])
-def test_group_totals_do_not_read_the_facts_again(spark, sample_dir, plan_of, report):
-    plan = plan_of(report(Star.from_folder(spark, sample_dir)), run=True)
-    final = plan[plan.index("== Final Plan ==") : plan.index("== Initial Plan ==")]
-    scans = re.findall(r"Scan parquet +\((\d+)\)", final)
-    locations = [re.search(rf"\n\({no}\) .*?Location: (.*?)\n", plan, re.S)[1] for no in scans]
-    assert sum("fact_burden" in location for location in locations) == 1
+def test_group_totals_neither_read_the_facts_again_nor_move_the_rows(
+    spark, sample_dir, plan_of, report
+):
+    with settings(spark, NO_AUTOMATIC_BROADCAST), executed_plans(spark) as plans:
+        last = plan_of(report(Star.from_folder(spark, sample_dir)), run=True)
+    assert n_fact_scans(plans) == 1 and "hashpartitioning" not in last
+
+
+def test_a_refresh_reads_the_facts_once_and_never_multiplies_them(spark, warehouse, sample_dir):
+    with executed_plans(spark) as plans:
+        refresh_dashboard(warehouse, Star.from_folder(spark, sample_dir))
+    assert n_fact_scans(plans) == 1 and "Expand" not in "".join(plans)
+
+
+def test_the_ids_of_a_slice_reach_the_files(spark, sample_dir, plan_of):
+    plan = plan_of(layers.map_slice(Star.from_folder(spark, sample_dir)).facts())
+    assert re.search(r"PushedFilters: .*In\(measure_id.*EqualTo\(metric_id", plan)
+
+
+def n_fact_scans(plans):
+    return len(re.findall(r"Location: .*fact_burden", "".join(plans)))
 
 
 def test_fixed_dimensions_are_broadcast_only_while_small(spark, sample_dir, plan_of, monkeypatch):
