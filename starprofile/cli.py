@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import logging
+import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
@@ -15,6 +17,7 @@ from starprofile.operators.profiles import build_profiles
 from starprofile.operators.resolve import suggest_overrides, with_overrides
 from starprofile.operators.star import Star, flatten
 from starprofile.plans import clustering, dashboard, enrich, load, maps, stages
+from starprofile.runtime import MAX_CATEGORIES
 from starprofile.schema import EXPORT_ROWS, GAZETTEER
 from starprofile.session import get_session
 from starprofile.sources.export_csv import write_flat_facts
@@ -25,7 +28,6 @@ from starprofile.streaming.job import read_landing
 
 log = logging.getLogger(__name__)
 
-_SHOWN_ROWS = 200
 _STREAM_JOBS = ("ingest", "quality", "latest", "totals", "layers", "scores", "locations")
 
 
@@ -35,7 +37,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("starprofile").setLevel(logging.INFO)
     try:
-        args.command(Warehouse(get_session(), args.warehouse, args.database), args)
+        keep_superseded = getattr(args, "keep_superseded", None)
+        args.command(Warehouse(get_session(), args.warehouse, args.database, keep_superseded), args)
     except IntegrityError as error:
         log.error("%s", error)
         return 1
@@ -43,10 +46,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run(warehouse: Warehouse, args: Namespace) -> None:
-    """Run load, enrich, map and cluster, skipping stages that have finished."""
+    """Run load, enrich, map and cluster, skipping stages whose inputs have not changed."""
     spark = warehouse.spark
-    gazetteer, features = _gazetteer(spark, args), _features(spark, args)
-    stages.run_stages(warehouse, args.exports, gazetteer, features, args.k)
+    inputs = args.exports, _gazetteer(spark, args), _features(spark, args)
+    stages.run_stages(warehouse, *inputs, args.k, silhouette=args.silhouette)
     if "enrich" not in stages.finished_stages(warehouse):
         raise IntegrityError("add overrides for the unmatched names and run again")
 
@@ -67,12 +70,15 @@ def _merge(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _enrich(warehouse: Warehouse, args: Namespace) -> None:
-    """Store a country code for every location, or show the names that need an override."""
+    """Store a country code for every location, or list all names that need an override."""
     gazetteer = _gazetteer(warehouse.spark, args)
     outcome = enrich.enrich_codes(warehouse, gazetteer)
     if not outcome.published:
         suggestions = suggest_overrides(outcome.unmatched, gazetteer)
-        _show(outcome.unmatched.join(suggestions, "location_name", "left"))
+        listed = outcome.unmatched.join(suggestions, "location_name", "left")
+        lines = csv.writer(sys.stdout)
+        lines.writerow(listed.columns)
+        lines.writerows(listed.orderBy(*listed.columns).toLocalIterator())
         raise IntegrityError("add overrides for the unmatched names and run again")
 
 
@@ -83,12 +89,13 @@ def _map(warehouse: Warehouse, args: Namespace) -> None:
 
 def _sweep(warehouse: Warehouse, args: Namespace) -> None:
     """Show inertia and silhouette for two to ten clusters."""
-    _show(clustering.sweep(build_profiles(_slice(warehouse, args))))
+    _show(clustering.sweep(build_profiles(_slice(warehouse, args)), silhouette=args.silhouette))
 
 
 def _cluster(warehouse: Warehouse, args: Namespace) -> None:
     """Cluster the locations and replace the stored assignments."""
-    clustering.fit_and_store(warehouse, build_profiles(_slice(warehouse, args)), args.k)
+    profiles = build_profiles(_slice(warehouse, args))
+    clustering.fit_and_store(warehouse, profiles, args.k, silhouette=args.silhouette)
     _show(warehouse.table(clustering.RATE_PROFILES))
     _show(warehouse.table(clustering.ROSTERS))
 
@@ -157,7 +164,8 @@ def _features(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _show(rows: DataFrame) -> None:
-    rows.orderBy(*rows.columns).show(_SHOWN_ROWS, truncate=False)
+    """Print all of a table that has one row per category."""
+    rows.orderBy(*rows.columns).show(MAX_CATEGORIES, truncate=False)
 
 
 _OPTIONS = {
@@ -166,8 +174,14 @@ _OPTIONS = {
     "records": {"required": True, "help": "a folder of export records in Parquet files"},
     "gazetteer": {"help": "Parquet or CSV with the columns alias, iso3_code and kind"},
     "overrides": {"help": "Parquet or CSV with the columns alias and iso3_code"},
-    "boundaries": {"required": True, "help": "GeoJSON FeatureCollections, or a .parquet table"},
+    "boundaries": {"required": True, "help": "GeoJSON collections or lines, or a .parquet table"},
     "k": {"type": int, "default": clustering.DEFAULT_K, "help": "the number of clusters"},
+    "silhouette": {
+        "choices": ("exact", "sampled"),
+        "default": "exact",
+        "help": "sampled is good to 0.02, and linear instead of quadratic in the locations",
+    },
+    "keep-superseded": {"type": int, "help": "delete all but so many of this run's old versions"},
     "to": {"required": True, "help": "a folder that does not exist yet"},
     "job": {"required": True, "choices": _STREAM_JOBS},
     "every": {"help": "keep running at this interval, such as '1 minute'"},
@@ -191,16 +205,16 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=command)
 
     names, filters = ("gazetteer", "overrides"), ("cause", "age", "sex", "year")
-    add("run", _run, "exports", *names, "boundaries", "k")
+    add("run", _run, "exports", *names, "boundaries", "k", "silhouette")
     add("load", _load, "exports", "skip-loaded")
     add("append", _append, "records")
     add("merge", _merge, "records")
     add("enrich", _enrich, *names)
     add("map", _map, "boundaries", *filters)
-    add("sweep", _sweep, *filters)
-    add("cluster", _cluster, "k", *filters)
+    add("sweep", _sweep, "silhouette", *filters)
+    add("cluster", _cluster, "k", "silhouette", *filters)
     add("dashboard", _dashboard, *filters)
     add("audit", _audit)
     add("export", _export, "to", *filters)
-    add("stream", _stream, "job", "records", "every", *names)
+    add("stream", _stream, "job", "records", "every", "keep-superseded", *names)
     return parser

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starprofile.operators.joins import look_up
 from starprofile.operators.star import Star, stack_ids
+from starprofile.runtime import small_frame
 from starprofile.schema import ASSIGNMENTS, DIMENSIONS, FACTS, STAR_TABLES, Table
 
 
@@ -26,6 +27,16 @@ def require_none(violations: DataFrame, problem: str) -> None:
         raise IntegrityError(f"{problem}: {[row.asDict() for row in examples]}")
 
 
+def require_numbered(rows: DataFrame, key: str, first: int) -> int:
+    """Count rows whose key must go up from ``first``, checking its range and sum unshuffled."""
+    offset = F.col(key) - first
+    totals = F.count("*"), F.min(offset), F.max(offset), F.sum(offset.cast("decimal(38, 0)"))
+    n, *found = rows.agg(*totals).first()
+    if n and found != [0, n - 1, n * (n - 1) // 2]:
+        raise IntegrityError(f"{key} does not count from {first} without gaps")
+    return n
+
+
 def _rules(table: Table) -> Iterator[tuple[str, str, str]]:
     """Each constraint's column, the name of its violation, and the SQL that must not be false."""
     for column, sql_type in table.columns.items():
@@ -93,18 +104,28 @@ def orphans(rows: DataFrame, star: Star, row_id: str, *keep: str) -> DataFrame:
 
 
 def audit_star(star: Star) -> DataFrame:
-    """Count the violations of every constraint in the eight stored tables; 0 where it holds."""
+    """Count the violations of each constraint in the eight stored tables; 0 where it holds.
 
-    def tally(table: Table, constraint: str, violations: DataFrame) -> DataFrame:
-        return violations.selectExpr(
-            f"'{table.name}' AS table_name",
-            f"'{constraint}' AS constraint_name",
-            "count(1) AS n_violations",
-        )
+    A constraint is named by its column and what would break it, such as ``cause_id: orphaned``.
+    """
 
-    tallies = [tally(FACTS, "foreign_keys", orphans(star.facts(), star, FACTS.key))]
+    def named(table: Table, violations: DataFrame, constraint: str) -> DataFrame:
+        return violations.selectExpr(f"'{table.name}'", constraint, "1L")
+
+    constraints = [(FACTS.name, f"{name}_id: orphaned") for name in DIMENSIONS]
+    found = [named(FACTS, orphans(star.facts(), star, FACTS.key), "dimension || '_id: orphaned'")]
     for table in (*STAR_TABLES, ASSIGNMENTS):
-        rows = star.source.table(table.name)
-        tallies.append(tally(table, "primary_key", key_violations(rows, [table.key])))
-        tallies.append(tally(table, "columns", column_violations(rows, table, [])))
-    return reduce(DataFrame.union, tallies)
+        rows, bad_key = star.source.table(table.name), f"{table.key}: not_a_key"
+        constraints.append((table.name, bad_key))
+        constraints += [(table.name, f"{column}: {fault}") for column, fault, _ in _rules(table)]
+        found.append(named(table, key_violations(rows, [table.key]), f"'{bad_key}'"))
+        refused = column_violations(rows, table, [])
+        found.append(named(table, refused, "column_name || ': ' || violation"))
+    zeros = small_frame(
+        found[0].sparkSession, constraints, table_name="string", constraint_name="string"
+    ).selectExpr("*", "0L AS n")
+    return (
+        reduce(DataFrame.union, found, zeros)
+        .groupBy("table_name", "constraint_name")
+        .agg(F.sum("n").alias("n_violations"))
+    )

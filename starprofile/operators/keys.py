@@ -14,9 +14,13 @@ from starprofile.runtime import materialize, nested_literal
 _POSITION_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, start: int = 1, where: str = "true"
+) -> DataFrame:
     """Add a column that counts from ``start`` without gaps, by the unique columns ``order``.
 
+    Rows that do not meet the condition ``where`` get no number.
+
     A window without partitions would sort everything in one task. Instead each range of the
     order numbers its own rows, and only the size of each range is fetched to offset the next.
     The ranges are stored first, so no retried task can give a row another number. Spark reads
@@ -24,10 +28,11 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     """
     ranged = materialize(
         rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        .withColumn("_skipped", F.expr(f"({where}) IS NOT TRUE"))
+        .sortWithinPartitions("_skipped", *order)
         .selectExpr(
             "*",
-            "spark_partition_id() AS _range",
+            "IF(_skipped, -1, spark_partition_id()) AS _range",
             f"monotonically_increasing_id() & {2**_POSITION_BITS - 1} AS _position",
         ),
         "ranges",

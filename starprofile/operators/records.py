@@ -160,14 +160,14 @@ def diff_against_facts(records: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def revise_facts(facts: DataFrame, newest: DataFrame) -> DataFrame:
-    """Give stored facts the values of their cell's newest record, and set ``merge_action``."""
+    """Give stored facts the values of their cell's newest record, and add the ``action``."""
     new = newest.select(*CELL, F.struct(*VALUES).alias("new"))
     changed = " OR ".join(f"new.{column} <> {column}" for column in VALUES)
     return (
         look_up(facts, new, CELL, salt_by="fact_id", how="left")
-        .withColumn("merge_action", F.expr(f"IF({changed}, 'updated', 'unchanged')"))
+        .withColumn("action", F.expr(f"IF({changed}, 'updated', 'unchanged')"))
         .withColumns({column: F.coalesce(f"new.{column}", column) for column in VALUES})
-        .select(*facts.columns)
+        .select(*facts.columns, "action")
     )
 
 

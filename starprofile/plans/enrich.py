@@ -14,6 +14,8 @@ from starprofile.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+UNMATCHED_NAMES = "unmatched_names"
+
 
 @dataclass(frozen=True)
 class Enrichment:
@@ -33,14 +35,16 @@ def enrich_codes(warehouse: Warehouse, gazetteer: DataFrame) -> Enrichment:
     """Resolve every location's name and store the codes, but only if all names resolve.
 
     A map with silently missing countries is worse than none, so one unmatched name leaves the
-    table as it is. Add overrides for the reported names and run again.
+    table as it is. Add overrides for the names in ``unmatched_names`` and run again.
     """
     names = warehouse.table(LOCATIONS.name).select("location_id", "location_name")
     resolved = materialize(resolve_codes(names, gazetteer), "resolved")
-    unmatched = resolved.where("resolved_code IS NULL").select("location_name").distinct()
-    if n_unmatched := unmatched.count():
-        examples = [row.location_name for row in unmatched.take(10)]
-        log.warning("no codes stored: %d names are unmatched, such as %s", n_unmatched, examples)
+    uncoded = resolved.where("resolved_code IS NULL").select("location_name").distinct()
+    n_unmatched = warehouse.replace(UNMATCHED_NAMES, uncoded)
+    unmatched = warehouse.table(UNMATCHED_NAMES)
+    if n_unmatched:
+        folder = warehouse.current_folder(UNMATCHED_NAMES)
+        log.warning("no codes stored: the %d names in %s are unmatched", n_unmatched, folder)
         return Enrichment(resolved, unmatched, n_unmatched, n_updated=0)
 
     warehouse.ensure_column(LOCATIONS.name, "iso3_code", "string")

@@ -1,13 +1,13 @@
 """Getting export records into the star: a first load, later appends, and revisions.
 
 Each job checks its keys before it writes any table of the star, and writes facts last. So the
-foreign keys hold wherever a job stops, and a job that stopped can be run again.
+foreign keys hold wherever a job stops. Thanks to the :mod:`~starprofile.plans.ledger`, running it
+again then gives the same facts and ids as an unbroken run.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,21 +18,26 @@ from starprofile.operators import integrity, records
 from starprofile.operators.joins import look_up, prefilter
 from starprofile.operators.keys import number_rows
 from starprofile.operators.star import Star, stored_ids, used_ids
+from starprofile.plans import ledger
 from starprofile.runtime import concurrently, materialize, materialize_counted
 from starprofile.schema import ASSIGNMENTS, CELL, DIMENSIONS, FACTS, LOCATIONS, STAR_TABLES, VALUES
-from starprofile.sources.export_csv import read_export
-from starprofile.sources.warehouse import Warehouse
+from starprofile.sources.export_csv import describe_files, read_export
+from starprofile.sources.warehouse import Warehouse, in_partitions
 
 log = logging.getLogger(__name__)
 
 REFUSED_LINES = "quarantined_lines"
 REFUSED_RECORDS = "quarantined_records"
-_QUARANTINE_KEYS = {REFUSED_LINES: ("file_name", "line_no"), REFUSED_RECORDS: ("record_id",)}
+MERGE_CHANGES = "last_merge_changes"
+_QUARANTINE_KEYS = {
+    REFUSED_LINES: ("file_name", "line_no", "line_text"),
+    REFUSED_RECORDS: ("record_id",),
+}
 _MEMBER = ["dimension", "member_id"]
 
 
 class AlreadyLoaded(integrity.IntegrityError):
-    """The star has facts from one of the files."""
+    """One of the files was loaded before."""
 
 
 @dataclass(frozen=True)
@@ -48,8 +53,9 @@ class LoadReport:
 class _Additions:
     """Rows that are known to keep the star's keys intact."""
 
+    load: ledger.Load
     facts: DataFrame
-    first_fact_id: int
+    n_facts: int
     members: DataFrame
 
 
@@ -62,65 +68,75 @@ def create_star(warehouse: Warehouse) -> None:
 def load_csv(warehouse: Warehouse, path: str, skip_loaded: bool = False) -> LoadReport:
     """Load CSV exports, numbering the facts by file name and line.
 
-    Lines that the star cannot take go to ``quarantined_lines`` with the reason. A file whose name
-    was loaded before raises :class:`AlreadyLoaded` before anything changes, or is passed over
-    with ``skip_loaded``.
+    Lines that the star cannot take go to ``quarantined_lines`` with the reason. A file with the
+    name and content of one that was loaded before raises :class:`AlreadyLoaded` before anything
+    changes, or is passed over with ``skip_loaded``.
     """
     create_star(warehouse)
-    judged = (
-        records.with_reason(read_export(warehouse.spark, path))
-        .withColumn("reason", F.expr("IF(malformed, 'malformed line', reason)"))
-        .withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))
-    )
-    lines, n_read = materialize_counted(judged, "csv-records")
-
-    loaded = warehouse.table(FACTS.name).selectExpr("source_file AS file_name").distinct()
-    again = lines.select("file_name").distinct().join(loaded, "file_name")
+    lines = read_export(warehouse.spark, path)
+    files = materialize(describe_files(lines), "csv-files")
+    again = ledger.loaded_before(warehouse, files)
     if examples := again.take(5):
         if not skip_loaded:
             raise AlreadyLoaded(f"loaded before: {', '.join(row.file_name for row in examples)}")
-        again = materialize(again, "loaded-files")
-        lines = look_up(lines, again, ["file_name"], salt_by="line_no", how="left_anti")
+        files = materialize(files.join(again, "source_file", "left_anti"), "new-files")
+        lines = look_up(lines, files, ["source_file"], salt_by="line_no", how="left_semi")
+    load = ledger.next_load(warehouse)
+    if not (n_read := files.agg(F.sum("n_records")).first()[0]):
+        return LoadReport(0, {table.name: 0 for table in STAR_TABLES}, load.first_id)
 
-    accepted = records.valid(lines)
-    facts = accepted.selectExpr(*CELL, *VALUES, "file_name AS source_file", "line_no")
-    new = _checked_additions(warehouse, accepted, facts, ["source_file", "line_no"])
-    refused = lines.select("file_name", "line_no", "reason", "line_text").dropna(subset="reason")
-    n_added = _write_ahead_of_facts(warehouse, new, REFUSED_LINES, refused)
-    n_added[FACTS.name] = warehouse.append(FACTS.name, new.facts)
-    return _reported(LoadReport(n_read, n_added, new.first_fact_id))
+    judged = (
+        records.with_reason(lines)
+        .withColumn("reason", F.expr("IF(malformed, 'malformed line', reason)"))
+        .withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))
+    )
+    order = ["file_name", "source_file", "line_no"]
+    numbered = number_rows(judged, order, "fact_id", load.first_id, where="reason IS NULL")
+    accepted = records.valid(numbered)
+    new = _checked_additions(load, accepted, accepted)
+    refused = numbered.select("file_name", "line_no", "reason", "line_text").dropna(subset="reason")
+    n_added = _write_ahead_of_facts(new, REFUSED_LINES, refused)
+    load.note_files(files)
+    warehouse.append(FACTS.name, new.facts)
+    return _finish(new, n_read, n_added)
 
 
 def append_records(warehouse: Warehouse, rows: DataFrame) -> LoadReport:
     """Add every valid record as a new fact, in ``record_id`` order. Stored rows never change."""
     create_star(warehouse)
+    load = ledger.next_load(warehouse)
     facts = records.without_copies(records.valid(rows).select("record_id", *CELL, *VALUES))
-    new = _checked_additions(warehouse, _named_records(rows), facts, ["record_id"])
-    n_added = _write_ahead_of_facts(warehouse, new, REFUSED_RECORDS, records.refused(rows))
-    n_added[FACTS.name] = warehouse.append(FACTS.name, new.facts)
-    return _reported(LoadReport(rows.count(), n_added, new.first_fact_id))
+    numbered = number_rows(facts, ["record_id"], "fact_id", load.first_id)
+    new = _checked_additions(load, _named_records(rows), numbered)
+    n_added = _write_ahead_of_facts(new, REFUSED_RECORDS, records.refused(rows))
+    warehouse.append(FACTS.name, new.facts)
+    return _finish(new, rows.count(), n_added)
 
 
 def merge_revisions(warehouse: Warehouse, rows: DataFrame) -> LoadReport:
     """Give each cell the values of its newest valid record, inserting cells that are not stored.
 
-    The fact table is replaced as a whole, with ``merge_action`` telling what happened to each
-    fact. It is shuffled only if the revised cells are too many to broadcast. Merging the same
-    records again changes no value.
+    Only partitions in which a fact changes are rewritten, and ``last_merge_changes`` tells which
+    facts were updated or inserted. Merging the same records again changes nothing.
     """
     create_star(warehouse)
+    load = ledger.next_load(warehouse)
     newest, n_cells = materialize_counted(records.newest_per_cell(rows), "newest")
-    stored = warehouse.table(FACTS.name)
+    in_reach = in_partitions(FACTS.partition_by, ledger.fact_partitions(newest))
+    stored = warehouse.table(FACTS.name).where(in_reach)
     stored_cells = prefilter(stored.select(*CELL), newest.select(*CELL), n_cells).distinct()
-    unstored = materialize(newest.join(stored_cells, list(CELL), "left_anti"), "unstored")
-    new = _checked_additions(warehouse, _named_records(rows), unstored, ["record_id"])
-    n_added = _write_ahead_of_facts(warehouse, new, REFUSED_RECORDS, records.refused(rows))
+    unstored = newest.join(stored_cells, list(CELL), "left_anti")
+    numbered = number_rows(unstored, ["record_id"], "fact_id", load.first_id)
+    new = _checked_additions(load, _named_records(rows), numbered)
+    n_added = _write_ahead_of_facts(new, REFUSED_RECORDS, records.refused(rows))
 
-    revised = records.revise_facts(stored, newest)
-    inserted = new.facts.withColumn("merge_action", F.lit("inserted"))
-    warehouse.replace(FACTS.name, revised.unionByName(inserted, allowMissingColumns=True))
-    n_added[FACTS.name] = inserted.count()
-    return _reported(LoadReport(rows.count(), n_added, new.first_fact_id))
+    inserted = new.facts.withColumn("action", F.lit("inserted"))
+    merged = records.revise_facts(stored, newest).unionByName(inserted, allowMissingColumns=True)
+    changed = merged.where("action <> 'unchanged'")
+    changes = materialize(changed.select("fact_id", *FACTS.partition_by, "action"), "changes")
+    warehouse.replace_partitions(FACTS.name, merged.drop("action"), ledger.fact_partitions(changes))
+    warehouse.replace(MERGE_CHANGES, changes.select("fact_id", "action"))
+    return _finish(new, rows.count(), n_added)
 
 
 def merge_locations(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
@@ -137,40 +153,26 @@ def _named_records(rows: DataFrame) -> DataFrame:
     return records.ids_and_names(records.valid(rows))
 
 
-def _checked_additions(
-    warehouse: Warehouse, named: DataFrame, facts: DataFrame, order: Sequence[str]
-) -> _Additions:
-    """Number the facts, find the new members among ``named``, and check all resulting keys."""
-    first_id = (warehouse.table(FACTS.name).agg(F.max("fact_id")).first()[0] or 0) + 1
-    known = stored_ids(Star(warehouse))
-    unknown = records.usual_names(named).join(known, _MEMBER, "left_anti")
-    facts, unknown = concurrently(
-        warehouse.spark,
-        {
-            "facts": partial(number_rows, facts, order, "fact_id", first_id),
-            "members": partial(materialize, unknown, "members"),
-        },
-    ).values()
-
+def _checked_additions(load: ledger.Load, named: DataFrame, facts: DataFrame) -> _Additions:
+    """Find the new members among ``named``, and check the keys that would result."""
+    spark, known = load.warehouse.spark, stored_ids(Star(load.warehouse))
+    unknown = materialize(records.usual_names(named).join(known, _MEMBER, "left_anti"), "members")
     members = known.union(unknown.select(*_MEMBER))
     violations = {
         "bad dimension keys": integrity.key_violations(members, _MEMBER),
-        "bad fact ids": integrity.key_violations(facts, [FACTS.key]),
         "facts without a member": used_ids(facts).join(members, _MEMBER, "left_anti"),
     }
-    concurrently(
-        warehouse.spark,
-        {what: partial(integrity.require_none, rows, what) for what, rows in violations.items()},
-    )
+    checks = {what: partial(integrity.require_none, bad, what) for what, bad in violations.items()}
+    checks["n_facts"] = partial(integrity.require_numbered, facts, FACTS.key, load.first_id)
+    n_facts = concurrently(spark, checks)["n_facts"]
     kept = (column for column in facts.columns if column in FACTS.columns)
-    return _Additions(facts.select(*kept), first_id, unknown)
+    return _Additions(load, facts.select(*kept), n_facts, unknown)
 
 
-def _write_ahead_of_facts(
-    warehouse: Warehouse, new: _Additions, quarantine: str, refused: DataFrame
-) -> dict[str, int]:
-    """Append the new members and the refused rows, and count the rows added per table."""
-    key = _QUARANTINE_KEYS[quarantine]
+def _write_ahead_of_facts(new: _Additions, quarantine: str, refused: DataFrame) -> dict[str, int]:
+    """Enter the load, append new members and refused rows, and count the rows added per table."""
+    new.load.note(new.n_facts, finished=False)
+    warehouse, key = new.load.warehouse, _QUARANTINE_KEYS[quarantine]
     writes = {quarantine: partial(warehouse.append_missing, quarantine, refused, key)}
     for (name,) in new.members.select("dimension").distinct().collect():
         rows = new.members.where(F.col("dimension") == name).selectExpr(
@@ -181,6 +183,8 @@ def _write_ahead_of_facts(
     return nothing | concurrently(warehouse.spark, writes)
 
 
-def _reported(report: LoadReport) -> LoadReport:
+def _finish(new: _Additions, n_read: int, n_added: dict[str, int]) -> LoadReport:
+    new.load.note(new.n_facts, finished=True)
+    report = LoadReport(n_read, n_added | {FACTS.name: new.n_facts}, new.load.first_id)
     log.info("read %d rows, added %s", report.n_read, report.n_added)
     return report

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starprofile.operators.groups import last_per_key
 from starprofile.operators.profiles import build_profiles
+from starprofile.operators.silhouette import Method
 from starprofile.operators.star import Star
-from starprofile.plans import clustering, enrich, load, maps
+from starprofile.plans import clustering, enrich, ledger, load, maps
 from starprofile.runtime import collect_categories, small_frame
 from starprofile.schema import ASSIGNMENTS, FACTS, LOCATIONS
 from starprofile.sources.warehouse import Warehouse
@@ -17,7 +20,7 @@ from starprofile.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 STAGES = ("load", "enrich", "map", "cluster")
-FINISHED_STAGES = "finished_stages"
+FINISHED_STAGES = "stage_runs"
 
 
 def run_stages(
@@ -27,20 +30,28 @@ def run_stages(
     features: DataFrame,
     k: int = clustering.DEFAULT_K,
     until: str = STAGES[-1],
+    silhouette: Method = "sampled",
 ) -> list[str]:
-    """Run the stages up to ``until`` that this warehouse has not finished, and list those run.
+    """Run the stages up to ``until`` whose inputs are new to this warehouse, and list those run.
 
-    If a location name does not resolve, the run ends there. A later run with more overrides in
-    the gazetteer takes up from that stage.
+    New files are loaded and redo all later stages, as does any other change to the facts or the
+    gazetteer. Other features redo only the map, and another ``k`` only the clusters.
+
+    If a location name does not resolve, the run ends there and earlier results stay. A later run
+    with more overrides in the gazetteer takes up from that stage.
     """
     star, finished, ran = Star(warehouse), finished_stages(warehouse), []
-    for stage in STAGES[: STAGES.index(until) + 1]:
-        if stage in finished:
+    wanted = STAGES[: STAGES.index(until) + 1]
+    for stage, inputs in zip(wanted, _stage_inputs(warehouse, exports, gazetteer, features, k)):
+        if finished.get(stage) == inputs:
+            log.info("skipping stage %s, whose inputs are unchanged", stage)
             continue
         log.info("starting stage %s", stage)
+        if stage in finished:
+            # From here on its tables may no longer fit the inputs on record.
+            _note(warehouse, stage, None)
         match stage:
             case "load":
-                # An earlier run may have stopped between writing the facts and noting the stage.
                 load.load_csv(warehouse, exports, skip_loaded=True)
             case "enrich":
                 if not enrich.enrich_codes(warehouse, gazetteer).published:
@@ -48,17 +59,41 @@ def run_stages(
             case "map":
                 maps.build_map(warehouse, star, features)
             case "cluster":
-                clustering.fit_and_store(warehouse, build_profiles(star), k)
-        note = small_frame(warehouse.spark, [(stage,)], stage="string")
-        warehouse.append(FINISHED_STAGES, note.withColumn("finished_at", F.current_timestamp()))
+                clustering.fit_and_store(warehouse, build_profiles(star), k, silhouette=silhouette)
+        _note(warehouse, stage, inputs)
         ran.append(stage)
     return ran
 
 
-def finished_stages(warehouse: Warehouse) -> set[str]:
+def finished_stages(warehouse: Warehouse) -> dict[str, str]:
+    """The stages whose latest attempt finished, each with a description of its inputs."""
     if not warehouse.exists(FINISHED_STAGES):
-        return set()
-    return {row.stage for row in collect_categories(warehouse.table(FINISHED_STAGES), "stages")}
+        return {}
+    latest = last_per_key(warehouse.table(FINISHED_STAGES), ["stage"], ["entry_no"])
+    return {row.stage: row.inputs for row in collect_categories(latest, "stages") if row.inputs}
+
+
+def _stage_inputs(
+    warehouse: Warehouse, exports: str, gazetteer: DataFrame, features: DataFrame, k: int
+) -> Iterator[str]:
+    """What each stage depends on, worked out only when the stage before it is done."""
+    files = warehouse.spark.read.format("binaryFile").load(exports)
+    yield f"files {_checksum(files.select('path', 'length', 'modificationTime'))}"
+    coded_star = f"load {ledger.last_finished(warehouse)}, gazetteer {_checksum(gazetteer)}"
+    yield coded_star
+    yield f"{coded_star}, features {_checksum(features)}"
+    yield f"{coded_star}, k {k}"
+
+
+def _checksum(rows: DataFrame) -> str:
+    return str(rows.agg(F.sum(F.xxhash64("*").cast("decimal(38, 0)"))).first()[0])
+
+
+def _note(warehouse: Warehouse, stage: str, inputs: str | None) -> None:
+    entry_no = warehouse.table(FINISHED_STAGES).count() if warehouse.exists(FINISHED_STAGES) else 0
+    columns = {"entry_no": "bigint", "stage": "string", "inputs": "string"}
+    entry = small_frame(warehouse.spark, [(entry_no, stage, inputs)], **columns)
+    warehouse.append(FINISHED_STAGES, entry.withColumn("noted_at", F.current_timestamp()))
 
 
 def location_outcomes(warehouse: Warehouse) -> DataFrame:

@@ -4,6 +4,7 @@ from starprofile.queries.common_sql import (
     CELL,
     DALYS,
     LOCATED_FACTS,
+    NAME_LIMITS,
     NEWEST_RECORDS,
     RECORDS,
     STRATUM,
@@ -25,37 +26,39 @@ SELECT 'country_cluster', count(*),
 FROM country_cluster
 UNION ALL {_DIMENSION_SIZES}"""
 
-_ORPHANS = per_dimension(
-    "count({dim}_id) - count(*) FILTER ({dim}_id IN (SELECT {dim}_id FROM dim_{dim}))", " + "
+_KEYS = {
+    **{f"dim_{dim}": f"{dim}_id" for dim in NAME_LIMITS},
+    "fact_burden": "fact_id",
+    "country_cluster": "location_id",
+}
+_VALUES = ("val", "upper", "lower")
+_REQUIRED = [
+    *_KEYS.items(),
+    *((f"dim_{dim}", f"{dim}_name") for dim in NAME_LIMITS),
+    *(("fact_burden", column) for column in (*CELL.split(", "), *_VALUES)),
+    ("country_cluster", "cluster_id"),
+]
+# The table, column and name of each constraint, and when its value x breaks it.
+_CONSTRAINTS = [
+    *((*key, "not_a_key", "true GROUP BY x HAVING count(x) <> 1") for key in _KEYS.items()),
+    *((table, column, "null", "x IS NULL") for table, column in _REQUIRED),
+    *((f"dim_{d}", f"{d}_name", "too_long", f"length(x) > {n}") for d, n in NAME_LIMITS.items()),
+    ("dim_location", "region", "too_long", "length(x) > 100"),
+    ("dim_location", "iso3_code", "too_long", "length(x) > 3"),
+    ("fact_burden", "year", "out_of_range", "x NOT BETWEEN -32768 AND 32767"),
+    *(("fact_burden", column, "not_finite", "NOT isfinite(x)") for column in _VALUES),
+    *(
+        ("fact_burden", key, "orphaned", f"x NOTNULL AND NOT EXISTS (FROM {table} WHERE {key} = x)")
+        for table, key in _KEYS.items()
+        if table.startswith("dim_")
+    ),
+]
+BROKEN_CONSTRAINTS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{column}: {fault}' AS constraint_name,
+               count(*) AS n_violations
+        FROM (SELECT x FROM (SELECT {column} AS x FROM {table}) WHERE {broken})"""
+    for table, column, fault, broken in _CONSTRAINTS
 )
-_DIMENSION_CONSTRAINTS = per_dimension("""
-    SELECT 'dim_{dim}', 'primary_key', count(*)
-    FROM (SELECT 1 FROM dim_{dim} GROUP BY {dim}_id HAVING count({dim}_id) <> 1)
-    UNION ALL
-    SELECT 'dim_{dim}', 'columns', count(*) - count({dim}_id)
-           + count(*) FILTER ({dim}_name IS NULL OR length({dim}_name) > {limit}) FROM dim_{dim}""")
-BROKEN_CONSTRAINTS = f"""
-SELECT table_name, constraint_name, sum(n)::BIGINT AS n_violations FROM (
-    SELECT 'fact_burden' AS table_name, 'foreign_keys' AS constraint_name, {_ORPHANS} AS n
-    FROM fact_burden
-    UNION ALL
-    SELECT 'fact_burden', 'primary_key', count(*)
-    FROM (SELECT 1 FROM fact_burden GROUP BY fact_id HAVING count(fact_id) <> 1)
-    UNION ALL
-    SELECT 'fact_burden', 'columns', count(*) FILTER (value IS NULL OR NOT isfinite(value))
-    FROM (SELECT unnest([fact_id, {CELL}, val, upper, lower]) AS value FROM fact_burden)
-    UNION ALL
-    SELECT 'country_cluster', 'primary_key', count(*)
-    FROM (SELECT 1 FROM country_cluster GROUP BY location_id HAVING count(location_id) <> 1)
-    UNION ALL
-    SELECT 'country_cluster', 'columns', 2 * count(*) - count(location_id) - count(cluster_id)
-    FROM country_cluster
-    UNION ALL
-    SELECT 'dim_location', 'columns',
-           count(*) FILTER (length(region) > 100) + count(*) FILTER (length(iso3_code) > 3)
-    FROM dim_location
-    UNION ALL {_DIMENSION_CONSTRAINTS})
-GROUP BY ALL"""
 
 EXPORTED_MEMBERS = per_dimension("""
     SELECT '{dim}' AS dimension, {dim}_id AS member_id, {dim}_name AS member_name,

@@ -112,3 +112,17 @@ FROM fact_burden {per_dimension("JOIN dim_{dim} USING ({dim}_id)", " ")}"""
 PUBLISHED_CLUSTERS = """
 SELECT location_id, cluster_id, location_name, iso3_code
 FROM country_cluster LEFT JOIN dim_location USING (location_id)"""
+
+KEPT_AND_ARCHIVED_FACTS = f"""
+SELECT fact_id, {CELL}, val, upper, lower, fact_id < max(fact_id) OVER cell AS archived,
+       nullif(max(fact_id) OVER cell, fact_id) AS superseded_by
+FROM fact_burden WINDOW cell AS (PARTITION BY {CELL})"""
+
+FILLED_REGIONS = """
+WITH usual AS (
+    SELECT iso3_code, region AS usual_region FROM dim_location WHERE region IS NOT NULL
+    GROUP BY iso3_code, region
+    QUALIFY row_number() OVER (PARTITION BY iso3_code ORDER BY count(*) DESC, region) = 1)
+SELECT location_id, location_name, coalesce(region, usual_region) AS region, iso3_code,
+       l.region IS NULL AND usual_region IS NOT NULL AS filled
+FROM dim_location l LEFT JOIN usual USING (iso3_code)"""

@@ -75,22 +75,21 @@ ESTIMATE = Table(
 )
 
 FACT_COLUMNS = ("fact_id", *CELL, *VALUES)
-# The CSV file that a fact was loaded from, and what the latest merge did to it.
-_LINEAGE = ("source_file", "merge_action")
 
 # Nearly every query selects a measure and a metric, so those name the folders. Sorting the files
-# lets Parquet statistics skip the causes and locations that a lookup does not ask for.
+# lets Parquet statistics skip the causes and locations that a lookup does not ask for. The id
+# comes last so that even one location's facts can be split over several files.
 FACTS = Table(
     "fact_burden",
     {
         "fact_id": "bigint",
         **{name: ESTIMATE.columns[name] for name in (*CELL, *VALUES)},
-        **dict.fromkeys(_LINEAGE, "string"),
+        "source_file": "string",
     },
     key="fact_id",
-    optional=_LINEAGE,
+    optional=("source_file",),
     partition_by=("measure_id", "metric_id"),
-    sort_by=("cause_id", "location_id"),
+    sort_by=("cause_id", "location_id", "fact_id"),
 )
 
 ASSIGNMENTS = Table(

@@ -29,10 +29,11 @@ _DIALECT = {
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file or a folder of them, binding columns by each file's own header.
 
-    Each non-empty line after the header gives ``file_name``, ``line_no``, ``line_text``,
-    ``malformed`` and the sixteen fields; other columns are dropped. A line is malformed if it
-    leaves a quote open or has another number of fields than its header. A field is null if the
-    line is malformed, or if the field is absent, empty or not of its type.
+    Each non-empty line after the header gives ``file_name``, that file's whole path as
+    ``source_file``, ``line_no``, ``line_text``, ``malformed`` and the sixteen fields; other columns
+    are dropped. A line is malformed if it leaves a quote open or has another number of fields than
+    its header. A field is null if the line is malformed, or if the field is absent, empty or not
+    of its type.
 
     Large files are read in parallel splits.
     """
@@ -49,7 +50,16 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
         .withColumn("fields", split_fields("line_text"))
         .withColumn("malformed", F.expr("(array_size(fields) = n_fields) IS NOT TRUE"))
         .withColumn("fields", F.expr("IF(malformed, NULL, fields)"))
-        .select("file_name", "line_no", "line_text", "malformed", *typed)
+        .select("file_name", "source_file", "line_no", "line_text", "malformed", *typed)
+    )
+
+
+def describe_files(records: DataFrame) -> DataFrame:
+    """For each file of :func:`read_export`, the number, bytes and checksum of its records."""
+    return records.groupBy("file_name", "source_file").agg(
+        F.count("*").alias("n_records"),
+        F.sum(F.octet_length("line_text")).alias("n_bytes"),
+        F.bit_xor(F.xxhash64("line_no", "line_text")).alias("checksum"),
     )
 
 
@@ -61,11 +71,13 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.text(path, lineSep="\n")
     if {"export", "skipped"} <= set(text.columns):
         name = f"url_decode(left(export, length(export) - {len(_PARTS_SUFFIX)}))"
-        skipped = "bigint(skipped)"
+        source, skipped = "substring_index(_metadata.file_path, '/skipped=', 1)", "bigint(skipped)"
     else:
-        name, skipped = "url_decode(replace(_metadata.file_name, '+', '%2B'))", "0L"
+        name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+        source, skipped = "_metadata.file_path", "0L"
     lines = text.selectExpr(
         f"{name} AS file_name",
+        f"{source} AS source_file",
         f"{skipped} AS skipped",
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split_start",

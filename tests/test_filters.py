@@ -58,6 +58,12 @@ def test_a_chosen_layer(spark, awkward_dir):
     assert_matches_sql(result, sql, awkward_dir)
 
 
+def test_choosing_a_cause_leaves_the_measure_at_its_first_option(spark, sample_dir):
+    layers = maps.list_map_layers(spark, sample_dir)
+    deaths_only = layers.where("measure_pos = 1 AND n_facts = 0").first().cause_name
+    assert maps.select_map_layer(spark, sample_dir, cause=deaths_only).isEmpty()
+
+
 def test_the_audit_finds_each_kind_of_broken_constraint(spark, tmp_path):
     tables = awkward.tables()
     tables["dim_sex"] += [{"sex_id": 1, "sex_name": "x" * 21}, {}]
@@ -66,5 +72,15 @@ def test_the_audit_finds_each_kind_of_broken_constraint(spark, tmp_path):
     tables["country_cluster"] += [{"location_id": 999}]
     folder = write_tables(tmp_path, tables)
     audit = audit_star(Star.from_folder(spark, folder))
-    assert audit.where("n_violations > 0").count() == 8
+    broken = {row[:2] for row in audit.where("n_violations > 0").collect()}
+    assert broken >= {
+        ("dim_sex", "sex_id: not_a_key"),
+        ("dim_sex", "sex_name: too_long"),
+        ("dim_location", "iso3_code: too_long"),
+        ("fact_burden", "fact_id: not_a_key"),
+        ("fact_burden", "val: not_finite"),
+        ("fact_burden", "age_id: null"),
+        ("fact_burden", "location_id: orphaned"),
+        ("country_cluster", "cluster_id: null"),
+    }
     assert_matches_sql(audit, BROKEN_CONSTRAINTS, folder)

@@ -10,14 +10,14 @@ import pytest
 from starprofile import cli
 from starprofile.operators.integrity import IntegrityError, audit_star
 from starprofile.operators.resolve import with_overrides
-from starprofile.operators.star import Star
-from starprofile.plans import dashboard, deliveries, enrich, load, maps, stages
+from starprofile.operators.star import Star, flatten
+from starprofile.plans import dashboard, deliveries, enrich, load, maps, stages, upkeep
 from starprofile.queries import loading
 from starprofile.queries.codes_sql import matches
 from starprofile.queries.common_sql import IS_VALID
 from starprofile.queries.loading_sql import FACTS_FROM_CSV, LOADED_DELIVERIES
 from starprofile.queries.maps_sql import IS_MAP_RATE
-from starprofile.runtime import small_frame
+from starprofile.runtime import materialize, small_frame
 from starprofile.schema import (
     DALYS,
     EXPORT_FIELDS,
@@ -31,7 +31,7 @@ from starprofile.schema import (
 from starprofile.sources.geojson import read_feature_collections
 from starprofile.sources.tables import read_table
 from starprofile.sources.warehouse import Warehouse, working_copy
-from tests.support import assert_matches_sql, reopened, tuples
+from tests.support import assert_matches_sql, settings, tuples
 
 
 def write_export(path, locations, year=2023):
@@ -103,12 +103,96 @@ def test_a_load_that_stopped_before_its_facts_can_be_repeated(warehouse, tmp_pat
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_before_appending_to(patch, FACTS.name)
         load.load_csv(warehouse, export)
-    warehouse = reopened(warehouse)
+    warehouse = warehouse.reopened()
     added = load.load_csv(warehouse, export).n_added
     assert {name: n for name, n in added.items() if n} == {FACTS.name: 4}
     assert n_violations(warehouse) == 0
 
 
+def test_a_load_that_stopped_among_its_facts_ends_like_an_unbroken_one(
+    warehouse, tmp_path, monkeypatch
+):
+    export, append = write_export(tmp_path / "export.csv", [1, 2, 3]), Warehouse.append
+
+    def partly(self, name, rows):
+        if name != FACTS.name:
+            return append(self, name, rows)
+        append(self, name, rows.where("fact_id IN (2, 5)"))
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Warehouse, "append", partly)
+        load.load_csv(warehouse, export)
+    load.load_csv(warehouse.reopened(), export, skip_loaded=True)
+    facts = warehouse.reopened().table(FACTS.name).select("fact_id", "location_id", "cause_id")
+    assert tuples(facts) == [(no, *ids) for no, ids in enumerate(product((1, 2, 3), (1, 2)), 1)]
+
+
+def test_files_are_told_apart_by_content_even_if_nothing_of_them_loads(warehouse, tmp_path):
+    exports = []
+    for folder, year in enumerate((2023, 202300, 202301)):
+        (tmp_path / str(folder)).mkdir()
+        exports.append(write_export(tmp_path / str(folder) / "export.csv", [1], year))
+        assert load.load_csv(warehouse, exports[-1], skip_loaded=True).n_read == 2
+    assert warehouse.table(load.REFUSED_LINES).count() == 4
+    with pytest.raises(load.AlreadyLoaded):
+        load.load_csv(warehouse, exports[-1])
+    assert dashboard.refresh_dashboard(warehouse, Star(warehouse.reopened()))["cluster_lookup"] == 1
+
+
+def test_merging_one_cell_leaves_the_other_partitions_alone(spark, sample_dir):
+    warehouse = working_copy(spark, sample_dir, *STAR_TABLES)
+    facts = warehouse.table(FACTS.name)
+    files, n_facts = set(facts.inputFiles()), facts.count()
+    revision = flatten(Star(warehouse), facts.orderBy("fact_id").limit(1)).selectExpr(
+        "* EXCEPT (val)", "val + 1 AS val", "1L record_id", "1L export_id", "now() released_at"
+    )
+    load.merge_revisions(warehouse, revision := materialize(revision, "revision"))
+    revised, facts = revision.first(), warehouse.reopened().table(FACTS.name)
+    partition = f"measure_id={revised.measure_id}/metric_id={revised.metric_id}/"
+    assert files - set(facts.inputFiles()) == {file for file in files if partition in file} != files
+    assert tuples(warehouse.table(load.MERGE_CHANGES)) == [(revised.fact_id, "updated")]
+    assert facts.count() == n_facts
+
+
+def test_archiving_survives_a_stop_and_a_second_run_moves_nothing(spark, awkward_dir, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError
+
+    warehouse = working_copy(spark, awkward_dir, FACTS)
+    n_facts = warehouse.table(FACTS.name).count()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Warehouse, "replace_partitions", stop)
+        upkeep.archive_superseded(warehouse)
+    first, second = (upkeep.archive_superseded(warehouse.reopened()) for _ in range(2))
+    assert first.n_archived == n_facts - first.n_kept == warehouse.table(upkeep.ARCHIVE).count() > 0
+    assert second == upkeep.Archiving(first.n_kept, 0)
+
+
+def test_files_of_facts_are_sorted_and_do_not_interleave(spark, sample_dir):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        facts = loading.arrange_facts_for_lookup(spark, sample_dir).toPandas()
+    assert facts.data_file.nunique() > len(facts.groupby(["measure_id", "metric_id"]))
+    for _, partition in facts.sort_values("row_no").groupby(["measure_id", "metric_id"]):
+        files = [file for _, file in partition.groupby("data_file")]
+        assert all(list(file.row_no) == list(range(len(file))) for file in files)
+        pairs = sum(sorted(list(zip(file.cause_id, file.location_id)) for file in files), [])
+        assert pairs == sorted(pairs)
+    location = int(facts.location_id[0])
+    fetched = loading.arrange_facts_for_lookup(spark, sample_dir, location_id=location)
+    assert fetched.count() == (facts.location_id == location).sum()
+
+
+def test_every_unmatched_name_is_stored(spark, warehouse):
+    names = [(no, f"Atlantis {no}") for no in range(250)]
+    locations = small_frame(spark, names, location_id="bigint", location_name="string")
+    warehouse.replace(LOCATIONS.name, locations)
+    gazetteer = small_frame(spark, [("Niger", "NER", "name")], **GAZETTEER.columns)
+    enrich.enrich_codes(warehouse, gazetteer)
+    stored = warehouse.reopened().table(enrich.UNMATCHED_NAMES)
+    assert tuples(stored) == tuples(locations.select("location_name"))
+
+
 def test_nothing_is_loaded_onto_a_broken_key(spark, warehouse, tmp_path):
     twice = small_frame(spark, [(1, "a"), (1, "b")], cause_id="bigint", cause_name="string")
     warehouse.replace("dim_cause", twice)
@@ -125,8 +209,8 @@ def test_merging_twice_changes_nothing_more(spark, sample_dir):
     assert n_violations(warehouse) == 0
 
     assert not any(load.merge_revisions(warehouse, rows).n_added.values())
-    unchanged = warehouse.table(FACTS.name).where("merge_action = 'unchanged'")
-    assert tuples(unchanged.select(*FACT_COLUMNS)) == merged
+    assert warehouse.table(load.MERGE_CHANGES).isEmpty()
+    assert tuples(warehouse.table(FACTS.name).select(*FACT_COLUMNS)) == merged
     invalid = f"SELECT DISTINCT record_id FROM export_rows WHERE NOT {IS_VALID}"
     quarantined = warehouse.table(load.REFUSED_RECORDS).select("record_id")
     assert_matches_sql(quarantined, invalid, sample_dir)
@@ -143,7 +227,7 @@ def test_a_delivery_load_resumes_wherever_it_stopped(
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_before_appending_to(patch, table)
         deliveries.ResumableLoad(warehouse).run(rows)
-    restarted = deliveries.ResumableLoad(reopened(warehouse))
+    restarted = deliveries.ResumableLoad(warehouse.reopened())
     assert [restarted.run(rows), restarted.run(rows)] == [4, 0]
     assert_matches_sql(restarted.summary(), LOADED_DELIVERIES, awkward_dir)
 
@@ -226,12 +310,32 @@ def test_a_stop_right_after_loading_does_not_load_twice(spark, warehouse, inputs
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_before_appending_to(patch, stages.FINISHED_STAGES)
         stages.run_stages(warehouse, *arguments)
-    warehouse = reopened(warehouse)
+    warehouse = warehouse.reopened()
     assert stages.run_stages(warehouse, *arguments, until="load") == ["load"]
     assert stages.run_stages(warehouse, *arguments, until="load") == []
     assert warehouse.table(FACTS.name).count() == 12
 
 
+def test_only_the_stages_whose_inputs_changed_are_redone(spark, warehouse, inputs):
+    exports = inputs / "exports"
+    exports.mkdir()
+    write_export(exports / "first.csv", range(1, 5))
+    gazetteer = spark.read.csv(str(inputs / "gazetteer.csv"), header=True)
+    features = read_feature_collections(spark, str(inputs / "world.geojson"))
+
+    def run(k):
+        ran = stages.run_stages(warehouse.reopened(), str(exports), gazetteer, features, k)
+        clusters = [row[-1] for row in tuples(stages.location_outcomes(warehouse.reopened()))]
+        return ran, len(clusters), len(set(clusters) - {None})
+
+    assert run(k=2) == (list(stages.STAGES), 4, 2)
+    assert run(k=3) == (["cluster"], 4, 3)
+    assert run(k=3) == ([], 4, 3)
+    write_export(exports / "unknown land.csv", [6])
+    assert run(k=2) == (["load"], 5, 3)
+    assert "enrich" not in stages.finished_stages(warehouse.reopened())
+
+
 def test_the_command_line_from_csv_to_dashboard(spark, inputs):
     store = str(inputs / "store")
     run = ["run", store, "--k", "2", f"--exports={inputs}/export.csv"]
@@ -241,7 +345,7 @@ def test_the_command_line_from_csv_to_dashboard(spark, inputs):
     assert cli.main(["dashboard", store]) == 0
     assert cli.main(["load", store, f"--exports={inputs}/export.csv"]) == 1
 
-    warehouse = reopened(Warehouse(spark, store))
+    warehouse = Warehouse(spark, store).reopened()
     assert [row[-1] for row in tuples(warehouse.table("cluster_lookup"))] == [0, 1, 0, 1, 0, 1]
     ((feature,),) = (file["features"] for file in json_lines(warehouse, maps.GEOJSON))
     assert feature["properties"] == {"iso3_code": "L01"}
