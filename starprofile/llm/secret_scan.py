@@ -38,7 +38,7 @@ SHAPED_KINDS = tuple(_SHAPES)
 RANDOM_KIND = "random"
 
 _DIGEST_OR_IDENTIFIER = r"""(?x)
-    /*(?:[A-Za-z]+[_/-])*(?:
+    /*+(?:[A-Za-z]++[_/-]){0,8}(?:
         (?:0x)?(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})
       | (?:md5|sha\d+)[-=].+                                    # integrity attribute
       | (?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})        # UUID

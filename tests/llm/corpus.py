@@ -39,7 +39,7 @@ def numbered(texts: Iterable[str | None], first_id: int = 0) -> list[tuple[int,
     return list(enumerate(texts, first_id))
 
 
-def sample_rows(n: int) -> list[tuple[int, str]]:
+def sample_rows(n: int | None) -> list[tuple[int, str]]:
     table = pq.read_table(f"{data_dir('sf0.01')}/documents.parquet").slice(0, n)
     return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
 
