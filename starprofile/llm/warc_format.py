@@ -28,6 +28,7 @@ _FRAME_HEADER = "<II"
 _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:invalid"
 _MIN_TRAINING_RECORDS = 32
+_READ_BYTES = 2**14
 
 
 def page_record(
@@ -80,29 +81,44 @@ def skippable_header(magic: int, size: int) -> bytes:
 
 
 def read_pages(archive: bytes) -> Iterator[dict]:
-    """The response and revisit records of a file. Damage inside a record is an error."""
-    stream = _decompressed(archive)
-    while version := stream.readline():
-        if not version.startswith(b"WARC/"):
-            raise ValueError(f"not a WARC record: {version[:40]!r}")
-        fields = _read_fields(stream)
-        block = io.BytesIO(stream.read(int(fields["content-length"])))
-        if stream.read(4) != b"\r\n\r\n":
-            raise ValueError(f"record {fields.get('warc-record-id')} is cut off")
+    """The response and revisit records of a file. A damaged file is an error."""
+    for record in map(io.BytesIO, _records(archive)):
+        if not record.readline().startswith(b"WARC/"):
+            raise ValueError("a frame does not begin with a WARC record")
+        fields = _read_fields(record)
+        block = io.BytesIO(record.read(int(fields["content-length"])))
+        if record.read() != b"\r\n\r\n":
+            raise ValueError(f"record {fields.get('warc-record-id')} does not fill its frame")
         if fields["warc-type"] in ("response", "revisit"):
             yield _page(fields, block)
 
 
-def _decompressed(archive: bytes) -> BinaryIO:
-    magic, size = struct.unpack_from(_FRAME_HEADER, archive)
-    dictionary = None
-    if magic == DICTIONARY_FRAME:
-        (content,) = struct.unpack_from(f"{size}s", archive, struct.calcsize(_FRAME_HEADER))
-        if content.startswith(zstandard.FRAME_HEADER):
-            content = zstandard.ZstdDecompressor().stream_reader(content).read()
-        dictionary = zstandard.ZstdCompressionDict(content)
-    decompressor = zstandard.ZstdDecompressor(dict_data=dictionary)
-    return io.BufferedReader(decompressor.stream_reader(archive, read_across_frames=True))
+def _records(archive: bytes) -> Iterator[bytes]:
+    decompressor, position = zstandard.ZstdDecompressor(), 0
+    while position < len(archive):
+        if archive.startswith(zstandard.FRAME_HEADER, position):
+            record, position = _one_frame(archive, position, decompressor)
+            yield record
+            continue
+        magic, size = struct.unpack_from(_FRAME_HEADER, archive, position)
+        position += struct.calcsize(_FRAME_HEADER) + size
+        if magic & ~0xF != PADDING_FRAME or position > len(archive):
+            raise ValueError("the file is cut off, or is not made of Zstandard frames")
+        if magic == DICTIONARY_FRAME:
+            content = archive[position - size : position]
+            if content.startswith(zstandard.FRAME_HEADER):
+                content, _ = _one_frame(content, 0, zstandard.ZstdDecompressor())
+            decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
+
+
+def _one_frame(data: bytes, start: int, codec: zstandard.ZstdDecompressor) -> tuple[bytes, int]:
+    """The content of the frame at ``start``, and where the frame ends."""
+    frame, parts = codec.decompressobj(), []
+    for at in range(start, len(data), _READ_BYTES):
+        parts.append(frame.decompress(data[at : at + _READ_BYTES]))
+        if frame.eof:
+            return b"".join(parts), min(at + _READ_BYTES, len(data)) - len(frame.unused_data)
+    raise ValueError("the file is cut off inside a frame")
 
 
 def _read_fields(stream: BinaryIO) -> dict[str, str]:
