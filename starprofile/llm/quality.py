@@ -17,6 +17,8 @@ from starprofile.runtime import materialize
 
 _SPACE = r"\x20\x09-\x0D"
 _SYMBOL = "[#*$%&|<>]"
+# Hashes are never null, and with the id among them the copies of a text are no hot key.
+_ROW_KEY = ["id_hash", "host", "text_hash"]
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,10 @@ class QualityRules:
     min_left_share: float = 0.3
 
 
-def assess(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
+DEFAULTS = QualityRules()
+
+
+def assess(docs: DataFrame, host: str = "source", rules: QualityRules = DEFAULTS) -> DataFrame:
     """``doc_id`` and the measurements, verdict and ``clean_text`` of every row.
 
     Words are separated by ASCII white space. A null or empty text has none, and so fails.
@@ -55,9 +60,7 @@ def assess(docs: DataFrame, host: str = "source", rules: QualityRules = QualityR
     return assessed.select("row.doc_id", *assessed.drop("row").columns)
 
 
-def keep_good(
-    docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()
-) -> DataFrame:
+def keep_good(docs: DataFrame, host: str = "source", rules: QualityRules = DEFAULTS) -> DataFrame:
     """The rows that :func:`assess` keeps, with their boilerplate lines removed from ``text``."""
     kept = _assess(docs, host, rules).where("kept")
     cleaned = F.col("row").withField("text", F.col("clean_text"))
@@ -69,16 +72,17 @@ def _assess(docs: DataFrame, host: str, rules: QualityRules) -> DataFrame:
         F.struct("*").alias("row"),
         text_or_empty().alias("text"),
         F.xxhash64(host).alias("host"),
+        F.xxhash64("doc_id").alias("id_hash"),
         F.xxhash64(text_or_empty()).alias("text_hash"),
     )
     measured = texts.select("*", F.inline(F.array(_measure(F.col("text"), rules.repeat_window))))
-    losses = broadcast_if_small(_boilerplate_by_text(texts, rules))
+    losses = broadcast_if_small(_losses(texts, rules))
     n_words, n_lost = F.col("n_words"), F.coalesce("n_lost_words", F.lit(0))
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     base_failed = (n_words < rules.min_words) | is_repetitive
     min_left = F.greatest(F.lit(rules.min_words), rules.min_left_share * n_words)
     depleted = (n_lost > 0) & (n_words - n_lost < min_left)
-    return measured.join(losses, ["host", "text_hash"], "left").select(
+    return measured.join(losses, _ROW_KEY, "left").select(
         "row",
         *measured.drop(*texts.columns).columns,
         base_failed.alias("base_failed"),
@@ -90,16 +94,16 @@ def _assess(docs: DataFrame, host: str, rules: QualityRules) -> DataFrame:
     )
 
 
-def _boilerplate_by_text(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    """The numbers of the lines that each distinct text of a host loses, and their words."""
+def _losses(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """The numbers of the lines that each row loses, and their words."""
     line = F.col("line")
+    n_spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
     lines = materialize(
-        texts.select("host", "text_hash", F.posexplode(_plain_lines()).alias("number", "line"))
+        texts.select(*_ROW_KEY, F.posexplode(_plain_lines()).alias("number", "line"))
         .withColumn("line", F.trim(line))
         .where(line != "")
-        .withColumn("n_words", F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1)
-        .withColumn("line", F.xxhash64(line))
-        .distinct(),
+        .withColumn("n_words", n_spaces + 1)
+        .withColumn("line", F.xxhash64(line)),
         "lines",
     )
     n_docs = F.count_distinct("text_hash")
@@ -120,8 +124,10 @@ def _boilerplate_by_text(texts: DataFrame, rules: QualityRules) -> DataFrame:
         "host_limit IS NULL OR n_docs > host_limit"
     )
     return materialize(
-        look_up(lines, boilerplate, ["host", "line"], "text_hash")
-        .groupBy("host", "text_hash")
+        look_up(lines, boilerplate, ["host", "line"], "id_hash")
+        .select(*_ROW_KEY, "number", "n_words")
+        .distinct()
+        .groupBy(_ROW_KEY)
         .agg(F.collect_list("number").alias("lost_lines"), F.sum("n_words").alias("n_lost_words")),
         "lost-lines",
     )
