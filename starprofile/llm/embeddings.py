@@ -86,7 +86,7 @@ def near_duplicates(
         .applyInArrow(lambda tile: _verify(tile, min_cosine), "node long, n long, parent long"),
         "verified",
     )
-    linked = look_up(rows.select("vec_id", *_IDENTITY), _classes(distinct, found), _IDENTITY, "vec_id", "left")
+    linked = look_up(rows, _classes(distinct, found), _IDENTITY, "vec_id", "left")
     component_id = F.coalesce("component_id", "vec_id").cast("long")
     return linked.select(
         "vec_id",
@@ -159,10 +159,11 @@ def _tiles(indexed: DataFrame, n_shards: int, tile_vectors: int) -> DataFrame:
 
     def sent_to_shards(cells: str, is_member: bool) -> DataFrame:
         shard = f"cell * {n_shards}L div n_cells"
-        return indexed.selectExpr(
-            "*", f"explode(array_distinct(transform({cells}, cell -> {shard}))) AS shard"
-        ).withColumns(
-            {"cells": F.expr(f"filter({cells}, cell -> {shard} = shard)"), "is_member": F.lit(is_member)}
+        shards = F.expr(f"array_distinct(transform({cells}, cell -> {shard}))")
+        return (
+            indexed.withColumn("shard", F.explode(shards))
+            .withColumn("cells", F.expr(f"filter({cells}, cell -> {shard} = shard)"))
+            .withColumn("is_member", F.lit(is_member))
         )
 
     sent = sent_to_shards("slice(cells, 1, 1)", True).union(sent_to_shards("cells", False))
@@ -178,7 +179,8 @@ def _tiles(indexed: DataFrame, n_shards: int, tile_vectors: int) -> DataFrame:
     tiles = look_up(sent, crowded, _SHARD, "node", "left")
     for role, has_role in (("member", F.col("is_member")), ("visitor", ~F.col("is_member"))):
         n_slices = F.greatest(f"{role}_slices", F.lit(1))
-        own, every = F.array(F.pmod(F.xxhash64("node"), n_slices)), F.sequence(F.lit(0), n_slices - 1)
+        own = F.array(F.pmod(F.xxhash64("node"), n_slices))
+        every = F.sequence(F.lit(0), n_slices - 1)
         tiles = tiles.withColumn(f"{role}_slice", F.explode(F.when(has_role, own).otherwise(every)))
     return tiles.drop("n_cells", "member_slices", "visitor_slices")
 
@@ -201,7 +203,8 @@ def _verify(tile: pa.Table, min_cosine: float) -> pa.Table:
             if linked.any():
                 n_links[index[some]] += linked @ n_copies[members]
                 n_links[index[members]] += n_copies[some] @ linked
-                left, right = np.nonzero(linked & (roots[index[some], None] != roots[index[members]]))
+                apart = roots[index[some], None] != roots[index[members]]
+                left, right = np.nonzero(linked & apart)
                 unite(roots, index[some[left]], index[members[right]])
     return pa.table({"node": nodes, "n": n_links, "parent": nodes[roots]}).filter(n_links > 0)
 

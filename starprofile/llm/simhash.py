@@ -55,12 +55,10 @@ def near_duplicates(
     with more than ``tile_points`` points is compared in tiles by several tasks.
     """
     texts = docs.select("doc_id", _text_hash().alias("text_hash"), utf8().alias("text"))
-    prints = materialize(
-        map_values(
-            texts, "text", lambda text: (fingerprint(text, shingle_words, seed),), "fingerprint long"
-        ),
-        "fingerprints",
+    printed = map_values(
+        texts, "text", lambda text: (fingerprint(text, shingle_words, seed),), "fingerprint long"
     )
+    prints = materialize(printed, "fingerprints")
     points, n_points = materialize_counted(
         prints.where("doc_id IS NOT NULL")
         .groupBy("fingerprint")

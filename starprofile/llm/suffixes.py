@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -102,7 +103,7 @@ def _with_spans(docs: DataFrame, window: int, bucket_bytes: int, fan_out: int) -
         .select(*key, _maximal_runs(F.col("starts"), F.col("ends")).alias("spans")),
         "repeated-spans",
     )
-    return rows.join(merged, key, "left").select("row", F.coalesce("spans", F.array()).alias("spans"))
+    return rows.join(merged, key, "left").selectExpr("row", "coalesce(spans, array()) AS spans")
 
 
 def _size_up(docs: DataFrame) -> tuple[int, bool]:
@@ -136,6 +137,13 @@ def _mark_crowded(texts: DataFrame, layout: StripFormat, max_windows: int) -> St
     return replace(layout, crowded=np.packbits(flags).tobytes())
 
 
+class _Load(NamedTuple):
+    """Strips that are still to be sorted, and spans that are known to be repeats."""
+
+    strips: np.ndarray
+    settled: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Sorter:
     """The passes of the sort. Packs of strips move along *lanes*, one for each bucket.
@@ -159,23 +167,24 @@ class _Sorter:
         spans = ", ".join(f"{field} long" for field in _SPAN_FIELDS)
         return packs.groupBy("lane").applyInArrow(lambda lane: self._last_passes(lane), spans)
 
-    def _first_pass(self, batches: Iterable[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
-        cut = (some for docs in small_batches(batches, "text") for some in self.layout.cut(docs))
+    def _first_pass(self, texts: Iterable[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
+        cut = (some for docs in small_batches(texts, "text") for some in self.layout.cut(docs))
         for turn, first in enumerate(cut, start=TaskContext.get().partitionId()):
             block, n_windows = [first], first["n_windows"].sum()
             while n_windows < self.block_windows and (more := next(cut, None)) is not None:
                 block.append(more)
+                # Short strips take as much memory as others, so they count as half full.
                 n_windows += max(more["n_windows"].sum(), len(more) * self.layout.max_windows // 2)
-            yield self._deal(_concatenate(block), _no_spans(), reach, turn)
+            yield self._deal(_Load(_concatenate(block), _no_spans()), reach, turn)
 
     def _next_pass(self, packs: DataFrame, reach: int) -> DataFrame:
         def deal_again(lane: pa.Table) -> pa.Table:
-            return pa.table(self._deal(*self._gather(lane), reach, lane["lane"][0].as_py()))
+            return pa.table(self._deal(self._gather(lane), reach, lane["lane"][0].as_py()))
 
         return packs.groupBy("lane").applyInArrow(deal_again, _PACKS)
 
-    def _deal(self, strips: np.ndarray, settled: np.ndarray, reach: int, turn: int) -> pa.RecordBatch:
-        strips, settled = self._settle_copies(strips, settled)
+    def _deal(self, load: _Load, reach: int, turn: int) -> pa.RecordBatch:
+        strips, settled = self._settle_copies(*load)
         lanes = self.layout.bucket(strips["key"]) // reach * reach + turn % reach
         order = np.argsort(lanes, kind="stable")
         firsts = run_starts(lanes[order])
@@ -191,20 +200,20 @@ class _Sorter:
             }
         )
 
-    def _gather(self, lane: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def _gather(self, lane: pa.Table) -> _Load:
         strips = map(self.layout.unpack, lane["places"].to_pylist(), lane["text"].to_pylist())
         settled = np.frombuffer(b"".join(lane["settled"].to_pylist()), np.int64)
-        return _concatenate(list(strips)), settled.reshape(-1, len(_SPAN_FIELDS))
+        return _Load(_concatenate(list(strips)), settled.reshape(-1, len(_SPAN_FIELDS)))
 
-    def _settle_copies(self, strips: np.ndarray, settled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _settle_copies(self, strips: np.ndarray, settled: np.ndarray) -> _Load:
         """Turn the strips that an earlier document has as a whole into spans."""
         rows, groups = _sharing_a_key(strips)
         depth = self.layout.offset_of("text") + self.layout.width
-        is_copy = later_copies(strips, rows * strips.itemsize, groups, depth, strips["doc_id"][rows])
-        copies = np.sort(rows[is_copy])
+        at, doc_ids = rows * strips.itemsize, strips["doc_id"][rows]
+        copies = np.sort(rows[later_copies(strips, at, groups, depth, doc_ids)])
         spans = self._spans(strips, copies, 0, strips["n_windows"][copies])
         others = np.delete(np.arange(len(strips)), copies)
-        return strips.take(others), np.concatenate([settled, spans])
+        return _Load(strips.take(others), np.concatenate([settled, spans]))
 
     def _last_passes(self, lane: pa.Table) -> pa.Table:
         strips, settled = self._settle_copies(*self._gather(lane))
@@ -225,7 +234,7 @@ class _Sorter:
     def _spans(
         self, strips: np.ndarray, rows: np.ndarray, skip: np.ndarray | int, n: np.ndarray | int
     ) -> np.ndarray:
-        """The bytes under ``n`` windows of each strip, joined where one carries on from the last."""
+        """The bytes under ``n`` windows of each strip, joined where one continues another."""
         doc_ids, variants = strips["doc_id"][rows], strips["variant"][rows]
         starts = strips["start"][rows] + skip
         stops = starts + n

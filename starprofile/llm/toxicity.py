@@ -55,7 +55,8 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     The score depends on the text alone. A null or empty text scores like any without terms.
     """
-    reader, weights = PerWorker(docs.sparkSession, Reader, model.terms, model.ordinary), model.weights
+    reader = PerWorker(docs.sparkSession, Reader, model.terms, model.ordinary)
+    weights = model.weights
 
     def judge(text: bytes) -> tuple:
         evidence = reader.get().evidence(text)
@@ -136,8 +137,8 @@ def _one_context_each(words: list[str], side: int) -> dict[str, int]:
 
 
 def _counts(terms: Iterable[str], contexts: list, n_clean: Iterable[int]) -> pa.RecordBatch:
-    columns = pa.array(list(terms), pa.string()), *(pa.array(n, pa.int64()) for n in (contexts, n_clean))
-    return pa.record_batch(list(columns), names=["term", "context", "n_clean"])
+    schema = pa.schema({"term": pa.string(), "context": pa.int64(), "n_clean": pa.int64()})
+    return pa.record_batch([list(terms), contexts, list(n_clean)], schema=schema)
 
 
 def _strongest_terms(counts: DataFrame, limit: int) -> dict[str, float]:
@@ -167,7 +168,8 @@ def _ordinary_words(counts: DataFrame, terms: dict[str, float], limit: int) -> f
         return (bool(match and match.n_edits),)
 
     words = counts.where(~F.col("term").endswith(STEM) & (F.col("n_clean") > 1))
-    marked = map_values(words.withColumn("word", utf8("term")), "word", resembles_a_term, "close boolean")
+    spelt = words.withColumn("word", utf8("term"))
+    marked = map_values(spelt, "word", resembles_a_term, "close boolean")
     commonest = marked.where("close").orderBy(F.desc("n_clean"), "term").select("term").take(limit)
     return frozenset(row.term for row in commonest)
 

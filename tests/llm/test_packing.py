@@ -49,11 +49,8 @@ def test_repeated_rows_are_packed_again_and_padded_except_at_a_power_of_two(spar
     docs = frame(spark, [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c")])
     pieces = packing.pack(docs, tokenizer_file(WORDS), capacity=8, max_padding=0.5)
     found = packing.sequences(pieces, capacity=8, pad_id=9).collect()
-    assert sorted((s.n_tokens, s.n_padding, unpacked(s.token_ids)[s.n_tokens - 1 :]) for s in found) == [
-        (4, 0, [1]),
-        (7, 1, [1, 9]),
-        (7, 1, [1, 9]),
-    ]
+    endings = [(s.n_tokens, s.n_padding, unpacked(s.token_ids)[s.n_tokens - 1 :]) for s in found]
+    assert sorted(endings) == [(4, 0, [1]), (7, 1, [1, 9]), (7, 1, [1, 9])]
 
 
 def test_empty_table(spark):
@@ -72,7 +69,8 @@ def test_remembering_words_changes_no_ids(name):
 
 def test_a_piece_goes_to_the_pack_that_holds_least():
     plan = packing.shortest_pack_first({8: 1, 6: 1, 2: 1}, capacity=10, max_padding=0.5)
-    assert [(p.length, p.first_sequence, p.offset) for p in plan] == [(8, 0, 0), (6, 1, 0), (2, 1, 6)]
+    places = [(p.length, p.first_sequence, p.offset) for p in plan]
+    assert places == [(8, 0, 0), (6, 1, 0), (2, 1, 6)]
 
 
 def test_the_plan_does_not_grow_with_the_corpus():
@@ -89,7 +87,8 @@ def test_any_histogram_is_placed_within_the_padding_allowed(histogram, max_paddi
             pieces[p.piece_length, p.first_rank + nth].append((p.skip, p.length))
             sequences[p.first_sequence + nth].append((p.offset, p.length))
     assert Counter(length for length, _ in pieces) == histogram
-    assert all(assert_gapless(parts) == n and rank < histogram[n] for (n, rank), parts in pieces.items())
+    for (length, rank), parts in pieces.items():
+        assert assert_gapless(parts) == length and rank < histogram[length]
     assert all(assert_gapless(held) <= 32 for held in sequences.values())
     assert sorted(sequences) == list(range(len(sequences)))
     n_tokens = sum(length * count for length, count in histogram.items())

@@ -54,7 +54,8 @@ def test_some_grid_ignores_any_four_bits(n_points, segment_bits):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(3, 80), prose(4, 80)
-    docs = frame(spark, [(2, text), (2, text), (7, text.replace("a", "A")), (9, other), (None, text)])
+    rows = [(2, text), (2, text), (7, text.replace("a", "A")), (9, other), (None, text)]
+    docs = frame(spark, rows)
     kept = simhash.keep_one_of_each(docs)
     assert kept.columns == docs.columns
     assert Counter(row[:3] for row in kept.collect()) == Counter(

@@ -19,7 +19,7 @@ def assert_equals_brute_force(spark, rows, window=50, **work):
         kept = np.frombuffer((text or "").encode(), np.uint8)[~removed].tobytes()
         expected[doc_id, len(removed), tuple(edges.tolist()), kept] += 1
     found = suffixes.find_repeats(frame(spark, rows), window, **work).collect()
-    assert Counter((r.doc_id, r.n_bytes, sum(r.spans, ()), bytes(r.kept)) for r in found) == expected
+    assert Counter((r.doc_id, r.n_bytes, sum(r.spans, ()), r.kept) for r in found) == expected
 
 
 def patchwork(n: int) -> list[str]:
@@ -40,7 +40,8 @@ def test_sample_and_odd_rows(spark):
 def test_several_shuffles_with_crowded_buckets_and_odd_ids(spark, window):
     hot, other = prose(3, 25), prose(4, 25)
     rows = numbered([*patchwork(30), *[hot] * 60, "z" * 5000, "z" * 5000], first_id=-20)
-    rows += [(500, other), (500, other), (500, hot), (2**62, other), (None, hot), (None, prose(5, 20))]
+    rows += [(500, other), (500, other), (500, hot), (2**62, other)]
+    rows += [(None, hot), (None, prose(5, 20))]
     assert_equals_brute_force(spark, rows, window, bucket_bytes=900, fan_out=4)
 
 

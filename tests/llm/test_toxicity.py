@@ -71,5 +71,6 @@ def test_without_examples_nothing_is_toxic(spark):
 
 def test_held_out_accuracy(spark, sample_dir):
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
-    rows = queries.toxicity_scores(spark, sample_dir).where("held_out").join(labels, "doc_id").collect()
+    held_out = queries.toxicity_scores(spark, sample_dir).where("held_out")
+    rows = held_out.join(labels, "doc_id").collect()
     assert sum(row.predicted == row.toxic for row in rows) / len(rows) == pytest.approx(1, abs=0.05)
