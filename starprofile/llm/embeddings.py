@@ -4,6 +4,9 @@ Equal vectors are reduced to one. Each distinct vector is a *member* of its near
 *visitor* of as many near cells as the target recall takes. Ranges of cells form shards, which a
 visitor is sent to once each, and a shard that is too full is compared in tiles by several tasks.
 Tasks return link counts and spanning forests instead of the linked pairs.
+
+A large group of near copies gets a cell of its own with a negative number. Its members do not
+visit it, because their links with each other follow from :mod:`~starprofile.llm.cliques`.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starprofile.llm.cliques import Cliques, find_cliques
 from starprofile.llm.components import connected_components, unite
 from starprofile.llm.multi_index import MultiIndex, fit_index, unit_rows
 from starprofile.llm.tasks import run_starts
@@ -34,6 +38,8 @@ _IDENTITY = ["hash_a", "hash_b"]
 _SHARD = ["label", "n_dims", "shard"]
 _VECTORS_PER_CELL = 16
 _SAMPLES_PER_CODEWORD = 16
+# An average shard fills only part of a tile, which leaves room for its visitors.
+_SHARDS_PER_TILE = 4
 _COSINES_AT_ONCE = 2**20
 _VECTORS_AT_ONCE = 2048
 
@@ -73,17 +79,16 @@ def near_duplicates(
     )
     sizes = distinct.groupBy("label", "n_dims").count()
     n_vectors, n_comparable = (n or 1 for n in sizes.agg(F.sum("count"), F.max("count")).first())
-    indexes = {}
-    for n_dims, sample in _samples(distinct, sample_size, n_vectors):
-        n_wanted = max(2, round(math.sqrt(n_comparable / _VECTORS_PER_CELL)))
-        n_codewords = min(n_wanted, len(sample) // _SAMPLES_PER_CODEWORD)
-        index = indexes[n_dims] = fit_index(sample, n_codewords, min_cosine, target_recall, seed)
-        log.info("%d of %d cells give recall %.3f", index.n_probes, index.n_cells, index.recall)
-    n_shards = math.ceil(4 * n_comparable / tile_vectors)
+    indexes = {
+        n_dims: _fit(sample, n_comparable, min_cosine, target_recall, seed)
+        for n_dims, sample in _samples(distinct, sample_size, n_vectors)
+    }
+    indexed = _with_cells(distinct, indexes)
     found = materialize(
-        _tiles(_with_cells(distinct, indexes), n_shards, tile_vectors)
+        _tiles(indexed, math.ceil(_SHARDS_PER_TILE * n_comparable / tile_vectors), tile_vectors)
         .groupBy(*_SHARD, "member_slice", "visitor_slice")
-        .applyInArrow(lambda tile: _verify(tile, min_cosine), "node long, n long, parent long"),
+        .applyInArrow(lambda tile: _verify(tile, min_cosine), "node long, n long, parent long")
+        .union(_links_within_cliques(indexed)),
         "verified",
     )
     linked = look_up(rows, _classes(distinct, found), _IDENTITY, "vec_id", "left")
@@ -126,39 +131,67 @@ def _samples(distinct: DataFrame, size: int, n_vectors: int) -> Iterator[tuple[i
             yield int(n_dims), _unit_vectors(drawn.filter(pc.field("n_dims") == n_dims))
 
 
+def _fit(
+    sample: np.ndarray, n_comparable: int, min_cosine: float, target_recall: float, seed: int
+) -> tuple[MultiIndex, Cliques]:
+    """A clique counts as one vector in training, or it would use up the codewords."""
+    cliques = find_cliques(sample, min_cosine)
+    is_member, _ = cliques.locate(sample)
+    sample = np.vstack([cliques.pivots, sample[~is_member.any(axis=1)]])
+    n_wanted = round(math.sqrt(n_comparable / _VECTORS_PER_CELL))
+    n_codewords = max(2, min(n_wanted, len(sample) // _SAMPLES_PER_CODEWORD))
+    index = fit_index(sample, n_codewords, min_cosine, target_recall, seed)
+    log.info("%d of %d cells give a recall of %.3f", index.n_probes, index.n_cells, index.recall)
+    return index, cliques
+
+
 def _unit_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return unit_rows(pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(rows), -1))
 
 
-def _with_cells(distinct: DataFrame, indexes: dict[int, MultiIndex]) -> DataFrame:
-    """Add the cells to visit, the vector's own first. A rare length has just one cell."""
-    shared = distinct.sparkSession.sparkContext.broadcast(indexes)
-
-    def of_one_length(rows: pa.RecordBatch, index: MultiIndex | None) -> pa.RecordBatch:
-        cells = np.zeros((len(rows), 1), np.int32)
-        if index:
-            cells = index.nearest_cells(_unit_vectors(rows), index.n_probes)
-        lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * cells.shape[1], cells.ravel())
-        n_cells = np.full(len(rows), index.n_cells if index else 1)
-        return rows.append_column("cells", lists).append_column("n_cells", pa.array(n_cells))
+def _with_cells(distinct: DataFrame, indexes: dict[int, tuple[MultiIndex, Cliques]]) -> DataFrame:
+    """Add each vector's ``home`` cell and the ``cells`` it visits. A rare length has just one."""
+
+    def of_one_length(rows: pa.RecordBatch, n_dims: int) -> pa.RecordBatch:
+        cells, n_cells = np.zeros((len(rows), 1), np.int32), 1
+        is_member = in_reach = np.empty((len(rows), 0), dtype=bool)
+        if n_dims in indexes:
+            (index, cliques), vectors = indexes[n_dims], _unit_vectors(rows)
+            cells, n_cells = index.nearest_cells(vectors, index.n_probes), index.n_cells
+            is_member, in_reach = cliques.locate(vectors)
+        clique_cells = -1 - np.indices(in_reach.shape, np.int32)[1]
+        home = cells[:, 0].copy()
+        home[is_member.any(axis=1)] = clique_cells[is_member]
+        visits = np.hstack([np.ones(cells.shape, dtype=bool), in_reach])
+        offsets = np.r_[0, visits.sum(axis=1).cumsum()]
+        visited = pa.ListArray.from_arrays(offsets, np.hstack([cells, clique_cells])[visits])
+        added = {"home": home, "cells": visited, "n_cells": np.full(len(rows), n_cells)}
+        return pa.record_batch(dict(zip(rows.column_names, rows.columns)) | added)
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in pa.table(batch).to_batches(_VECTORS_AT_ONCE):
-                for n_dims in some["n_dims"].unique():
-                    alike = some.filter(pc.equal(some["n_dims"], n_dims))
-                    yield of_one_length(alike, shared.value.get(n_dims.as_py()))
+                for n_dims in some["n_dims"].unique().to_pylist():
+                    yield of_one_length(some.filter(pc.equal(some["n_dims"], n_dims)), n_dims)
 
     rows = distinct.select("node", "label", "n_dims", "n_copies", "embedding")
-    schema = StructType([*rows.schema, *StructType.fromDDL("cells array<int>, n_cells long")])
-    return materialize(rows.mapInArrow(traverse, schema), "cells")
+    added = StructType.fromDDL("home int, cells array<int>, n_cells long")
+    return materialize(rows.mapInArrow(traverse, StructType([*rows.schema, *added])), "cells")
+
+
+def _links_within_cliques(indexed: DataFrame) -> DataFrame:
+    members, clique = indexed.where("home < 0"), ["label", "n_dims", "home"]
+    totals = members.groupBy(clique).agg(F.sum("n_copies"), F.min("node"))
+    stored = materialize(totals.toDF(*clique, "n_in_clique", "parent"), "cliques")
+    joined = look_up(members, stored, clique, "node")
+    return joined.selectExpr("node", "n_in_clique - n_copies AS n", "parent")
 
 
 def _tiles(indexed: DataFrame, n_shards: int, tile_vectors: int) -> DataFrame:
     """Rows such that each visitor of a shard meets each of its members in exactly one tile."""
 
     def sent_to_shards(cells: str, is_member: bool) -> DataFrame:
-        shard = f"cell * {n_shards}L div n_cells"
+        shard = f"IF(cell < 0, cell, cell * {n_shards}L div n_cells)"
         shards = F.expr(f"array_distinct(transform({cells}, cell -> {shard}))")
         return (
             indexed.withColumn("shard", F.explode(shards))
@@ -166,14 +199,14 @@ def _tiles(indexed: DataFrame, n_shards: int, tile_vectors: int) -> DataFrame:
             .withColumn("is_member", F.lit(is_member))
         )
 
-    sent = sent_to_shards("slice(cells, 1, 1)", True).union(sent_to_shards("cells", False))
+    sent = sent_to_shards("array(home)", True).union(sent_to_shards("cells", False))
     crowded = materialize(
         sent.groupBy(_SHARD)
         .agg(
             F.expr(f"ceil(count_if(is_member) / {tile_vectors}) AS member_slices"),
             F.expr(f"ceil(count_if(NOT is_member) / {tile_vectors}) AS visitor_slices"),
         )
-        .where("visitor_slices > 1"),
+        .where("member_slices > 1 OR visitor_slices > 1"),
         "crowded-shards",
     )
     tiles = look_up(sent, crowded, _SHARD, "node", "left")
@@ -182,7 +215,7 @@ def _tiles(indexed: DataFrame, n_shards: int, tile_vectors: int) -> DataFrame:
         own = F.array(F.pmod(F.xxhash64("node"), n_slices))
         every = F.sequence(F.lit(0), n_slices - 1)
         tiles = tiles.withColumn(f"{role}_slice", F.explode(F.when(has_role, own).otherwise(every)))
-    return tiles.drop("n_cells", "member_slices", "visitor_slices")
+    return tiles.drop("home", "n_cells", "member_slices", "visitor_slices")
 
 
 def _verify(tile: pa.Table, min_cosine: float) -> pa.Table:

@@ -58,15 +58,15 @@ def fit_index(
 ) -> MultiIndex:
     """Train the codebooks, and lengthen the traversal until it reaches the target recall.
 
-    Recall is measured on two sets of pairs and must hold for both: those that brute force finds
-    in the sample, and sampled vectors with partners turned away to exactly ``min_cosine``, which
-    are the hardest links there can be.
+    Recall is measured on two sets of pairs and must hold for both: the weakest links that brute
+    force finds in the sample, and sampled vectors with partners turned away in a random direction
+    to exactly ``min_cosine``.
     """
     random = np.random.default_rng(seed)
     halves = np.array_split(sample, 2, axis=1)
     index = MultiIndex(tuple(_codebook(half, n_codewords, random) for half in halves))
     trials = sample[np.arange(_TRIAL_VECTORS) % len(sample)]
-    pair_sets = [_closest_links(sample, min_cosine), (trials, _turned(trials, min_cosine, random))]
+    pair_sets = [_weakest_links(sample, min_cosine), (trials, _turned(trials, min_cosine, random))]
     n_probes = 1
     while True:
         recalls = np.min([_recalls(index, *pairs, n_probes) for pairs in pair_sets], axis=0)
@@ -105,15 +105,16 @@ def _codebook(points: np.ndarray, size: int, random: np.random.Generator) -> np.
     return codebook
 
 
-def _closest_links(sample: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Those of the first vectors that link with any other of the sample, and the closest one."""
+def _weakest_links(sample: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the first vectors that link with others of the sample, and the farthest of these."""
     own, partners = [], []
     for first in range(0, min(len(sample), _TRIAL_VECTORS), _ROWS_AT_ONCE):
         cosines = sample[first : first + _ROWS_AT_ONCE] @ sample.T
-        np.fill_diagonal(cosines[:, first:], -np.inf)
-        linked = np.flatnonzero(cosines.max(axis=1) >= min_cosine)
+        np.fill_diagonal(cosines[:, first:], np.inf)
+        cosines[cosines < min_cosine] = np.inf
+        linked = np.flatnonzero(np.isfinite(cosines).any(axis=1))
         own.append(first + linked)
-        partners.append(cosines[linked].argmax(axis=1))
+        partners.append(cosines[linked].argmin(axis=1))
     return sample[np.concatenate(own)], sample[np.concatenate(partners)]
 
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from starprofile.llm import embeddings
+from starprofile.llm.cliques import find_cliques
 from starprofile.llm.multi_index import fit_index, unit_rows
 from tests.llm.brute_force import smallest_reachable
 from tests.llm.corpus import frame
@@ -56,6 +57,16 @@ def test_recall_of_links_around_the_threshold(spark):
     assert (n_found <= n_true).all() and n_found.sum() >= 0.98 * n_true.sum()
 
 
+def test_a_wide_group_of_near_copies_keeps_the_links_across_its_cliques(spark):
+    vectors = np.vstack([clustered(1, 300, 0.1), clustered(1, 200, 0.3)])
+    assert len(find_cliques(unit_rows(vectors), 0.93).pivots) > 0
+    rows = [(i, vector, 7) for i, vector in enumerate(vectors.tolist())]
+    found = embeddings.near_duplicates(frame(spark, rows, SCHEMA), target_recall=1, tile_vectors=99)
+    n_found = found.toArrow().sort_by("vec_id")["n_links"].to_numpy()
+    n_true = true_links(vectors, np.zeros(len(vectors))).sum(axis=1)
+    assert (n_found <= n_true).all() and n_found.sum() >= 0.99 * n_true.sum()
+
+
 def test_empty_table(spark):
     assert embeddings.near_duplicates(frame(spark, [], SCHEMA)).collect() == []
 
