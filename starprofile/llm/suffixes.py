@@ -151,6 +151,9 @@ class _Sorter:
     After a pass, the strips for a range of ``reach`` buckets lie spread over the lanes of that
     range. Every further pass narrows the ranges, until lane and bucket are the same. Spans that
     are already settled ride along in the packs.
+
+    Which pack that is depends on the order of a pass's input. So the input is sorted, and a task
+    that is repeated after the loss of an executor sends every lane just what it sent before.
     """
 
     layout: StripFormat
@@ -161,7 +164,8 @@ class _Sorter:
         reaches = [1]
         while reaches[0] * self.fan_out < self.layout.n_buckets:
             reaches.insert(0, reaches[0] * self.fan_out)
-        packs = texts.mapInArrow(lambda batches: self._first_pass(batches, reaches[0]), _PACKS)
+        in_order = texts.sortWithinPartitions("doc_id", "variant")
+        packs = in_order.mapInArrow(lambda batches: self._first_pass(batches, reaches[0]), _PACKS)
         for reach in reaches[1:]:
             packs = self._next_pass(packs, reach)
         spans = ", ".join(f"{field} long" for field in _SPAN_FIELDS)
@@ -179,6 +183,7 @@ class _Sorter:
 
     def _next_pass(self, packs: DataFrame, reach: int) -> DataFrame:
         def deal_again(lane: pa.Table) -> pa.Table:
+            lane = lane.sort_by([(name, "ascending") for name in lane.column_names])
             return pa.table(self._deal(self._gather(lane), reach, lane["lane"][0].as_py()))
 
         return packs.groupBy("lane").applyInArrow(deal_again, _PACKS)
@@ -201,9 +206,18 @@ class _Sorter:
         )
 
     def _gather(self, lane: pa.Table) -> _Load:
-        strips = map(self.layout.unpack, lane["places"].to_pylist(), lane["text"].to_pylist())
+        """Unpack a lane. Copies are settled along the way, should they pile up."""
         settled = np.frombuffer(b"".join(lane["settled"].to_pylist()), np.int64)
-        return _Load(_concatenate(list(strips)), settled.reshape(-1, len(_SPAN_FIELDS)))
+        settled = settled.reshape(-1, len(_SPAN_FIELDS))
+        parts, n_held = [], 0
+        limit = _CROWDED * self.block_windows // self.layout.max_windows
+        for places, text in zip(lane["places"].to_pylist(), lane["text"].to_pylist()):
+            parts.append(self.layout.unpack(places, text))
+            n_held += len(parts[-1])
+            if n_held > limit:
+                strips, settled = self._settle_copies(_concatenate(parts), settled)
+                parts, n_held, limit = [strips], len(strips), max(limit, 2 * len(strips))
+        return _Load(_concatenate(parts), settled)
 
     def _settle_copies(self, strips: np.ndarray, settled: np.ndarray) -> _Load:
         """Turn the strips that an earlier document has as a whole into spans."""

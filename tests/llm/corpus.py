@@ -51,7 +51,7 @@ def frame(
     names = [field.split()[0] for field in schema.split(", ")]
     table = pa.table({name: [row[i] for row in rows] for i, name in enumerate(names)})
     given = spark.createDataFrame(table, schema) if rows else spark.createDataFrame([], schema)
-    extras = (F.lit("extra").alias(name) for name in _CLASHING_NAMES)
+    extras = (F.lit("extra").alias(name) for name in _CLASHING_NAMES if name not in names)
     return given.select("*", *extras).repartition(2)
 
 
