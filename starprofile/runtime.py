@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any, TypeVar
 from urllib.parse import unquote
@@ -25,6 +26,7 @@ V = TypeVar("V")
 MAX_CATEGORIES = 100_000
 # By default Spark cuts files into no smaller pieces than this.
 _MIN_SPLIT_BYTES = 4 * 2**20
+_SHORT_LIVED: ContextVar[list[str]] = ContextVar("short_lived_scratch")
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -41,7 +43,23 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         shared = tempfile.mkdtemp(prefix="starprofile-")
         context.setCheckpointDir(shared)
-    return f"{_application_folder(context, shared)}/{label}-{uuid.uuid4().hex[:12]}"
+    folder = f"{_application_folder(context, shared)}/{label}-{uuid.uuid4().hex[:12]}"
+    _SHORT_LIVED.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """On leaving, delete the scratch folders that this thread made inside."""
+    made: list[str] = []
+    outer = _SHORT_LIVED.set(made)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(outer)
+        for folder in made:
+            file_system, path = hadoop_path(spark.sparkContext, folder)
+            file_system.delete(path, True)
 
 
 @cache

@@ -133,7 +133,8 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> int:
         """Make the rows the table's whole content, creating it if needed, and count them."""
-        self._refuse_managed(name)
+        if self.exists(name):
+            self._refuse_managed(name)
         layout = self._layout(name)._replace(columns=rows.schema.toNullable().toDDL())
         folder = self._begin_version(name, layout)
         n_rows = _write(rows, layout, folder)
@@ -228,8 +229,8 @@ class Warehouse:
         return folder
 
     def _refuse_managed(self, name: str) -> None:
-        catalog, identifier = self.spark.catalog, self.identifier(name)
-        if catalog.tableExists(identifier) and catalog.getTable(identifier).tableType != "EXTERNAL":
+        identifier = self.identifier(name)
+        if self.spark.catalog.getTable(identifier).tableType != "EXTERNAL":
             raise ValueError(f"{identifier} was not made here, and dropping it would delete files")
 
     def _register(self, name: str, layout: _Layout, folder: str) -> None:

@@ -21,7 +21,7 @@ from starprofile.operators.profiles import complete_only, pivot_rates
 from starprofile.operators.records import RELEASE_ORDER
 from starprofile.operators.resolve import resolve_codes
 from starprofile.operators.star import Star
-from starprofile.runtime import cached
+from starprofile.runtime import cached, short_lived_scratch
 from starprofile.schema import CELL, DALYS, ESTIMATE, NUMBER, RATE, STRATUM, VALUES
 from starprofile.sources.warehouse import Warehouse
 from starprofile.streaming.job import StreamJob
@@ -51,7 +51,11 @@ class BatchwiseJob(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None: ...
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.foreachBatch(self.apply)
+        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_scratch(batch.sparkSession):
+                self.apply(batch, batch_id)
+
+        return rows.writeStream.foreachBatch(apply_and_tidy)
 
 
 class LatestEstimates(BatchwiseJob):

@@ -95,7 +95,13 @@ def test_the_ids_of_a_slice_reach_the_files(spark, sample_dir, plan_of):
 
 
 def n_fact_scans(plans):
-    return len(re.findall(r"Location: .*fact_burden", "".join(plans)))
+    """Adaptive execution also lists the plan that it started from, which does not count."""
+    total = 0
+    for plan in plans:
+        final_tree = re.split(r"== Initial Plan ==|\n\(1\) ", plan)[0]
+        scans = re.findall(r"\n(\(\d+\)) Scan parquet.*\n.*\n.*\nLocation: .*fact_burden", plan)
+        total += sum(number in final_tree for number in scans)
+    return total
 
 
 def test_fixed_dimensions_are_broadcast_only_while_small(spark, sample_dir, plan_of, monkeypatch):

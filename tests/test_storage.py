@@ -11,7 +11,7 @@ from starprofile.operators.groups import for_each_category
 from starprofile.operators.keys import number_rows
 from starprofile.operators.star import Star
 from starprofile.queries.maps_sql import LAYER_LOOKUP
-from starprofile.runtime import scratch_folder, small_frame
+from starprofile.runtime import materialize, scratch_folder, short_lived_scratch, small_frame
 from starprofile.schema import EXPORT_LINES, FACTS
 from starprofile.sources.export_csv import read_export, write_lines
 from starprofile.sources.jdbc import Database
@@ -120,6 +120,13 @@ def test_scratch_space_is_under_the_checkpoint_setting(spark):
     assert scratch_folder(spark, "x") != scratch_folder(spark, "x")
 
 
+def test_short_lived_scratch_goes_and_other_scratch_stays(spark):
+    lasting = materialize(spark.range(3), "lasting")
+    with short_lived_scratch(spark):
+        (file,) = materialize(spark.range(3).coalesce(1), "brief").inputFiles()
+    assert not os.path.exists(file.removeprefix("file:")) and lasting.count() == 3
+
+
 def test_numbering_has_no_gaps_across_ranges(spark):
     rows = spark.range(5000).selectExpr("IF(id % 3 = 0, 'hot', string(id % 50)) AS file", "id")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
