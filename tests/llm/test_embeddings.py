@@ -25,7 +25,7 @@ def true_links(vectors, labels):
     return linked
 
 
-def test_near_copies_and_odd_rows_equal_brute_force_in_small_tiles(spark):
+def test_near_copies_and_odd_rows_equal_brute_force_in_small_tiles(spark, as_if_large):
     hot = clustered(1, 150, 0.02)
     vectors = np.vstack([hot, hot[:20], hot[:5] * 1e-3, clustered(60, 3, 0.05)])
     labels = np.arange(len(vectors)) % 2

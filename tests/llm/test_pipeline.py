@@ -24,7 +24,7 @@ TEXTS = {
 }
 
 
-def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
+def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, as_if_large):
     rows = [(doc_id, text, None, None, None) for doc_id, text in [*TEXTS.items(), (10, COPIED)]]
     docs = frame(spark, rows, SCHEMA)
     *cleaning, (_, pack) = corpus_pipeline.STAGES

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 from starprofile.llm import quality
@@ -62,5 +63,12 @@ def test_the_limit_follows_the_size_of_the_host_up_to_a_ceiling(spark):
     assert Counter(row.source for row in kept if "Menu" in row.text) == {"large": 4}
 
 
+def test_verdicts_alone_shuffle_no_text(spark, as_if_large, tmp_path, capsys):
+    frame(spark, [(1, "text", "host")], SCHEMA).write.parquet(f"{tmp_path}/docs")
+    quality.assess(spark.read.parquet(f"{tmp_path}/docs")).drop("clean_text").explain("formatted")
+    shuffled = "".join(re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out))
+    assert shuffled and not re.search(r"\b(text|row)#", shuffled)
+
+
 def test_empty_table(spark):
     assert quality.assess(frame(spark, [], SCHEMA)).collect() == []

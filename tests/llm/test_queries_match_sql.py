@@ -12,5 +12,5 @@ from tests.support import assert_matches_sql
     ],
     ids=["archives", "quality"],
 )
-def test_query_matches_sql(spark, sample_dir, query, sql):
+def test_query_matches_sql(spark, sample_dir, as_if_large, query, sql):
     assert_matches_sql(query(spark, sample_dir), sql, sample_dir)
