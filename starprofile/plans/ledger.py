@@ -34,14 +34,20 @@ class Load:
     load_no: int
     first_id: int
 
-    def note(self, n_facts: int, finished: bool) -> None:
+    def start(self, n_facts: int, files: DataFrame | None = None) -> None:
+        """Claim ids for the facts. The ``files`` count as loaded only once the load finishes."""
+        self._enter(n_facts, finished=False)
+        if files is not None:
+            marked = files.selectExpr("*", f"{self.load_no}L AS load_no")
+            self.warehouse.append(LOADED_FILES, marked)
+
+    def finish(self, n_facts: int) -> None:
+        self._enter(n_facts, finished=True)
+
+    def _enter(self, n_facts: int, finished: bool) -> None:
         entry = self.load_no, self.first_id, self.first_id + n_facts, finished
         self.warehouse.append(LOADS, small_frame(self.warehouse.spark, [entry], **_ENTRY))
 
-    def note_files(self, files: DataFrame) -> None:
-        """Enter files, which count as loaded once this load has finished."""
-        self.warehouse.append(LOADED_FILES, files.selectExpr("*", f"{self.load_no}L AS load_no"))
-
 
 def next_load(warehouse: Warehouse) -> Load:
     """Take back an unfinished load, if there is one, and find the first free fact id."""

@@ -95,8 +95,7 @@ def load_csv(warehouse: Warehouse, path: str, skip_loaded: bool = False) -> Load
     accepted = records.valid(numbered)
     new = _checked_additions(load, accepted, accepted)
     refused = numbered.select("file_name", "line_no", "reason", "line_text").dropna(subset="reason")
-    n_added = _write_ahead_of_facts(new, REFUSED_LINES, refused)
-    load.note_files(files)
+    n_added = _write_ahead_of_facts(new, REFUSED_LINES, refused, files)
     warehouse.append(FACTS.name, new.facts)
     return _finish(new, n_read, n_added)
 
@@ -169,22 +168,27 @@ def _checked_additions(load: ledger.Load, named: DataFrame, facts: DataFrame) ->
     return _Additions(load, facts.select(*kept), n_facts, unknown)
 
 
-def _write_ahead_of_facts(new: _Additions, quarantine: str, refused: DataFrame) -> dict[str, int]:
+def _write_ahead_of_facts(
+    new: _Additions, quarantine: str, refused: DataFrame, files: DataFrame | None = None
+) -> dict[str, int]:
     """Enter the load, append new members and refused rows, and count the rows added per table."""
-    new.load.note(new.n_facts, finished=False)
     warehouse, key = new.load.warehouse, _QUARANTINE_KEYS[quarantine]
-    writes = {quarantine: partial(warehouse.append_missing, quarantine, refused, key)}
+    writes = {
+        ledger.LOADS: partial(new.load.start, new.n_facts, files),
+        quarantine: partial(warehouse.append_missing, quarantine, refused, key),
+    }
     for (name,) in new.members.select("dimension").distinct().collect():
         rows = new.members.where(F.col("dimension") == name).selectExpr(
             f"member_id AS {name}_id", f"member_name AS {name}_name"
         )
         writes[DIMENSIONS[name].name] = partial(warehouse.append, DIMENSIONS[name].name, rows)
-    nothing = {table.name: 0 for table in DIMENSIONS.values()}
-    return nothing | concurrently(warehouse.spark, writes)
+    n_added = concurrently(warehouse.spark, writes)
+    del n_added[ledger.LOADS]
+    return {table.name: 0 for table in DIMENSIONS.values()} | n_added
 
 
 def _finish(new: _Additions, n_read: int, n_added: dict[str, int]) -> LoadReport:
-    new.load.note(new.n_facts, finished=True)
+    new.load.finish(new.n_facts)
     report = LoadReport(n_read, n_added | {FACTS.name: new.n_facts}, new.load.first_id)
     log.info("read %d rows, added %s", report.n_read, report.n_added)
     return report

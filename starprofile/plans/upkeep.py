@@ -46,7 +46,7 @@ def archive_superseded(warehouse: Warehouse) -> Archiving:
     warehouse.append_missing(ARCHIVE, superseded, ["fact_id"])
     kept = judged.where("(fact_id < superseded_by) IS NOT TRUE").drop("superseded_by")
     if n_archived:
-        turn.note(n_facts=0, finished=True)
+        turn.finish(n_facts=0)
         warehouse.replace_partitions(FACTS.name, kept, ledger.fact_partitions(superseded))
     outcome = Archiving(warehouse.table(FACTS.name).count(), n_archived)
     log.info("kept %d facts and archived %d", outcome.n_kept, outcome.n_archived)

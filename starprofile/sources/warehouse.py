@@ -10,6 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from contextlib import closing
 from functools import partial
 from string import Formatter
+from threading import Lock
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
@@ -65,6 +66,7 @@ class Warehouse:
             if location != self.path:
                 raise ValueError(f"the database {database} already lies in {location}")
         self._layouts: dict[str, _Layout] = {}
+        self._adopting = Lock()
         self._own_folders: dict[str, list[str]] = defaultdict(list)
 
     @classmethod
@@ -84,7 +86,9 @@ class Warehouse:
         """Whether the table is stored. If only its files know of it, the catalog learns it too."""
         # An earlier job may also have stopped between writing files and telling the catalog.
         if name not in self._layouts and (folder := self.current_folder(name)):
-            self._register(name, self._stored_layout(name, folder), folder)
+            with self._adopting:
+                if name not in self._layouts:
+                    self._register(name, self._stored_layout(name, folder), folder)
         return name in self._layouts or self.spark.catalog.tableExists(self.identifier(name))
 
     def table(self, name: str) -> DataFrame:
