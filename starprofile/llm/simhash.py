@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from starprofile.llm.columns import text_or_empty, utf8
 from starprofile.llm.components import connected_components, unite
 from starprofile.llm.tasks import map_values, run_starts
-from starprofile.operators.joins import look_up
+from starprofile.operators.joins import broadcast_if_small, look_up
 from starprofile.runtime import materialize, materialize_counted, ship_with_tasks, spread
 
 ship_with_tasks(__name__)
@@ -84,17 +84,26 @@ def near_duplicates(
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """The row with the smallest id of every component, once, and all rows without an id."""
+    """The row with the smallest id of every component, once, and all rows without an id.
+
+    The texts are shuffled only if the rows that go are too many to broadcast.
+    """
     key = ["doc_id", "text_hash"]
-    classes = near_duplicates(docs, shingle_words, max_distance)
+    surplus = materialize(
+        near_duplicates(docs, shingle_words, max_distance)
+        .groupBy(key)
+        .agg(F.expr("any(doc_id = component_id) AS is_first"), F.count("*").alias("n_rows"))
+        .where("NOT is_first OR n_rows > 1"),
+        "surplus-rows",
+    )
     rows = docs.select("doc_id", _text_hash().alias("text_hash"), F.struct("*").alias("row"))
-    return (
-        rows.join(classes.where("doc_id = component_id"), key, "left_semi")
+    first_of_repeated = (
+        rows.join(broadcast_if_small(surplus.where("is_first")), key, "left_semi")
         .withColumn("nth", F.row_number().over(Window.partitionBy(key).orderBy(key)))
         .where("nth = 1")
-        .select("row.*")
-        .union(docs.where("doc_id IS NULL"))
     )
+    others = rows.join(broadcast_if_small(surplus), key, "left_anti")
+    return others.select("row.*").union(first_of_repeated.select("row.*"))
 
 
 def fingerprint(text: bytes, shingle_words: int, seed: int) -> int:
