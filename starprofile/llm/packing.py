@@ -10,16 +10,17 @@ from __future__ import annotations
 import heapq
 import math
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from pathlib import Path
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starprofile.llm.columns import utf8
 from starprofile.llm.storage import settle, shuffle_partitions
-from starprofile.llm.tasks import PerWorker, map_values
+from starprofile.llm.tasks import PerWorker, map_arrays
 from starprofile.llm.word_encoder import WordEncoder, packed
 from starprofile.operators.joins import broadcast_if_few
 from starprofile.runtime import nested_literal, ship_with_tasks, small_frame
@@ -151,13 +152,15 @@ def shortest_pack_first(
 def _cut(docs: DataFrame, tokenizer_file: str | Path, capacity: int, end_id: int) -> DataFrame:
     encoder = PerWorker(docs.sparkSession, WordEncoder, Path(tokenizer_file).read_text("utf-8"))
 
-    def pieces_of(text: bytes) -> tuple[int, list[bytes]]:
-        ids, step = encoder.get().encode(text) + packed([end_id]), capacity * _ID_BYTES
-        return len(ids) // _ID_BYTES, [ids[at : at + step] for at in range(0, len(ids), step)]
+    def pieces_of(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+        step = capacity * _ID_BYTES
+        for ids in encoder.get().encode(texts):
+            ids += packed([end_id])
+            yield len(ids) // _ID_BYTES, [ids[at : at + step] for at in range(0, len(ids), step)]
 
     texts = docs.select("doc_id", utf8().alias("text"))
     return (
-        map_values(texts, "text", pieces_of, "doc_tokens long, pieces array<binary>")
+        map_arrays(texts, "text", pieces_of, "doc_tokens long, pieces array<binary>")
         .select("doc_id", "doc_tokens", F.posexplode("pieces").alias("number", "ids"))
         .select(
             "doc_id",

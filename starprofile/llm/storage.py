@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starprofile.runtime import scratch_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ZSTD_LEVEL = "parquet.compression.codec.zstd.level"
 
 
 def settle(rows: DataFrame, label: str) -> DataFrame:
@@ -19,7 +20,7 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
     path, before = scratch_folder(spark, label), spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.parquet(path, compression="zstd")
+        rows.write.option(_ZSTD_LEVEL, 1).parquet(path, compression="zstd")
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)

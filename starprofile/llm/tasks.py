@@ -19,8 +19,7 @@ ship_with_tasks(__name__)
 
 T = TypeVar("T")
 
-_SLICE_BYTES = 2**20
-_LONGEST_MEMO_KEY = 48
+_SLICE_BYTES = 2 * 2**20
 
 
 class PerWorker(Generic[T]):
@@ -46,16 +45,18 @@ class Memo(dict):
     When it is full the newest entries go, since frequent words tend to be met first.
     """
 
-    def __init__(self, compute: Callable[[Any], Any], capacity: int = 600_000) -> None:
+    __slots__ = ("_compute", "_capacity", "_longest_key")
+
+    def __init__(self, compute: Callable, capacity: int = 600_000, longest_key: int = 48) -> None:
         super().__init__()
-        self._compute, self._capacity = compute, capacity
+        self._compute, self._capacity, self._longest_key = compute, capacity, longest_key
 
     def __missing__(self, key: Sequence) -> Any:
         value = self._compute(key)
         if len(self) >= self._capacity:
             for _ in range(self._capacity // 4 + 1):
                 self.popitem()
-        if len(key) <= _LONGEST_MEMO_KEY:
+        if len(key) <= self._longest_key:
             self[key] = value
         return value
 
@@ -64,13 +65,20 @@ def map_values(
     rows: DataFrame, column: str, compute: Callable[[bytes], tuple], results: str
 ) -> DataFrame:
     """Replace a binary column without nulls by the ``results`` (DDL) computed from each value."""
+    return map_arrays(rows, column, lambda values: map(compute, values.to_pylist()), results)
+
+
+def map_arrays(
+    rows: DataFrame, column: str, compute: Callable[[pa.Array], Iterable[tuple]], results: str
+) -> DataFrame:
+    """Like :func:`map_values`, for a function that takes a few megabytes of values at once."""
     schema = StructType([*rows.drop(column).schema, *StructType.fromDDL(results)])
     arrow_schema = to_arrow_schema(schema)
     result_types = arrow_schema.types[len(rows.columns) - 1 :]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, column):
-            computed = zip(*map(compute, batch[column].to_pylist()))
+            computed = zip(*compute(batch[column]))
             arrays = [*batch.drop_columns(column).columns, *map(pa.array, computed, result_types)]
             yield pa.record_batch(arrays, schema=arrow_schema)
 
@@ -78,7 +86,7 @@ def map_values(
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold about a megabyte of a binary column."""
+    """The same rows in batches that hold about two megabytes of a binary column."""
     for batch in batches:
         for first, end in ranges_of_size(pc.binary_length(batch[column]).to_numpy(), _SLICE_BYTES):
             yield batch.slice(first, end - first)

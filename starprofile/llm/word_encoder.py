@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import struct
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from starprofile.llm.tasks import Memo
@@ -23,7 +25,7 @@ def packed(ids: list[int]) -> bytes:
 
 
 class WordEncoder:
-    """``encode`` gives the packed ids of a UTF-8 text, without adding special tokens.
+    """A tokenizer that gives only ids, and gives them faster.
 
     The library spends most of its time on keeping track of offsets. So the ids of words are
     remembered, and a word of plain letters goes straight to the tokenizer's model. A tokenizer
@@ -39,21 +41,33 @@ class WordEncoder:
         self._plain_letters = frozenset(filter(spellings.get, spellings))
         self._spellings = str.maketrans(spellings)
         self._words = Memo(self._one_word)
-        is_safe = self._word_by_word(_PROBE) == self._as_a_whole(_PROBE)
-        self.encode = self._word_by_word if is_safe else self._as_a_whole
+        self._by_word = self._word_by_word(pa.array([_PROBE])) == [self._as_a_whole(_PROBE)]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The packed ids of each UTF-8 text of a binary array, without special tokens added."""
+        if self._by_word:
+            return self._word_by_word(texts)
+        return list(map(self._as_a_whole, texts.to_pylist()))
 
     def _as_a_whole(self, text: bytes) -> bytes:
         encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
         return packed(encoding.ids)
 
-    def _word_by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self._words.__getitem__, text.split()))
+    def _word_by_word(self, texts: pa.Array) -> list[bytes]:
+        words = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        coded = words.flatten().view(pa.binary()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self._words.__getitem__, distinct)), pa.binary())
+        by_text = pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices))
+        return pc.binary_join(by_text, b"").to_pylist()
 
     def _one_word(self, word: bytes) -> bytes:
         text = word.decode(errors="replace")
         if self._plain_letters.issuperset(text):
-            tokens = self._model.tokenize(text.translate(self._spellings))
-            return packed([token.id for token in tokens])
+            spelt, lower = text.translate(self._spellings), text.lower()
+            if lower != text and lower.translate(self._spellings) == spelt:
+                return self._words[lower.encode()]
+            return packed([token.id for token in self._model.tokenize(spelt)])
         letters = text.rstrip(_STOPS)
         if letters and self._plain_letters.issuperset(letters):
             n_stops = len(text) - len(letters)

@@ -2,6 +2,7 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -62,9 +63,10 @@ def test_remembering_words_changes_no_ids(name):
     definition = tokenizer_file(name).read_text("utf-8")
     encoder, tokenizer = WordEncoder(definition), Tokenizer.from_str(definition)
     every_letter = " ".join(f"{c} {c}a{c}. A{c}{c}?!" for c in map(chr, range(0x400)))
-    for text in filter(None, [*ODD_TEXTS, every_letter]):
-        ids = tokenizer.encode(text, add_special_tokens=False).ids
-        assert unpacked(encoder.encode(text.encode())) == ids
+    texts = [text or "" for text in (*ODD_TEXTS, every_letter)]
+    encoded = encoder.encode(pa.array(["skipped", *texts], pa.binary())[1:])
+    for text, ids in zip(texts, encoded, strict=True):
+        assert unpacked(ids) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_a_piece_goes_to_the_pack_that_holds_least():
