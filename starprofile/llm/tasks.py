@@ -90,6 +90,8 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa
     for batch in batches:
         for first, end in ranges_of_size(pc.binary_length(batch[column]).to_numpy(), _SLICE_BYTES):
             yield batch.slice(first, end - first)
+    # An idle worker would otherwise keep the buffers of its largest batch.
+    pa.default_memory_pool().release_unused()
 
 
 def ranges_of_size(sizes: np.ndarray, target: int) -> Iterator[tuple[int, int]]:

@@ -17,6 +17,8 @@ _PROBE = " One  twö,\tthree's\r\n\n4. \x0b\x0c Fünf. é".encode()
 # No normalizer treats these letters differently for their neighbours.
 _LATIN_LETTERS = tuple(filter(str.isalpha, map(chr, range(0x250))))
 _STOPS = ".,;:!?"
+# About 50 MB, which a worker holds on to even while later stages need the memory.
+_REMEMBERED_WORDS = 340_000
 
 
 def packed(ids: list[int]) -> bytes:
@@ -40,7 +42,7 @@ class WordEncoder:
         spellings = {letter: self._as_the_model_sees(letter) for letter in _LATIN_LETTERS}
         self._plain_letters = frozenset(filter(spellings.get, spellings))
         self._spellings = str.maketrans(spellings)
-        self._words = Memo(self._one_word)
+        self._words = Memo(self._one_word, _REMEMBERED_WORDS)
         self._by_word = self._word_by_word(pa.array([_PROBE])) == [self._as_a_whole(_PROBE)]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
