@@ -51,6 +51,8 @@ _DIGEST_OR_IDENTIFIER = r"""(?x)
 _NAME = r"(?:(?:[A-Z]++|[a-z]*+(?:[A-Z][a-z]{2,}+)*+)[0-9]{0,4}+(?:[/_=+-]++|$))++"
 _DIGEST_LABEL = r"(?i)\b(?:md5|sha-?\d+|checksum|digest|etag|commit|integrity)\W{1,4}$"
 _LABEL_REACH = 16
+# The tokenizer is slow on huge words, so long strings are counted part by part.
+_PART_CHARS = 1024
 
 
 def scan(
@@ -122,7 +124,8 @@ class Scanner:
         for match in self._candidate.finditer(text):
             value, before = match[0], text[max(0, match.start() - _LABEL_REACH) : match.start()]
             if not _is_public(value, before):
-                n_tokens = len(self._encoding.encode_ordinary(value))
+                parts = (value[at : at + _PART_CHARS] for at in range(0, len(value), _PART_CHARS))
+                n_tokens = sum(len(self._encoding.encode_ordinary(part)) for part in parts)
                 if len(value) <= self._max_chars_per_token * n_tokens:
                     yield RANDOM_KIND, *match.span()
 
