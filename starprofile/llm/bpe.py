@@ -2,8 +2,8 @@
 
 Merging pairs by rank gives the one token sequence in which every two neighbours are *compatible*:
 on their own, their bytes would merge into just those two tokens. So the encoder merges nothing.
-An Aho-Corasick automaton lists the tokens at each position, the longest compatible one is taken,
-and a dead end takes back the token before it.
+An automaton of all tokens gives the longest match at a position. If that is not compatible, its
+prefixes are tried, and a dead end takes back the token before it.
 
 Ids are stored as little-endian unsigned 32-bit integers in one binary value per document. Nothing
 is shuffled.
@@ -29,11 +29,14 @@ from starprofile.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_MAX_REMEMBERED_PAIRS = 1_000_000
+
 
 def encode(docs: DataFrame, ranks_file: str | Path, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``doc_id`` and ``token_ids`` of every row. A null or empty text has no ids.
 
     Each match of ``pattern`` is encoded separately, and no text is taken for a special token.
+    Letters and digits are those of the Unicode version that the ``regex`` package knows.
     """
     codec = PerWorker(docs.sparkSession, Codec, read_ranks(ranks_file), pattern)
     texts = docs.select("doc_id", utf8().alias("text"))
@@ -62,6 +65,17 @@ def round_trip(docs: DataFrame, ranks_file: str | Path, pattern: str = SPLIT_PAT
     return map_values(texts, "text", there_and_back, "token_ids binary, decoded binary")
 
 
+class _Token:
+    """A token with its longest proper prefix, and what is known of those that may follow it."""
+
+    __slots__ = ("length", "packed", "shorter", "may_precede", "history")
+
+    def __init__(self, text: str, rank: int, shorter: _Token | None, history: list) -> None:
+        self.length, self.packed = len(text), struct.pack("<I", rank)
+        self.shorter, self.history = shorter, history
+        self.may_precede: dict[_Token, bool] = {}
+
+
 class Codec:
     """One vocabulary. Tokens are Latin-1 strings, one character per byte, for the automaton."""
 
@@ -70,15 +84,14 @@ class Codec:
             raise ValueError("a byte-level vocabulary needs a token for every byte")
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         by_id = {rank: token for token, rank in ranks.items()}
-        self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
-        self._pattern = regex.compile(pattern)
-        self._automaton = ahocorasick.Automaton()
+        self._bytes = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
+        self._pattern, self._max_length = regex.compile(pattern), max(map(len, ranks))
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for token in self._ranks:
-            self._automaton.add_word(token, (len(token) - 1, token))
-        self._automaton.make_automaton()
-        self._histories = Memo(self._history)
-        self._compatible = Memo(self._stay_apart, capacity=150_000)
+            self._automaton.add_word(token)
+        self._longest_tokens = Memo(self._longest_token, longest_key=self._max_length)
         self._pieces = Memo(self._encode_piece)
+        self._n_pairs = 0
 
     def encode(self, text: bytes) -> bytes:
         """The packed ids of a UTF-8 text. Broken bytes count as the replacement character."""
@@ -87,7 +100,7 @@ class Codec:
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed ids stand for."""
-        tokens = self._tokens.take(np.frombuffer(ids, "<u4"))
+        tokens = self._bytes.take(np.frombuffer(ids, "<u4"))
         if tokens.null_count:
             raise IndexError("an id is not in the vocabulary")
         _, _, content = tokens.buffers()
@@ -95,29 +108,43 @@ class Codec:
 
     def _encode_piece(self, piece: str) -> bytes:
         piece = piece.encode().decode("latin-1")
-        tokens = [piece] if piece in self._ranks else self._backtrack(piece)
-        return struct.pack(f"<{len(tokens)}I", *map(self._ranks.__getitem__, tokens))
-
-    def _backtrack(self, piece: str) -> list[str]:
-        # Only one compatible sequence leads to any position, so no match needs a second try.
-        untried: list[list[str]] = [[] for _ in piece]
-        for last, (reach, token) in self._automaton.iter(piece):
-            untried[last - reach].append(token)
-        chosen: list[str] = []
-        position = 0
-        while position < len(piece):
-            if not untried[position]:
-                position -= len(chosen.pop())
-                continue
-            longest = untried[position].pop()
-            if not chosen or self._compatible[chosen[-1], longest]:
-                chosen.append(longest)
-                position += len(longest)
-        return chosen
-
-    def _stay_apart(self, pair: tuple[str, str]) -> bool:
+        if piece in self._ranks:
+            return struct.pack("<I", self._ranks[piece])
+        walk, longest_in = self._automaton.longest_prefix, self._longest_tokens
+        # Only one compatible sequence leads to any position, so no match is ever tried twice.
+        chosen: list[_Token] = []
+        position, end, reach = 0, len(piece), self._max_length
+        while position < end:
+            ahead = piece[position : position + reach]
+            token = longest_in[ahead[: walk(ahead)]]
+            while chosen:
+                fits = chosen[-1].may_precede.get(token)
+                if fits or (fits is None and self._learn_pair(chosen[-1], token)):
+                    break
+                while not token.shorter:
+                    token = chosen.pop()
+                    position -= token.length
+                token = token.shorter
+            chosen.append(token)
+            position += token.length
+        return b"".join([token.packed for token in chosen])
+
+    def _longest_token(self, path: str) -> _Token | None:
+        """The longest token that a path of the automaton begins with."""
+        shorter = self._longest_tokens[path[:-1]] if path else None
+        if path not in self._ranks:
+            return shorter
+        return _Token(path, self._ranks[path], shorter, self._history(path))
+
+    def _learn_pair(self, left: _Token, right: _Token) -> bool:
+        self._n_pairs += 1
+        if self._n_pairs % _MAX_REMEMBERED_PAIRS == 0:
+            self._longest_tokens.clear()
+        left.may_precede[right] = self._stay_apart(left.history, right.history)
+        return left.may_precede[right]
+
+    def _stay_apart(self, left: list, right: list) -> bool:
         """Replay the making of two tokens side by side, watching for a merge across the gap."""
-        left, right = self._histories[pair[0]], self._histories[pair[1]]
         if not left or not right:
             return False
         i = j = 0
