@@ -24,21 +24,23 @@ from pyspark.sql import functions as F
 
 from starprofile.llm.columns import utf8
 from starprofile.llm.tasks import Memo, PerWorker, map_values
-from starprofile.llm.vocabulary import SPLIT_PATTERN, read_ranks
+from starprofile.llm.vocabulary import SPLIT_PATTERN, newer_characters, read_ranks
 from starprofile.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _MAX_REMEMBERED_PAIRS = 1_000_000
+# No version of Unicode will assign this code point.
+_NONCHARACTER = "\uffff"
 
 
 def encode(docs: DataFrame, ranks_file: str | Path, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``doc_id`` and ``token_ids`` of every row. A null or empty text has no ids.
 
     Each match of ``pattern`` is encoded separately, and no text is taken for a special token.
-    Letters and digits are those of the Unicode version that the ``regex`` package knows.
+    Letters and digits are those of tiktoken's Unicode version, so the ids equal that library's.
     """
-    codec = PerWorker(docs.sparkSession, Codec, read_ranks(ranks_file), pattern)
+    codec = _codec(docs, ranks_file, pattern)
     texts = docs.select("doc_id", utf8().alias("text"))
     return map_values(texts, "text", lambda text: (codec.get().encode(text),), "token_ids binary")
 
@@ -48,14 +50,14 @@ def decode(encoded: DataFrame, ranks_file: str | Path) -> DataFrame:
 
     The bytes are not valid UTF-8 if the ids stop inside a character. An unknown id is an error.
     """
-    codec = PerWorker(encoded.sparkSession, Codec, read_ranks(ranks_file))
+    codec = _codec(encoded, ranks_file, SPLIT_PATTERN)
     ids = encoded.select("doc_id", F.coalesce("token_ids", F.lit(b"")).alias("ids"))
     return map_values(ids, "ids", lambda packed: (codec.get().decode(packed),), "decoded binary")
 
 
 def round_trip(docs: DataFrame, ranks_file: str | Path, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """:func:`encode` and :func:`decode` in one pass: ``doc_id``, ``token_ids`` and ``decoded``."""
-    codec = PerWorker(docs.sparkSession, Codec, read_ranks(ranks_file), pattern)
+    codec = _codec(docs, ranks_file, pattern)
 
     def there_and_back(text: bytes) -> tuple[bytes, bytes]:
         ids = codec.get().encode(text)
@@ -65,6 +67,10 @@ def round_trip(docs: DataFrame, ranks_file: str | Path, pattern: str = SPLIT_PAT
     return map_values(texts, "text", there_and_back, "token_ids binary, decoded binary")
 
 
+def _codec(rows: DataFrame, ranks_file: str | Path, pattern: str) -> PerWorker[Codec]:
+    return PerWorker(rows.sparkSession, Codec, read_ranks(ranks_file), pattern, newer_characters())
+
+
 class _Token:
     """A token with its longest proper prefix, and what is known of those that may follow it."""
 
@@ -77,15 +83,22 @@ class _Token:
 
 
 class Codec:
-    """One vocabulary. Tokens are Latin-1 strings, one character per byte, for the automaton."""
+    """One vocabulary. Tokens are Latin-1 strings, one character per byte, for the automaton.
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
+    The pattern takes the ``unassigned`` characters for neither letters nor digits.
+    """
+
+    def __init__(
+        self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, unassigned: str = ""
+    ) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         by_id = {rank: token for token, rank in ranks.items()}
         self._bytes = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
         self._pattern, self._max_length = regex.compile(pattern), max(map(len, ranks))
+        self._unassigned = frozenset(unassigned)
+        self._masks = dict.fromkeys(map(ord, unassigned), _NONCHARACTER)
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for token in self._ranks:
             self._automaton.add_word(token)
@@ -95,7 +108,7 @@ class Codec:
 
     def encode(self, text: bytes) -> bytes:
         """The packed ids of a UTF-8 text. Broken bytes count as the replacement character."""
-        pieces = self._pattern.findall(text.decode(errors="replace"), concurrent=False)
+        pieces = self._split(text.decode(errors="replace"))
         return b"".join(map(self._pieces.__getitem__, pieces))
 
     def decode(self, ids: bytes) -> bytes:
@@ -106,6 +119,12 @@ class Codec:
         _, _, content = tokens.buffers()
         return content[: tokens.total_values_length].to_pybytes()
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or self._unassigned.isdisjoint(text):
+            return self._pattern.findall(text, concurrent=False)
+        matches = self._pattern.finditer(text.translate(self._masks), concurrent=False)
+        return [text[match.start() : match.end()] for match in matches]
+
     def _encode_piece(self, piece: str) -> bytes:
         piece = piece.encode().decode("latin-1")
         if piece in self._ranks:

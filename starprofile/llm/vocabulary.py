@@ -4,8 +4,14 @@ from __future__ import annotations
 
 import base64
 import os
+import sys
+from functools import cache
 from pathlib import Path
 
+import numpy as np
+import regex
+import tiktoken
+
 # How byte-level vocabularies cut a text before merging: contractions, letters, digits, other
 # signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -23,3 +29,17 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     """The tokens of a ``.tiktoken`` file. A token's rank is also its id."""
     lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
     return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
+@cache
+def newer_characters() -> str:
+    """The letters and digits that ``regex`` knows but the Unicode version of tiktoken does not."""
+    letter_or_digit = r"[\p{L}\p{N}]+"
+    code_points = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes()
+    known = "".join(regex.findall(letter_or_digit, code_points.decode("utf-32-le", "ignore")))
+    # An encoding leaves out whatever its pattern does not match.
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    sieve = tiktoken.Encoding(
+        "sieve", pat_str=letter_or_digit, mergeable_ranks=single_bytes, special_tokens={}
+    )
+    return "".join(sorted(set(known).difference(sieve.decode(sieve.encode_ordinary(known)))))

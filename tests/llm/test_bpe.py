@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from starprofile.llm import bpe, queries
 from starprofile.llm.tasks import Memo
-from starprofile.llm.vocabulary import SPLIT_PATTERN, read_ranks, tokenizer_file
+from starprofile.llm.vocabulary import SPLIT_PATTERN, newer_characters, read_ranks, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, frame, numbered, prose, sample_rows
 
 MULTILINGUAL = "byte_bpe_multi_50k.tiktoken"
@@ -26,7 +26,7 @@ def by_tiktoken(ranks):
 @cache
 def encoders(name=MULTILINGUAL):
     ranks = read_ranks(tokenizer_file(name))
-    return bpe.Codec(ranks), by_tiktoken(ranks)
+    return bpe.Codec(ranks, unassigned=newer_characters()), by_tiktoken(ranks)
 
 
 def test_ids_equal_tiktoken_and_decode_to_the_text(spark):
@@ -48,13 +48,20 @@ def test_digests_of_the_sample(spark, sample_dir):
     assert sorted(queries.bpe_round_trip(spark, sample_dir).collect()) == sorted(expected)
 
 
+def test_letters_of_any_unicode_version_are_split_as_tiktoken_splits_them(spark):
+    characters = [*map(chr, range(0x10000, 0x40000, 97)), *newer_characters()[::20]]
+    rows = numbered(f"a{character}'s 1{character}." for character in characters)
+    encoded = bpe.encode(frame(spark, rows), tokenizer_file(MULTILINGUAL)).collect()
+    assert dict(encoded) == {doc_id: encoders()[1](text) for doc_id, text in rows}
+
+
 def test_empty_table(spark):
     assert bpe.round_trip(frame(spark, []), tokenizer_file(MULTILINGUAL)).collect() == []
 
 
 @pytest.mark.parametrize("name", [MULTILINGUAL, "byte_bpe_50k.tiktoken"])
 @settings(deadline=None, database=None, max_examples=300)
-@given(text=st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("aeo -=.\n'sé\x1c"))
+@given(text=st.text(st.characters(exclude_categories=["Cs"])) | st.text("aeo -=.\n'sé\x1c"))
 def test_any_text_is_merged_exactly(name, text):
     codec, expected = encoders(name)
     assert codec.encode(text.encode()) == expected(text)
