@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from functools import partial
 
 import pyarrow as pa
 import zstandard
@@ -22,7 +23,7 @@ from starprofile.llm.warc_format import (
     train_dictionary,
 )
 from starprofile.operators.joins import look_up
-from starprofile.runtime import hadoop_path, materialize, ship_with_tasks
+from starprofile.runtime import concurrently, hadoop_path, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -42,6 +43,8 @@ _RECORDS = pa.schema(
 # A dictionary helps with the start of a record; later bytes find matches in the record itself.
 _TRAINING_BYTES_PER_RECORD = 16 * 2**10
 _READ_BATCH_BYTES = 4 * 2**20
+# An object store renames by copying, which takes far too long one file after another.
+_RENAMES_AT_ONCE = 64
 
 
 def write_archives(
@@ -153,10 +156,18 @@ def _archives(
 
 
 def _name_archives(spark: SparkSession, folder: str) -> None:
+    """Give the files the suffix of an archive, which Spark's writer cannot be told to use."""
     file_system, path = hadoop_path(spark.sparkContext, folder)
-    for status in file_system.listStatus(path):
-        written = status.getPath().toString()
-        if written.endswith(".txt") and status.getLen():
-            _, named = hadoop_path(spark.sparkContext, written.removesuffix(".txt") + SUFFIX)
-            if not file_system.rename(status.getPath(), named):
-                raise OSError(f"could not rename {written}")
+    files = file_system.listStatus(path)
+
+    def rename_share(first: int) -> None:
+        for number in range(first, len(files), _RENAMES_AT_ONCE):
+            status = files[number]
+            written = status.getPath().toString()
+            if written.endswith(".txt") and status.getLen():
+                _, named = hadoop_path(spark.sparkContext, written.removesuffix(".txt") + SUFFIX)
+                if not file_system.rename(status.getPath(), named):
+                    raise OSError(f"could not rename {written}")
+
+    shares = range(min(len(files), _RENAMES_AT_ONCE))
+    concurrently(spark, {first: partial(rename_share, first) for first in shares})
