@@ -52,6 +52,7 @@ def allowed_edits(term: str) -> int:
 
 class Match(NamedTuple):
     n_edits: int
+    term: str
     weight: float
 
 
@@ -70,9 +71,9 @@ class _State(dict):
     def __init__(self, lexicon: Lexicon, edits: dict[_Node, int]) -> None:
         super().__init__()
         self._lexicon, self.edits = lexicon, edits
-        ended = ((n, *node.term) for node, n in edits.items() if node.term)
-        matches = [Match(n, weight) for n, term, weight in ended if n <= allowed_edits(term)]
-        self.match = min(matches, key=lambda match: (match.n_edits, -match.weight), default=None)
+        ended = (Match(n, *node.term) for node, n in edits.items() if node.term)
+        matches = [match for match in ended if match.n_edits <= allowed_edits(match.term)]
+        self.match = min(matches, key=lambda m: (m.n_edits, -m.weight, m.term), default=None)
 
     def __missing__(self, letter: str) -> _State:
         if letter and letter not in self._lexicon.alphabet:
@@ -143,14 +144,21 @@ class Evidence(NamedTuple):
     quoted: float
 
     def features(self) -> list[float]:
-        return [1, *map(math.log1p, (self.plain, self.misspelt, self.quoted, self.n_words / 100))]
+        used = self.plain + self.misspelt
+        return [1, *map(math.log1p, (used, self.misspelt, self.quoted, self.n_words / 100))]
 
 
 class Reader:
-    """Gathers the evidence of texts. ``ordinary`` words never count as misspelt terms."""
+    """Gathers the evidence of texts.
 
-    def __init__(self, terms: Mapping[str, float], ordinary: Iterable[str] = ()) -> None:
+    ``ordinary`` words never count, and a misspelt term counts by its entry in ``typo_shares``.
+    """
+
+    def __init__(
+        self, terms: Mapping[str, float], ordinary: Iterable[str], typo_shares: Mapping[str, float]
+    ) -> None:
         self._lexicon, self._ordinary = Lexicon(terms), frozenset(ordinary)
+        self._typo_shares = typo_shares
         self._matches = Memo(self._match)
 
     def evidence(self, text: bytes) -> Evidence:
@@ -158,7 +166,9 @@ class Reader:
         found = list(compress(range(len(tokens)), map(self._matches.__getitem__, tokens)))
         used, quoted = [0.0, 0.0], 0.0
         for at in found:
-            n_edits, weight = self._matches[tokens[at]]
+            n_edits, term, weight = self._matches[tokens[at]]
+            if n_edits:
+                weight *= self._typo_shares.get(term, 1.0)
             quotation, abuse = _context_scores(tokens, at)
             used[n_edits > 0] += abuse * weight
             quoted += quotation * weight

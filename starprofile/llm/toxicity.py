@@ -11,12 +11,12 @@ import math
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starprofile.llm.columns import utf8
@@ -24,39 +24,50 @@ from starprofile.llm.lexicon import STEM, Evidence, Lexicon, Reader, fold
 from starprofile.llm.storage import settle
 from starprofile.llm.tasks import PerWorker, map_values, small_batches
 from starprofile.operators.joins import broadcast_if_small
-from starprofile.runtime import materialize, ship_with_tasks
+from starprofile.runtime import materialize, materialize_counted, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The model before any example: a bias, then the weights of terms used as spelt, used misspelt and
-# quoted, and of the text's length. Training moves them as far as the examples warrant.
-_PRIOR_WEIGHTS = (-3.0, 6.0, 4.5, 1.0, -0.3)
+# The model before any example: a bias, then the weights of terms used, of those misspelt among
+# them, of terms quoted, and of the text's length. Training moves them as far as examples warrant.
+_PRIOR_WEIGHTS = (-3.0, 6.0, -1.5, 1.0, -0.3)
 _PRIOR_PRECISION = 0.5
 _NEWTON_STEPS = 50
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(3, 9)
+# One word says nothing about its beginning: pathetic does not make an insult of pathway.
+_MIN_WORDS_PER_STEM = 3
 # What is assumed of toxic terms: about how many there are, and how often their text is toxic.
 _EXPECTED_TERMS, _TERM_PRECISION = 100, 0.98
+# Before any example, a word close to a term is almost surely that term misspelt.
+_TYPO_LOG_ODDS = 4.0
 _MIN_CONTEXTS = 3
-_MAX_COUNTED_TERMS = 400_000
+_MAX_COUNTED_WORDS = 400_000
 _EVIDENCE = "n_words long, n_terms long, plain double, misspelt double, quoted double"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Folded terms with weights from 0 to 1, and the ordinary words that resemble them."""
+    """Folded terms with weights from 0 to 1, and the ordinary words that resemble them.
+
+    ``typo_shares`` says how often any other word close to a term is that term misspelt. For a term
+    without an entry it always is.
+    """
 
     terms: dict[str, float]
     ordinary: frozenset[str] = frozenset()
+    typo_shares: dict[str, float] = field(default_factory=dict)
     weights: tuple[float, ...] = _PRIOR_WEIGHTS
 
+    def reader(self, spark: SparkSession) -> PerWorker[Reader]:
+        return PerWorker(spark, Reader, self.terms, self.ordinary, self.typo_shares)
+
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, a ``score`` from 0 to 1 and the evidence behind it, for every row.
 
     The score depends on the text alone. A null or empty text scores like any without terms.
     """
-    reader = PerWorker(docs.sparkSession, Reader, model.terms, model.ordinary)
-    weights = model.weights
+    reader, weights = model.reader(docs.sparkSession), model.weights
 
     def judge(text: bytes) -> tuple:
         evidence = reader.get().evidence(text)
@@ -86,24 +97,25 @@ def train(
     texts = docs.select("doc_id", utf8().alias("text"))
     examples = settle(texts.join(broadcast_if_small(flags), "doc_id"), "labelled-texts")
     n_contexts = F.least(*(F.count_if(F.col("context") % 2 == side) for side in (0, 1)))
-    counts = materialize(
-        examples.mapInArrow(_count_terms, "term string, context long, n_clean long")
+    words = settle(
+        examples.mapInArrow(_count_words, "term string, context long, n_clean long")
         .groupBy("term", "context")
         .agg(F.sum("n_clean").alias("n_clean"))
         .groupBy("term")
         .agg(n_contexts.alias("n_toxic"), F.sum("n_clean").alias("n_clean")),
-        "term-counts",
+        "word-counts",
     )
     known = {fold(term) + STEM * term.endswith(STEM): 1.0 for term in known_terms if fold(term)}
-    terms = _strongest_terms(counts, max_terms) | known
-    model = ToxicityModel(terms, _ordinary_words(counts, terms, max_ordinary))
+    support = _support(words)
+    terms = _strongest_terms(words, support, max_terms) | known
+    model = _with_lookalikes(words, support, terms, max_ordinary)
     return replace(model, weights=_fit_weights(examples, model, max_examples))
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For words and stems, the number of clean texts and the contexts in toxic ones.
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each word, the number of clean texts and the contexts in toxic ones.
 
-    Toxic texts vouch for a term only as often as the words on both its sides vary, so that copies
+    Toxic texts vouch for a word only as often as the words on both its sides vary, so that copies
     of one text or passage count once.
     """
     clean: Counter[str] = Counter()
@@ -118,22 +130,18 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     terms += context_of
                     contexts += context_of.values()
             else:
-                words = set(map(fold, set(tokens)))
-                clean.update(words)
-                clean.update({w[:n] + STEM for n in _STEM_LENGTHS for w in words if len(w) >= n})
+                clean.update(set(map(fold, set(tokens))))
         yield _counts(terms, contexts, [0] * len(terms))
-        if len(clean) > _MAX_COUNTED_TERMS:
+        if len(clean) > _MAX_COUNTED_WORDS:
             yield _counts(clean, [None] * len(clean), clean.values())
             clean.clear()
     yield _counts(clean, [None] * len(clean), clean.values())
 
 
 def _one_context_each(words: list[str], side: int) -> dict[str, int]:
-    """A hash of the two words before each word and stem, with ``side`` as its lowest bit."""
+    """A hash of the two words before each word, with ``side`` as its lowest bit."""
     before = dict(zip(words, pairwise(["", "", *words])))
-    contexts = {w: 2 * zlib.crc32(" ".join(pair).encode()) + side for w, pair in before.items()}
-    stems = {w[:n] + STEM: c for n in _STEM_LENGTHS for w, c in contexts.items() if len(w) >= n}
-    return contexts | stems
+    return {w: 2 * zlib.crc32(" ".join(pair).encode()) + side for w, pair in before.items()}
 
 
 def _counts(terms: Iterable[str], contexts: list, n_clean: Iterable[int]) -> pa.RecordBatch:
@@ -141,44 +149,76 @@ def _counts(terms: Iterable[str], contexts: list, n_clean: Iterable[int]) -> pa.
     return pa.record_batch([list(terms), contexts, list(n_clean)], schema=schema)
 
 
-def _strongest_terms(counts: DataFrame, limit: int) -> dict[str, float]:
-    """Terms likelier to be toxic than to be in toxic texts by chance, weighted by those odds."""
-    n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
-    totals = F.sum(n_toxic), F.sum(n_clean), F.count_if(n_toxic + n_clean >= _MIN_CONTEXTS)
-    all_toxic, all_clean, n_candidates = counts.agg(*totals).first()
+def _stems(words: DataFrame) -> DataFrame:
+    """The beginnings of words, with the counts of all the longer words that have them."""
+    lengths = F.filter(F.lit(list(_STEM_LENGTHS)), lambda n: n < F.length("term"))
+    return (
+        words.withColumn("length", F.explode(lengths))
+        .groupBy(F.concat(F.left("term", "length"), F.lit(STEM)).alias("term"))
+        .agg(
+            F.sum("n_toxic").alias("n_toxic"),
+            F.sum("n_clean").alias("n_clean"),
+            F.expr(f"count_if(n_toxic > n_clean) >= {_MIN_WORDS_PER_STEM} AS eligible"),
+        )
+    )
+
+
+def _support(words: DataFrame) -> Column:
+    """The log of how much likelier a row's counts are for a toxic term than by chance."""
+    all_toxic, all_clean = words.agg(F.sum("n_toxic"), F.sum("n_clean")).first()
     if not (all_toxic and all_clean):
-        return {}
+        return F.lit(0.0)
     chance = all_toxic / (all_toxic + all_clean)
-    log_odds = (
-        n_toxic * math.log(_TERM_PRECISION / chance)
-        + n_clean * math.log((1 - _TERM_PRECISION) / (1 - chance))
-        + math.log(_EXPECTED_TERMS / max(n_candidates, _EXPECTED_TERMS))
+    per_toxic = math.log(_TERM_PRECISION / chance)
+    per_clean = math.log((1 - _TERM_PRECISION) / (1 - chance))
+    return F.col("n_toxic") * per_toxic + F.col("n_clean") * per_clean
+
+
+def _strongest_terms(words: DataFrame, support: Column, limit: int) -> dict[str, float]:
+    """Terms likelier to be toxic than to be in toxic texts by chance, weighted by those odds."""
+    n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
+    candidates, n_candidates = materialize_counted(
+        words.withColumn("eligible", F.col("term") != "")
+        .unionByName(_stems(words))
+        .where(n_toxic + n_clean >= _MIN_CONTEXTS),
+        "candidate-terms",
     )
+    log_odds = support + math.log(_EXPECTED_TERMS / max(n_candidates, _EXPECTED_TERMS))
     weight = n_toxic / (n_toxic + n_clean + 1) / (1 + F.exp(-log_odds))
-    likely = counts.where((log_odds > 0) & (n_toxic >= _MIN_CONTEXTS) & (F.col("term") != ""))
+    likely = candidates.where(F.col("eligible") & (log_odds > 0) & (n_toxic >= _MIN_CONTEXTS))
     return dict(likely.orderBy(log_odds.desc(), "term").select("term", weight).take(limit))
 
 
-def _ordinary_words(counts: DataFrame, terms: dict[str, float], limit: int) -> frozenset[str]:
-    """Words of several clean texts that would pass for a misspelt term, like crash for trash."""
-    lexicon = PerWorker(counts.sparkSession, Lexicon, terms)
+def _with_lookalikes(
+    words: DataFrame, support: Column, terms: dict[str, float], max_ordinary: int
+) -> ToxicityModel:
+    """The terms, with what the labels tell about the words that would pass for them.
+
+    Those of several clean texts are ordinary, like crash beside trash. Together they show how
+    likely it is that a word near the same term, never seen before, is a misspelling of it. One
+    word alone, however common, brings that down to no less than even odds.
+    """
+    lexicon = PerWorker(words.sparkSession, Lexicon, terms)
 
-    def resembles_a_term(word: bytes) -> tuple[bool]:
+    def closest_term(word: bytes) -> tuple[str | None]:
         match = lexicon.get().match(word.decode())
-        return (bool(match and match.n_edits),)
+        return (match.term if match else None,)
 
-    words = counts.where(~F.col("term").endswith(STEM) & (F.col("n_clean") > 1))
     spelt = words.withColumn("word", utf8("term"))
-    marked = map_values(spelt, "word", resembles_a_term, "close boolean")
-    commonest = marked.where("close").orderBy(F.desc("n_clean"), "term").select("term").take(limit)
-    return frozenset(row.term for row in commonest)
+    matched = map_values(spelt, "word", closest_term, "closest string")
+    lookalikes = materialize(matched.where("closest <> term"), "lookalikes")
+    is_ordinary = F.expr("n_clean > greatest(n_toxic, 1)")
+    ordinary = lookalikes.where(is_ordinary).orderBy(F.desc("n_clean"), "term").take(max_ordinary)
+    log_odds = _TYPO_LOG_ODDS + F.sum(F.greatest(support, F.lit(-_TYPO_LOG_ODDS)))
+    by_term = lookalikes.groupBy("closest").agg(1 / (1 + F.exp(-log_odds)))
+    return ToxicityModel(terms, frozenset(row.term for row in ordinary), dict(by_term.collect()))
 
 
 def _fit_weights(examples: DataFrame, model: ToxicityModel, limit: int) -> tuple[float, ...]:
     """Logistic regression by Newton's method, pulled towards the prior weights."""
     one_in = math.ceil(examples.count() / limit) or 1
     drawn = examples.where(F.pmod(F.xxhash64("doc_id"), one_in) == 0).drop("doc_id")
-    reader = PerWorker(examples.sparkSession, Reader, model.terms, model.ordinary)
+    reader = model.reader(examples.sparkSession)
     rows = map_values(drawn, "text", lambda text: reader.get().evidence(text), _EVIDENCE).collect()
     prior = np.array(_PRIOR_WEIGHTS)
     flags = np.array([row.toxic for row in sorted(rows)])

@@ -63,6 +63,33 @@ def test_training_learns_terms_but_not_copied_text_or_ordinary_lookalikes(spark)
     assert "crash" in model.ordinary
 
 
+def trained_on(spark, clean_words, toxic_words):
+    words = [*clean_words, *toxic_words]
+    rows = numbered(f"{prose(i, 9)} {word} {prose(i + 999, 9)}" for i, word in enumerate(words))
+    labels = [(i, int(i >= len(clean_words))) for i, _ in rows]
+    return toxicity.train(frame(spark, rows), frame(spark, labels, LABELS))
+
+
+def flagged(spark, model, texts):
+    scores = toxicity.score(frame(spark, numbered(texts)), model).collect()
+    return [texts[row.doc_id] for row in sorted(scores) if row.score >= 0.7]
+
+
+def test_a_stem_takes_several_toxic_words_and_spares_the_clean_ones(spark):
+    family = ["clodpole", "clodhopper", "cloddish", "clodpate"]
+    model = trained_on(spark, ["fine"] * 300 + ["clodagh"] * 2, ["pathetic"] * 20 + family * 10)
+    harmless = ["a path, a pathway and pathos", "ask Clodagh about Clodagh"]
+    abusive = ["how pathetic, so pathetic", "a clodbrain and a clodface"]
+    assert flagged(spark, model, harmless + abusive) == abusive
+
+
+def test_misspellings_count_unless_rare_clean_words_surround_the_term(spark):
+    neighbours = [f"blockh{a}{b}d" for a in "bcfgijklmnopq" for b in "bcfgijklmnopq"]
+    model = trained_on(spark, neighbours + ["fine"] * 100, ["blockhead", "dunderhead"] * 20)
+    texts = ["a blockhxyd and a blockhyzd", "a dunderhed and a dundrehead"]
+    assert flagged(spark, model, texts) == texts[1:]
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = toxicity.train(frame(spark, []), frame(spark, [], LABELS))
     assert model == ToxicityModel({})
