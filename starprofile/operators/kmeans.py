@@ -31,6 +31,8 @@ ship_with_tasks(__name__)
 _DIRECT_PARTITIONS = 32
 _TOTALS = "fit bigint, slot bigint, total double, first_id bigint, n_partitions bigint"
 _COMBINE = {"total": "sum", "first_id": "min", "n_partitions": "sum"}
+# Any step of less than twice the way to the mean still lowers the inertia.
+_OVERSHOOT = 1.9
 
 
 @dataclass(frozen=True)
@@ -61,6 +63,8 @@ class Fit:
     inertia: float = np.inf
     # The number that each cluster goes by: they count from 0 by their smallest location id.
     cluster_ids: np.ndarray | None = None
+    # From each centre to its mean, one pass earlier.
+    last_shifts: np.ndarray | float = 0.0
 
     @property
     def k(self) -> int:
@@ -81,7 +85,8 @@ def fit_starts(points: DataFrame, ks: Sequence[int], settings: Settings = DEFAUL
         return fit.movement <= settings.tolerance and gain <= 1e-5 * fit.inertia
 
     with cached(_essentials(points)) as kept:
-        return _iterate(kept, list(_starts(kept, ks, settings)), finished, settings.max_iterations)
+        starts = list(_starts(kept, ks, settings))
+        return _iterate(kept, starts, finished, settings.max_iterations, _past_the_means)
 
 
 def best_fits(fits: Iterable[Fit]) -> list[Fit]:
@@ -136,8 +141,24 @@ def _starts(points: DataFrame, ks: Sequence[int], settings: Settings) -> Iterato
                 yield Fit(choose_centres(pool.means, pool.sizes, k, random), pool.segment, start)
 
 
+def _to_the_means(fit: Fit) -> Fit:
+    return replace(fit, centres=fit.means)
+
+
+def _past_the_means(fit: Fit) -> Fit:
+    """Let the centres overshoot while they keep creeping the same way, which saves passes."""
+    shifts = fit.means - fit.centres
+    is_creeping = fit.sizes @ (shifts * fit.last_shifts).sum(axis=1) > 0
+    centres = fit.centres + _OVERSHOOT * shifts if is_creeping else fit.means
+    return replace(fit, centres=centres, last_shifts=shifts)
+
+
 def _iterate(
-    points: DataFrame, fits: Sequence[Fit], finished: Callable[[Fit], bool], max_iterations: int
+    points: DataFrame,
+    fits: Sequence[Fit],
+    finished: Callable[[Fit], bool],
+    max_iterations: int,
+    step: Callable[[Fit], Fit] = _to_the_means,
 ) -> list[Fit]:
     results, running, n_partitions = list(fits), dict(enumerate(fits)), np.inf
     while running:
@@ -152,7 +173,7 @@ def _iterate(
             own = combined.loc[number]
             results[number] = _measured(fit, own.total.to_numpy(), own.first_id.to_numpy())
         running = {
-            number: replace(results[number], centres=results[number].means)
+            number: step(results[number])
             for number in running
             if results[number].iterations < max_iterations and not finished(results[number])
         }

@@ -242,3 +242,13 @@ def test_the_default_reach_misses_few_neighbors(spark):
     assert len(found.drop_duplicates(["location_id", "neighbor_id"])) == 5 * len(matrix)
     assert found.distance.to_numpy() == pytest.approx(gaps[found.location_id, found.neighbor_id])
     assert (found.distance <= np.sort(gaps)[found.location_id, 4] + 1e-12).mean() > 0.95
+
+
+def test_overshooting_saves_passes_and_loses_no_tightness(spark, monkeypatch):
+    cloud = np.random.default_rng(0).normal(size=(2000, 3)).tolist()
+    points = spark.createDataFrame(enumerate(cloud), "location_id long, features array<double>")
+    quick = kmeans.fit_starts(points.coalesce(1), [5])
+    monkeypatch.setattr(kmeans, "_OVERSHOOT", 1.0)
+    plain = kmeans.fit_starts(points.coalesce(1), [5])
+    assert sum(fit.iterations for fit in quick) < sum(fit.iterations for fit in plain)
+    assert min(fit.inertia for fit in quick) <= 1.001 * min(fit.inertia for fit in plain)
